@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerpace.functions.means import mean_minutes, weighted_count, weighted_total
+from answerpace.functions.means import weighted_count
 from answerpace.functions.times import (
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
@@ -11,8 +11,10 @@ from answerpace.functions.times import (
     utc_date,
     utc_hour,
 )
+from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import is_over_floor, kept_pairs, weighted_pairs
 from answerpace.operators.quantiles import quantile, value_positions
+from answerpace.operators.responders import delay_stats, roll_up
 
 
 def median_minutes() -> Column:
@@ -29,7 +31,10 @@ def delay_histogram(posts: DataFrame) -> DataFrame:
         weighted_pairs(posts)
         .where(delay.isNotNull())
         .groupBy(bucket.alias("bucket_seconds"))
-        .agg(F.sum("weight").alias("pair_count"), weighted_count(is_over_floor()).alias("over_floor"))
+        .agg(
+            F.sum("weight").alias("pair_count"),
+            weighted_count(is_over_floor()).alias("over_floor"),
+        )
     )
     # There are at most 65 buckets, so one window can hold them all.
     so_far = F.sum("pair_count").over(Window.orderBy("bucket_seconds"))
@@ -38,22 +43,12 @@ def delay_histogram(posts: DataFrame) -> DataFrame:
 
 
 def calendar_rollup(posts: DataFrame) -> DataFrame:
-    """Pairs, distinct responders, mean and median by the question's day, month, year and overall."""
+    """Pairs, responders, mean and median by the question's day, month and year, and overall."""
     keys = ["grain", "period_name"]
-    pairs = kept_pairs(posts).withColumn("day", utc_date("question_ts"))
-    speeds = (
-        value_positions(_in_each_period(pairs), keys, "delay_seconds")
-        .groupBy(keys)
-        .agg(
-            F.sum("weight").alias("pair_count"),
-            mean_minutes(weighted_total("delay_seconds"), F.sum("weight")).alias("mean_time_delta"),
-            median_minutes(),
-        )
-    )
-    people = (
-        _in_each_period(pairs).groupBy(keys).agg(F.count_distinct("owneruserid").alias("responders"))
-    )
-    return speeds.join(people, keys).select(
+    pairs = _in_each_period(kept_pairs(posts))
+    totals = roll_up(delay_stats(pairs, *keys, "owneruserid"), *keys)
+    medians = value_positions(pairs, keys, "delay_seconds").groupBy(keys).agg(median_minutes())
+    return join_skewed(totals, medians, keys).select(
         *keys, "pair_count", "responders", "mean_time_delta", "median_minutes"
     )
 
@@ -78,12 +73,12 @@ def delay_by_weekday_hour(posts: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("iso_weekday"),
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("utc_hour"),
     )
-    return week.join(measured, keys, "left").fillna({"pair_count": 0})
+    return join_skewed(week, measured, keys, "left").fillna({"pair_count": 0})
 
 
 def _in_each_period(pairs: DataFrame) -> DataFrame:
     """List each pair under its day, month, year and ``all``, as ``grain`` and ``period_name``."""
-    day = F.col("day").cast("string")
+    day = F.col("day")
     names = {
         "day": day,
         "month": F.substring_index(day, "-", 2),
@@ -94,4 +89,5 @@ def _in_each_period(pairs: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), name.alias("period_name"))
         for grain, name in names.items()
     ]
-    return pairs.select("*", F.inline(F.array(*periods)))
+    dated = pairs.withColumn("day", utc_date("question_ts").cast("string"))
+    return dated.select("*", F.inline(F.array(*periods)))

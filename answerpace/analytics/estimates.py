@@ -18,7 +18,8 @@ _LOG_REGISTERS = 14
 
 def tag_delay_quantiles(posts: DataFrame) -> DataFrame:
     """Each tag's median and tail delays, each within half a percent of the true rank."""
-    estimates = estimate_quantiles(kept_pairs_by_tag(posts), ["tag"], "delay_seconds", DELAY_QUANTILES)
+    pairs = kept_pairs_by_tag(posts)
+    estimates = estimate_quantiles(pairs, ["tag"], "delay_seconds", DELAY_QUANTILES)
     return estimates.withColumnRenamed("weight_total", "pair_count")
 
 

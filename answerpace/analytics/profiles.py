@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.functions.means import TOTAL_TYPE, exact_mean, mean_minutes, weighted_count, weighted_total
+from answerpace.functions.means import TOTAL_TYPE, exact_mean, weighted_count, weighted_total
 from answerpace.functions.times import parse_timestamp, utc_month
 from answerpace.maintenance.profile_history import effective_changes
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_as_of
 from answerpace.operators.ordering import with_rank
 from answerpace.operators.pairs import kept_pairs
-from answerpace.operators.responders import delay_stats, having_min_answers, speed_key
+from answerpace.operators.responders import delay_stats, having_min_answers, roll_up, speed_key
 from answerpace.workspace import materialize
 
 CORRELATED_MEASURES = ("reputation", "answers_count", "mean_score")
@@ -25,11 +25,12 @@ def delay_by_reputation_then(posts: DataFrame, user_changes: DataFrame) -> DataF
         F.col("user_id").alias("owneruserid"), "changed_at", "reputation"
     )
     answers = kept_pairs(posts).select("owneruserid", "answer_ts", "delay_seconds", "weight")
+    answers = materialize(answers, "answers")
     reputation = F.col("reputation")
     power_of_ten = F.rpad(F.lit("1"), F.length(reputation.cast("string")), "0").cast("long")
     band = F.when(reputation >= 1, power_of_ten).otherwise(0).alias("reputation_band")
     rated = join_as_of(answers, reputations, "owneruserid", "answer_ts", "changed_at")
-    return _roll_up(delay_stats(rated, band, "owneruserid"), "reputation_band").select(
+    return roll_up(delay_stats(rated, band, "owneruserid"), "reputation_band").select(
         "reputation_band", "pair_count", "responders", "mean_time_delta"
     )
 
@@ -39,7 +40,7 @@ def delay_by_location(posts: DataFrame, users: DataFrame) -> DataFrame:
     place = F.coalesce(F.max(F.lower(F.trim("location"))), F.lit(""))
     places = users.groupBy(F.col("id").alias("owneruserid")).agg(place.alias("place_name"))
     located = delay_stats(kept_pairs(posts), "owneruserid").join(places, "owneruserid")
-    return _roll_up(located, "place_name")
+    return roll_up(located, "place_name")
 
 
 def cohort_retention(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def cohort_retention(posts: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("months_since", months_since)
     )
     return (
-        _roll_up(activity, "cohort_month", "months_since")
+        roll_up(activity, "cohort_month", "months_since")
         .join(sizes, "cohort_month")
         .select(
             "cohort_month",
@@ -132,13 +133,3 @@ def _responder_measures(posts: DataFrame, users: DataFrame) -> DataFrame:
             exact_mean("score_total", "scored").alias("mean_score"),
         )
     )
-
-
-def _roll_up(stats: DataFrame, *keys: str) -> DataFrame:
-    """Combine ``delay_stats`` that have one row per responder within ``keys``."""
-    pair_count = F.sum("answers_count")
-    return stats.groupBy(*keys).agg(
-        F.count("*").alias("responders"),
-        pair_count.alias("pair_count"),
-        mean_minutes(F.sum("delay_total"), pair_count).alias("mean_time_delta"),
-    )

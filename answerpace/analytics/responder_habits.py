@@ -88,7 +88,8 @@ def mutual_fast_acceptance(posts: DataFrame, max_delay_seconds: int = 300) -> Da
     return (
         kept_pairs(posts, "asker_id")
         .where((F.col("delay_seconds") <= max_delay_seconds) & (asker != responder))
-        .groupBy(F.least(asker, responder).alias("user_a"), F.greatest(asker, responder).alias("user_b"))
+        .withColumns({"user_a": F.least(asker, responder), "user_b": F.greatest(asker, responder)})
+        .groupBy("user_a", "user_b")
         .agg(
             weighted_count(responder < asker).alias("a_answered"),
             weighted_count(responder > asker).alias("b_answered"),

@@ -3,7 +3,8 @@ WITH answers AS (
            count(DISTINCT id) OVER (PARTITION BY parentid) > 1 AS is_contested,
            created_ts = min(created_ts) OVER (PARTITION BY parentid) AS is_first,
            EXISTS (SELECT 1 FROM dated_posts q
-                   WHERE q.posttypeid = 1 AND q.id = a.parentid AND q.acceptedanswerid = a.id) AS won
+                   WHERE q.posttypeid = 1 AND q.id = a.parentid
+                     AND q.acceptedanswerid = a.id) AS won
     FROM dated_posts a
     WHERE posttypeid = 2 AND parentid IS NOT NULL
 )

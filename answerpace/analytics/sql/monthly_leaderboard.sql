@@ -1,7 +1,8 @@
 WITH places AS (
     SELECT answer_month, owneruserid, sum(delay_seconds) / (60 * count(*)) AS mean_time_delta,
            count(*) AS answers_count,
-           row_number() OVER (PARTITION BY answer_month ORDER BY mean_time_delta, owneruserid) AS place
+           row_number() OVER (PARTITION BY answer_month ORDER BY mean_time_delta, owneruserid)
+               AS place
     FROM kept
     GROUP BY answer_month, owneruserid
     HAVING count(*) >= 2

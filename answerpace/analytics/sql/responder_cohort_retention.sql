@@ -11,7 +11,8 @@ members AS (
     FROM sign_ups
     WHERE joined IS NOT NULL
 )
-SELECT cohort_month, CAST(date_diff('month', cohort_month, answer_month) AS INTEGER) AS months_since,
+SELECT cohort_month,
+       CAST(date_diff('month', cohort_month, answer_month) AS INTEGER) AS months_since,
        cohort_size, count(DISTINCT owneruserid) AS responders,
        count(DISTINCT owneruserid) / cohort_size AS active_share,
        sum(delay_seconds) / (60 * count(*)) AS mean_time_delta

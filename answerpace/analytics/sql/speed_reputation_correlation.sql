@@ -1,13 +1,17 @@
-WITH points(measure, speed, amount) AS (
-    SELECT 'reputation', mean_time_delta, (SELECT max(reputation) FROM users WHERE id = owneruserid)
+WITH measures AS (
+    SELECT *, (SELECT max(reputation) FROM users WHERE id = owneruserid) AS reputation,
+           (SELECT sum(answer_score) / count(answer_score) FROM kept
+            WHERE kept.owneruserid = listed.owneruserid) AS mean_score
     FROM listed
+),
+points(measure, speed, amount) AS (
+    SELECT 'reputation', mean_time_delta, dense_rank() OVER (ORDER BY reputation)
+    FROM measures WHERE reputation IS NOT NULL
     UNION ALL
-    SELECT 'answers_count', mean_time_delta, answers_count FROM listed
+    SELECT 'answers_count', mean_time_delta, answers_count FROM measures
     UNION ALL
-    SELECT 'mean_score', mean_time_delta,
-           (SELECT sum(answer_score) / count(answer_score) FROM kept
-            WHERE kept.owneruserid = listed.owneruserid)
-    FROM listed
+    SELECT 'mean_score', mean_time_delta, dense_rank() OVER (ORDER BY mean_score)
+    FROM measures WHERE mean_score IS NOT NULL
 ),
 ranks AS (
     SELECT measure,

@@ -33,7 +33,7 @@ def tag_response_summary(posts: DataFrame) -> DataFrame:
     )
     medians = value_positions(pairs, ["tag"], "delay_seconds").groupBy("tag").agg(median_minutes())
     return (
-        demand.join(supply.join(medians, "tag"), "tag", "left")
+        demand.join(join_skewed(supply, medians, ["tag"]), "tag", "left")
         .fillna({"pair_count": 0, "responders": 0})
         .select(
             "tag",

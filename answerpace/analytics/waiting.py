@@ -38,7 +38,8 @@ def unanswered_backlog(posts: DataFrame) -> DataFrame:
         .withColumn("day_number", F.explode(F.sequence(F.unix_date("day"), "until")))
         .select(
             F.date_from_unix_date("day_number").alias("backlog_day"),
-            *[F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")],
+            F.when(is_busy, F.col("opened")).otherwise(0).alias("opened"),
+            F.when(is_busy, F.col("closed")).otherwise(0).alias("closed"),
             "backlog",
         )
     )

@@ -9,10 +9,15 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions() -> dict[str, str]:
-    """A self-contained statement over the site's tables for each query that SQL can express."""
+def with_shared_views(statement: str) -> str:
+    """Make a statement that uses the shared views self-contained."""
     views = (_PACKAGE / "sql" / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{statement})"
+
+
+def sql_definitions() -> dict[str, str]:
+    """A statement over the site's tables for each query that SQL can express, by query name."""
     return {
-        path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_shared_views(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
     }

@@ -15,11 +15,12 @@ _TAG = r"<([^<>]+)>"
 def parse_as(text: ColumnOrName, kind: DataType) -> Column:
     """Convert text to ``kind``, giving null where it does not fit.
 
-    An integer is an optional sign and ASCII digits. A bare cast would also let padding through.
+    An integer is an optional sign and ASCII digits. A bare cast would also let padding through,
+    and pays for an exception on every value that it refuses.
     """
     text = as_column(text)
     if isinstance(kind, IntegralType):
-        text = F.regexp_extract(text, _INTEGER, 0)
+        text = F.when(text.rlike(_INTEGER), text)
     return text.try_cast(kind)
 
 

@@ -14,19 +14,20 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from answerpace.functions.columns import ColumnOrName, as_column
 
-_ROW_START = r"\A[ \t]*<row "
-
 # A name is a whole run of name characters; anchoring it keeps the scan linear on long words.
 _NAME = r"(?<![\w:.-])[\w:.-]++"
 _ITEM = rf'({_NAME})="([^"]*)"'
-_TOKEN = rf'\G(?<==)"[^"]*"|{_NAME}=(?=")'
+_TOKEN = rf'\G(?<==")[^"]*(?=")|{_NAME}="'
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _SPACE = r"[ \t\r\n]"
+_START_TAG = rf"""(?s)\A\s*<row ((?:[^"'>/]+|{_QUOTED})*+)"""
 _NOTHING_AFTER_ROW = (
-    rf"""(?s){_ROW_START}(?:[^"'>/]+|{_QUOTED})*+(?:/>|>.*</row{_SPACE}*>)"""
-    rf"(?:{_SPACE}|<!--.*?-->|<\?.*?\?>)*+\z"
+    rf"{_START_TAG}(?:/>|>.*</row{_SPACE}*>)(?:{_SPACE}|<!--.*?-->|<\?.*?\?>)*+\z"
 )
+
+# Spark's XML parser refuses attribute values longer than this.
+_LONGEST_ATTRIBUTE = 2**19
 _XML_OPTIONS = {
     "attributePrefix": "@",
     "ignoreSurroundingSpaces": "false",
@@ -36,7 +37,7 @@ _XML_OPTIONS = {
 
 def is_row_line(line: ColumnOrName) -> Column:
     """Whether a line holds a record, as opposed to a prolog, root tag or other element."""
-    return as_column(line).rlike(_ROW_START)
+    return F.ltrim(line, F.lit(" \t")).startswith("<row ")
 
 
 def attribute_names(line: ColumnOrName) -> Column:
@@ -68,10 +69,10 @@ def map_lookup(attrs: ColumnOrName, names: Sequence[str]) -> list[Column]:
 
 
 def attribute_tokens(line: ColumnOrName) -> Column:
-    """A line's items as alternating ``Name=`` and ``"value"`` tokens, found in a single scan.
+    """A line's items as alternating ``Name="`` and ``value`` tokens, found in a single scan.
 
     When the wanted names are known, :func:`token_lookup` on these is over twice as fast as
-    building the map. Values keep their quotes, so none can be mistaken for a name.
+    building the map. Only names hold a quote, so no value can be mistaken for one.
     """
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 
@@ -84,8 +85,8 @@ def last_first(tokens: ColumnOrName) -> Column:
 
 def token_lookup(reversed_tokens: ColumnOrName, name: str) -> Column:
     """The last value of attribute ``name`` in :func:`last_first` tokens; null if missing."""
-    name_position = F.array_position(reversed_tokens, f"{name}=").cast("int")
-    return F.btrim(F.get(reversed_tokens, name_position - 2), F.lit('"'))
+    name_position = F.array_position(reversed_tokens, f'{name}="').cast("int")
+    return F.get(reversed_tokens, name_position - 2)
 
 
 def parse_row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
@@ -93,15 +94,25 @@ def parse_row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
 
     ``from_xml`` stops at the end of the first element and ignores the case of names. So the line
     is parsed inside a wrapper, which exposes a second element, and names that differ from a wanted
-    one only in case are doubled (``id`` to ``idid``), which makes them unknown attributes.
+    one only in case are doubled (``id`` to ``idid``), which makes them unknown attributes. Lines
+    of the ordinary shape skip that rewriting.
     """
     line = as_column(line)
     wanted = "|".join(re.escape(name) for name in names)
+    ordinary = rf'\A\s*<row(?: (?:{wanted}|(?!(?i:{wanted})=)\w+)="[^"]*")++ ?/>\z'
     miscased = rf"({_QUOTED})|(?<=\s)(?!(?:{wanted})[\s=])((?i:{wanted}))(?=\s*=)"
-    wrapped = F.concat(F.lit("<line>"), F.regexp_replace(line, miscased, "$1$2$2"), F.lit("</line>"))
-    row = StructType([StructField(f"@{name}", StringType()) for name in names])
-    schema = StructType().add("row", ArrayType(row)).add("corrupt", StringType())
-    return F.when(line.rlike(_NOTHING_AFTER_ROW), F.from_xml(wrapped, schema, _XML_OPTIONS))
+    element = F.when(line.rlike(ordinary), line).when(
+        line.rlike(_NOTHING_AFTER_ROW), F.regexp_replace(line, miscased, "$1$2$2")
+    )
+    is_long = F.octet_length(line) > _LONGEST_ATTRIBUTE
+    element = F.when(is_long, _with_values_as_text(element)).otherwise(element)
+    schema = (
+        StructType()
+        .add("row", ArrayType(_text_fields([f"@{name}" for name in names])))
+        .add("values", _text_fields(names))
+        .add("corrupt", StringType())
+    )
+    return F.from_xml(F.concat(F.lit("<line>"), element, F.lit("</line>")), schema, _XML_OPTIONS)
 
 
 def is_well_formed(parsed: ColumnOrName) -> Column:
@@ -112,4 +123,27 @@ def is_well_formed(parsed: ColumnOrName) -> Column:
 
 def decoded_lookup(parsed: ColumnOrName, name: str) -> Column:
     """The decoded value of attribute ``name`` on a parsed line; null if missing."""
-    return F.get(as_column(parsed)["row"], 0)[f"@{name}"]
+    parsed = as_column(parsed)
+    return F.coalesce(parsed["values"][name], F.get(parsed["row"], 0)[f"@{name}"])
+
+
+def _with_values_as_text(element: Column) -> Column:
+    """Move a row's attribute values into a ``values`` element, whose text may have any length.
+
+    The emptied row stays, so that the parser still checks its names and structure.
+    """
+    items = F.regexp_extract(element, _START_TAG, 1)
+    as_text = F.replace(F.translate(items, "\t\r\n", "   "), F.lit(">"), F.lit("&gt;"))
+    item = r"""(?<!\S)([^\s="']++)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    return F.concat(
+        F.lit("<row "),
+        F.regexp_replace(items, r"""(?:"[^"<]*"|'[^'<]*')""", '""'),
+        F.regexp_replace(element, _START_TAG, ""),
+        F.lit("<values>"),
+        F.regexp_replace(as_text, item, "<$1>$2$3</$1>"),
+        F.lit("</values>"),
+    )
+
+
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -25,13 +25,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node is replaced by
     the member of its neighbourhood with the least hash, until no edge is left. The graph never
-    grows and is expected to shrink by a constant factor per pass, so even a long chain takes a
-    logarithmic number of passes.
+    grows and even a long chain shrinks by a constant factor per pass. The hash stays the same
+    throughout, so a node that has absorbed many others goes on winning and hubs finish quickly.
     """
     edges = edges.toDF("one", "other")
     levels = []
     while not levels or not edges.isEmpty():
-        levels.append(_choose_labels(edges, seed=len(levels)))
+        levels.append(_choose_labels(edges))
         edges = materialize(_contract(edges, levels[-1]), "contracted")
 
     labels = levels.pop()
@@ -42,13 +42,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    own, theirs = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "neighbour")
+def _choose_labels(edges: DataFrame) -> DataFrame:
+    own, theirs = F.xxhash64("node"), F.xxhash64("neighbour")
+    label = F.when(theirs < own, F.col("neighbour")).otherwise(F.col("node"))
     return (
         both_directions(edges, "one", "other")
         .groupBy("node")
-        .agg(F.min_by("neighbour", theirs).alias("neighbour"))
-        .select("node", F.when(theirs < own, F.col("neighbour")).otherwise(F.col("node")).alias("label"))
+        .agg(F.min_by(label, F.least(own, theirs)).alias("label"))
     )
 
 

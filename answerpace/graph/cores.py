@@ -28,7 +28,8 @@ def help_core(links: DataFrame, sweeps_per_cycle: int = 6) -> DataFrame:
             estimates = _h_index(edges, estimates, floor)
         state = active.withColumnRenamed("estimate", "previous").join(estimates, "node", "left")
         state = materialize(state.fillna({"estimate": floor}), "estimates")
-        lowest = state.where(F.col("estimate") < F.col("previous")).agg(F.min("estimate")).first()[0]
+        fallen = state.where(F.col("estimate") < F.col("previous"))
+        lowest = fallen.agg(F.min("estimate")).first()[0]
         active = state.drop("previous")
         if lowest is None:
             return stack(*settled, active).toDF("user_id", "neighbours", "core_number")

@@ -20,6 +20,8 @@ _TWO_TAG_SIZE = 32
 # How many of the smallest sets under each signature the quick pass tries.
 _QUICK_CANDIDATES = 8
 
+_SIGNATURE = ("first", "second")
+
 
 def similar_responders(posts: DataFrame, partners: int = 5) -> DataFrame:
     """For each responder, ``partners`` others with similar tags, or all if they have fewer."""
@@ -42,25 +44,27 @@ def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
     index = materialize(_signatures(sets), "signatures")
     probes = index.where((F.col("size") <= _TWO_TAG_SIZE) == (F.col("first") != F.col("second")))
 
-    likely = first_per_group(index, ["first", "second"], ["size", "set_id"], _QUICK_CANDIDATES)
+    likely = first_per_group(index, _SIGNATURE, ["size", "set_id"], _QUICK_CANDIDATES)
     quick = materialize(_closest(probes, likely, sets, partners), "quick-matches")
     satisfied = quick.where(F.size("closest") > partners)
     remaining = probes.join(satisfied, "set_id", "left_anti")
     closest = stack(satisfied, _closest(remaining, index, sets, partners))
 
     others = F.filter("closest", lambda match: match["similar_user_id"] != F.col("owneruserid"))
-    return join_skewed(owners, sets.join(closest, "set_id"), ["tags"]).select(
-        "owneruserid", F.inline(F.slice(others, 1, partners))
-    ).select("owneruserid", "similar_user_id", "jaccard")
+    return (
+        join_skewed(owners, sets.join(closest, "set_id"), ["tags"])
+        .select("owneruserid", F.inline(F.slice(others, 1, partners)))
+        .drop("place")
+    )
 
 
 def _tag_sets(memberships: DataFrame) -> DataFrame:
     """Each owner's ``tags`` as a sorted array of numbers, rarest tag first."""
     memberships = materialize(memberships.distinct(), "memberships")
     by_rarity = memberships.groupBy("tag").count().orderBy("count", "tag")
-    codes = materialize(by_rarity.select("tag", F.monotonically_increasing_id().alias("code")), "codes")
+    codes = by_rarity.select("tag", F.monotonically_increasing_id().alias("code"))
     owners = (
-        join_skewed(memberships, codes, ["tag"])
+        join_skewed(memberships, materialize(codes, "tag-codes"), ["tag"])
         .groupBy("owneruserid")
         .agg(F.sort_array(F.collect_list("code")).alias("tags"))
         .where(F.size("tags") >= MIN_TAGS)
@@ -79,7 +83,7 @@ def _signatures(sets: DataFrame) -> DataFrame:
     size, position = F.col("size"), F.col("position")
     spare = F.floor(size / 2).cast("int")
     mask = F.aggregate("tags", F.lit(0).cast("long"), lambda bits, tag: bits.bitwiseXOR(_bit(tag)))
-    prefixes = sets.select("set_id", "tags", F.size("tags").alias("size"), mask.alias("mask")).select(
+    prefixes = sets.withColumns({"size": F.size("tags"), "mask": mask}).select(
         "*", F.posexplode(F.slice("tags", 1, spare + 2)).alias("position", "second")
     )
     two_tags = (
@@ -105,12 +109,14 @@ def _closest(probes: DataFrame, index: DataFrame, sets: DataFrame, partners: int
     One more than ``partners`` is listed, since the list may name the owner who asks. Sizes, reach
     and masks rule out nearly all dissimilar sets inside the join, and never a similar one.
     """
-    index = index.withColumnsRenamed({name: f"other_{name}" for name in ("set_id", "size", "reach", "mask")})
+    details = [name for name in index.columns if name not in _SIGNATURE]
+    index = index.withColumnsRenamed({name: f"other_{name}" for name in details})
     both_sizes = F.col("size") + F.col("other_size")
     differing_bits = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
     candidates = (
-        join_skewed(probes, index, ["first", "second"])
-        .where((3 * F.least("reach", "other_reach") >= both_sizes) & (3 * differing_bits <= both_sizes))
+        join_skewed(probes, index, _SIGNATURE)
+        .where(3 * F.least("reach", "other_reach") >= both_sizes)
+        .where(3 * differing_bits <= both_sizes)
         .select("set_id", "other_set_id")
         .distinct()
     )
@@ -123,6 +129,7 @@ def _closest(probes: DataFrame, index: DataFrame, sets: DataFrame, partners: int
         .where(F.col("jaccard") >= 0.5)
         .select("set_id", "jaccard", F.explode("members").alias("similar_user_id"))
     )
-    best = first_per_group(matches, ["set_id"], [F.desc("jaccard"), "similar_user_id"], partners + 1)
+    closest_first = [F.desc("jaccard"), "similar_user_id"]
+    best = first_per_group(matches, ["set_id"], closest_first, partners + 1)
     in_order = F.sort_array(F.collect_list(F.struct("place", "similar_user_id", "jaccard")))
     return best.groupBy("set_id").agg(in_order.alias("closest"))

@@ -80,7 +80,8 @@ def _join_best_community(
     options = join_skewed(join_skewed(options, _sizes(labelled), ["label"]), strengths, [chooser])
     excess = F.col("tie") - F.col("strength") * (F.col("size") / total)
     best = F.max(F.struct(excess.alias("excess"), "label", "strength"))
-    return materialize(options.groupBy(chooser).agg(best.alias("best")).select(chooser, "best.*"), "labels")
+    choices = options.groupBy(chooser).agg(best.alias("best")).select(chooser, "best.*")
+    return materialize(choices, "labels")
 
 
 def _merge_communities(
@@ -99,7 +100,8 @@ def _merge_communities(
     sizes = _sizes(tags).join(_sizes(responders).toDF("label", "served"), "label", "full").fillna(0)
     for end in ("a", "b"):
         borders = join_skewed(borders, sizes.toDF(end, f"size_{end}", f"served_{end}"), [end])
-    chance = F.col("size_a") / total * F.col("served_b") + F.col("size_b") / total * F.col("served_a")
+    share_a, share_b = F.col("size_a") / total, F.col("size_b") / total
+    chance = share_a * F.col("served_b") + share_b * F.col("served_a")
     mergers = (
         borders.withColumn("gain", F.col("tie") - chance)
         .where(F.col("gain") > 0)

@@ -46,7 +46,8 @@ class AcceptanceModel:
         rows = with_group_effect(training, authors, "author_id", leave_own_out=True)
 
         features = [*text_features(), *_thread_features(), "author_id_effect"]
-        winners = rows.where("is_accepted").select("question_id", F.struct(*features).alias("winner"))
+        winner = F.struct(*features).alias("winner")
+        winners = rows.where("is_accepted").select("question_id", winner)
         side = 2 * F.col("label") - 1
         duels = (
             join_skewed(rows.where(~F.col("is_accepted")), winners, ["question_id"])
@@ -70,7 +71,8 @@ class AcceptanceModel:
     def predict(self, answers: DataFrame) -> DataFrame:
         """Add a ``probability``, summing to 1 per question, to :func:`answer_features`."""
         score = F.least(F.greatest(self.score.column(), F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT))
-        scored = with_group_effect(answers, self.authors, "author_id").withColumn("odds", F.exp(score))
+        answers = with_group_effect(answers, self.authors, "author_id")
+        scored = answers.withColumn("odds", F.exp(score))
         threads = scored.groupBy("question_id").agg(F.sum("odds").alias("thread_odds"))
         return (
             join_skewed(scored, threads, ["question_id"])
@@ -133,7 +135,8 @@ def predict_accepted_answer(
     answers of a question the same chance.
     """
     contests = decided_contests(materialize(answer_features(posts), "answers"))
-    contests = materialize(contests.withColumn("held_out", F.col("asked_ts") >= hold_out_from), "contests")
+    held_out = F.col("asked_ts") >= hold_out_from
+    contests = materialize(contests.withColumn("held_out", held_out), "contests")
     model = AcceptanceModel.fit(contests.where(~F.col("held_out")), model_path)
     columns = ["question_id", "answer_id", "held_out", "is_accepted", "probability"]
     predictions = materialize(model.predict(contests).select(*columns, "answers"), "predictions")

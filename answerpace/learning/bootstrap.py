@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.columns import uniform_hash
 from answerpace.operators.joins import join_skewed
-from answerpace.operators.ordering import with_rank
+from answerpace.operators.ordering import with_continuous_rank, with_rank
 from answerpace.operators.pairs import kept_pairs
 from answerpace.operators.responders import delay_stats, having_min_answers, speed_key
 from answerpace.operators.users import keep_known_users
@@ -37,8 +37,12 @@ def rank_confidence(
     """
     if not 0 < confidence < 1 or replicates < 2:
         raise ValueError("The confidence must lie between 0 and 1, over at least 2 replicates")
-    pairs = kept_pairs(posts).groupBy("owneruserid", "delay_seconds")
-    delays = materialize(pairs.agg(F.sum("weight").alias("weight")), "delays")
+    delays = (
+        kept_pairs(posts)
+        .groupBy("owneruserid", "delay_seconds")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    delays = materialize(delays, "delays")
     listed = keep_known_users(having_min_answers(delay_stats(delays, "owneruserid")), users)
     listed = materialize(listed, "responders")
 
@@ -46,7 +50,8 @@ def rank_confidence(
     outside = math.floor((replicates - 1) * (1 - confidence) / 2)
     ranks = F.sort_array(F.collect_list("rank"))
     intervals = (
-        with_rank(means, F.col("speed"), ["replicate"])
+        with_continuous_rank(means, ["replicate"], "mean")
+        .repartition("owneruserid")
         .groupBy("owneruserid")
         .agg(ranks[outside].alias("rank_low"), ranks[replicates - 1 - outside].alias("rank_high"))
     )
@@ -57,16 +62,17 @@ def rank_confidence(
 
 
 def _resampled_means(delays: DataFrame, listed: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Per ``replicate`` and listed responder, the reweighted mean as the sort key ``speed``."""
+    """The reweighted ``mean`` delay of each listed responder in each ``replicate``."""
     share = F.pmod(F.xxhash64("delay_seconds"), F.ceil(F.col("answers_count") / _PAIRS_PER_TASK))
-    draws = (
+    draw = F.greatest(F.rint(_gamma_draw(seed) * _WEIGHT_SCALE), F.lit(1.0))
+    return (
         join_skewed(delays, listed.select("owneruserid", "answers_count"), ["owneruserid"])
         .repartition(shuffle_partitions(delays.sparkSession), "owneruserid", share)
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("weight", F.greatest(F.ceil(_gamma_draw(seed) * _WEIGHT_SCALE), F.lit(1)))
+        .withColumn("draw", draw)
+        .groupBy("owneruserid", "replicate")
+        .agg((F.sum(F.col("draw") * F.col("delay_seconds")) / F.sum("draw")).alias("mean"))
     )
-    stats = delay_stats(draws, "owneruserid", "replicate")
-    return stats.select("replicate", "owneruserid", speed_key().alias("speed"))
 
 
 def _gamma_draw(seed: int) -> Column:

@@ -44,13 +44,17 @@ def learn_routes(pairs: DataFrame, as_of: datetime.datetime, places: int = 3) ->
     site_volume = site.agg(F.sum("answers")).first()[0] or 1.0
     site_shares = site.select("owneruserid", (F.col("answers") / site_volume).alias("site_share"))
 
-    leaders = _leaders(site, "answers", places)
-    outsiders = volumes.select("tag", F.explode(leaders).alias("owneruserid"), F.lit(0.0).alias("answers"))
-    candidates = stack(activity, outsiders).groupBy("tag", "owneruserid").agg(F.max("answers").alias("answers"))
-    candidates = join_skewed(join_skewed(candidates, volumes, ["tag"]), site_shares, ["owneruserid"])
-    share = (F.col("answers") + _PRIOR_ANSWERS * F.col("site_share")) / (F.col("volume") + _PRIOR_ANSWERS)
-    best = _best(candidates.withColumn("share", share), "tag", places)
-    return best.select("tag", "owneruserid", "share")
+    leaders = F.explode(_leaders(site, "answers", places))
+    candidates = (
+        stack(activity, volumes.select("tag", leaders.alias("owneruserid")))
+        .groupBy("tag", "owneruserid")
+        .agg(F.zeroifnull(F.max("answers")).alias("answers"))
+    )
+    candidates = join_skewed(candidates, volumes, ["tag"])
+    candidates = join_skewed(candidates, site_shares, ["owneruserid"])
+    smoothed = F.col("answers") + _PRIOR_ANSWERS * F.col("site_share")
+    scores = candidates.withColumn("share", smoothed / (F.col("volume") + _PRIOR_ANSWERS))
+    return _best(scores, "tag", places).select("tag", "owneruserid", "share")
 
 
 def route_questions(questions: DataFrame, routes: DataFrame, places: int = 3) -> DataFrame:
@@ -59,7 +63,7 @@ def route_questions(questions: DataFrame, routes: DataFrame, places: int = 3) ->
     A responder scores their best share among the question's tags. Whoever is among the first
     ``places`` overall is therefore among the first of some tag, and ``routes`` misses no one.
     """
-    tagged = questions.select(F.col("id").alias("question_id"), F.explode(_routing_tags()).alias("tag"))
+    tagged = questions.select("id", F.explode(_routing_tags())).toDF("question_id", "tag")
     scores = (
         join_skewed(tagged, routes, ["tag"])
         .groupBy("question_id", "owneruserid")
@@ -87,12 +91,21 @@ def recommend_responders(
 
     totals = training.groupBy("owneruserid").agg(F.sum("weight").alias("pairs"))
     named = routed.groupBy("question_id").agg(F.collect_list("owneruserid").alias("named"))
-    choices = {"hit_rate": F.col("named"), "baseline_hit_rate": _leaders(totals, "pairs", places)}
-    hits = join_skewed(pairs, named, ["question_id"]).groupBy("question_id").agg(
-        *[F.bool_or(F.array_contains(users, F.col("owneruserid"))).alias(name) for name, users in choices.items()]
+    regulars, responder = _leaders(totals, "pairs", places), F.col("owneruserid")
+    summary = (
+        join_skewed(pairs, named, ["question_id"])
+        .groupBy("question_id")
+        .agg(
+            F.bool_or(F.array_contains("named", responder)).cast("int").alias("hit"),
+            F.bool_or(F.array_contains(regulars, responder)).cast("int").alias("baseline_hit"),
+        )
+        .agg(
+            F.count("*").alias("questions"),
+            F.avg("hit").alias("hit_rate"),
+            F.avg("baseline_hit").alias("baseline_hit_rate"),
+        )
     )
-    rates = [F.avg(F.col(name).cast("double")).alias(name) for name in choices]
-    report_evaluation(hits.agg(F.count("*").alias("questions"), *rates), model_path)
+    report_evaluation(summary, model_path)
     return routed
 
 

@@ -34,9 +34,10 @@ class SegmentModel:
         if not rows:
             return cls(origin, origin, [origin])
         scaling = cls(means, deviations, [origin])
-        points = responders.select(array_to_vector(F.array(*scaling._coordinates())).alias("features"))
-        clusters = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in clusters.clusterCenters()))
+        point = array_to_vector(F.array(*scaling._coordinates())).alias("features")
+        kmeans = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3)
+        centres = kmeans.fit(responders.select(point)).clusterCenters()
+        return replace(scaling, centres=sorted(centre.tolist() for centre in centres))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":

@@ -44,11 +44,12 @@ class LiveReport:
         )
         self.totals.upsert(version, totals.select(columns))
 
-        names = pick_display_name(users)
+        changed = self.totals.changes(version)
+        ids = changed.select(F.col("owneruserid").alias("id"))
+        names = pick_display_name(join_skewed(users, ids, ["id"], "left_semi"))
         qualifies = (F.col("answers_count") >= self.min_answers) & F.col("user_id").isNotNull()
         rows = (
-            self.totals.changes(version)
-            .join(names, F.col("owneruserid") == F.col("user_id"), "left")
+            changed.join(names, F.col("owneruserid") == F.col("user_id"), "left")
             .withColumn("mean_time_delta", mean_minutes("delay_total", "answers_count"))
             .withColumn("is_removed", ~qualifies)
         )
@@ -109,7 +110,8 @@ class IncrementalReport:
         def linked(posts: DataFrame) -> DataFrame:
             return posts.withColumn("link", link).where(F.col("link").isNotNull())
 
-        stored, written = linked(self.posts.read(version - 1)), linked(self.posts.written_rows(version))
+        stored = linked(self.posts.read(version - 1))
+        written = linked(self.posts.written_rows(version))
         changed = self.posts.changed_ids(version)
         replaced = join_skewed(stored, changed, ["id"], "left_semi")
         links = materialize(stack(replaced, written).select("link").distinct(), "links")

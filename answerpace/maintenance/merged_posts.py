@@ -30,14 +30,14 @@ class MergedPosts:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch as the next version. Only the posts that it really changes are written."""
-        version = self.table.version()
+        version, stamp = self.table.version(), F.struct(*CHANGE_ORDER)
         winners = latest_per_key(changes.select(self.table.schema.names), ["id"], CHANGE_ORDER)
         applied = (
             self.table.read(version)
             .where(F.col("change_id").isNotNull())
-            .select(F.col("id").alias("applied_id"), F.struct(*CHANGE_ORDER).alias("applied_stamp"))
+            .select(F.col("id").alias("applied_id"), stamp.alias("applied_stamp"))
         )
-        stale = [F.col("id") == F.col("applied_id"), F.struct(*CHANGE_ORDER) <= F.col("applied_stamp")]
+        stale = [F.col("id") == F.col("applied_id"), stamp <= F.col("applied_stamp")]
         self.table.upsert(version + 1, winners.join(applied, stale, "left_anti"))
 
     def read(self, version: int | None = None) -> DataFrame:

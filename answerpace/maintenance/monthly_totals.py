@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from answerpace.functions.means import TOTAL_TYPE, mean_minutes
 from answerpace.functions.times import utc_month
 from answerpace.operators.pairs import kept_pairs
-from answerpace.operators.responders import delay_stats
+from answerpace.operators.responders import MIN_ANSWERS, delay_stats, having_min_answers
 from answerpace.operators.threads import is_question
 from answerpace.sources.files import sink_overwrite
 
@@ -52,6 +52,20 @@ def totals_to_date(totals: DataFrame) -> DataFrame:
     )
 
 
+def report_at(totals: DataFrame, month: datetime.date, min_answers: int = MIN_ANSWERS) -> DataFrame:
+    """The responders' means and counts as of the end of ``month``. Later months are not read."""
+    answers = F.sum("pair_count")
+    stats = (
+        totals.where(F.col("answer_month") <= month)
+        .groupBy("owneruserid")
+        .agg(
+            mean_minutes(F.sum("delay_total"), answers).alias("mean_time_delta"),
+            answers.alias("answers_count"),
+        )
+    )
+    return having_min_answers(stats, min_answers)
+
+
 def _monthly_totals(posts: DataFrame) -> DataFrame:
     month = utc_month("answer_ts").alias("answer_month")
     totals = delay_stats(kept_pairs(posts), "owneruserid", month, count="pair_count")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions.times import SECONDS_PER_DAY, period_number
-from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import latest_per_key
 from answerpace.sources.keyed_table import KeyedTable
@@ -14,7 +13,9 @@ PROFILE_FIELDS = ("reputation", "displayname", "location")
 
 _PROFILE = "reputation bigint, displayname string, location string"
 _LOG = f"user_id bigint, changed_at timestamp, change_id bigint, {_PROFILE}"
-_HISTORY = f"user_id bigint, version_no bigint, {_PROFILE}, valid_from timestamp, valid_to timestamp"
+_HISTORY = (
+    f"user_id bigint, version_no bigint, {_PROFILE}, valid_from timestamp, valid_to timestamp"
+)
 
 
 def effective_changes(user_changes: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _carry_between_days(days: DataFrame) -> DataFrame:
     )
     first_alters = ~F.col("first_profile").eqNullSafe(F.lag("last_profile").over(forwards))
     versions = F.col("later_versions") + F.col("first_alters").cast("long")
-    first_start = F.when(F.col("first_alters"), F.col("first_at")).otherwise(F.col("first_later_at"))
+    first_start = F.coalesce(F.when(F.col("first_alters"), F.col("first_at")), "first_later_at")
     return days.withColumn("first_alters", first_alters).select(
         "user_id",
         "day",

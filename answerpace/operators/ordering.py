@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerpace.functions.columns import ColumnOrName, as_column
+from answerpace.functions.columns import ColumnOrName
 from answerpace.operators.joins import join_skewed
 
 
@@ -19,9 +19,9 @@ def integer_band(value: ColumnOrName) -> Column:
     return F.shiftright(value, 16)
 
 
-def log_band(value: ColumnOrName) -> Column:
-    """Bands about 0.1 percent wide. Fewer than 100,000 of them cover all 64-bit values."""
-    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * 1024)
+def log_band(value: ColumnOrName, steps: int = 1024) -> Column:
+    """Bands that grow by 1 in ``steps``. Fewer than 90 times ``steps`` cover all 64-bit values."""
+    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * steps)
 
 
 def with_running_total(
@@ -31,27 +31,21 @@ def with_running_total(
 
     ``order`` is unique within a group, and ``band`` never decreases as ``order`` grows.
     """
-    banded = df.withColumn("_band", band)
-    group = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("_size").over(group) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(whole_group).alias("weight_total"),
-        )
-    )
     in_band = F.sum(weight).over(Window.partitionBy(*keys, "_band").orderBy(order))
     return (
-        join_skewed(banded, offsets, [*keys, "_band"])
+        _with_band_offsets(df, keys, band, F.col(weight))
         .withColumn("weight_before", F.col("_offset") + in_band - F.col(weight))
         .drop("_band", "_offset")
     )
 
 
+def with_continuous_rank(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the ``rank`` of ``value`` in its group. Cheaper than :func:`with_rank` if few tie."""
+    in_band = F.rank().over(Window.partitionBy(*keys, "_band").orderBy(value))
+    banded = _with_band_offsets(df, keys, log_band(value, steps=16), F.lit(1))
+    return banded.select(*df.columns, (F.col("_offset") + in_band).alias("rank"))
+
+
 def with_rank(df: DataFrame, mean: Column, keys: Sequence[str] = ()) -> DataFrame:
     """Rank rows by an ascending ``exact_mean`` key within each group.
 
@@ -84,10 +78,35 @@ def first_per_group(
     return df.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's row with the greatest ``order``. Combines before the shuffle; works on streams."""
-    values = F.struct(*[column for column in df.columns if column not in keys])
-    latest = F.max_by(values, F.struct(*[as_column(column) for column in order]))
-    return (
-        df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(df.columns)
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order``; rows that tie in it must be copies.
+
+    Rows are combined before the shuffle, so a hot key costs nothing extra. Works on streams too.
+    """
+    values = [column for column in df.columns if column not in keys]
+    if len(order) == 1:
+        # One aggregate per column lets Spark prune unused columns and aggregate without sorting.
+        latest = [F.max_by(column, order[0]).alias(column) for column in values]
+        return df.groupBy(*keys).agg(*latest).select(df.columns)
+    row = F.max_by(F.struct(*values), F.struct(*order)).alias("_row")
+    return df.groupBy(*keys).agg(row).select(*keys, "_row.*").select(df.columns)
+
+
+def _with_band_offsets(
+    df: DataFrame, keys: Sequence[str], band: Column, weight: Column
+) -> DataFrame:
+    """Add each row's ``_band``, the weight of the bands before it, and that of its whole group."""
+    banded = df.withColumn("_band", band)
+    group = Window.partitionBy(*keys).orderBy("_band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum(weight).alias("_size"))
+        .select(
+            *keys,
+            "_band",
+            (F.sum("_size").over(group) - F.col("_size")).alias("_offset"),
+            F.sum("_size").over(whole_group).alias("weight_total"),
+        )
     )
+    return join_skewed(banded, offsets, [*keys, "_band"])

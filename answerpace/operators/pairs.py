@@ -20,11 +20,10 @@ from answerpace.functions.times import (
     SECONDS_PER_MINUTE,
     delay_millis,
     delay_seconds,
-    parse_timestamp,
 )
-from answerpace.schemas import ANSWER, QUESTION
+from answerpace.operators.threads import creation_time, is_answer, is_question
 
-# The delay floor, 18 seconds. A faster answer was written before the question was posted.
+# The delay floor, 18 seconds. Anything faster must have been prepared in advance.
 MIN_DELAY_MINUTES = 0.3
 
 # Optional pair columns, and the column of the question or answer that each comes from.
@@ -47,19 +46,19 @@ PRECISIONS = {
 
 def select_questions(posts: DataFrame, *extra: Column) -> DataFrame:
     """Question rows as ``question_id, acceptedanswerid, question_ts`` and any extra columns."""
-    return posts.where(F.col("posttypeid") == QUESTION).select(
+    return posts.where(is_question()).select(
         F.col("id").alias("question_id"),
         "acceptedanswerid",
-        parse_timestamp("creationdate").alias("question_ts"),
+        creation_time().alias("question_ts"),
         *extra,
     )
 
 
 def select_answers(posts: DataFrame, *extra: Column) -> DataFrame:
     """Answer rows as ``answer_id, answer_ts, owneruserid`` and any extra columns."""
-    return posts.where(F.col("posttypeid") == ANSWER).select(
+    return posts.where(is_answer()).select(
         F.col("id").alias("answer_id"),
-        parse_timestamp("creationdate").alias("answer_ts"),
+        creation_time().alias("answer_ts"),
         "owneruserid",
         *extra,
     )

@@ -27,6 +27,16 @@ def delay_stats(
     )
 
 
+def roll_up(stats: DataFrame, *keys: str) -> DataFrame:
+    """Combine :func:`delay_stats` with one row per responder and ``keys`` into one per ``keys``."""
+    pair_count = F.sum("answers_count")
+    return stats.groupBy(*keys).agg(
+        F.count("*").alias("responders"),
+        pair_count.alias("pair_count"),
+        mean_minutes(F.sum("delay_total"), pair_count).alias("mean_time_delta"),
+    )
+
+
 def speed_key() -> Column:
     """The exact mean delay of a :func:`delay_stats` row, as a sort key."""
     return exact_mean("delay_total", "answers_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.functions.columns import uniform_hash
+from answerpace.functions.columns import evaluated_once, uniform_hash
 from answerpace.functions.times import parse_timestamp
 from answerpace.schemas import ANSWER, QUESTION
 
@@ -18,9 +18,14 @@ def is_answer() -> Column:
     return F.col("posttypeid") == ANSWER
 
 
+def creation_time() -> Column:
+    """A posts row's creation time, for a ``select``. It is parsed once however often it is used."""
+    return evaluated_once(parse_timestamp("creationdate"))
+
+
 def dated_posts(posts: DataFrame) -> DataFrame:
     """The posts that have an id and a usable creation time, with that time as ``created_ts``."""
-    return posts.withColumn("created_ts", parse_timestamp("creationdate")).where(
+    return posts.withColumn("created_ts", creation_time()).where(
         F.col("id").isNotNull() & F.col("created_ts").isNotNull()
     )
 

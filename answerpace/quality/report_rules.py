@@ -81,13 +81,13 @@ def precision_differences(posts: DataFrame) -> DataFrame:
         return [count.alias(f"count_{suffix}"), mean.alias(f"mean_by_{suffix}")]
 
     counts = ["count_seconds", "count_millis"]
-    in_both = F.least(*counts) >= MIN_ANSWERS
     return (
         drop_ownerless(weighted_pairs(posts))
         .groupBy("owneruserid")
         .agg(*measures("second", "seconds"), *measures("millisecond", "millis"))
         .where(F.greatest(*counts) >= MIN_ANSWERS)
-        .select("owneruserid", *counts, "mean_by_seconds", "mean_by_millis", in_both.alias("in_both"))
+        .select("owneruserid", *counts, "mean_by_seconds", "mean_by_millis")
+        .withColumn("in_both", F.least(*counts) >= MIN_ANSWERS)
     )
 
 

@@ -1,5 +1,9 @@
-WITH older AS (SELECT id, posttypeid, acceptedanswerid, owneruserid, creationdate FROM dumped_posts),
-newer AS (SELECT id, posttypeid, acceptedanswerid, owneruserid, creationdate FROM posts),
+WITH older AS (
+    SELECT id, posttypeid, acceptedanswerid, owneruserid, creationdate FROM dumped_posts
+),
+newer AS (
+    SELECT id, posttypeid, acceptedanswerid, owneruserid, creationdate FROM posts
+),
 differing AS (
     SELECT DISTINCT id AS post_id
     FROM ((FROM older EXCEPT FROM newer) UNION ALL (FROM newer EXCEPT FROM older))

@@ -7,7 +7,7 @@ a single task, while text files split at line ends however large they are.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -68,15 +68,13 @@ def xml_row_attributes(lines: DataFrame) -> DataFrame:
 def with_attributes(lines: DataFrame, attributes: Mapping[str, DataType]) -> DataFrame:
     """Add typed ``attributes``, read leniently, to every line. They are null on non-row lines."""
     tokens = F.when(xml_rows.is_row_line("line"), xml_rows.attribute_tokens("line"))
-    columns = {
-        name.lower(): parse_as(xml_rows.token_lookup("_reversed", name), kind)
-        for name, kind in attributes.items()
-    }
+    texts = {name.lower(): xml_rows.token_lookup("_reversed", name) for name in attributes}
     return (
         lines.withColumn("_tokens", tokens)
         .withColumn("_reversed", evaluated_once(xml_rows.last_first("_tokens")))
-        .withColumns(columns)
+        .withColumns(texts)
         .drop("_tokens", "_reversed")
+        .withColumns(_typed(attributes))
     )
 
 
@@ -88,15 +86,13 @@ def parse_rows(lines: DataFrame, attributes: Mapping[str, DataType]) -> DataFram
 def decode_rows(lines: DataFrame, attributes: Mapping[str, DataType]) -> DataFrame:
     """One typed, decoded row per row line. ``corrupt_line`` holds it if it is not well-formed."""
     parsed = evaluated_once(xml_rows.parse_row_element("line", list(attributes)))
-    columns = [
-        parse_as(xml_rows.decoded_lookup("_parsed", name), kind).alias(name.lower())
-        for name, kind in attributes.items()
-    ]
+    texts = [xml_rows.decoded_lookup("_parsed", name).alias(name.lower()) for name in attributes]
     corrupt_line = F.when(~xml_rows.is_well_formed("_parsed"), F.col("line"))
     return (
         lines.where(xml_rows.is_row_line("line"))
         .withColumn("_parsed", parsed)
-        .select(*columns, corrupt_line.alias("corrupt_line"))
+        .select(*texts, corrupt_line.alias("corrupt_line"))
+        .withColumns(_typed(attributes))
     )
 
 
@@ -124,6 +120,10 @@ def load_users_dump(spark: SparkSession, path: str, output: str) -> LoadedDump:
     return _store(users.where(F.col("id").isNotNull() | F.col("corrupt_line").isNotNull()), output)
 
 
+def _typed(attributes: Mapping[str, DataType]) -> dict[str, Column]:
+    return {name.lower(): parse_as(name.lower(), kind) for name, kind in attributes.items()}
+
+
 def _ingest(lines: DataFrame, attributes: Mapping[str, DataType], decode: bool) -> DataFrame:
     if not decode:
         return parse_rows(lines, attributes)
@@ -133,4 +133,4 @@ def _ingest(lines: DataFrame, attributes: Mapping[str, DataType], decode: bool)
 def _store(decoded: DataFrame, output: str) -> LoadedDump:
     part = F.when(F.col("corrupt_line").isNull(), LOADED).otherwise(QUARANTINED)
     rows, corrupt = sink_split(decoded, output, part, [LOADED, QUARANTINED])
-    return LoadedDump(rows.drop("corrupt_line"), corrupt.select(F.col("corrupt_line").alias("line")))
+    return LoadedDump(rows.drop("corrupt_line"), corrupt.select("corrupt_line").toDF("line"))

@@ -66,7 +66,7 @@ class KeyedTable:
             self.compact()
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
-        """Upsert the difference between ``old``, some of the stored rows, and their ``new`` form."""
+        """Upsert the difference between some ``old`` rows of the table and their ``new`` form."""
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
         compared = old.select(*self.keys, values.alias("_old")).join(
             new.select(*self.keys, values.alias("_new")), self.keys, "full"
@@ -102,9 +102,9 @@ class KeyedTable:
     def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the later deltas that make up ``version``."""
         matches = (_FOLDER.fullmatch(name) for name in child_names(self.spark, self.path))
-        newest_first = sorted(((int(match[2]), match[1]) for match in matches if match), reverse=True)
+        folders = [(int(match[2]), match[1]) for match in matches if match]
         deltas = []
-        for number, kind in newest_first:
+        for number, kind in sorted(folders, reverse=True):
             if version is not None and number > version:
                 continue
             if not path_exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS"):

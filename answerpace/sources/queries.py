@@ -17,8 +17,10 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the posts dump, read from text files."""
-    return dumps.scan_text_lines(spark, dumps.export_dump(spark, data_dir, "posts_dump"))
+    """Every line of the posts dump, read from text files, without byte order marks."""
+    lines = dumps.scan_text_lines(spark, dumps.export_dump(spark, data_dir, "posts_dump"))
+    # Spark drops a mark at the start of a file, but not where several exports were joined.
+    return lines.select(F.ltrim("line", F.lit("\ufeff")).alias("line"))
 
 
 def xml_rows_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def stage_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequencefile_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile, written to SequenceFiles keyed by user and read back."""
-    profiles, path = project_users(read_table(spark, data_dir, "users")), scratch_path(spark, "users")
+    profiles = project_users(read_table(spark, data_dir, "users"))
+    path = scratch_path(spark, "users")
     sequence_files.write_sequence_files(profiles, path, *profiles.columns)
     return sequence_files.read_sequence_files(spark, path, profiles.schema)
 

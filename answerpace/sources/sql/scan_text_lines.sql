@@ -1 +1 @@
-SELECT line FROM posts_dump
+SELECT ltrim(line, chr(65279)) AS line FROM posts_dump

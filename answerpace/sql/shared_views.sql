@@ -13,7 +13,8 @@ pairs AS (
            epoch_ms(a.created_ts) - epoch_ms(q.created_ts) AS delay_ms,
            CAST(floor(epoch_ms(a.created_ts) / 1000) - floor(epoch_ms(q.created_ts) / 1000)
                 AS BIGINT) AS delay_seconds,
-           q.owneruserid AS asker_id, q.tag_list, a.score AS answer_score
+           q.owneruserid AS asker_id, a.score AS answer_score, q.tag_list,
+           regexp_extract(coalesce(q.tags, ''), '<([^<>]+)>', 1) AS topic
     FROM timed_posts q JOIN timed_posts a ON q.acceptedanswerid = a.id
     WHERE q.posttypeid = 1 AND a.posttypeid = 2
 ),

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from answerpace.session import session_settings
+from answerpace.session import session_settings, shuffle_partitions
 from answerpace.sources.keyed_table import KeyedTable
 from answerpace.workspace import scratch_path, scratch_scope
 
@@ -30,16 +30,23 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``; without one, stop after the files that have landed."""
+    def start(
+        self, source: DataFrame, state_partitions: int | None = None, interval: str | None = None
+    ) -> StreamingQuery:
+        """Run a batch every ``interval``; without one, stop after the files that have landed.
+
+        The first start fixes ``state_partitions`` for good. It defaults to the shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        partitions = str(state_partitions or shuffle_partitions(self.spark))
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
         writer = self.writer(source).option("checkpointLocation", f"{self.path}/checkpoint")
-        with session_settings(self.spark, STATE_SETTINGS):
+        with session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has landed, then return the job's table."""
-        self.start(source).awaitTermination()
+        self.start(source, state_partitions).awaitTermination()
         return self.read()
 
     @abstractmethod

@@ -1,21 +1,33 @@
 """Streaming sources: landing folders, and stored tables replayed through one."""
 
 import math
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from answerpace.schemas import TABLES
+from answerpace.session import shuffle_partitions
 from answerpace.sources.files import read_table
 from answerpace.workspace import child_names, scratch_path
 
 REPLAY_BATCHES = 3
+_ROWS_PER_STATE_PARTITION = 2_000_000
+
+
+class Replay(NamedTuple):
+    """A stored table as a stream, and the number of state partitions that suits its size."""
+
+    source: DataFrame
+    state_partitions: int
 
 
 def watch_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land at ``path``, with the declared schema of table ``name``."""
+    """Stream the Parquet files that land at ``path``, with the schema of table ``name``."""
     return _reader(spark, files_per_batch).schema(TABLES[name]).parquet(path)
 
 
@@ -24,16 +36,17 @@ def watch_dump(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return _reader(spark, files_per_batch).text(path).toDF("line")
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
     """Stream all rows of a stored table in several batches, landing only ``columns`` if given."""
     table = read_table(spark, data_dir, name)
-    path, files_per_batch = _land(table.select(*columns or table.columns), "parquet")
-    return watch_table(spark, path, name, files_per_batch)
+    rows = table.select(*columns or table.columns)
+    return _replay(rows, "parquet", partial(watch_table, spark, name=name))
 
 
-def replay_dump(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def replay_dump(spark: SparkSession, data_dir: str, name: str) -> Replay:
     """Stream all lines of a stored dump as text files, in several batches."""
-    return watch_dump(spark, *_land(read_table(spark, data_dir, name).select("line"), "text"))
+    lines = read_table(spark, data_dir, name).select("line")
+    return _replay(lines, "text", partial(watch_dump, spark))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -41,10 +54,13 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return spark.readStream.options(**limits)
 
 
-def _land(rows: DataFrame, fmt: str) -> tuple[str, int]:
-    """Write ``rows`` to a new landing folder; return it and the files that make up one batch."""
-    path = scratch_path(rows.sparkSession, "landing")
-    rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
-    rows.write.option("maxRecordsPerFile", rows_per_file).format(fmt).save(path)
-    files = sum(name.startswith("part-") for name in child_names(rows.sparkSession, path))
-    return path, max(files // REPLAY_BATCHES, 1)
+def _replay(rows: DataFrame, fmt: str, watch: Callable[..., DataFrame]) -> Replay:
+    spark, count = rows.sparkSession, rows.count()
+    path = scratch_path(spark, "landing")
+    rows.write.option("maxRecordsPerFile", math.ceil(count / REPLAY_BATCHES)).save(path, fmt)
+    files = sum(name.startswith("part-") for name in child_names(spark, path))
+    useful = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_STATE_PARTITION)
+    return Replay(
+        source=watch(path, files_per_batch=math.ceil(files / REPLAY_BATCHES)),
+        state_partitions=min(useful, shuffle_partitions(spark)),
+    )

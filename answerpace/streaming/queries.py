@@ -20,40 +20,40 @@ _CHANGE_COLUMNS = ("change_id", "changed_at", "received_at", "is_deleted", "id")
 def stream_ingest_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean, repeat-free posts table, loaded from dump files as they land."""
     job = DumpIngest(spark, scratch_path(spark, "ingest"))
-    return job.catch_up(replay_dump(spark, data_dir, "posts_dump"))
+    return job.catch_up(*replay_dump(spark, data_dir, "posts_dump"))
 
 
 def stream_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept pair, appended as soon as its question and answer have both arrived."""
     job = PairFeed(spark, scratch_path(spark, "pairs"))
-    return job.catch_up(replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
+    return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest-responder table, kept up to date as posts arrive."""
     job = LiveResponders(spark, scratch_path(spark, "report"), read_table(spark, data_dir, "users"))
-    return job.catch_up(replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
+    return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest profile, kept current from the profile change feed."""
     job = LatestProfiles(spark, scratch_path(spark, "profiles"))
-    return job.catch_up(replay_table(spark, data_dir, "user_changes"))
+    return job.catch_up(*replay_table(spark, data_dir, "user_changes"))
 
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, deletions and late deliveries of the post change feed, by hour."""
     job = ChangeWindows(spark, scratch_path(spark, "hours"))
-    return job.catch_up(replay_table(spark, data_dir, "post_changes", *_CHANGE_COLUMNS))
+    return job.catch_up(*replay_table(spark, data_dir, "post_changes", *_CHANGE_COLUMNS))
 
 
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each question that had no answer an hour after it was asked."""
     job = UnansweredAlerts(spark, scratch_path(spark, "alerts"))
-    return job.catch_up(replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
+    return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_answer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's answers grouped into working sessions as they arrive."""
     job = AnswerSessions(spark, scratch_path(spark, "sessions"))
-    return job.catch_up(replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
+    return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))

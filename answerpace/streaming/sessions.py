@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from answerpace.functions.times import MILLIS_PER_MINUTE, SECONDS_PER_MINUTE, delay_millis, period_number
+from answerpace.functions.times import (
+    MILLIS_PER_MINUTE,
+    SECONDS_PER_MINUTE,
+    delay_millis,
+    period_number,
+)
 from answerpace.operators.cleaning import stack
 from answerpace.operators.pairs import drop_ownerless
 from answerpace.operators.threads import dated_posts, is_answer
@@ -11,7 +16,9 @@ from answerpace.sources.keyed_table import KeyedTable
 from answerpace.streaming.job import UpsertJob
 from answerpace.workspace import materialize
 
-_SESSIONS = "owneruserid bigint, session_start timestamp, session_end timestamp, answer_count bigint"
+_SESSIONS = (
+    "owneruserid bigint, session_start timestamp, session_end timestamp, answer_count bigint"
+)
 
 
 def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
@@ -76,4 +83,5 @@ class AnswerSessions(UpsertJob):
             F.col("created_ts").alias("session_end"),
             F.lit(1).alias("answer_count"),
         )
-        self.table.replace(version, nearby, merge_sessions(stack(nearby, singles), self.gap_minutes))
+        merged = merge_sessions(stack(nearby, singles), self.gap_minutes)
+        self.table.replace(version, nearby, merged)
