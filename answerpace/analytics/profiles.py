@@ -24,13 +24,16 @@ def delay_by_reputation_then(posts: DataFrame, user_changes: DataFrame) -> DataF
     reputations = effective_changes(user_changes).select(
         F.col("user_id").alias("owneruserid"), "changed_at", "reputation"
     )
-    answers = kept_pairs(posts).select("owneruserid", "answer_ts", "delay_seconds", "weight")
-    answers = materialize(answers, "answers")
+    answers = materialize(delay_stats(kept_pairs(posts), "owneruserid", "answer_ts"), "answers")
     reputation = F.col("reputation")
     power_of_ten = F.rpad(F.lit("1"), F.length(reputation.cast("string")), "0").cast("long")
     band = F.when(reputation >= 1, power_of_ten).otherwise(0).alias("reputation_band")
-    rated = join_as_of(answers, reputations, "owneruserid", "answer_ts", "changed_at")
-    return roll_up(delay_stats(rated, band, "owneruserid"), "reputation_band").select(
+    per_responder = (
+        join_as_of(answers, reputations, "owneruserid", "answer_ts", "changed_at")
+        .groupBy(band, "owneruserid")
+        .agg(*[F.sum(name).alias(name) for name in ("delay_total", "answers_count")])
+    )
+    return roll_up(per_responder, "reputation_band").select(
         "reputation_band", "pair_count", "responders", "mean_time_delta"
     )
 

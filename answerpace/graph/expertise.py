@@ -14,7 +14,7 @@ def expertise_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     Users who asked nothing spread their value evenly, exactly as the random jump does. Their share
     thus only scales the solution, so it is left out of the system and restored by normalising.
-    With a constant of 1 per user, ``tolerance`` bounds the relative error of every value.
+    With a constant of 1 per user, every value has a relative error of about ``tolerance`` or less.
     """
     users = materialize(linked_users(links), "linked-users")
     asked = links.groupBy("asker").agg(F.sum("links").alias("links_out"))

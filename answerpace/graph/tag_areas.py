@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.functions.means import mean_minutes
+from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import kept_pairs_by_tag
 from answerpace.operators.responders import delay_stats
 from answerpace.workspace import materialize
 
+_SIDES = ("tag", "owneruserid")
+
 
 def tag_communities(posts: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """One row per tag with kept pairs: its ``community`` and how its speed compares within it.
@@ -54,54 +57,65 @@ def label_tags(ties: DataFrame, min_gain: float) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
+    strengths = {side: _totals(ties, side, "tie", f"{side}_strength") for side in _SIDES}
+    for side, strength in strengths.items():
+        ties = join_skewed(ties, strength, [side])
+    ties = materialize(ties, "ties")
     total = float(ties.agg(F.sum("tie")).first()[0] or 1)
-    tags = ties.groupBy("tag").agg(F.sum("tie").alias("strength")).withColumn("label", F.col("tag"))
+
+    tags = strengths["tag"].toDF("tag", "strength").withColumn("label", F.col("tag"))
     reached = 0.0
     while True:
-        responders = _join_best_community(ties, tags, "tag", "owneruserid", total)
-        tags = _join_best_community(ties, responders, "owneruserid", "tag", total)
+        responders = _choose(_options(ties, tags, "owneruserid"), tags, "owneruserid", total)
+        options = materialize(_options(ties, responders, "tag"), "options")
+        tags = _choose(options, responders, "tag", total)
         modularity = (tags.agg(F.sum("excess")).first()[0] or 0) / total
         if modularity - reached < min_gain:
             return tags.select("tag", "label")
         reached = modularity
-        tags = _merge_communities(ties, tags, responders, total)
+        tags = _merge_communities(options, tags, responders, total)
 
 
-def _join_best_community(
-    ties: DataFrame, labelled: DataFrame, known: str, chooser: str, total: float
-) -> DataFrame:
-    """Label each ``chooser`` by the community in which its ties most exceed their chance level."""
-    strengths = ties.groupBy(chooser).agg(F.sum("tie").alias("strength"))
-    options = (
-        join_skewed(ties, labelled.select(known, "label"), [known])
-        .groupBy(chooser, "label")
+def _options(ties: DataFrame, others: DataFrame, side: str) -> DataFrame:
+    """How strongly each member of ``side`` is tied to each ``label`` on the other side."""
+    (other_side,) = set(_SIDES) - {side}
+    return (
+        join_skewed(ties, others.select(other_side, "label"), [other_side])
+        .groupBy(side, F.col(f"{side}_strength").alias("strength"), "label")
         .agg(F.sum("tie").alias("tie"))
     )
-    options = join_skewed(join_skewed(options, _sizes(labelled), ["label"]), strengths, [chooser])
+
+
+def _choose(options: DataFrame, others: DataFrame, side: str, total: float) -> DataFrame:
+    """Label each member of ``side`` by the community in which its ties most exceed chance."""
     excess = F.col("tie") - F.col("strength") * (F.col("size") / total)
     best = F.max(F.struct(excess.alias("excess"), "label", "strength"))
-    choices = options.groupBy(chooser).agg(best.alias("best")).select(chooser, "best.*")
-    return materialize(choices, "labels")
+    choices = (
+        join_skewed(options, _totals(others, "label", "strength", "size"), ["label"])
+        .groupBy(side)
+        .agg(best.alias("best"))
+    )
+    return materialize(choices.select(side, "best.*"), "labels")
 
 
 def _merge_communities(
-    ties: DataFrame, tags: DataFrame, responders: DataFrame, total: float
+    options: DataFrame, tags: DataFrame, responders: DataFrame, total: float
 ) -> DataFrame:
     """Relabel ``tags``, uniting two communities where each gains most by joining the other."""
-    crossing = join_skewed(ties, tags.select("tag", F.col("label").alias("a")), ["tag"])
-    crossing = join_skewed(
-        crossing, responders.select("owneruserid", F.col("label").alias("b")), ["owneruserid"]
-    )
     borders = (
-        crossing.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        join_skewed(options, tags.select("tag", F.col("label").alias("own")), ["tag"])
+        .where(F.col("own") != F.col("label"))
+        .groupBy(F.least("own", "label").alias("a"), F.greatest("own", "label").alias("b"))
         .agg(F.sum("tie").alias("tie"))
     )
-    sizes = _sizes(tags).join(_sizes(responders).toDF("label", "served"), "label", "full").fillna(0)
+    sizes = (
+        stack(tags, responders.withColumnRenamed("strength", "served"))
+        .groupBy("label")
+        .agg(F.zeroifnull(F.sum("strength")) / total, F.zeroifnull(F.sum("served")))
+    )
     for end in ("a", "b"):
-        borders = join_skewed(borders, sizes.toDF(end, f"size_{end}", f"served_{end}"), [end])
-    share_a, share_b = F.col("size_a") / total, F.col("size_b") / total
-    chance = share_a * F.col("served_b") + share_b * F.col("served_a")
+        borders = join_skewed(borders, sizes.toDF(end, f"share_{end}", f"served_{end}"), [end])
+    chance = F.col("share_a") * F.col("served_b") + F.col("share_b") * F.col("served_a")
     mergers = (
         borders.withColumn("gain", F.col("tie") - chance)
         .where(F.col("gain") > 0)
@@ -118,5 +132,5 @@ def _merge_communities(
     return materialize(relabelled, "labels")
 
 
-def _sizes(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("label").agg(F.sum("strength").alias("size"))
+def _totals(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.sum(value).alias(name))

@@ -1,12 +1,11 @@
 """Responder speed, corrected for slow topics and for thin evidence."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.functions.text import first_tag
-from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
-from answerpace.operators.linear_systems import solve_fixed_point
+from answerpace.operators.linear_systems import conjugate_gradient
 from answerpace.operators.pairs import kept_pairs
 from answerpace.workspace import materialize
 
@@ -16,9 +15,44 @@ def tag_adjusted_speed(posts: DataFrame, shrinkage: float = 5.0) -> DataFrame:
 
     The centred log delay is modelled as a responder effect plus an effect of the question's first
     tag, fitted by ridge regression. The penalty acts like ``shrinkage`` extra answers at average
-    speed, so two lucky answers do not make a champion. The normal equations say that each effect
-    is a shrunken mean of what the other side leaves unexplained, which is a sparse fixed point.
+    speed, so two lucky answers do not make a champion.
+
+    Given the topic effects, a responder's effect is just the shrunken mean of what they leave
+    unexplained. So only the topics are solved for, and the responders follow in one more pass.
     """
+    cells = _cells(posts)
+    pairs, excess, topic_effect = F.col("pairs"), F.col("excess"), F.col("value")
+
+    def with_topics(effects: DataFrame) -> DataFrame:
+        return join_skewed(cells, effects.toDF("topic", "value"), ["topic"])
+
+    def responder_effects(rows: DataFrame, total: Column) -> DataFrame:
+        effect = F.sum(total) / (F.sum(pairs) + shrinkage)
+        return rows.groupBy("owneruserid").agg(
+            F.sum(pairs).alias("answers_count"), effect.alias("effect")
+        )
+
+    def per_topic(responders: DataFrame, *sums: Column) -> DataFrame:
+        rows = join_skewed(cells, responders, ["owneruserid"])
+        return rows.groupBy(F.col("topic").alias("node")).agg(*sums)
+
+    def through_responders(effects: DataFrame) -> DataFrame:
+        responders = responder_effects(with_topics(effects), pairs * topic_effect)
+        return per_topic(responders, F.sum(pairs * F.col("effect")))
+
+    equations = per_topic(
+        responder_effects(cells, excess),
+        (F.sum(pairs) + shrinkage).alias("diagonal"),
+        F.sum(excess - pairs * F.col("effect")).alias("constant"),
+    )
+    topics = conjugate_gradient(materialize(equations, "topic-equations"), through_responders)
+    return responder_effects(with_topics(topics), excess - pairs * topic_effect).select(
+        "owneruserid", "answers_count", F.exp("effect").alias("speed_factor")
+    )
+
+
+def _cells(posts: DataFrame) -> DataFrame:
+    """Per responder and topic: the ``pairs``, and their log delays' ``excess`` over the mean."""
     cells = (
         kept_pairs(posts, "tags")
         .groupBy("owneruserid", first_tag("tags").alias("topic"))
@@ -28,31 +62,5 @@ def tag_adjusted_speed(posts: DataFrame, shrinkage: float = 5.0) -> DataFrame:
         )
     )
     cells = materialize(cells, "responder-topics")
-    overall_mean = cells.agg(F.sum("log_total") / F.sum("pairs")).first()[0] or 0.0
-
-    # Responders and topics are nodes of one system. The bracket keeps their names apart.
-    responder, topic = F.col("owneruserid").cast("string"), F.concat(F.lit("<"), "topic")
-    ties = stack(
-        cells.withColumns({"node": responder, "target": topic}),
-        cells.withColumns({"node": topic, "target": responder}).drop("owneruserid"),
-    )
-    # Solving for each effect times ``scale`` makes the system symmetric, which converges fastest.
-    nodes = ties.groupBy("node", "owneruserid").agg(
-        F.sum("pairs").alias("answers_count"),
-        F.sqrt(F.sum("pairs") + shrinkage).alias("scale"),
-        (F.sum("log_total") - F.sum("pairs") * overall_mean).alias("excess"),
-    )
-    nodes = materialize(nodes, "effects")
-    for end in ("node", "target"):
-        ties = join_skewed(ties, nodes.select("node", "scale").toDF(end, f"{end}_scale"), [end])
-    coefficient = -F.col("pairs") / (F.col("node_scale") * F.col("target_scale"))
-    effects = solve_fixed_point(
-        ties.select("node", "target", coefficient.alias("coefficient")),
-        nodes.select("node", (F.col("excess") / F.col("scale")).alias("constant")),
-    )
-    speed_factor = F.exp(F.col("value") / F.col("scale"))
-    return (
-        nodes.where(F.col("owneruserid").isNotNull())
-        .join(effects, "node")
-        .select("owneruserid", "answers_count", speed_factor.alias("speed_factor"))
-    )
+    mean = cells.agg(F.sum("log_total") / F.sum("pairs")).first()[0] or 0.0
+    return cells.withColumn("excess", F.col("log_total") - F.col("pairs") * mean)

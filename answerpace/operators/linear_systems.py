@@ -1,7 +1,8 @@
-"""Sparse linear systems, solved with joins. PageRank and ridge regression are both of this form."""
+"""Sparse linear systems. Vectors and matrices are tables; only inner products leave the cluster."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ def solve_fixed_point(
     matrix: DataFrame,
     constants: DataFrame,
     tolerance: float = 1e-9,
-    steps_per_cycle: int = 12,
-    max_cycles: int = 500,
+    steps_per_cycle: int = 16,
+    max_cycles: int = 100,
 ) -> DataFrame:
     """Solve ``x = b + M x``, where ``M`` has a spectral radius below 1. Returns ``node, value``.
 
@@ -26,61 +27,101 @@ def solve_fixed_point(
 
     A cycle multiplies the residual by ``M`` several times and stores the products. It then moves
     to the combination of them with the least residual (reduced-rank extrapolation), which takes
-    far fewer passes over the matrix than plain iteration. Only the products' small Gram matrix
-    leaves the cluster. The solve ends when no node's residual exceeds ``tolerance``.
+    far fewer passes over the matrix than plain iteration. The next cycle starts from the nodes
+    whose residual still exceeds ``tolerance``, so a few slow loops do not keep all others busy.
     """
     carriers = constants.select("node", F.col("node").alias("target"))
     matrix = materialize(stack(matrix, carriers), "matrix")
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
-    residuals = [f"r{step}" for step in range(steps_per_cycle + 1)]
+    powers = [f"r{step}" for step in range(steps_per_cycle + 1)]
+    # A residual grows longer while it gathers at a hub, which makes standing still look best.
+    # So the first steps of a cycle are always taken.
+    plain_steps = steps_per_cycle // 4
+    active, gains = constants.select("node", F.col("constant").alias("r0")), []
     for _ in range(max_cycles):
-        for latest, product in zip(residuals, residuals[1:]):
-            state = _multiply(matrix, state, latest, product)
-        state = materialize(state, "residuals")
-        mix, error = _least_residual_mix(state, residuals)
-        # Iterate i is ``value + r0 + ... + r(i-1)`` and has the residual ``ri``.
-        advance = _combine(1 - np.cumsum(mix), residuals)
-        state = state.select(
-            "node", (F.col("value") + advance).alias("value"), _combine(mix, residuals).alias("r0")
+        for vector, product in pairwise(powers):
+            active = _multiply(matrix, active, vector, product)
+        products = materialize(active, "residuals")
+        mix = np.pad(_least_residual_mix(products, powers[plain_steps:]), (plain_steps, 0))
+        # Step i of plain iteration has gained ``r0 + ... + r(i-1)`` and has the residual ``ri``.
+        gains.append(products.select("node", _combine(1 - np.cumsum(mix), powers).alias("gain")))
+        residuals = products.select("node", _combine(mix, powers).alias("r0"))
+        active = residuals.where(F.abs("r0") > tolerance)
+        if active.isEmpty():
+            return stack(*gains).groupBy("node").agg(F.sum("gain").alias("value"))
+    raise RuntimeError(f"No convergence within {max_cycles} cycles")
+
+
+def conjugate_gradient(
+    equations: DataFrame,
+    coupling: Callable[[DataFrame], DataFrame],
+    tolerance: float = 1e-8,
+    max_steps: int = 1_000,
+) -> DataFrame:
+    """Solve ``(D - K) x = b`` for a symmetric, positive definite ``D - K``, as ``node, value``.
+
+    ``equations`` holds ``D`` and ``b`` as ``node, diagonal, constant``. ``K`` is never built:
+    ``coupling`` multiplies a ``node, value`` vector by it. The diagonal is the preconditioner, and
+    the solve ends when the residual is no longer than ``tolerance``.
+    """
+    diagonal, residual, direction = F.col("diagonal"), F.col("residual"), F.col("direction")
+    state = equations.withColumnRenamed("constant", "residual").withColumns(
+        {"value": F.lit(0.0), "direction": F.lit(0.0)}
+    )
+    previous_energy = math.inf
+    for _ in range(max_steps):
+        squares, energy = state.agg(F.sum(residual**2), F.sum(residual**2 / diagonal)).first()
+        if not squares or math.sqrt(squares) <= tolerance:
+            return state.select("node", "value")
+        momentum, previous_energy = energy / previous_energy, energy
+        state = state.withColumn("direction", residual / diagonal + momentum * direction)
+        coupled = coupling(state.select("node", direction.alias("value"))).toDF("node", "coupled")
+        state = materialize(state.drop("coupled").join(coupled, "node"), "descent")
+        image = diagonal * direction - F.col("coupled")
+        step = energy / state.agg(F.sum(direction * image)).first()[0]
+        state = state.withColumns(
+            {"value": F.col("value") + step * direction, "residual": residual - step * image}
         )
-        if state.where(F.abs("r0") > tolerance).isEmpty():
-            return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
-    raise RuntimeError(f"No convergence within {max_cycles} cycles; the residual is {error:.3g}")
+    raise RuntimeError(f"No convergence within {max_steps} steps")
 
 
-def _multiply(matrix: DataFrame, state: DataFrame, vector: str, product: str) -> DataFrame:
+def _multiply(matrix: DataFrame, vectors: DataFrame, vector: str, product: str) -> DataFrame:
     """Add the column ``product = M vector``. Rows without a coefficient carry the other columns.
 
-    Carrying them through the same join keeps the plan a chain; joining ``state`` back in would
+    Carrying them through the same join keeps the plan a chain; joining ``vectors`` back in would
     double it at every step.
     """
     carried = [
         F.expr(f"sum(if(coefficient IS NULL, {name}, 0D)) AS {name}")
-        for name in state.columns
+        for name in vectors.columns
         if name != "node"
     ]
     multiplied = F.expr(f"sum(coalesce(coefficient, 0D) * {vector}) AS {product}")
     return (
-        join_skewed(matrix, state, ["node"])
+        join_skewed(matrix, vectors, ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(*carried, multiplied)
     )
 
 
-def _least_residual_mix(state: DataFrame, residuals: Sequence[str]) -> tuple[np.ndarray, float]:
-    """Weights with sum 1 that minimise the length of the mixed residuals, and the last's length."""
-    *earlier, last = residuals
-    vectors = [f"({name} - {last})" for name in earlier] + [last]
+def _least_residual_mix(products: DataFrame, powers: Sequence[str]) -> np.ndarray:
+    """Weights with sum 1 that give the shortest mix of the residuals in the columns ``powers``."""
+    *earlier, last = powers
+    gram = _gram_matrix(products, [f"({name} - {last})" for name in earlier] + [last])
+    lengths = np.sqrt(np.diag(gram)[:-1])
+    scale = np.where(lengths > 0, lengths, 1.0)
+    system, right_side = gram[:-1, :-1] / np.outer(scale, scale), -gram[:-1, -1] / scale
+    weights = np.linalg.lstsq(system, right_side, rcond=1e-14)[0] / scale
+    return np.append(weights, 1 - weights.sum())
+
+
+def _gram_matrix(df: DataFrame, vectors: Sequence[str]) -> np.ndarray:
+    """The inner products of the SQL expressions ``vectors`` with one another, in one pass."""
     cells = list(combinations_with_replacement(range(len(vectors)), 2))
-    sums = state.selectExpr(*[f"sum({vectors[i]} * {vectors[j]})" for i, j in cells]).first()
+    sums = df.selectExpr(*[f"sum({vectors[i]} * {vectors[j]})" for i, j in cells]).first()
     gram = np.zeros((len(vectors), len(vectors)))
     for (i, j), total in zip(cells, sums):
         gram[i, j] = gram[j, i] = total or 0.0
-    lengths = np.sqrt(np.diag(gram))
-    scale = np.where(lengths[:-1] > 0, lengths[:-1], 1.0)
-    system, right_side = gram[:-1, :-1] / np.outer(scale, scale), -gram[:-1, -1] / scale
-    weights = np.linalg.lstsq(system, right_side, rcond=1e-14)[0] / scale
-    return np.append(weights, 1 - weights.sum()), float(lengths[-1])
+    return gram
 
 
 def _combine(weights: np.ndarray, columns: Sequence[str]) -> Column:

@@ -80,9 +80,10 @@ def join_then_aggregate(pairs: DataFrame, users: DataFrame, precision: str = "se
 
 
 def sort_by_mean_delay(report: DataFrame) -> DataFrame:
-    """Sort a report fastest first, breaking ties by user id."""
+    """Sort a report fastest first, breaking ties by user id and then by profile."""
     user = "user_id" if "user_id" in report.columns else "owneruserid"
-    return report.orderBy("mean_time_delta", user)
+    profile = [column for column in ("displayname", "reputation") if column in report.columns]
+    return report.orderBy("mean_time_delta", user, *profile)
 
 
 def top_k(report: DataFrame, k: int = 20) -> DataFrame:

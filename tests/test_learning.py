@@ -12,6 +12,7 @@ from answerpace.learning import queries
 from answerpace.learning.acceptance import AcceptanceModel, answer_features, predict_accepted_answer
 from answerpace.learning.answer_delay import DelayModel, predict_answer_delay, question_features
 from answerpace.learning.bootstrap import rank_confidence
+from answerpace.learning.fair_speed import tag_adjusted_speed
 from answerpace.learning.models import load_values
 from answerpace.learning.routing import recommend_responders, route_questions
 from answerpace.learning.segments import SegmentModel, responder_segments
@@ -35,20 +36,38 @@ def contests(flip):
     return posts
 
 
-def test_adjusted_speed_minimises_the_penalised_error(spark, small_site):
-    pairs = sql_rows(small_site, "SELECT owneruserid, topic, ln(delay_seconds) FROM kept")
+def ridge_factors(pairs):
+    """Speed factors from ``(responder, topic, log delay, copies)`` by a dense least squares."""
     effects = {name: at for at, name in enumerate({name for pair in pairs for name in pair[:2]})}
+    logs, copies = np.array([pair[2:] for pair in pairs], dtype=float).T
     design = np.zeros((len(pairs), len(effects)))
-    for row, (user, topic, _) in zip(design, pairs):
-        row[[effects[user], effects[topic]]] = 1
-    logs = np.array([pair[2] for pair in pairs])
-    normal = design.T @ design + 5 * np.eye(len(effects))
-    fitted = np.linalg.solve(normal, design.T @ (logs - logs.mean()))
-
-    result = rows(queries.tag_adjusted_speed(spark, small_site))
+    for row, (user, topic, _, count) in zip(design, pairs):
+        row[[effects[user], effects[topic]]] = math.sqrt(count)
+    centred = np.sqrt(copies) * (logs - np.average(logs, weights=copies))
+    penalty = math.sqrt(5) * np.eye(len(effects))
+    fitted = np.linalg.lstsq(np.vstack([design, penalty]), np.pad(centred, (0, len(effects))))[0]
+    return {user: math.exp(fitted[effects[user]]) for user, *_ in pairs}
+
+
+@pytest.mark.parametrize("site", ["messy_site", "small_site"])
+def test_adjusted_speed_minimises_the_penalised_error(spark, request, site):
+    data_dir = request.getfixturevalue(site)
+    pairs = sql_rows(data_dir, "SELECT owneruserid, topic, ln(delay_seconds), 1 FROM kept")
+    result = rows(queries.tag_adjusted_speed(spark, data_dir))
     assert sorted(row[:2] for row in result) == sorted(Counter(pair[0] for pair in pairs).items())
-    for user, _, factor in result:
-        assert factor == pytest.approx(math.exp(fitted[effects[user]]), rel=1e-8)
+    assert {row[0]: row[2] for row in result} == pytest.approx(ridge_factors(pairs), rel=1e-8)
+
+
+def test_adjusted_speed_when_one_thread_outweighs_all_others(spark):
+    threads = [(n % 7, f"t{n % 5}", 20 + n**2, 1 if n else 10_000) for n in range(60)]
+    posts = [
+        post
+        for number, (user, topic, delay, copies) in enumerate(threads)
+        for post in solved(number, user, delay, tags=f"<{topic}>") * copies
+    ]
+    expected = ridge_factors([(u, t, math.log(delay), n**2) for u, t, delay, n in threads])
+    result = tag_adjusted_speed(frame(spark, "posts", posts))
+    assert dict(rows(result, "owneruserid", "speed_factor")) == pytest.approx(expected, rel=1e-7)
 
 
 def test_rank_intervals_match_a_single_machine_bootstrap(spark, small_site):

@@ -124,6 +124,15 @@ def test_fixed_point_matches_a_dense_solve(spark):
     assert dict(rows(solution)) == pytest.approx(dict(enumerate(expected)), abs=1e-8)
 
 
+def test_fixed_point_does_not_stall_where_everything_flows_to_a_hub(spark):
+    depth = 11
+    nodes = spark.range(1, 2**depth).toDF("node")
+    matrix = nodes.where("node > 1").selectExpr("node", "node div 2 target", "0.85D coefficient")
+    solution = solve_fixed_point(matrix, nodes.withColumn("constant", F.lit(1.0)), max_cycles=3)
+    root = sum(1.7**level for level in range(depth))
+    assert rows(solution.where("node = 1")) == [(1, pytest.approx(root, rel=1e-9))]
+
+
 def test_a_system_without_a_solution_is_an_error(spark):
     matrix = spark.createDataFrame([(0, 0, 1.0)], MATRIX)
     constants = spark.createDataFrame([(0, 1.0)], CONSTANTS)
