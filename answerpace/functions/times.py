@@ -12,6 +12,8 @@ MILLIS_PER_MINUTE = 60_000
 
 # The site writes UTC times as yyyy-MM-dd'T'HH:mm:ss.SSS. The calendar has no year 0.
 _SITE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
+_LOOSE_TIME = r"\A\s*(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.(\d+))?Z?\s*\z"
+_SITE_TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSS")
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -24,6 +26,20 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_SITE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def repair_date(text: ColumnOrName) -> Column:
+    """A date rewritten in the site's format; null unless it plainly names a real UTC time.
+
+    Padding, a space for the ``T``, a ``Z`` and a fraction of any length are mended. Nothing is
+    guessed: month 13 stays unusable.
+    """
+    text = as_column(text)
+    padded = F.regexp_replace(text, _LOOSE_TIME, r"$1T$2.$3\000")
+    rewritten = F.when(text.rlike(_LOOSE_TIME), F.substring(padded, 1, _SITE_TIME_LENGTH))
+    return F.when(F.isnotnull(parse_timestamp(text)), text).when(
+        F.isnotnull(parse_timestamp(rewritten)), rewritten
+    )
+
+
 def epoch_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since 1970, dropping the fraction."""
     return F.unix_seconds(ts)

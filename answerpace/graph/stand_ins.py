@@ -17,11 +17,11 @@ MIN_TAGS = 3
 # too many combinations and are looked up by single tags.
 _TWO_TAG_SIZE = 32
 
-# How many of the smallest sets under each signature the quick pass tries.
-_QUICK_CANDIDATES = 8
-
 _SIGNATURE = ("first", "second")
 
+# The index is divided into shelves. Whether a shelf can hold partners is decided once for it all.
+_SHELF = (*_SIGNATURE, "other_size", "other_reach")
+
 
 def similar_responders(posts: DataFrame, partners: int = 5) -> DataFrame:
     """For each responder, ``partners`` others with similar tags, or all if they have fewer."""
@@ -31,9 +31,9 @@ def similar_responders(posts: DataFrame, partners: int = 5) -> DataFrame:
 def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
     """Match the owners in ``owneruserid, tag`` rows as ``owneruserid, similar_user_id, jaccard``.
 
-    Equal sets are searched once. A quick pass compares each set with a few likely partners per
-    signature, which satisfies the crowds who share popular tags in linear time. Sets that still
-    lack partners then search the whole index, so nobody misses a partner they could have had.
+    Equal sets are searched once. A quick pass compares each set with just a few from each shelf
+    that could hold partners, which satisfies the crowds with popular tags in linear time. Sets that
+    still lack partners then search those shelves in full, so nobody misses a possible partner.
     """
     owners = _tag_sets(memberships)
     members = first_per_group(owners, ["tags"], ["owneruserid"], partners + 1)
@@ -41,11 +41,20 @@ def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
         F.min("owneruserid").alias("set_id"), F.collect_list("owneruserid").alias("members")
     )
     sets = materialize(sets, "tag-sets")
-    index = materialize(_signatures(sets), "signatures")
-    probes = index.where((F.col("size") <= _TWO_TAG_SIZE) == (F.col("first") != F.col("second")))
+    signatures = materialize(_signatures(sets), "signatures")
+    has_two_tags = F.col("first") != F.col("second")
+    probes = signatures.where(has_two_tags == (F.col("size") <= _TWO_TAG_SIZE))
+    index = signatures.withColumnsRenamed(
+        {name: f"other_{name}" for name in signatures.columns if name not in _SIGNATURE}
+    )
 
-    likely = first_per_group(index, _SIGNATURE, ["size", "set_id"], _QUICK_CANDIDATES)
-    quick = materialize(_closest(probes, likely, sets, partners), "quick-matches")
+    shelf_fronts = first_per_group(index, _SHELF, ["other_set_id"], partners + 1)
+    shelf_fronts = materialize(shelf_fronts, "shelf-fronts")
+    shelves = shelf_fronts.where(F.col("place") == 1).select(*_SHELF)
+    probes = join_skewed(probes, shelves, _SIGNATURE).where(
+        3 * F.least("reach", "other_reach") >= F.col("size") + F.col("other_size")
+    )
+    quick = materialize(_closest(probes, shelf_fronts, sets, partners), "quick-matches")
     satisfied = quick.where(F.size("closest") > partners)
     remaining = probes.join(satisfied, "set_id", "left_anti")
     closest = stack(satisfied, _closest(remaining, index, sets, partners))
@@ -106,17 +115,13 @@ def _bit(tag: Column) -> Column:
 def _closest(probes: DataFrame, index: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
     """Per probing ``set_id``, the ``closest`` owners of similar sets in ``index``.
 
-    One more than ``partners`` is listed, since the list may name the owner who asks. Sizes, reach
-    and masks rule out nearly all dissimilar sets inside the join, and never a similar one.
+    One more than ``partners`` is listed, since the list may name the owner who asks. Masks differ
+    in no more bits than their sets do in tags, which rules out most dissimilar sets in the join.
     """
-    details = [name for name in index.columns if name not in _SIGNATURE]
-    index = index.withColumnsRenamed({name: f"other_{name}" for name in details})
-    both_sizes = F.col("size") + F.col("other_size")
     differing_bits = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
     candidates = (
-        join_skewed(probes, index, _SIGNATURE)
-        .where(3 * F.least("reach", "other_reach") >= both_sizes)
-        .where(3 * differing_bits <= both_sizes)
+        join_skewed(probes, index, _SHELF)
+        .where(3 * differing_bits <= F.col("size") + F.col("other_size"))
         .select("set_id", "other_set_id")
         .distinct()
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from answerpace.plans import dump_report, report, report_sql
-from answerpace.sources.catalog import mount_tables, scratch_database
+from answerpace.sources.catalog import mount_tables, scratch_database, temporary_view
 from answerpace.sources.dumps import export_dump
 from answerpace.sources.files import read_tables
 from answerpace.workspace import scratch_path
@@ -19,8 +19,9 @@ def fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fast_responders_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report as one SQL statement over named tables."""
-    database = mount_tables(spark, data_dir, ["posts", "users"])
-    return report_sql.fast_responders_sql(spark, f"{database}.posts", f"{database}.users")
+    posts, users = read_tables(spark, data_dir, "posts", "users")
+    with temporary_view(posts) as posts_name, temporary_view(users) as users_name:
+        return report_sql.fast_responders_sql(spark, posts_name, users_name)
 
 
 def fast_responders_top(spark: SparkSession, data_dir: str) -> DataFrame:

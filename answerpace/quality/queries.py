@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerpace.quality import dump_audits, keys, report_rules
+from answerpace.quality import dump_audits, keys, repairs, report_rules
 from answerpace.sources.dumps import read_dump_lines
 from answerpace.sources.files import read_table, read_tables
 from answerpace.workspace import scratch_path
@@ -47,3 +47,14 @@ def precision_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's size and leader under other delay floors and minimum counts."""
     return report_rules.threshold_sweep(*read_tables(spark, data_dir, "posts", "users"))
+
+
+def repair_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unusable creation date, with its proper form where it was only misspelled."""
+    rejects = repairs.repair_rejects(read_table(spark, data_dir, "posts"))
+    return rejects.select("id", "creationdate", "repaired")
+
+
+def report_cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responders whose figures change once dates are repaired and each post counts once."""
+    return repairs.cleaning_effect(*read_tables(spark, data_dir, "posts", "users"))

@@ -1,7 +1,8 @@
 """Tables in the session's catalog."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,17 @@ def mount_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> st
     return database
 
 
+@contextmanager
+def temporary_view(df: DataFrame) -> Iterator[str]:
+    """Give ``df`` an unused table name for the length of a ``with`` block, storing nothing."""
+    name = f"answerpace_{uuid.uuid4().hex}"
+    df.createTempView(name)
+    try:
+        yield name
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
+
+
 def _table_location(spark: SparkSession, name: str) -> str | None:
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
     locations = [row.data_type for row in details if row.col_name == "Location"]

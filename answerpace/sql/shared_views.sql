@@ -7,6 +7,16 @@ WITH timed_posts AS (
            list_distinct(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag_list
     FROM posts
 ),
+repaired_posts AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(creationdate,
+                                       '\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?Z?\s*')
+                 AND NOT regexp_matches(creationdate, '^\s*0000|[T ]24:')
+                THEN date_trunc('millisecond',
+                                try_cast(regexp_extract(creationdate, '\d.*\d') AS TIMESTAMP))
+           END AS repaired_ts
+    FROM timed_posts
+),
 pairs AS (
     SELECT q.id AS question_id, a.id AS answer_id, a.owneruserid,
            q.created_ts AS question_ts, a.created_ts AS answer_ts,

@@ -26,6 +26,19 @@ def test_only_real_times_in_the_exact_format_parse(spark, policy):
     assert good == datetime.datetime(2024, 2, 29, 23, 59, 59, 999_000, datetime.UTC)
 
 
+def test_misspelled_dates_are_repaired_and_impossible_ones_are_not(spark):
+    cases = {
+        "2023-05-06T07:08:09.120": "2023-05-06T07:08:09.120",
+        " 2023-05-06 07:08:09.12Z\n": "2023-05-06T07:08:09.120",
+        "2023-05-06T07:08:09": "2023-05-06T07:08:09.000",
+        "2023-05-06T07:08:09.123999": "2023-05-06T07:08:09.123",
+        "2023-05-06T07:08:09.123+02:00": None,
+        "2023-02-30 07:08:09": None,
+        None: None,
+    }
+    assert apply(spark, times.repair_date, cases) == list(cases.values())
+
+
 @pytest.mark.parametrize(
     ("start", "end", "seconds", "millis"),
     [

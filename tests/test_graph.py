@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from answerpace.graph import queries
 from answerpace.graph.components import help_components
@@ -120,7 +121,7 @@ def test_similar_responders(spark, data_dir):
     assert_all_partners_found(rows(queries.similar_responders(spark, data_dir)), tags, 5)
 
 
-@pytest.mark.parametrize("partners", [2, 900])
+@pytest.mark.parametrize("partners", [1, 2, 900])
 def test_similar_sets_of_every_size(spark, partners):
     rng = random.Random(0)
     sets = [[1, 2, 3]] * 30 + [rng.sample(range(9), rng.randint(1, 6)) for _ in range(150)]
@@ -132,6 +133,18 @@ def test_similar_sets_of_every_size(spark, partners):
     assert_all_partners_found(rows(result), dict(enumerate(sets)), partners)
 
 
+def test_crowds_with_popular_tags_are_not_compared_pair_by_pair(spark):
+    """Comparing all of either crowd would take billions of steps."""
+    crowd, user = 50_000, F.col("owneruserid")
+    own = [(3 * user + n).cast("string") for n in range(3)]
+    alike = F.array(own[0], *map(F.lit, "abcde"))
+    unlike = F.array(*own, *map(F.lit, "xyz"))
+    tags = F.explode(F.when(user < crowd, alike).otherwise(unlike))
+    memberships = spark.range(2 * crowd).toDF("owneruserid").withColumn("tag", tags)
+    found = similar_sets(memberships, 5).agg(F.count("*"), F.max(user), F.min("jaccard"))
+    assert rows(found) == [(5 * crowd, crowd - 1, 5 / 7)]
+
+
 def test_planted_subject_areas_are_recovered(spark):
     rng = random.Random(0)
     posts = []
