@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions.times import SECONDS_PER_DAY, period_number
+from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import latest_per_key
 from answerpace.sources.keyed_table import KeyedTable
@@ -112,7 +113,24 @@ class ProfileHistory:
         return self.history.read()
 
     def _revise(self, version: int) -> None:
-        users = self.log.changes(version).select("user_id").distinct()
-        changes = join_skewed(self.log.read(version), users, ["user_id"], "left_semi")
-        old = join_skewed(self.history.read(version - 1), users, ["user_id"], "left_semi")
-        self.history.replace(version, old, profile_versions(materialize(changes, "user-log")))
+        """Redo each affected history from its earliest new change; older versions are left alone.
+
+        The version that was valid until then takes part as if it were a change, and the new
+        versions are numbered on from it.
+        """
+        user, news = ["user_id"], self.log.changes(version)
+        cuts = news.groupBy(user).agg(F.min("changed_at").alias("cut"))
+        cut = F.col("cut")
+        changes = join_skewed(self.log.read(version), cuts, user).where(F.col("changed_at") >= cut)
+        old = join_skewed(self.history.read(version - 1), cuts, user).where(
+            F.isnull("valid_to") | (F.col("valid_to") >= cut)
+        )
+        affected = materialize(stack(changes, old), "affected")
+        changes = affected.where(F.isnull("version_no"))
+        old = affected.where(F.isnotnull("version_no"))
+
+        anchors = old.where(F.col("valid_from") < cut).withColumn("changed_at", F.col("valid_from"))
+        settled = anchors.select(*user, (F.col("version_no") - 1).alias("settled"))
+        new = join_skewed(profile_versions(stack(anchors, changes)), settled, user, "left")
+        renumbered = new.withColumn("version_no", F.col("version_no") + F.zeroifnull("settled"))
+        self.history.replace(version, old, renumbered)

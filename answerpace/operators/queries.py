@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from answerpace.functions.times import parse_timestamp
 from answerpace.operators import cleaning, pairs, responders, threads, users
 from answerpace.sources.dumps import parse_rows
-from answerpace.sources.files import read_table, sink_split, stage_compressed
+from answerpace.sources.files import read_table, stage_compressed
 from answerpace.workspace import scratch_path
 
 
@@ -47,19 +46,6 @@ def drop_ownerless(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.drop_ownerless(join_accepted_answers(spark, data_dir))
 
 
-def skip_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store posts with a usable creation date and the rejects as two tables, and list both."""
-    posts = read_table(spark, data_dir, "posts").withColumns(
-        {
-            "created_ts": parse_timestamp("creationdate"),
-            "date_status": cleaning.date_status(["creationdate"]),
-        }
-    )
-    part = F.when(F.col("date_status") == "usable", "usable").otherwise("rejected")
-    tables = sink_split(posts, scratch_path(spark, "posts"), part, ["usable", "rejected"])
-    return cleaning.stack(*tables).select("id", "creationdate", "created_ts", "date_status")
-
-
 def mean_delay_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every responder's mean kept delay in minutes."""
     return responders.mean_delay_by_owner(pairs.kept_pairs(read_table(spark, data_dir, "posts")))
@@ -78,7 +64,7 @@ def having_min_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those responders with their profiles attached after aggregation."""
+    """The responders with more than one kept pair, with profiles attached after aggregation."""
     stats = having_min_answers(spark, data_dir)
     return responders.join_user_profile(stats, read_table(spark, data_dir, "users"))
 
@@ -100,7 +86,7 @@ def sort_by_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 fastest of those responders."""
+    """The 20 fastest responders with more than one kept pair, found without a full sort."""
     return responders.top_k(having_min_answers(spark, data_dir))
 
 

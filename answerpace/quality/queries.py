@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answerpace.operators.cleaning import stack
 from answerpace.quality import dump_audits, keys, repairs, report_rules
 from answerpace.sources.dumps import read_dump_lines
 from answerpace.sources.files import read_table, read_tables
@@ -49,6 +50,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rules.threshold_sweep(*read_tables(spark, data_dir, "posts", "users"))
 
 
+def skip_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with a usable creation date and the rejects, stored as two tables and listed."""
+    posts, path = read_table(spark, data_dir, "posts"), scratch_path(spark, "posts")
+    tables = repairs.store_by_date_status(posts, path)
+    return stack(*tables).select("id", "creationdate", "created_ts", "date_status")
+
+
 def repair_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable creation date, with its proper form where it was only misspelled."""
     rejects = repairs.repair_rejects(read_table(spark, data_dir, "posts"))

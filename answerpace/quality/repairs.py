@@ -1,13 +1,29 @@
-"""Mending what the audits find, and measuring what that does to the report."""
+"""Setting bad rows aside, mending them, and measuring what that does to the report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.functions.times import parse_timestamp, repair_date
-from answerpace.operators.cleaning import skip_bad_timestamps
+from answerpace.operators.cleaning import date_status, skip_bad_timestamps
 from answerpace.operators.ordering import latest_per_key
 from answerpace.operators.users import keep_known_users
 from answerpace.plans.report import responder_stats
+from answerpace.sources.files import sink_split
+
+
+def store_by_date_status(posts: DataFrame, path: str) -> list[DataFrame]:
+    """Write the posts with a usable creation date and the rejects as two tables, in one pass.
+
+    Both keep all columns and gain ``created_ts`` and ``date_status``.
+    """
+    checked = posts.withColumns(
+        {
+            "created_ts": parse_timestamp("creationdate"),
+            "date_status": date_status(["creationdate"]),
+        }
+    )
+    part = F.when(F.col("date_status") == "usable", "usable").otherwise("rejected")
+    return sink_split(checked, path, part, ["usable", "rejected"])
 
 
 def repair_rejects(posts: DataFrame) -> DataFrame:

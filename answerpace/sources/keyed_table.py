@@ -122,7 +122,9 @@ class KeyedTable:
 
     def _read(self, kind: str, numbers: Sequence[int], schema: StructType) -> DataFrame:
         folders = [self._folder(kind, number) for number in numbers]
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # The optimizer removes joins with a table that it can see is empty.
+        return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

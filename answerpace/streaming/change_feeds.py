@@ -7,6 +7,7 @@ from answerpace.functions.times import utc_hour_start
 from answerpace.maintenance.batches import CHANGE_ORDER
 from answerpace.operators.ordering import latest_per_key
 from answerpace.sources.keyed_table import KeyedTable
+from answerpace.streaming.copies import drop_repeats
 from answerpace.streaming.job import UpsertJob
 
 _PROFILES = (
@@ -42,22 +43,22 @@ class ChangeWindows(UpsertJob):
     def changes(self, source: DataFrame) -> DataFrame:
         # Streams have no exact distinct count. So each change states two facts, that it happened
         # and that its post was touched, and repeated facts are dropped before they are counted.
-        is_change = F.col("fact") == 0
+        is_change, details = F.col("fact") == 0, ["is_deleted", "received_at"]
+        facts = source.select(
+            utc_hour_start("changed_at").alias("window_start"),
+            F.posexplode(F.array("change_id", "id")).alias("fact", "subject"),
+            *details,
+        )
+        facts = facts.withColumns({name: F.when(is_change, F.col(name)) for name in details})
         is_late = utc_hour_start("received_at") > F.col("window_start")
         return (
-            source.select(
-                utc_hour_start("changed_at").alias("window_start"),
-                F.posexplode(F.array("change_id", "id")).alias("fact", "subject"),
-                "is_deleted",
-                "received_at",
-            )
-            .dropDuplicates(["window_start", "fact", "subject"])
+            drop_repeats(facts, ["window_start", "fact", "subject"])
             .groupBy("window_start")
             .agg(
                 F.count_if(is_change).alias("change_count"),
                 F.count_if(~is_change).alias("posts_touched"),
-                F.count_if(is_change & F.col("is_deleted")).alias("delete_count"),
-                F.count_if(is_change & is_late).alias("late_count"),
+                F.count_if("is_deleted").alias("delete_count"),
+                F.count_if(is_late).alias("late_count"),
                 F.max("received_at").alias("last_received_at"),
             )
         )

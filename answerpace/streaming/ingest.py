@@ -8,6 +8,7 @@ from answerpace.functions.times import parse_timestamp
 from answerpace.functions.xml_rows import is_row_line
 from answerpace.schemas import PAIRING_ATTRIBUTES
 from answerpace.sources.dumps import with_attributes
+from answerpace.streaming.copies import drop_repeats
 from answerpace.streaming.job import StreamJob
 
 _FIELDS = ("id", "posttypeid", "acceptedanswerid", "owneruserid", "created_ts")
@@ -36,9 +37,8 @@ class DumpIngest(StreamJob):
                 # A key of its own lets every reject through the removal of repeats.
                 F.when(rejected, F.expr("uuid()")).alias("reject_key"),
             )
-            .dropDuplicates([*_FIELDS, "reject_key"])
-            .drop("reject_key")
         )
+        rows = drop_repeats(rows, [*_FIELDS, "reject_key"]).drop("reject_key")
         return rows.writeStream.format("parquet").partitionBy("part").option("path", self._folder())
 
     def read(self) -> DataFrame:

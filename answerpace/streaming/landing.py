@@ -51,7 +51,8 @@ def replay_dump(spark: SparkSession, data_dir: str, name: str) -> Replay:
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limits)
+    # By default Spark skips a file that lands with a modification time over a week old.
+    return spark.readStream.options(maxFileAge="36500d", **limits)
 
 
 def _replay(rows: DataFrame, fmt: str, watch: Callable[..., DataFrame]) -> Replay:

@@ -1,10 +1,8 @@
 """Accepted pairs, and the fastest-responder report, from a stream of posts."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from answerpace.maintenance.live_report import LiveReport
 from answerpace.operators.pairs import (
@@ -15,6 +13,7 @@ from answerpace.operators.pairs import (
     select_answers,
     select_questions,
 )
+from answerpace.streaming.copies import count_copies_per_task
 from answerpace.streaming.job import StreamJob, UpsertJob
 
 _PAIRS = (
@@ -33,24 +32,6 @@ def completed_pairs(posts: DataFrame) -> DataFrame:
     return pairs.select("question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds")
 
 
-def count_copies_per_task(stream: DataFrame, name: str) -> DataFrame:
-    """Reduce the equal rows of each input split to one, with their number in column ``name``.
-
-    A stream cannot be grouped ahead of a join without a watermark. Counting inside each task needs
-    no state, and still keeps a flood of copies from being stored and paired one by one.
-    """
-    columns = stream.columns
-
-    def count(batches):
-        if batches := list(batches):
-            groups = pa.Table.from_batches(batches).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")])
-            yield from counted.select([*columns, "count_all"]).to_batches()
-
-    schema = StructType(list(stream.schema)).add("count_all", "long")
-    return stream.mapInArrow(count, schema).withColumnRenamed("count_all", name)
-
-
 class PairFeed(StreamJob):
     """Appends :func:`completed_pairs` to a table."""
 

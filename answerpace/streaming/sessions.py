@@ -13,6 +13,7 @@ from answerpace.operators.cleaning import stack
 from answerpace.operators.pairs import drop_ownerless
 from answerpace.operators.threads import dated_posts, is_answer
 from answerpace.sources.keyed_table import KeyedTable
+from answerpace.streaming.copies import drop_repeats
 from answerpace.streaming.job import UpsertJob
 from answerpace.workspace import materialize
 
@@ -62,7 +63,7 @@ class AnswerSessions(UpsertJob):
 
     def changes(self, source: DataFrame) -> DataFrame:
         answers = drop_ownerless(dated_posts(source.where(is_answer())))
-        return answers.select("id", "owneruserid", "created_ts").dropDuplicates()
+        return drop_repeats(answers.select("id", "owneruserid", "created_ts"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         answers = self.detach(batch.drop("id"))

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from answerpace.definitions import sql_definitions
@@ -10,7 +11,7 @@ from answerpace.maintenance.batches import arrival_batches
 from answerpace.maintenance.live_report import IncrementalReport
 from answerpace.maintenance.merged_posts import MergedPosts
 from answerpace.maintenance.profile_history import ProfileHistory
-from answerpace.sources.files import read_table, read_tables
+from answerpace.sources.files import read_table, read_tables, table_path
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
 from tests.failures import stopped_at
 from tests.sites import DAY, answer, change, frame, instant, solved
@@ -90,6 +91,15 @@ def test_late_changes_split_and_unite_profile_versions(spark, tmp_path):
     assert merge((5, 2, "a")) == [(1, "a", first, None)]
 
 
+def test_profile_history_ignores_how_changes_are_batched(spark, messy_site, tmp_path):
+    changes = pq.read_table(table_path(messy_site, "user_changes")).to_pylist()
+    history = ProfileHistory(spark, str(tmp_path))
+    for batch in (changes[:300], changes[290:-20], changes[-20:]):
+        history.merge(frame(spark, "user_changes", batch))
+    expected = run_sql(messy_site, sql_definitions()["user_profile_history"])
+    assert_same_rows(rows(history.read()), tuples(expected))
+
+
 @pytest.mark.parametrize("february", [[], [120, 240]], ids=["emptied", "changed"])
 def test_refreshing_a_month_replaces_only_that_month(spark, tmp_path, february):
     path, month = tmp_path / "totals", datetime.date(2023, 2, 14)

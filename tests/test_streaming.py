@@ -1,5 +1,7 @@
 """Streaming jobs across restarts, replayed batches and late rows."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -94,8 +96,9 @@ def test_ingest_drops_repeats_across_restarts_and_keeps_every_reject(spark, tmp_
     good, bad = f'<row Id="1" PostTypeId="2" CreationDate="{at(0)}" />', '<row Id="1" PostTy'
     job, landing = DumpIngest(spark, str(tmp_path / "job")), tmp_path / "landing"
     landing.mkdir()
-    for name in ("first.xml", "second.xml"):
+    for name, modified in (("recent.xml", 900 * DAY), ("much-older.xml", DAY)):
         (landing / name).write_text("\n".join(["<posts>", good, bad, good, bad]))
+        os.utime(landing / name, (modified, modified))
         posts = job.catch_up(watch_dump(spark, str(landing)), 2)
     assert rows(posts) == [(1, 2, None, None, instant(0))]
     assert rows(job.rejects()) == [(bad,)] * 4
