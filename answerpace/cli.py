@@ -15,9 +15,9 @@ from answerpace.operators.pairs import MIN_DELAY_MINUTES
 from answerpace.operators.responders import MIN_ANSWERS
 from answerpace.plans import dump_report, report, report_sql
 from answerpace.registry import AREAS, all_queries, area_queries
-from answerpace.schemas import POST_CHANGES, USER_CHANGES
+from answerpace.schemas import POST_CHANGES, POSTS, USER_CHANGES, USERS
 from answerpace.session import build_session
-from answerpace.sources.catalog import scan_table
+from answerpace.sources.catalog import scan_as
 from answerpace.streaming.alerts import UnansweredAlerts
 from answerpace.streaming.change_feeds import ChangeWindows, LatestProfiles
 from answerpace.streaming.ingest import DumpIngest
@@ -119,7 +119,7 @@ def _report_sql(spark: SparkSession, args: Arguments) -> None:
 
 def _report_tsv(spark: SparkSession, args: Arguments) -> None:
     """Publish the report from catalog tables as sorted tab-separated text."""
-    posts, users = scan_table(spark, args.posts), scan_table(spark, args.users)
+    posts, users = scan_as(spark, args.posts, POSTS), scan_as(spark, args.users, USERS)
     report.publish_report_tsv(posts, users, args.output, single_file=not args.many_files)
 
 
@@ -149,14 +149,14 @@ def _load_dumps(spark: SparkSession, args: Arguments) -> None:
 def _merge_posts(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of post changes into a stored copy of the posts."""
     merged = MergedPosts(spark, args.home)
-    merged.create(scan_table(spark, args.posts))
+    merged.create(scan_as(spark, args.posts, POSTS))
     merged.merge(spark.read.schema(POST_CHANGES).parquet(args.changes))
 
 
 def _update_report(spark: SparkSession, args: Arguments) -> None:
     """Apply a batch of post changes to a stored report."""
-    stored = IncrementalReport(spark, args.home, scan_table(spark, args.users))
-    stored.create(scan_table(spark, args.posts))
+    stored = IncrementalReport(spark, args.home, scan_as(spark, args.users, USERS))
+    stored.create(scan_as(spark, args.posts, POSTS))
     stored.apply(spark.read.schema(POST_CHANGES).parquet(args.changes))
 
 
@@ -167,7 +167,7 @@ def _merge_profiles(spark: SparkSession, args: Arguments) -> None:
 
 def _monthly_totals(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the monthly totals per responder, or refresh one month of them."""
-    posts = scan_table(spark, args.posts)
+    posts = scan_as(spark, args.posts, POSTS)
     if args.month:
         monthly_totals.refresh_month(posts, args.home, args.month)
     else:
@@ -177,7 +177,7 @@ def _monthly_totals(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over a landing folder, resuming where it last stopped."""
     job_class, table = _STREAMS[args.job]
-    static_tables = [scan_table(spark, args.users)] if job_class is LiveResponders else []
+    static_tables = [scan_as(spark, args.users, USERS)] if job_class is LiveResponders else []
     if job_class is DumpIngest:
         source = watch_dump(spark, args.landing, args.files_per_batch)
     else:

@@ -106,6 +106,8 @@ def parse_row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
     )
     is_long = F.octet_length(line) > _LONGEST_ATTRIBUTE
     element = F.when(is_long, _with_values_as_text(element)).otherwise(element)
+    # XML forbids these two characters, but the parser only notices them when they are escaped.
+    element = F.when(~line.contains("\ufffe") & ~line.contains("\uffff"), element)
     schema = (
         StructType()
         .add("row", ArrayType(_text_fields([f"@{name}" for name in names])))

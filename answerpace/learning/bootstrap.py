@@ -33,7 +33,7 @@ def rank_confidence(
     Every replicate reweights each responder's own delays at random and ranks everyone again. This
     is the Bayesian bootstrap (Rubin, 1981): unlike drawing with replacement, it treats each row on
     its own. As in any bootstrap, a mean stays between the delays that were seen, so the interval
-    of a responder with two similar delays is on the narrow side.
+    of a responder with two similar delays is on the narrow side. It always holds the actual rank.
     """
     if not 0 < confidence < 1 or replicates < 2:
         raise ValueError("The confidence must lie between 0 and 1, over at least 2 replicates")
@@ -58,7 +58,11 @@ def rank_confidence(
     standings = with_rank(listed, speed_key()).select(
         "owneruserid", "answers_count", "mean_time_delta", F.col("rank").alias("speed_rank")
     )
-    return standings.join(intervals, "owneruserid")
+    return (
+        standings.join(intervals, "owneruserid")
+        .withColumn("rank_low", F.least("rank_low", "speed_rank"))
+        .withColumn("rank_high", F.greatest("rank_high", "speed_rank"))
+    )
 
 
 def _resampled_means(delays: DataFrame, listed: DataFrame, replicates: int, seed: int) -> DataFrame:

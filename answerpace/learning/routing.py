@@ -28,15 +28,15 @@ def learn_routes(pairs: DataFrame, as_of: datetime.datetime, places: int = 3) ->
     """The likeliest responders of each tag as ``tag, owneruserid, share``, from kept pairs.
 
     ``share`` is the responder's smoothed share of the tag's accepted answers, recent ones weighing
-    more. Those who never answered in a tag are ordered by their site-wide share, so of them only
-    the site's leaders can take a place.
+    more and repeated rows counting once. Those who never answered in a tag are ordered by their
+    site-wide share, so of them only the site's leaders can take a place.
     """
     age_days = delay_seconds("answer_ts", F.lit(as_of)) / SECONDS_PER_DAY
     recency = F.greatest(F.pow(0.5, age_days / _HALF_LIFE_DAYS), F.lit(1e-9))
     activity = (
         pairs.withColumn("tag", F.explode(_routing_tags()))
         .groupBy("tag", "owneruserid")
-        .agg(F.sum(F.col("weight") * recency).alias("answers"))
+        .agg(F.sum(recency).alias("answers"))
     )
     activity = materialize(activity, "activity")
     volumes = activity.groupBy("tag").agg(F.sum("answers").alias("volume"))

@@ -14,7 +14,8 @@ from answerpace.operators.responders import (
     speed_key,
     top_k,
 )
-from answerpace.sources.catalog import scan_table, sink_table
+from answerpace.schemas import POSTS, USERS
+from answerpace.sources.catalog import scan_as, scan_table, sink_table
 from answerpace.sources.tsv import read_tsv, sink_tsv
 
 REPORT_COLUMNS = (
@@ -63,7 +64,7 @@ def publish_report(
     An existing table fails the job before any work is done, and stays as it is. The preview is
     read from the saved table, so the report is computed once.
     """
-    posts, users = scan_table(spark, posts_table), scan_table(spark, users_table)
+    posts, users = scan_as(spark, posts_table, POSTS), scan_as(spark, users_table, USERS)
     sink_table(fast_responders(posts, users, min_delay_minutes, min_answers), report_table)
     saved = scan_table(spark, report_table)
     top_k(saved, PREVIEW_ROWS).show(PREVIEW_ROWS)

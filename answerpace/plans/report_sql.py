@@ -5,14 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from answerpace.operators.pairs import MIN_DELAY_MINUTES
 from answerpace.operators.responders import MIN_ANSWERS
 
-# Equal rows are counted before the join, and the null-safe join to users lets Spark split a
-# much-repeated user id over tasks, just as in the DataFrame version.
+# As in the DataFrame version: the one-row explode keeps each date from being parsed twice, equal
+# rows are counted before the join, and the null-safe join lets Spark split a much-repeated user.
 FAST_RESPONDERS_STATEMENT = r"""
 WITH dated AS (
-    SELECT id, posttypeid, acceptedanswerid, owneruserid,
-           CASE WHEN creationdate RLIKE r'\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z'
-                THEN unix_seconds(try_cast(creationdate || 'Z' AS TIMESTAMP_LTZ))
-           END AS created
+    SELECT try_cast(id AS BIGINT) AS id,
+           try_cast(posttypeid AS BIGINT) AS posttypeid,
+           try_cast(acceptedanswerid AS BIGINT) AS acceptedanswerid,
+           try_cast(owneruserid AS BIGINT) AS owneruserid,
+           explode(array(
+               CASE WHEN creationdate RLIKE r'\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z'
+                    THEN unix_seconds(try_cast(creationdate || 'Z' AS TIMESTAMP_LTZ))
+               END
+           )) AS created
     FROM IDENTIFIER(:posts)
 ),
 acceptances AS (
@@ -44,9 +49,10 @@ SELECT responders.owneruserid,
        CAST(responders.delay_total AS DOUBLE) / (responders.answers_count * 60D) AS mean_time_delta,
        responders.answers_count,
        profiles.displayname,
-       profiles.reputation
-FROM responders JOIN IDENTIFIER(:users) AS profiles ON responders.owneruserid <=> profiles.id
-ORDER BY mean_time_delta, responders.owneruserid
+       try_cast(profiles.reputation AS BIGINT) AS reputation
+FROM responders
+JOIN IDENTIFIER(:users) AS profiles ON responders.owneruserid <=> try_cast(profiles.id AS BIGINT)
+ORDER BY mean_time_delta, owneruserid, displayname, reputation
 """
 
 

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from answerpace.schemas import TABLES
 from answerpace.sources.files import table_path
@@ -19,6 +20,23 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return table.toDF(*[column.lower() for column in table.columns])
 
 
+def scan_as(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """:func:`scan_table` with the types of ``schema`` for those of its columns that the table has.
+
+    Tables loaded by other tools often hold numbers as text; junk in them becomes null. A text
+    column of another type is an error, since a job would take all of its dates for malformed.
+    """
+    table, converted = scan_table(spark, name), {}
+    for field in table.schema:
+        declared = schema[field.name].dataType if field.name in schema.names else field.dataType
+        if field.dataType == declared:
+            continue
+        if isinstance(declared, StringType) and not isinstance(field.dataType, StringType):
+            raise TypeError(f"{name}.{field.name} is {field.dataType.simpleString()}, not text")
+        converted[field.name] = F.col(field.name).try_cast(declared)
+    return table.withColumns(converted)
+
+
 def sink_table(df: DataFrame, name: str, mode: str = "errorifexists") -> None:
     """Save ``df`` as a managed table. By default an existing table is an error and is kept."""
     df.write.mode(mode).format("parquet").saveAsTable(name)

@@ -83,8 +83,9 @@ def mutated_lines():
     """Row lines with random edits, made up for the test."""
     rng = random.Random(0)
     pieces = ['"', "'", "=", " ", "\t", "<", ">", "/", "&", "&lt;", "😀", "é", 'Id="', ' id="7"', ""]
+    pieces += ["\x00", "\x0b", "\x85", "\u2028", "\uffff", "&#xD800;", "&#xFFFE;", "&#X41;", "--"]
     lines = []
-    for _ in range(4_000):
+    for _ in range(8_000):
         rest = rng.choice(CASES)[0].partition("<row ")[2]
         for _ in range(rng.randrange(3)):
             at = rng.randrange(len(rest) + 1)

@@ -40,8 +40,12 @@ def final_plan(spark, capsys):
         yield run
 
 
-def test_the_report_prunes_pushes_down_and_stays_in_the_jvm(spark, small_site, final_plan):
-    plan = final_plan(fast_responders(*read_tables(spark, small_site, "posts", "users")))
+@pytest.mark.parametrize("form", ["dataframe", "sql"])
+def test_the_report_prunes_pushes_down_and_stays_in_the_jvm(spark, small_site, final_plan, form):
+    if form == "sql":
+        plan = final_plan(QUERIES["fast_responders_sql"](spark, small_site))
+    else:
+        plan = final_plan(fast_responders(*read_tables(spark, small_site, "posts", "users")))
     assert sorted(re.findall(r"FileScan parquet \[(.*?)\]", plan)) == [
         "id,posttypeid,creationdate,owneruserid",
         "id,reputation,displayname",

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from answerpace import (
     fast_responders,
@@ -107,6 +108,24 @@ def test_statement_agrees_with_the_dataframe_report(spark, tables, database, thr
     assert rows(by_sql) == rows(fast_responders(*tables, *thresholds).drop("user_id")) != []
 
 
+def test_catalog_tables_may_hold_their_numbers_as_text(spark, tables):
+    database = scratch_database(spark)
+    names = [f"{database}.posts", f"{database}.users"]
+    for name, df in zip(names, tables):
+        as_text = df.select([F.coalesce(df[c].cast("string"), F.lit("")) for c in df.columns])
+        as_text.toDF(*df.columns).write.saveAsTable(name)
+    expected = [(*row[:3], row[3] or "", row[4]) for row in WHOLE_SECOND_REPORT]
+    assert rows(fast_responders_sql(spark, *names)) == expected
+    assert rows(publish_report(spark, f"{database}.report", *names).drop("user_id")) == expected
+
+
+def test_dates_of_another_type_fail_instead_of_emptying_the_report(spark, tables, database):
+    stamped = tables[0].withColumn("creationdate", F.current_timestamp())
+    stamped.write.saveAsTable(f"{database}.stamped")
+    with pytest.raises(TypeError, match="creationdate is timestamp"):
+        publish_report(spark, f"{database}.report", f"{database}.stamped", f"{database}.users")
+
+
 def test_publishing_prints_a_preview_and_never_replaces_a_table(spark, database, capsys):
     names = [f"{database}.{table}" for table in ("report", "posts", "users")]
     assert rows(publish_report(spark, *names).drop("user_id")) == WHOLE_SECOND_REPORT
