@@ -16,113 +16,179 @@ from answerpace.workspace import scratch_path
 
 
 def responder_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed responder's site-wide rank and the share of others they beat."""
+    """A rank for every listed responder, with the fraction of the others who are slower.
+
+    It can be shown on any profile page, not just those of the leaders.
+    """
     return leaderboards.responder_standing(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def fastest_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 fastest responders of each tag."""
+    """A leaderboard of 20 places for every tag.
+
+    Speed means more among people who answer the same kind of question.
+    """
     return leaderboards.fastest_by_tag(read_table(spark, data_dir, "posts"))
 
 
 def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's 20 fastest responders, with their place the month before."""
+    """A leaderboard of 20 places for every month, with each leader's previous place.
+
+    It gives newcomers a ranking that years of history do not dominate.
+    """
     return leaderboards.monthly_leaderboard(read_table(spark, data_dir, "posts"))
 
 
 def responder_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each responder's speed in measures that one very late answer does not distort."""
+    """Median, 90th percentile, trimmed mean and median deviation of each responder's delays.
+
+    A single answer to an old question ruins a mean but barely moves these.
+    """
     return responder_habits.delay_percentiles(read_table(spark, data_dir, "posts"))
 
 
 def responder_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each responder's recent form, as a trailing 90-day mean delay."""
+    """Each responder's mean over the last 90 days, on every day that they answer.
+
+    It shows who is speeding up or slowing down.
+    """
     return responder_habits.rolling_delay(read_table(spark, data_dir, "posts"))
 
 
 def self_accepted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who accepts their own answers, and what that does to their mean."""
+    """Users who accepted an answer of their own, with their mean including and excluding those.
+
+    An answer to one's own question can be timed at will, and the floor stops only some.
+    """
     return responder_habits.self_accepted_answers(read_table(spark, data_dir, "posts"))
 
 
 def mutual_fast_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who accept each other's very quick answers, a sign of gaming the ranking."""
+    """Couples who have each accepted the other's answer written within five minutes.
+
+    Such favours are a cheap way up the ranking and deserve a moderator's look.
+    """
     return responder_habits.mutual_fast_acceptance(read_table(spark, data_dir, "posts"))
 
 
 def first_answer_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each author answers first, and whether that gets the answer accepted."""
+    """Per author: threads answered, contested, reached first and won.
+
+    It shows whether speed is what earns the acceptance.
+    """
     return responder_habits.first_answer_race(read_table(spark, data_dir, "posts"))
 
 
 def responder_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sign-up cohort month by month: how many write accepted answers, and how fast."""
+    """Active share and mean delay for each sign-up month and each month since.
+
+    It shows whether the site keeps the responders it gains.
+    """
     return profiles.cohort_retention(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def speed_reputation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether faster responders have more reputation, more answers or better scores."""
+    """Rank correlations of mean delay with reputation, answer count and answer score.
+
+    They tell whether speed measures anything that the site's other figures do not.
+    """
     return profiles.speed_correlations(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def delay_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer speed across the locations that responders give in their profiles."""
+    """Responders, pairs and mean delay per profile location, ignoring case and padding.
+
+    It shows where the site's quick help comes from.
+    """
     return profiles.delay_by_location(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def delay_by_reputation_then(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer speed by the reputation that the responder had when answering."""
+    """Mean delay per power of ten of the responder's reputation at the time of the answer.
+
+    Today's reputation was partly earned by those very answers, and would mislead.
+    """
     posts, user_changes = read_tables(spark, data_dir, "posts", "user_changes")
     return profiles.delay_by_reputation_then(posts, user_changes)
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of all delays, including those under the report's floor."""
+    """Pair counts in buckets of doubling delay, with no floor applied.
+
+    It shows what the floor cuts off and how long the tail is.
+    """
     return delay_patterns.delay_histogram(read_table(spark, data_dir, "posts"))
 
 
 def delay_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer speed and the number of responders by day, month, year and overall."""
+    """Pairs, responders, mean and median for each day, month and year, and for all time.
+
+    Medians and distinct counts cannot be added up later, so each grain is computed here.
+    """
     return delay_patterns.calendar_rollup(read_table(spark, data_dir, "posts"))
 
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon a question gets its accepted answer, by the hour of the week it is asked."""
+    """Median delay and share answered within an hour, for all 168 hours of the week.
+
+    It tells askers when to ask, and shows when responders are scarce.
+    """
     return delay_patterns.delay_by_weekday_hour(read_table(spark, data_dir, "posts"))
 
 
 def tag_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's demand, accepted answers, speed and reliance on one responder."""
+    """Per tag: questions, pairs, responders, median delay and the top responder's share.
+
+    It points to tags that are neglected or that one departure would leave unserved.
+    """
     return tags.tag_response_summary(read_table(spark, data_dir, "posts"))
 
 
 def tag_pair_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long combinations of two tags wait, compared with either tag overall."""
+    """Mean delay of two tags together, relative to the slower of the two alone.
+
+    A high ratio marks a niche that experts in either tag leave alone.
+    """
     return tags.tag_pair_delays(read_table(spark, data_dir, "posts"))
 
 
 def unanswered_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the questions still waiting for a first answer."""
+    """Daily counts of questions opened, first answered and left open.
+
+    A backlog that keeps rising means that responders are not keeping up.
+    """
     return waiting.unanswered_backlog(read_table(spark, data_dir, "posts"))
 
 
 def time_to_answer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a question still waits after a given time, by the year it was asked."""
+    """Kaplan-Meier shares of questions unanswered at five horizons, per year asked.
+
+    Means over answered questions flatter the site, as they omit those still open.
+    """
     return waiting.time_to_answer_survival(read_table(spark, data_dir, "posts"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each tag's median and tail delays."""
+    """Sketched 50th, 90th and 99th percentiles of each tag's delays.
+
+    No delays are sorted, which suits a figure that is refreshed often.
+    """
     return estimates.tag_delay_quantiles(read_table(spark, data_dir, "posts"))
 
 
 def approx_frequent_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few authors who each write at least a thousandth of all answers."""
+    """Authors of at least a thousandth of all answers, with sketched counts.
+
+    These are the hot keys of any job that groups by author.
+    """
     return estimates.frequent_responders(read_table(spark, data_dir, "posts"))
 
 
 def approx_distinct_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct responders per month and longer spans, from saved monthly sketches."""
+    """Sketched responder counts per month, trailing year and to date.
+
+    The monthly sketches are saved and merge, so no span needs the posts again.
+    """
     sketches = estimates.monthly_responder_sketches(read_table(spark, data_dir, "posts"))
     saved = stage_compressed(sketches, scratch_path(spark, "monthly-sketches"))
     return estimates.distinct_responders(saved)

@@ -48,6 +48,7 @@ _ARGUMENTS = {
     "--month": {"type": datetime.date.fromisoformat, "help": "any day of the month to refresh"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files to read in one batch"},
+    "--state-partitions": {"type": int, "help": "parallelism of the state; fixed at first start"},
     "--save": {"help": "new Parquet folder for the whole result"},
     "table": {"help": "catalog table to create"},
     "posts_dump": {"help": "text file or folder"},
@@ -87,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     tables, dumps = ("--posts", "--users"), ("posts_dump", "users_dump")
     thresholds = ("--min-delay-minutes", "--min-answers")
+    pacing = ("--interval", "--files-per-batch", "--state-partitions")
     add("report", _report, "table", *tables, *thresholds)
     add("report-sql", _report_sql, *tables, *thresholds, "--rows")
     add("report-tsv", _report_tsv, "output", *tables, "--many-files")
@@ -97,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("update-report", _update_report, "changes", "home", *tables)
     add("merge-profiles", _merge_profiles, "changes", "home")
     add("monthly-totals", _monthly_totals, "home", "--posts", "--month")
-    add("stream", _stream, "job", "landing", "home", "--users", "--interval", "--files-per-batch")
+    add("stream", _stream, "job", "landing", "home", "--users", *pacing)
     add("query", _query, "name", "data_dir", "--save", "--rows")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
@@ -183,7 +185,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     else:
         source = watch_table(spark, args.landing, table, args.files_per_batch)
     job = job_class(spark, args.home, *static_tables)
-    job.start(source, interval=args.interval).awaitTermination()
+    job.start(source, args.state_partitions, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -199,4 +201,4 @@ def _print_queries() -> None:
     for area in AREAS:
         print(area)
         for name, query in area_queries(area).items():
-            print(f"  {name:<30}{query.__doc__}")
+            print(f"  {name:<30}{query.__doc__.splitlines()[0]}")

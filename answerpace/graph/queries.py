@@ -8,25 +8,40 @@ from answerpace.sources.files import read_table
 
 
 def expertise_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by expertise, in which an acceptance from an expert counts for more."""
+    """PageRank of users over the links from askers to their accepted responders.
+
+    Unlike a count of answers, it rewards helping those who help others.
+    """
     return expertise.expertise_rank(help_links(read_table(spark, data_dir, "posts")))
 
 
 def help_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of users connected by accepted answers, which exposes closed circles."""
+    """The connected part of the help network that each user belongs to.
+
+    A small part with many pairs is a clique that only ever accepts its own answers.
+    """
     return components.help_components(help_links(read_table(spark, data_dir, "posts")))
 
 
 def help_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep each user sits in the help network, separating regulars from passers-by."""
+    """Each user's number of neighbours and core number in the help network.
+
+    A high core number takes well-connected neighbours, so it marks the site's mainstays.
+    """
     return cores.help_core(help_links(read_table(spark, data_dir, "posts")))
 
 
 def similar_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five stand-ins for each responder, who cover much the same tags."""
+    """For each responder, up to five whose tag sets overlap theirs by half or more.
+
+    These are the people to turn to when that responder is away.
+    """
     return stand_ins.similar_responders(read_table(spark, data_dir, "posts"))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags grouped into areas served by the same responders, with speeds compared in each."""
+    """Each tag's subject area, with its mean delay relative to that area's.
+
+    Tags that share their responders are a fairer yardstick than the whole site.
+    """
     return tag_areas.tag_communities(read_table(spark, data_dir, "posts"))

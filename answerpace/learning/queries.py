@@ -8,34 +8,52 @@ from answerpace.workspace import scratch_path
 
 
 def tag_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responders' speed, allowing for slow topics and for having few answers."""
+    """A speed factor per responder from a ridge model with topic effects; below 1 is fast.
+
+    The raw mean favours those who stick to easy topics or were lucky twice.
+    """
     return fair_speed.tag_adjusted_speed(read_table(spark, data_dir, "posts"))
 
 
 def rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95 percent interval for every listed responder's rank, from resampled delays."""
+    """A 95 percent bootstrap interval around every listed responder's rank.
+
+    It shows which places are earned and which are chance.
+    """
     return bootstrap.rank_confidence(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def predict_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's log delay beside what could be predicted when it was asked."""
+    """Actual and predicted log delay of each question, from a model of earlier ones.
+
+    The prediction can tell an asker how long to expect to wait.
+    """
     posts = read_table(spark, data_dir, "posts")
     return answer_delay.predict_answer_delay(posts, scratch_path(spark, "delay-model"))
 
 
 def predict_accepted_answer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each competing answer's chance of being the accepted one."""
+    """The modelled chance of acceptance for every answer in a contested thread.
+
+    It can order the answers of a thread until the asker has chosen.
+    """
     posts = read_table(spark, data_dir, "posts")
     return acceptance.predict_accepted_answer(posts, scratch_path(spark, "acceptance-model"))
 
 
 def recommend_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three users most likely to write each new question's accepted answer."""
+    """Three suggested responders for each recent question, from earlier pairs in its tags.
+
+    Notifying them gets a question in front of those who are likely to solve it.
+    """
     posts = read_table(spark, data_dir, "posts")
     return routing.recommend_responders(posts, scratch_path(spark, "routing-model"))
 
 
 def responder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responders clustered into five segments by speed and volume."""
+    """One of five k-means segments for each responder, by mean delay and answer count.
+
+    Segments let the site address, say, its quick regulars as a group.
+    """
     posts = read_table(spark, data_dir, "posts")
     return segments.responder_segments(posts, scratch_path(spark, "segment-model"))

@@ -13,7 +13,10 @@ from answerpace.workspace import scratch_path
 
 
 def merge_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts table after merging the change feed into it, batch by batch."""
+    """The posts after the change feed has been merged in, batch by batch.
+
+    The newest change of a post wins whenever it arrives, so batches can be retried freely.
+    """
     posts, changes = read_tables(spark, data_dir, "posts", "post_changes")
     merged = MergedPosts(spark, scratch_path(spark, "posts"))
     merged.create(posts)
@@ -23,7 +26,10 @@ def merge_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_responders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved report after following the change feed, without being rebuilt."""
+    """The stored report after each batch of post changes has adjusted it.
+
+    Only the threads that a batch touches are paired again.
+    """
     posts, changes, users = read_tables(spark, data_dir, "posts", "post_changes", "users")
     report = IncrementalReport(spark, scratch_path(spark, "report"), users)
     report.create(posts)
@@ -33,7 +39,10 @@ def fast_responders_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each responder's monthly and running totals, after refreshing the newest stored month."""
+    """Monthly and running totals per responder, read from a table partitioned by month.
+
+    The newest month is then recomputed on its own, as a daily refresh would do.
+    """
     posts, path = read_table(spark, data_dir, "posts"), scratch_path(spark, "monthly-totals")
     monthly_totals.write_monthly_totals(posts, path)
     newest = monthly_totals.read_monthly_totals(spark, path).agg(F.max("answer_month")).first()[0]
@@ -43,7 +52,10 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every profile with its validity period, merged batch by batch."""
+    """Numbered versions of each profile, with the times from and until which they held.
+
+    The users table knows only the present; this tells what a profile said at any time.
+    """
     history = ProfileHistory(spark, scratch_path(spark, "profile-history"))
     for batch in arrival_batches(read_table(spark, data_dir, "user_changes")):
         history.merge(batch)

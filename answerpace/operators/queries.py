@@ -76,7 +76,10 @@ def join_then_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One display name per user id, the same on every run."""
+    """A single, repeatable name for each user id.
+
+    Joining to it cannot multiply rows, however often an id is repeated in users.
+    """
     return users.pick_display_name(read_table(spark, data_dir, "users"))
 
 
@@ -91,7 +94,10 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept delays, marked ``P``, stacked with user profiles, marked ``U``, under one user key."""
+    """Kept delays, marked P, and profiles, marked U, in one table with a common user id.
+
+    It hands both to a consumer that takes one input, without matching or dropping anything.
+    """
     all_pairs = pairs.accepted_pairs(read_table(spark, data_dir, "posts"), "millisecond")
     kept = pairs.drop_ownerless(pairs.filter_min_delay(all_pairs))
     return cleaning.tagged_union(
@@ -103,7 +109,10 @@ def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a repeatable tenth of the threads with all their columns, and list its rows."""
+    """The posts of one thread in ten, chosen by a hash and stored with all columns.
+
+    Whole threads still pair up, so a change to the report can be tried on the sample first.
+    """
     sample = threads.sample_threads(read_table(spark, data_dir, "posts"))
     return stage_compressed(sample, scratch_path(spark, "posts.parquet")).select(
         "thread_id", "id", "posttypeid", "acceptedanswerid", "creationdate", "owneruserid"

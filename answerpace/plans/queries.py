@@ -10,7 +10,10 @@ from answerpace.workspace import scratch_path
 
 
 def fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by how quickly they write accepted answers, from catalog tables to a saved table."""
+    """The report, saved as a managed table with a printed preview.
+
+    This is the scheduled form of the report: it reads catalog tables and never replaces a table.
+    """
     database = mount_tables(spark, data_dir, ["posts", "users"])
     return report.publish_report(
         spark, f"{database}.fast_responders", f"{database}.posts", f"{database}.users"
@@ -18,36 +21,54 @@ def fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_responders_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as one SQL statement over named tables."""
+    """The report from a single SQL statement, with nothing stored.
+
+    It serves analysts and tools that speak only SQL.
+    """
     posts, users = read_tables(spark, data_dir, "posts", "users")
     with temporary_view(posts) as posts_name, temporary_view(users) as users_name:
         return report_sql.fast_responders_sql(spark, posts_name, users_name)
 
 
 def fast_responders_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 fastest responders with their profiles."""
+    """The report's first 20 places.
+
+    A leaderboard needs no more, and these are found without sorting the rest.
+    """
     return report.fastest_places(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def report_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report published as one sorted tab-separated file, read back line by line."""
+    """The report as a numbered, tab-separated text file.
+
+    It is meant for tools outside Spark, so no display name can break a line or shift a field.
+    """
     posts, users = read_tables(spark, data_dir, "posts", "users")
     return report.publish_report_tsv(posts, users, scratch_path(spark, "report"))
 
 
 def fast_responders_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report from the raw dumps, at millisecond precision."""
+    """The report computed from dump files, with delays in milliseconds.
+
+    It needs no catalog, so it can run as soon as an export arrives.
+    """
     return dump_report.fast_responders_from_xml(spark, *_dump_files(spark, data_dir))
 
 
 def stage_answer_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kept delay of the posts dump, staged in SequenceFiles by author and read back."""
+    """Author and delay of each kept pair in the posts dump, by way of SequenceFiles.
+
+    Hadoop jobs can pick these up without parsing the dump again.
+    """
     posts_path = export_dump(spark, data_dir, "posts_dump")
     return dump_report.stage_answer_delays(spark, posts_path, scratch_path(spark, "delays"))
 
 
 def dump_to_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole-second report after loading both dumps, decoded, into catalog tables."""
+    """The report over catalog tables that are first loaded from the dumps.
+
+    This is the whole path from a fresh export to queryable tables with readable text.
+    """
     database, location = scratch_database(spark), scratch_path(spark, "tables")
     return dump_report.dump_to_catalog_report(
         spark, *_dump_files(spark, data_dir), database, location

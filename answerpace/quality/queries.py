@@ -10,59 +10,92 @@ from answerpace.workspace import scratch_path
 
 
 def dump_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of both dumps counted by its first fault; faulty row lines are set aside."""
+    """Line counts of both dumps per verdict, with the faulty row lines saved.
+
+    The counts add up to all lines, so an export can be judged before it is loaded.
+    """
     lines = read_dump_lines(spark, data_dir)
     return dump_audits.audit_lines(lines, scratch_path(spark, "rejects"))
 
 
 def dump_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributes that the dumps hold, and the types their values look like."""
+    """Per attribute of each dump: counts of empty, integer, date and distinct values.
+
+    A new attribute, or a number that turns into text, shows here before it becomes nulls.
+    """
     return dump_audits.profile_attributes(read_dump_lines(spark, data_dir))
 
 
 def dump_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts added, removed or changed between the dump and the catalog."""
+    """Post ids whose type, acceptance, author or date differ between dump and catalog.
+
+    These ids explain any disagreement between the pairs of the two sources.
+    """
     return dump_audits.diff_with_catalog(*read_tables(spark, data_dir, "posts_dump", "posts"))
 
 
 def rank_movement_since_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who entered, left, rose or fell in the speed ranking since the dump."""
+    """Each responder's rank in the dump beside their rank in the catalog.
+
+    It shows how much the ranking shifts from one export to the next.
+    """
     return dump_audits.rank_movement(*read_tables(spark, data_dir, "posts_dump", "posts"))
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and dangling keys that multiply or drop rows in the report's joins."""
+    """Ids that stand on several rows, and links that lead nowhere or are shared.
+
+    Joins accept such keys without complaint, so their effect is otherwise invisible.
+    """
     return keys.audit_keys(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def question_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many questions each rule of the report removes, and how many reach it."""
+    """The report as a funnel: cases counted by the first rule that stops them.
+
+    It answers why the report rests on far fewer questions than the site has.
+    """
     return report_rules.drop_reasons(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def precision_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each responder's count and mean in whole seconds and in milliseconds."""
+    """Each responder's figures at second and at millisecond precision, side by side.
+
+    It accounts for differences between the catalog report and the dump report.
+    """
     return report_rules.precision_differences(read_table(spark, data_dir, "posts"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's size and leader under other delay floors and minimum counts."""
+    """Responders, pairs and the winner for 20 combinations of the two thresholds.
+
+    A winner who changes with the thresholds owes the place to them.
+    """
     return report_rules.threshold_sweep(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def skip_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts with a usable creation date and the rejects, stored as two tables and listed."""
+    """All posts with the status of their creation date, stored as usable and rejected.
+
+    Other jobs pass over bad dates silently; here those rows are kept to be mended.
+    """
     posts, path = read_table(spark, data_dir, "posts"), scratch_path(spark, "posts")
     tables = repairs.store_by_date_status(posts, path)
     return stack(*tables).select("id", "creationdate", "created_ts", "date_status")
 
 
 def repair_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unusable creation date, with its proper form where it was only misspelled."""
+    """Every unusable creation date, with its proper form where it was only misspelled.
+
+    Writing these back returns their posts to the report.
+    """
     rejects = repairs.repair_rejects(read_table(spark, data_dir, "posts"))
     return rejects.select("id", "creationdate", "repaired")
 
 
 def report_cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responders whose figures change once dates are repaired and each post counts once."""
+    """The responders whose figures change once dates are repaired and each post counts once.
+
+    It tells whether cleaning the posts table is worth the trouble.
+    """
     return repairs.cleaning_effect(*read_tables(spark, data_dir, "posts", "users"))

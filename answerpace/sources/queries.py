@@ -38,34 +38,52 @@ def xml_rows_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and value of every attribute in both dumps, known or not."""
+    """One row per attribute on every row line of both dumps.
+
+    It lets you look inside an export before any schema is declared for it.
+    """
     return dumps.xml_row_attributes(dumps.read_dump_lines(spark, data_dir))
 
 
 def ingest_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts dump as a typed table, salvaging what damaged lines still hold."""
+    """One typed row per row line of the posts dump, read leniently.
+
+    A damaged line still contributes its complete attributes, so as little as possible is lost.
+    """
     return dumps.ingest_posts_xml(spark, dumps.export_dump(spark, data_dir, "posts_dump"))
 
 
 def ingest_users_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dump as a typed table, without the rows that lack an id."""
+    """One typed row per identifiable user in the users dump, read leniently.
+
+    A line without an integer id could never be joined to, and is left out.
+    """
     return dumps.ingest_users_xml(spark, dumps.export_dump(spark, data_dir, "users_dump"))
 
 
 def ingest_posts_xml_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts dump with readable text. Corrupt lines go to a quarantine."""
+    """The well-formed lines of the posts dump, typed and with entities decoded.
+
+    Use it when the text itself matters. Corrupt lines go to a quarantine.
+    """
     path = dumps.export_dump(spark, data_dir, "posts_dump")
     return dumps.load_posts_dump(spark, path, scratch_path(spark, "posts")).rows
 
 
 def ingest_users_xml_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dump with readable text. Corrupt lines go to a quarantine."""
+    """The well-formed lines of the users dump, typed and with entities decoded.
+
+    Use it when names are to be shown. Corrupt lines go to a quarantine.
+    """
     path = dumps.export_dump(spark, data_dir, "users_dump")
     return dumps.load_users_dump(spark, path, scratch_path(spark, "users")).rows
 
 
 def stage_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair with its delay at both precisions, staged compressed and read back."""
+    """All pairs with their times and delays, unfiltered, by way of a Parquet folder.
+
+    Later jobs can start from this table instead of repeating the self-join.
+    """
     pairs = accepted_pairs(read_table(spark, data_dir, "posts"))
     return files.stage_compressed(pairs, scratch_path(spark, "pairs"))
 

@@ -9,10 +9,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # At most this many Arrow batches, a million rows by default, are held and combined at once.
 _BATCHES_AT_ONCE = 100
+_COPIES_PER_BLOCK = 100_000
 
 
 def count_copies_per_task(stream: DataFrame, name: str) -> DataFrame:
@@ -33,3 +35,15 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFr
     """The first row of each key (all columns by default), however far apart its repeats arrive."""
     combined = count_copies_per_task(stream, "_copies").drop("_copies")
     return combined.dropDuplicates(list(keys or stream.columns))
+
+
+def list_copies(stream: DataFrame, name: str) -> DataFrame:
+    """Repeat each row as often as column ``name`` says, spreading large counts over tasks."""
+    counts, block = F.col(name), F.lit(_COPIES_PER_BLOCK)
+    in_block = F.least(counts - F.col("_listed"), block)
+    return (
+        stream.withColumn("_listed", F.explode(F.sequence(F.lit(0), counts - 1, block)))
+        .repartition(*stream.columns, "_listed")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
+        .drop(name, "_listed", "_copy")
+    )

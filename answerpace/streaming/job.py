@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from answerpace.session import session_settings, shuffle_partitions
+from answerpace.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from answerpace.sources.keyed_table import KeyedTable
 from answerpace.workspace import scratch_path, scratch_scope
 
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         partitions = str(state_partitions or shuffle_partitions(self.spark))
-        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+        settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}
         writer = self.writer(source).option("checkpointLocation", f"{self.path}/checkpoint")
         with session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()

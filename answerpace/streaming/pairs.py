@@ -6,14 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from answerpace.maintenance.live_report import LiveReport
 from answerpace.operators.pairs import (
-    accepted_pairs,
-    drop_ownerless,
     filter_min_delay,
     join_accepted_answers,
     select_answers,
     select_questions,
 )
-from answerpace.streaming.copies import count_copies_per_task
+from answerpace.streaming.copies import count_copies_per_task, list_copies
 from answerpace.streaming.job import StreamJob, UpsertJob
 
 _PAIRS = (
@@ -23,20 +21,26 @@ _PAIRS = (
 
 
 def completed_pairs(posts: DataFrame) -> DataFrame:
-    """Each kept pair, as soon as both of its posts have arrived, whichever came first.
+    """Weighted kept pairs, as soon as both of their posts have arrived, whichever came first.
 
-    Rows that can never be kept, such as those with a bad date, are filtered before the join and
-    take up no state.
+    Rows that can never be kept, such as those with a bad date, take up no state.
     """
-    pairs = drop_ownerless(filter_min_delay(accepted_pairs(posts)))
-    return pairs.select("question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds")
+    questions = select_questions(posts).dropna(subset=["acceptedanswerid", "question_ts"])
+    answers = select_answers(posts).dropna()
+    pairs = join_accepted_answers(
+        count_copies_per_task(questions, "questions"), count_copies_per_task(answers, "answers")
+    )
+    weight = (F.col("questions") * F.col("answers")).alias("weight")
+    return filter_min_delay(pairs).select(
+        "question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds", weight
+    )
 
 
 class PairFeed(StreamJob):
-    """Appends :func:`completed_pairs` to a table."""
+    """Appends one row per completed pair to a table."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        stream = completed_pairs(source).writeStream
+        stream = list_copies(completed_pairs(source), "weight").writeStream
         return stream.format("parquet").option("path", f"{self.path}/pairs")
 
     def read(self) -> DataFrame:
@@ -44,7 +48,7 @@ class PairFeed(StreamJob):
 
 
 class LiveResponders(UpsertJob):
-    """Counts weighted pairs into a ``LiveReport`` as they complete."""
+    """Counts completed pairs into a ``LiveReport``, writing only the responders they change."""
 
     output_mode = "append"
 
@@ -54,13 +58,7 @@ class LiveResponders(UpsertJob):
         super().__init__(spark, path, self.live.report)
 
     def changes(self, source: DataFrame) -> DataFrame:
-        questions = select_questions(source).drop("question_id").dropna()
-        pairs = join_accepted_answers(
-            count_copies_per_task(questions, "questions"),
-            count_copies_per_task(select_answers(source).dropna(), "answers"),
-        )
-        weight = (F.col("questions") * F.col("answers")).alias("weight")
-        return filter_min_delay(pairs).select("owneruserid", "delay_seconds", weight)
+        return completed_pairs(source).select("owneruserid", "delay_seconds", "weight")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.live.add_pairs(version, self.detach(batch), self.users)

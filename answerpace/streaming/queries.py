@@ -18,42 +18,63 @@ _CHANGE_COLUMNS = ("change_id", "changed_at", "received_at", "is_deleted", "id")
 
 
 def stream_ingest_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A clean, repeat-free posts table, loaded from dump files as they land."""
+    """Distinct, usable posts from dump files, appended batch by batch.
+
+    Overlapping exports can be dropped into the landing folder without doubling any post.
+    """
     job = DumpIngest(spark, scratch_path(spark, "ingest"))
     return job.catch_up(*replay_dump(spark, data_dir, "posts_dump"))
 
 
 def stream_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kept pair, appended as soon as its question and answer have both arrived."""
+    """Kept pairs, appended in the batch that brings their second post.
+
+    Consumers get each pair exactly once without waiting for a nightly join.
+    """
     job = PairFeed(spark, scratch_path(spark, "pairs"))
     return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest-responder table, kept up to date as posts arrive."""
+    """The report with one row per user, revised after every batch of posts.
+
+    It can back a leaderboard that is never more than a batch behind.
+    """
     job = LiveResponders(spark, scratch_path(spark, "report"), read_table(spark, data_dir, "users"))
     return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's newest profile, kept current from the profile change feed."""
+    """The newest profile of each user, revised after every batch of changes.
+
+    It gives reports current names and reputations between exports.
+    """
     job = LatestProfiles(spark, scratch_path(spark, "profiles"))
     return job.catch_up(*replay_table(spark, data_dir, "user_changes"))
 
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, deletions and late deliveries of the post change feed, by hour."""
+    """Hourly counts of changes, posts touched, deletions and late arrivals.
+
+    A gap or a surge of late changes warns that tables built on the feed are behind.
+    """
     job = ChangeWindows(spark, scratch_path(spark, "hours"))
     return job.catch_up(*replay_table(spark, data_dir, "post_changes", *_CHANGE_COLUMNS))
 
 
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each question that had no answer an hour after it was asked."""
+    """Questions whose first hour passed without an answer.
+
+    They can be brought to responders' attention while the asker is still around.
+    """
     job = UnansweredAlerts(spark, scratch_path(spark, "alerts"))
     return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))
 
 
 def stream_answer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's answers grouped into working sessions as they arrive."""
+    """Runs of an author's answers with no pause over 30 minutes.
+
+    They show at what times, and for how long, responders are at work.
+    """
     job = AnswerSessions(spark, scratch_path(spark, "sessions"))
     return job.catch_up(*replay_table(spark, data_dir, "posts", *_POST_COLUMNS))

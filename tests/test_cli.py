@@ -1,6 +1,7 @@
 """Every command, run in the tests' session."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -64,8 +65,10 @@ def test_the_report_command_fails_on_an_existing_table(inputs, capsys):
         main(command)
 
 
-def test_the_list_describes_every_query(capsys):
+def test_the_list_and_the_readme_name_every_query(capsys):
     main(["list"])
     listing = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name, query in all_queries().items():
-        assert name in listing and query.__doc__ in listing
+        assert name in listing and query.__doc__.splitlines()[0] in listing
+        assert f"`{name}`" in readme

@@ -1,7 +1,7 @@
 """Writers, keyed tables and scratch space."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -102,10 +102,20 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
         passing = local(workspace.scratch_path(spark, "passing")).parent
         assert passing.exists()
     assert kept.exists() and not passing.exists()
-    assert kept.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert kept.parent == local(workspace.shared_folder(spark))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    context = mock.Mock(master=master, getCheckpointDir=lambda: None)
+    return mock.Mock(sparkContext=context, conf=settings)
+
+
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+    named = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_may_fall_back_to_a_temporary_folder():
+    assert Path(workspace.shared_folder(session_on("local[2]", {}))).is_dir()

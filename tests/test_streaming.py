@@ -69,6 +69,14 @@ def test_pairs_complete_in_either_order_across_restarts(spark, tmp_path):
     assert after(question(1, 0, accepted=2)) == [(1, 19), (1, 19), (3, 900 * DAY)]
 
 
+def test_copies_are_stored_once_and_still_give_every_pair(spark, tmp_path):
+    job, landing = PairFeed(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
+    query = job.start(landing.add([question(None, 0, 2)] * 500 + [answer(2, 60, 7)] * 501), 2)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 2
+    assert rows(job.read().groupBy("question_id").count()) == [(None, 500 * 501)]
+
+
 def test_alerts_follow_the_posts_clock_and_are_withdrawn(spark, tmp_path):
     job, landing = UnansweredAlerts(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
 
