@@ -39,7 +39,7 @@ def fast_responders_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as a numbered, tab-separated text file.
+    """The report written as one tab-separated file, and read back with line numbers.
 
     It is meant for tools outside Spark, so no display name can break a line or shift a field.
     """
