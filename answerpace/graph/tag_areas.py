@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.functions.means import mean_minutes
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import kept_pairs_by_tag
-from answerpace.operators.responders import delay_stats
 from answerpace.workspace import materialize
 
 _SIDES = ("tag", "owneruserid")
@@ -16,34 +14,41 @@ _SIDES = ("tag", "owneruserid")
 def tag_communities(posts: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """One row per tag with kept pairs: its ``community`` and how its speed compares within it.
 
-    A community is named after its busiest tag. ``relative_delay`` is the tag's mean delay over
-    ``community_mean``, in which a pair counts once for each of its tags in the community.
+    A community is named after its busiest tag, and counts a pair once for each of its tags there.
+    Typical delays are geometric means, as a plain mean would mostly tell whether a tag has had an
+    answer to a very old question. ``relative_delay`` is the tag's over its community's.
     """
-    activity = materialize(delay_stats(kept_pairs_by_tag(posts), "tag", "owneruserid"), "activity")
+    activity = (
+        kept_pairs_by_tag(posts)
+        .groupBy("tag", "owneruserid")
+        .agg(
+            F.sum("weight").alias("pair_count"),
+            F.sum(F.col("weight") * F.log("time_delta")).alias("log_total"),
+        )
+    )
+    activity = materialize(activity, "activity")
     # The logarithm keeps one prolific responder from defining every area. Whole numbers make the
-    # sums, and with them the result, independent of the partitioning.
-    tie = F.ceil(F.log1p("answers_count") * 100).alias("tie")
+    # sums, and with them the grouping, independent of the partitioning.
+    tie = F.ceil(F.log1p("pair_count") * 100).alias("tie")
     labels = label_tags(activity.select("tag", "owneruserid", tie), min_gain)
 
-    tags = (
-        activity.groupBy("tag")
-        .agg(F.sum("delay_total").alias("delay_total"), F.sum("answers_count").alias("pair_count"))
-        .join(labels, "tag")
-    )
+    totals = [F.sum(name).alias(name) for name in ("pair_count", "log_total")]
+    typical = F.exp(F.sum("log_total") / F.sum("pair_count"))
+    speeds = activity.groupBy("tag").agg(*totals, typical.alias("typical_minutes"))
+    tags = speeds.join(labels, "tag")
     communities = tags.groupBy("label").agg(
         F.min_by("tag", F.struct(-F.col("pair_count"), "tag")).alias("community"),
         F.count("*").alias("community_tags"),
-        mean_minutes(F.sum("delay_total"), F.sum("pair_count")).alias("community_mean"),
+        typical.alias("community_minutes"),
     )
-    mean = mean_minutes("delay_total", "pair_count")
     return join_skewed(tags, communities, ["label"]).select(
         "tag",
         "community",
         "community_tags",
         "pair_count",
-        mean.alias("mean_time_delta"),
-        "community_mean",
-        (mean / F.col("community_mean")).alias("relative_delay"),
+        "typical_minutes",
+        "community_minutes",
+        (F.col("typical_minutes") / F.col("community_minutes")).alias("relative_delay"),
     )
 
 

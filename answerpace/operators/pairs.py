@@ -27,7 +27,7 @@ from answerpace.operators.threads import creation_time, is_answer, is_question
 MIN_DELAY_MINUTES = 0.3
 
 # Optional pair columns, and the column of the question or answer that each comes from.
-QUESTION_DETAILS = {"question_id": "id", "asker_id": "owneruserid", "tags": "tags"}
+QUESTION_DETAILS = {"asker_id": "owneruserid", "tags": "tags"}
 ANSWER_DETAILS = {"answer_score": "score"}
 
 
@@ -113,13 +113,12 @@ def accepted_pairs(posts: DataFrame, precision: str = "second") -> DataFrame:
 def weighted_pairs(
     posts: DataFrame, *details: str, precision: str = "second", how: str = "inner"
 ) -> DataFrame:
-    """All pairs, weighted. ``details`` names the optional columns to carry along."""
-    if unknown := set(details) - QUESTION_DETAILS.keys() - ANSWER_DETAILS.keys():
+    """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns."""
+    if unknown := set(details) - {"question_id", *QUESTION_DETAILS, *ANSWER_DETAILS}:
         raise ValueError(f"Unknown pair details: {sorted(unknown)}")
 
     def requested(sources: dict[str, str]) -> list[Column]:
-        names = [name for name in details if name in sources and name != "question_id"]
-        return [F.col(sources[name]).alias(name) for name in names]
+        return [F.col(sources[name]).alias(name) for name in details if name in sources]
 
     questions = select_questions(posts, *requested(QUESTION_DETAILS))
     if "question_id" not in details:

@@ -32,7 +32,7 @@ def count_copies_per_task(stream: DataFrame, name: str) -> DataFrame:
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each key (all columns by default), however far apart its repeats arrive."""
+    """One row for each key (all columns by default), however far apart its repeats arrive."""
     combined = count_copies_per_task(stream, "_copies").drop("_copies")
     return combined.dropDuplicates(list(keys or stream.columns))
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -160,15 +161,15 @@ def test_planted_subject_areas_are_recovered(spark):
 
 
 def test_community_figures_add_up(spark, messy_site):
-    statement = "SELECT tag, count(*), sum(delay_seconds) / 60 FROM kept_by_tag GROUP BY tag"
-    totals = {tag: (count, minutes) for tag, count, minutes in sql_rows(messy_site, statement)}
+    statement = "SELECT tag, list(delay_seconds / 60) FROM kept_by_tag GROUP BY tag"
+    minutes = dict(sql_rows(messy_site, statement))
     result = rows(queries.tag_communities(spark, messy_site))
     community = {row[0]: row[1] for row in result}
     expected = []
-    for tag, (count, minutes) in totals.items():
-        area = sorted(other for other in totals if community[other] == community[tag])
-        mean = sum(totals[other][1] for other in area) / sum(totals[other][0] for other in area)
-        name = max(area, key=lambda other: totals[other][0])
-        own_mean = minutes / count
-        expected.append((tag, name, len(area), count, own_mean, mean, own_mean / mean))
+    for tag, delays in minutes.items():
+        area = sorted(other for other in minutes if community[other] == community[tag])
+        name = max(area, key=lambda other: len(minutes[other]))
+        own = geometric_mean(delays)
+        shared = geometric_mean([delay for other in area for delay in minutes[other]])
+        expected.append((tag, name, len(area), len(delays), own, shared, own / shared))
     assert_same_rows(result, expected)

@@ -1,6 +1,7 @@
 """The three forms of the report on a dump whose results were worked out by hand."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -175,6 +176,16 @@ def test_repeated_users_repeat_table_rows_but_multiply_dump_counts(spark, dumps)
     assert rows(from_dumps)[2:] == [(2.0, 101, "Ann", 4), (5.0, 103, "Cy", 2)]
 
 
+def test_both_precisions_agree_on_whole_seconds_in_any_line_order(spark, dumps):
+    lines = re.sub(r"\.\d{3}", ".000", POSTS_DUMP).splitlines()
+    Path(dumps[0]).write_text("\n".join(reversed(lines)))
+    from_dumps = fast_responders_from_xml(spark, *dumps)
+    posts = ingest_posts_xml(spark, dumps[0]).repartition(5)
+    from_tables = fast_responders(posts, ingest_users_xml(spark, dumps[1]))
+    assert rows(from_dumps) == rows(from_tables, *from_dumps.columns)
+    assert rows(from_tables.drop("user_id")) == WHOLE_SECOND_REPORT
+
+
 def test_restaged_delays_replace_the_earlier_ones(spark, dumps, tmp_path):
     assert stage_answer_delays(spark, dumps[0], str(tmp_path / "delays")).count() == 10
     again = stage_answer_delays(spark, dumps[0], str(tmp_path / "delays"), min_delay_minutes=2)
