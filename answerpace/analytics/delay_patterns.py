@@ -15,6 +15,7 @@ from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import is_over_floor, kept_pairs, weighted_pairs
 from answerpace.operators.quantiles import quantile, value_positions
 from answerpace.operators.responders import delay_stats, roll_up
+from answerpace.workspace import materialize
 
 
 def median_minutes() -> Column:
@@ -45,7 +46,9 @@ def delay_histogram(posts: DataFrame) -> DataFrame:
 def calendar_rollup(posts: DataFrame) -> DataFrame:
     """Pairs, responders, mean and median by the question's day, month and year, and overall."""
     keys = ["grain", "period_name"]
-    pairs = _in_each_period(kept_pairs(posts))
+    day = utc_date("question_ts").cast("string").alias("day")
+    pairs = kept_pairs(posts).select(day, "owneruserid", "delay_seconds", "weight")
+    pairs = _in_each_period(materialize(pairs, "pairs"))
     totals = roll_up(delay_stats(pairs, *keys, "owneruserid"), *keys)
     medians = value_positions(pairs, keys, "delay_seconds").groupBy(keys).agg(median_minutes())
     return join_skewed(totals, medians, keys).select(
@@ -89,5 +92,4 @@ def _in_each_period(pairs: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), name.alias("period_name"))
         for grain, name in names.items()
     ]
-    dated = pairs.withColumn("day", utc_date("question_ts").cast("string"))
-    return dated.select("*", F.inline(F.array(*periods)))
+    return pairs.select("*", F.inline(F.array(*periods)))

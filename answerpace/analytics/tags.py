@@ -10,6 +10,7 @@ from answerpace.operators.pairs import kept_pairs, kept_pairs_by_tag
 from answerpace.operators.quantiles import value_positions
 from answerpace.operators.responders import delay_stats
 from answerpace.operators.threads import is_question
+from answerpace.workspace import materialize
 
 
 def tag_response_summary(posts: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def tag_response_summary(posts: DataFrame) -> DataFrame:
         .groupBy("tag")
         .agg(F.count("*").alias("question_rows"))
     )
-    pairs = kept_pairs_by_tag(posts)
+    pairs = kept_pairs_by_tag(posts).select("tag", "owneruserid", "delay_seconds", "weight")
+    pairs = materialize(pairs, "pairs")
     supply = (
         pairs.groupBy("tag", "owneruserid")
         .agg(F.sum("weight").alias("pairs"))

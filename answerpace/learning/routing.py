@@ -34,7 +34,9 @@ def learn_routes(pairs: DataFrame, as_of: datetime.datetime, places: int = 3) ->
     age_days = delay_seconds("answer_ts", F.lit(as_of)) / SECONDS_PER_DAY
     recency = F.greatest(F.pow(0.5, age_days / _HALF_LIFE_DAYS), F.lit(1e-9))
     activity = (
-        pairs.withColumn("tag", F.explode(_routing_tags()))
+        pairs.drop("weight")
+        .distinct()
+        .withColumn("tag", F.explode(_routing_tags()))
         .groupBy("tag", "owneruserid")
         .agg(F.sum(recency).alias("answers"))
     )

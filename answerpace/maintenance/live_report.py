@@ -7,9 +7,8 @@ from answerpace.functions.means import TOTAL_TYPE, mean_minutes
 from answerpace.maintenance.merged_posts import MergedPosts
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
-from answerpace.operators.pairs import kept_pairs
+from answerpace.operators.pairs import kept_pairs, pairing_key
 from answerpace.operators.responders import MIN_ANSWERS, delay_stats
-from answerpace.operators.threads import is_answer, is_question
 from answerpace.operators.users import pick_display_name
 from answerpace.schemas import PAIRING_ATTRIBUTES, table_schema
 from answerpace.sources.keyed_table import KeyedTable
@@ -105,10 +104,9 @@ class IncrementalReport:
         Questions and answers meet on an answer id. Only the ids that a changed post pointed at,
         before or after the change, are paired again.
         """
-        link = F.when(is_question(), F.col("acceptedanswerid")).when(is_answer(), F.col("id"))
 
         def linked(posts: DataFrame) -> DataFrame:
-            return posts.withColumn("link", link).where(F.col("link").isNotNull())
+            return posts.withColumn("link", pairing_key()).where(F.col("link").isNotNull())
 
         stored = linked(self.posts.read(version - 1))
         written = linked(self.posts.written_rows(version))

@@ -4,11 +4,12 @@ A *pair* is a question row and an answer row whose id the question accepted. Ids
 so repeated rows give every combination. A pair is *kept* if its answer has an author, the
 *responder*, and came more than the delay floor after the question.
 
-Jobs that only aggregate pairs use *weighted* pairs: equal rows are counted before the join and
-``weight`` says how many pairs a row stands for. A million copies on each side then cost one
-joined row instead of a trillion.
+Jobs that only aggregate pairs use *weighted* pairs, in which ``weight`` says how many pairs a row
+stands for. Where ids are heavily repeated, equal rows are counted before the join, so a million
+copies on each side cost one joined row instead of a trillion.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from answerpace.functions.times import (
     delay_seconds,
 )
 from answerpace.operators.threads import creation_time, is_answer, is_question
+from answerpace.schemas import ANSWER, QUESTION
 
 # The delay floor, 18 seconds. Anything faster must have been prepared in advance.
 MIN_DELAY_MINUTES = 0.3
@@ -30,6 +32,11 @@ MIN_DELAY_MINUTES = 0.3
 QUESTION_DETAILS = {"asker_id": "owneruserid", "tags": "tags"}
 ANSWER_DETAILS = {"answer_score": "score"}
 
+# Counting copies doubles a side's shuffles. Below this many rows per join key it is skipped, since
+# the join can then give no more than that multiple of its input.
+_ROWS_PER_KEY_WORTH_COUNTING = 4
+_SKETCH_BUCKETS = 256
+
 
 class DelayUnit(NamedTuple):
     """The pair column that holds the delay at some precision, and its units per minute."""
@@ -81,6 +88,11 @@ def join_accepted_answers(
     )
 
 
+def pairing_key() -> Column:
+    """The answer id on which a posts row meets its partners; null if it can have none."""
+    return F.when(is_question(), F.col("acceptedanswerid")).when(is_answer(), F.col("id"))
+
+
 def is_over_floor(min_delay_minutes: float = MIN_DELAY_MINUTES) -> Column:
     """Whether a pair's delay is strictly over the floor; null if it has no delay."""
     return F.col("time_delta") > min_delay_minutes
@@ -113,7 +125,10 @@ def accepted_pairs(posts: DataFrame, precision: str = "second") -> DataFrame:
 def weighted_pairs(
     posts: DataFrame, *details: str, precision: str = "second", how: str = "inner"
 ) -> DataFrame:
-    """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns."""
+    """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns.
+
+    This scans the id columns of ``posts`` at once, to see on which sides copies must be counted.
+    """
     if unknown := set(details) - {"question_id", *QUESTION_DETAILS, *ANSWER_DETAILS}:
         raise ValueError(f"Unknown pair details: {sorted(unknown)}")
 
@@ -124,9 +139,10 @@ def weighted_pairs(
     if "question_id" not in details:
         questions = questions.drop("question_id")
     answers = select_answers(posts, *requested(ANSWER_DETAILS))
-    pairs = join_accepted_answers(
-        count_copies(questions, "_questions"), count_copies(answers, "_answers"), precision, how
-    )
+    repetition = _rows_per_key(posts)
+    questions = _with_copies(questions, "_questions", repetition.get(QUESTION, 0))
+    answers = _with_copies(answers, "_answers", repetition.get(ANSWER, 0))
+    pairs = join_accepted_answers(questions, answers, precision, how)
     weight = F.col("_questions") * F.coalesce("_answers", F.lit(1))
     return pairs.withColumn("weight", weight).drop("_questions", "_answers")
 
@@ -147,6 +163,26 @@ def kept_pairs_by_tag(posts: DataFrame) -> DataFrame:
     return kept_pairs(posts, "tags").withColumn("tag", F.explode(tag_list("tags"))).drop("tags")
 
 
-def count_copies(df: DataFrame, name: str) -> DataFrame:
-    """Reduce equal rows to one, with their number in column ``name``."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias(name))
+def _rows_per_key(posts: DataFrame) -> dict[int, float]:
+    """Per post type, an estimate of how many rows hold the average row's :func:`pairing_key`.
+
+    Rows with one key fall into one hash bucket together. The variance of the bucket sizes is
+    therefore their mean times that number, and a single hot key makes it soar. Only the few hundred
+    bucket sizes are collected.
+    """
+    key, sizes = pairing_key(), defaultdict(list)
+    bucket = F.pmod(F.xxhash64(key), F.lit(_SKETCH_BUCKETS))
+    counts = posts.where(key.isNotNull()).groupBy(is_question(), bucket).count()
+    for asks, _, size in counts.collect():
+        sizes[QUESTION if asks else ANSWER].append(size)
+    return {
+        kind: sum(size * size for size in own) / sum(own) - sum(own) / _SKETCH_BUCKETS
+        for kind, own in sizes.items()
+    }
+
+
+def _with_copies(side: DataFrame, name: str, rows_per_key: float) -> DataFrame:
+    """Add column ``name``, the number of equal rows that each remaining row stands for."""
+    if rows_per_key < _ROWS_PER_KEY_WORTH_COUNTING:
+        return side.withColumn(name, F.lit(1).cast("long"))
+    return side.groupBy(*side.columns).agg(F.count("*").alias(name))

@@ -9,6 +9,7 @@ from answerpace.operators.ordering import latest_per_key
 from answerpace.operators.users import keep_known_users
 from answerpace.plans.report import responder_stats
 from answerpace.sources.files import sink_split
+from answerpace.workspace import materialize
 
 
 def store_by_date_status(posts: DataFrame, path: str) -> list[DataFrame]:
@@ -58,6 +59,7 @@ def cleaning_effect(posts: DataFrame, users: DataFrame) -> DataFrame:
         stats = responder_stats(source).select("owneruserid", "answers_count", "mean_time_delta")
         return stats.toDF("owneruserid", f"{side}_count", f"{side}_mean")
 
-    both = figures(posts, "raw").join(figures(clean_posts(posts), "clean"), "owneruserid", "full")
+    cleaned = materialize(clean_posts(posts), "clean-posts")
+    both = figures(posts, "raw").join(figures(cleaned, "clean"), "owneruserid", "full")
     same = F.equal_null("raw_count", "clean_count") & F.equal_null("raw_mean", "clean_mean")
     return keep_known_users(both.where(~same), users)

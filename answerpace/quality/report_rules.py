@@ -12,10 +12,11 @@ from answerpace.operators.pairs import (
     PRECISIONS,
     drop_ownerless,
     is_over_floor,
+    pairing_key,
     weighted_pairs,
 )
 from answerpace.operators.responders import MIN_ANSWERS
-from answerpace.operators.threads import is_answer
+from answerpace.operators.threads import is_question
 from answerpace.operators.users import keep_known_users
 
 # The fates of a question, in the order in which the report's rules apply.
@@ -34,18 +35,17 @@ DROP_REASONS = (
 def drop_reasons(posts: DataFrame, users: DataFrame) -> DataFrame:
     """How many cases each rule removes first. A case is a pair, or a question without one."""
     early_reason = (
-        F.when(F.col("acceptedanswerid").isNull(), "not_accepted")
-        .when(F.col("answer_id").isNull(), "answer_missing")
+        F.when(F.col("answer_id").isNull(), "answer_missing")
         .when(F.col("time_delta").isNull(), "bad_date")
         .when(~is_over_floor(), "too_fast")
         .when(F.col("owneruserid").isNull(), "no_owner")
     )
-    # Without their dates, the many questions that accepted nothing collapse into one weighted row
-    # instead of meeting on the join's null key.
-    needs_date = is_answer() | F.col("acceptedanswerid").isNotNull()
-    posts = posts.withColumn("creationdate", F.when(needs_date, F.col("creationdate")))
+    # The many questions that accepted nothing are counted apart, or they would meet on a null key.
+    unaccepted = posts.where(is_question() & F.isnull("acceptedanswerid")).select(
+        F.lit("not_accepted").alias("reason"), F.lit(1).alias("cases")
+    )
     groups = (
-        weighted_pairs(posts, how="left")
+        weighted_pairs(posts.where(pairing_key().isNotNull()), how="left")
         .withColumn("reason", early_reason)
         .groupBy("reason", F.when(F.isnull("reason"), F.col("owneruserid")).alias("responder"))
         .agg(F.sum("weight").alias("cases"))
@@ -61,7 +61,7 @@ def drop_reasons(posts: DataFrame, users: DataFrame) -> DataFrame:
     zeros = posts.sparkSession.range(1).select(
         F.explode(F.lit(list(DROP_REASONS))).alias("reason"), F.lit(0).alias("cases")
     )
-    totals = stack(counted, zeros).groupBy("reason").agg(F.sum("cases").alias("cases"))
+    totals = stack(unaccepted, counted, zeros).groupBy("reason").agg(F.sum("cases").alias("cases"))
     all_cases = F.sum("cases").over(Window.partitionBy())
     return totals.withColumn("case_share", F.try_divide("cases", all_cases))
 

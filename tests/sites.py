@@ -92,7 +92,7 @@ def write_site(folder, **tables):
 
 
 def messy_tables(seed):
-    """All six tables, dense with repeats, nulls, ties, boundary values and damage."""
+    """All six tables, dense with nulls, ties, edge values, damage and floods of copies."""
     rng = random.Random(seed)
     people = [-1, 0, 2**40, *range(1, 22)]
     posts, users = _messy_posts(rng, people), _messy_users(rng, people[:-2])
@@ -122,6 +122,7 @@ def _messy_posts(rng, people):
             delays = [rng.choice(_DELAYS), rng.randrange(19, 400), rng.randrange(3 * DAY)]
             answered = asked + rng.choice(delays)
             posts.append(answer(answer_id, answered, rng.choice(authors), first_id))
+    posts += solved(50_000, responder=3, delay=100, asked=DAY, asker=4, tags="<a><b>") * 45
     posts.append({"id": 5, "posttypeid": 5, "creationdate": at(500 * DAY)})
     for post in posts:
         post.update(score=rng.choice([None, -3, 0, 1, 8]), body=rng.choice(_NAMES))

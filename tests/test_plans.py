@@ -11,7 +11,7 @@ from answerpace.operators.pairs import kept_pairs
 from answerpace.registry import all_queries
 from answerpace.session import session_settings
 from answerpace.sources.files import read_tables
-from tests.sites import at
+from tests.sites import at, frame, solved
 
 QUERIES = all_queries()
 
@@ -58,23 +58,37 @@ def test_the_report_prunes_pushes_down_and_stays_in_the_jvm(spark, small_site, f
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"),
+    ("name", "scans", "posts_scans"),
     [
-        ("delay_by_weekday_hour", 2),
-        ("delay_calendar_rollup", 2),
-        ("delay_by_reputation_then", 3),
-        ("tag_pair_delays", 2),
-        ("tag_response_summary", 3),
-        ("threshold_sweep", 3),
-        ("unanswered_backlog", 1),
+        ("delay_by_weekday_hour", 2, 2),
+        ("delay_calendar_rollup", 2, 0),
+        ("delay_by_reputation_then", 3, 0),
+        ("tag_pair_delays", 2, 2),
+        ("tag_response_summary", 3, 1),
+        ("threshold_sweep", 3, 2),
+        ("unanswered_backlog", 1, 1),
     ],
 )
-def test_branches_of_a_plan_share_their_scans(spark, small_site, final_plan, name, scans):
+def test_branches_share_scans_or_stored_pairs(
+    spark, small_site, final_plan, name, scans, posts_scans
+):
     plan = final_plan(QUERIES[name](spark, small_site))
-    assert plan.count("FileScan") == scans
+    assert (plan.count("FileScan"), plan.count("/posts.parquet")) == (scans, posts_scans)
     assert not re.search("Python|Broadcast|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    ("copies", "counted_by"),
+    [((2, 2), set()), ((300, 1), {"acceptedanswerid"}), ((1, 300), {"answer_id"})],
+)
+def test_copies_are_counted_only_on_a_side_that_has_many(spark, final_plan, copies, counted_by):
+    posts = [post for number in range(1, 2_000) for post in solved(number, 7)]
+    posts += [post for post, count in zip(solved(0, 7), copies) for _ in range(count)]
+    pairs = kept_pairs(frame(spark, "posts", posts))
+    assert set(re.findall(r"HashAggregate\(keys=\[(\w+)", final_plan(pairs))) == counted_by
+    assert pairs.agg(F.sum("weight")).first()[0] == 1_999 + copies[0] * copies[1]
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, small_site, final_plan):
     plan = final_plan(QUERIES["fastest_by_tag"](spark, small_site))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
