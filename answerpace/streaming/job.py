@@ -1,5 +1,6 @@
 """What all streaming jobs share: a home folder, state settings and exactly-once batches."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together under ``path``, on shared storage.
@@ -41,7 +45,7 @@ class StreamJob(ABC):
         partitions = str(state_partitions or shuffle_partitions(self.spark))
         settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}
         writer = self.writer(source).option("checkpointLocation", f"{self.path}/checkpoint")
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every query that SQL can express returns what its plain SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from answerpace.definitions import sql_definitions
@@ -10,14 +12,29 @@ QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("site", ["messy_site", "small_site", "empty_site"])
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, site):
-    data_dir = request.getfixturevalue(site)
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, DEFINITIONS[name])
-    assert result.columns == expected.column_names
-    assert expected.num_rows or site == "empty_site"
-    assert_same_rows(rows(result), tuples(expected))
+@pytest.fixture(scope="module")
+def sites(messy_site, small_site, empty_site):
+    return {"messy": messy_site, "ordinary": small_site, "empty": empty_site}
+
+
+@pytest.fixture(scope="module", params=DEFINITIONS)
+def runs(request, spark, sites):
+    """Per site, the future results of one query and its definition. The sites run side by side."""
+
+    def run(data_dir):
+        result = QUERIES[request.param](spark, data_dir).toArrow()
+        return result, run_sql(data_dir, DEFINITIONS[request.param])
+
+    with ThreadPoolExecutor() as pool:
+        return {site: pool.submit(run, data_dir) for site, data_dir in sites.items()}
+
+
+@pytest.mark.parametrize("site", ["messy", "ordinary", "empty"])
+def test_query_matches_its_definition(runs, site):
+    result, expected = runs[site].result()
+    assert result.column_names == expected.column_names
+    assert expected.num_rows or site == "empty"
+    assert_same_rows(tuples(result), tuples(expected))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINITIONS.keys()))
