@@ -7,17 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from answerpace.learning import acceptance, answer_delay, routing, segments
 from answerpace.maintenance import monthly_totals
 from answerpace.maintenance.live_report import IncrementalReport
 from answerpace.maintenance.merged_posts import MergedPosts
 from answerpace.maintenance.profile_history import ProfileHistory
-from answerpace.operators.pairs import MIN_DELAY_MINUTES
+from answerpace.operators.cleaning import tagged_union
+from answerpace.operators.pairs import MIN_DELAY_MINUTES, accepted_pairs
 from answerpace.operators.responders import MIN_ANSWERS
+from answerpace.operators.threads import sample_threads
 from answerpace.plans import dump_report, report, report_sql
+from answerpace.quality.dump_audits import audit_lines
+from answerpace.quality.repairs import store_by_date_status
 from answerpace.registry import AREAS, all_queries, area_queries
 from answerpace.schemas import POST_CHANGES, POSTS, USER_CHANGES, USERS
 from answerpace.session import build_session
 from answerpace.sources.catalog import scan_as
+from answerpace.sources.files import require_apart, stage_compressed
+from answerpace.sources.text import scan_numbered_lines
 from answerpace.streaming.alerts import UnansweredAlerts
 from answerpace.streaming.change_feeds import ChangeWindows, LatestProfiles
 from answerpace.streaming.ingest import DumpIngest
@@ -38,6 +45,14 @@ _STREAMS = {
     "change-windows": (ChangeWindows, "post_changes"),
 }
 
+# Each model, with the functions that train it and that score new posts with it.
+_MODELS = {
+    "delay": (answer_delay.predict_answer_delay, answer_delay.score_questions),
+    "acceptance": (acceptance.predict_accepted_answer, acceptance.score_answers),
+    "routing": (routing.recommend_responders, routing.route_new_questions),
+    "segments": (segments.responder_segments, segments.assign_segments),
+}
+
 _ARGUMENTS = {
     "--posts": {"default": "posts", "help": "catalog table of posts"},
     "--users": {"default": "users", "help": "catalog table of users"},
@@ -46,6 +61,8 @@ _ARGUMENTS = {
     "--many-files": {"action": "store_true", "help": "write ordered part files in parallel"},
     "--rows": {"type": int, "default": report.PREVIEW_ROWS, "help": "rows to print"},
     "--month": {"type": datetime.date.fromisoformat, "help": "any day of the month to refresh"},
+    "--fraction": {"type": float, "default": 0.1, "help": "share of the threads to keep"},
+    "--seed": {"type": int, "default": 0, "help": "the same seed keeps the same threads"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files to read in one batch"},
     "--state-partitions": {"type": int, "help": "parallelism of the state; fixed at first start"},
@@ -58,6 +75,7 @@ _ARGUMENTS = {
     "changes": {"help": "Parquet file or folder with one batch of changes"},
     "home": {"help": "folder in which the job keeps its tables"},
     "job": {"choices": list(_STREAMS)},
+    "model": {"choices": list(_MODELS)},
     "landing": {"help": "folder in which input files arrive"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the list command"},
     "data_dir": {"help": "folder with the tables as <table>.parquet"},
@@ -95,11 +113,17 @@ def build_parser() -> argparse.ArgumentParser:
     add("dump-report", _dump_report, *dumps, "output", *thresholds, "--many-files")
     add("stage-delays", _stage_delays, "posts_dump", "output", "--min-delay-minutes")
     add("load-dumps", _load_dumps, *dumps, "database", "output")
+    add("audit-dumps", _audit_dumps, *dumps, "output")
+    add("split-dates", _split_dates, "output", "--posts")
+    add("stage-pairs", _stage_pairs, "output", "--posts")
+    add("sample", _sample, "output", "--posts", "--fraction", "--seed")
     add("merge-posts", _merge_posts, "changes", "home", "--posts")
     add("update-report", _update_report, "changes", "home", *tables)
     add("merge-profiles", _merge_profiles, "changes", "home")
     add("monthly-totals", _monthly_totals, "home", "--posts", "--month")
     add("stream", _stream, "job", "landing", "home", "--users", *pacing)
+    add("train", _train, "model", "home", "--posts")
+    add("score", _score, "model", "home", "output", "--posts")
     add("query", _query, "name", "data_dir", "--save", "--rows")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
@@ -148,6 +172,31 @@ def _load_dumps(spark: SparkSession, args: Arguments) -> None:
     dump_report.load_dumps(spark, args.posts_dump, args.users_dump, args.database, args.output)
 
 
+def _audit_dumps(spark: SparkSession, args: Arguments) -> None:
+    """Print the line counts of XML dumps by verdict, and save the faulty lines."""
+    paths = {"posts": args.posts_dump, "users": args.users_dump}
+    require_apart(spark, list(paths.values()), [args.output])
+    dumps = {name: scan_numbered_lines(spark, path) for name, path in paths.items()}
+    summary = audit_lines(tagged_union(dumps, "dump_name"), args.output)
+    summary.orderBy("dump_name", "verdict").show()
+
+
+def _split_dates(spark: SparkSession, args: Arguments) -> None:
+    """Write the posts with a usable creation date and the rejects as two tables."""
+    store_by_date_status(scan_as(spark, args.posts, POSTS), args.output)
+
+
+def _stage_pairs(spark: SparkSession, args: Arguments) -> None:
+    """Write every question with its accepted answer and their delay."""
+    stage_compressed(accepted_pairs(scan_as(spark, args.posts, POSTS)), args.output)
+
+
+def _sample(spark: SparkSession, args: Arguments) -> None:
+    """Write a repeatable sample of whole threads."""
+    posts = scan_as(spark, args.posts, POSTS)
+    stage_compressed(sample_threads(posts, args.fraction, args.seed), args.output)
+
+
 def _merge_posts(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of post changes into a stored copy of the posts."""
     merged = MergedPosts(spark, args.home)
@@ -188,6 +237,19 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(source, args.state_partitions, args.interval).awaitTermination()
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Fit a model and save it in its home folder."""
+    train, _ = _MODELS[args.model]
+    train(scan_as(spark, args.posts, POSTS), args.home)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved model to posts and write the result."""
+    _, score = _MODELS[args.model]
+    require_apart(spark, [args.home], [args.output])
+    stage_compressed(score(scan_as(spark, args.posts, POSTS), args.home), args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder, and print or save its result."""
     result = all_queries()[args.name](spark, args.data_dir)

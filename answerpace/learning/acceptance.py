@@ -149,6 +149,13 @@ def predict_accepted_answer(
     return predictions.select(columns)
 
 
+def score_answers(posts: DataFrame, model_path: str) -> DataFrame:
+    """The saved model's ``probability`` for every answer to a question in ``posts``."""
+    model = AcceptanceModel.load(posts.sparkSession, model_path)
+    answers = materialize(answer_features(posts), "answers")
+    return model.predict(answers).select("question_id", "answer_id", "probability")
+
+
 def _thread_features() -> dict[str, Column]:
     delay = delay_seconds("asked.created_ts", "created_ts")
     by_asker = F.coalesce(F.col("author_id") == F.col("asked.owneruserid"), F.lit(False))

@@ -111,6 +111,12 @@ def predict_answer_delay(
     return predictions.select("question_id", "held_out", "log_delay", "predicted_log_delay")
 
 
+def score_questions(posts: DataFrame, model_path: str) -> DataFrame:
+    """The saved model's ``predicted_log_delay`` for every question in ``posts``."""
+    model = DelayModel.load(posts.sparkSession, model_path)
+    return model.predict(question_features(posts)).select("question_id", "predicted_log_delay")
+
+
 def _measures() -> dict[str, Column]:
     day_angle = utc_hour("created_ts") * (2 * math.pi / 24)
     return {

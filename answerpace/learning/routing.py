@@ -111,6 +111,12 @@ def recommend_responders(
     return routed
 
 
+def route_new_questions(posts: DataFrame, model_path: str) -> DataFrame:
+    """:func:`route_questions` for every question in ``posts``, by the saved routes."""
+    routes = posts.sparkSession.read.parquet(f"{model_path}/routes")
+    return route_questions(posts.where(is_question() & F.isnotnull("id")), routes)
+
+
 def _routing_tags() -> Column:
     return F.array_append(tag_list(F.coalesce("tags", F.lit(""))), _ANY_TAG)
 

@@ -66,8 +66,13 @@ class SegmentModel:
 
 def responder_segments(posts: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
     """Fit and save a :class:`SegmentModel`, and assign every responder with enough pairs."""
-    stats = responder_stats(posts).select("owneruserid", "answers_count", "mean_time_delta")
-    responders = materialize(stats, "responders")
+    responders = materialize(responder_stats(posts).drop("delay_total"), "responders")
     model = SegmentModel.fit(responders, segments)
     model.save(posts.sparkSession, model_path)
     return model.assign(responders)
+
+
+def assign_segments(posts: DataFrame, model_path: str) -> DataFrame:
+    """Place the responders of ``posts`` in the saved segments."""
+    model = SegmentModel.load(posts.sparkSession, model_path)
+    return model.assign(responder_stats(posts).drop("delay_total"))

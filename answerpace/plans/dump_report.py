@@ -25,6 +25,7 @@ from answerpace.sources import dumps
 from answerpace.sources.catalog import register_table, scan_table
 from answerpace.sources.files import require_apart, split_path, stage_compressed
 from answerpace.sources.sequence_files import read_sequence_files, write_sequence_files
+from answerpace.sources.text import scan_text_lines
 from answerpace.sources.tsv import sink_tsv
 from answerpace.workspace import materialize, scratch_path
 
@@ -37,7 +38,7 @@ def pairing_fields(spark: SparkSession, posts_path: str) -> DataFrame:
     They are stored once, so the two sides of the self-join do not each parse the dump. The type
     must be written exactly ``1`` or ``2``.
     """
-    lines = dumps.scan_text_lines(spark, posts_path)
+    lines = scan_text_lines(spark, posts_path)
     posts = dumps.parse_rows(lines, {**PAIRING_ATTRIBUTES, "PostTypeId": StringType()})
     kind = F.col("posttypeid")
     posts = posts.where(kind.isin(str(QUESTION), str(ANSWER)))

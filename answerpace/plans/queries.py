@@ -6,6 +6,7 @@ from answerpace.plans import dump_report, report, report_sql
 from answerpace.sources.catalog import mount_tables, scratch_database, temporary_view
 from answerpace.sources.dumps import export_dump
 from answerpace.sources.files import read_tables
+from answerpace.sources.tsv import read_tsv
 from answerpace.workspace import scratch_path
 
 
@@ -43,8 +44,9 @@ def report_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is meant for tools outside Spark, so no display name can break a line or shift a field.
     """
-    posts, users = read_tables(spark, data_dir, "posts", "users")
-    return report.publish_report_tsv(posts, users, scratch_path(spark, "report"))
+    path = scratch_path(spark, "report")
+    report.publish_report_tsv(*read_tables(spark, data_dir, "posts", "users"), path)
+    return read_tsv(spark, path, report.REPORT_LINE)
 
 
 def fast_responders_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:

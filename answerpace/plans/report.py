@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerpace.functions.text import format_delimited
 from answerpace.operators.pairs import MIN_DELAY_MINUTES, kept_pairs
@@ -16,7 +17,7 @@ from answerpace.operators.responders import (
 )
 from answerpace.schemas import POSTS, USERS
 from answerpace.sources.catalog import scan_as, scan_table, sink_table
-from answerpace.sources.tsv import read_tsv, sink_tsv
+from answerpace.sources.tsv import sink_tsv
 
 REPORT_COLUMNS = (
     "owneruserid",
@@ -26,6 +27,13 @@ REPORT_COLUMNS = (
     "displayname",
     "reputation",
 )
+REPORT_LINE = (
+    StructType()
+    .add("mean_time_delta", "double")
+    .add("user_id", "long")
+    .add("name_field", "string")
+    .add("answers_count", "long")
+)
 PREVIEW_ROWS = 20
 
 
@@ -88,11 +96,9 @@ def fastest_places(posts: DataFrame, users: DataFrame, places: int = PREVIEW_ROW
 
 def publish_report_tsv(
     posts: DataFrame, users: DataFrame, path: str, single_file: bool = True
-) -> DataFrame:
-    """Write the report as sorted lines of mean, user id, name and count, and read them back."""
-    fields = ["mean_time_delta", "user_id", "name_field", "answers_count"]
+) -> None:
+    """Write the report as sorted, tab-separated lines with the fields of ``REPORT_LINE``."""
     report = join_user_profile(responder_stats(posts), users).withColumn(
         "name_field", format_delimited(["displayname"])
     )
-    sink_tsv(report, path, [speed_key(), "user_id", "name_field"], single_file, fields)
-    return read_tsv(posts.sparkSession, path, report.select(fields).schema)
+    sink_tsv(report, path, [speed_key(), "user_id", "name_field"], single_file, REPORT_LINE.names)

@@ -6,11 +6,11 @@ from answerpace.sources.dumps import (
     ingest_users_xml,
     load_posts_dump,
     load_users_dump,
-    scan_text_lines,
     xml_rows_to_map,
 )
 from answerpace.sources.files import read_table, sink_overwrite, stage_compressed
 from answerpace.sources.sequence_files import read_sequence_files, write_sequence_files
+from answerpace.sources.text import scan_numbered_lines, scan_text_lines
 from answerpace.sources.tsv import read_tsv, sink_tsv
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "read_sequence_files",
     "read_table",
     "read_tsv",
+    "scan_numbered_lines",
     "scan_table",
     "scan_text_lines",
     "sink_overwrite",

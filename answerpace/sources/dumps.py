@@ -17,6 +17,7 @@ from answerpace.functions.text import parse_as
 from answerpace.operators.cleaning import tagged_union
 from answerpace.schemas import POST_ATTRIBUTES, USER_ATTRIBUTES
 from answerpace.sources.files import read_table, require_apart, sink_split
+from answerpace.sources.text import scan_text_lines
 from answerpace.workspace import scratch_path
 
 LOADED = "loaded"
@@ -30,11 +31,6 @@ class LoadedDump(NamedTuple):
     quarantine: DataFrame
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file or folder, in parallel splits, as a column ``line``."""
-    return spark.read.text(path).toDF("line")
-
-
 def export_dump(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a dump that a data folder keeps as a table of lines back to text files."""
     path = scratch_path(spark, name)

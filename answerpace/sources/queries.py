@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answerpace.operators.pairs import accepted_pairs, kept_pairs
 from answerpace.operators.responders import count_by_owner, mean_delay_by_owner
 from answerpace.operators.users import pick_display_name, project_users
-from answerpace.sources import catalog, dumps, files, sequence_files, tsv
+from answerpace.sources import catalog, dumps, files, sequence_files, text, tsv
 from answerpace.sources.files import read_table
 from answerpace.workspace import scratch_path
 
@@ -18,7 +18,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the posts dump, read from text files, without byte order marks."""
-    lines = dumps.scan_text_lines(spark, dumps.export_dump(spark, data_dir, "posts_dump"))
+    lines = text.scan_text_lines(spark, dumps.export_dump(spark, data_dir, "posts_dump"))
     # Spark drops a mark at the start of a file, but not where several exports were joined.
     return lines.select(F.ltrim("line", F.lit("\ufeff")).alias("line"))
 

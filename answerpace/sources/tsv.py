@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from answerpace.functions.columns import ColumnOrName
 from answerpace.functions.text import format_delimited
-from answerpace.operators.ordering import with_running_total
 from answerpace.sources.files import sink_overwrite
+from answerpace.sources.text import scan_numbered_lines
 from answerpace.workspace import checkpoint
 
 
@@ -33,20 +33,10 @@ def sink_tsv(
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a report back, with each line's position from 1 as ``line_no``.
-
-    Lines are numbered within each file split and shifted by the sizes of the splits before it,
-    so a large file is still read in parallel.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.split("value", "\t").alias("_fields"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_position"),
-        F.lit(1).alias("weight"),
-    )
+    """Read a report back, with each line's position from 1 as ``line_no``."""
+    texts = F.split("line", "\t")
     fields = [
-        F.get("_fields", index).try_cast(field.dataType).alias(field.name)
+        F.get(texts, index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(schema.fields)
     ]
-    numbered = with_running_total(lines, [], "_position", F.col("_split"))
-    return numbered.select((F.col("weight_before") + 1).alias("line_no"), *fields)
+    return scan_numbered_lines(spark, path).select(F.col("line_id").alias("line_no"), *fields)

@@ -11,6 +11,7 @@ from answerpace.registry import all_queries
 from answerpace.sources.catalog import mount_tables, scratch_database
 from answerpace.sources.dumps import export_dump
 from answerpace.sources.files import table_path
+from tests.comparing import rows
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,10 @@ def inputs(spark, messy_site, tmp_path_factory):
         ("dump-report {posts_dump} {users_dump} {out} --min-answers 3", "part-*.txt"),
         ("stage-delays {posts_dump} {out}", "generation-000001/part-*"),
         ("load-dumps {posts_dump} {users_dump} {database} {out}", "posts/part=quarantined/part-*"),
+        ("audit-dumps {posts_dump} {users_dump} {out}", "part-*.parquet"),
+        ("split-dates {out} {posts}", "part=rejected/part-*"),
+        ("stage-pairs {out} {posts}", "part-*.snappy.parquet"),
+        ("sample {out} {posts} --fraction 0.5", "part-*.parquet"),
         ("merge-posts {site}/post_changes.parquet {out} {posts}", "delta-000001/part-*"),
         ("update-report {site}/post_changes.parquet {out} {posts} {users}", "report/*1/part-*"),
         ("merge-profiles {site}/user_changes.parquet {out}", "history/delta-000000/part-*"),
@@ -51,6 +56,22 @@ def test_commands_that_write(inputs, tmp_path, command, written):
     assert any(path.stat().st_size for path in (tmp_path / "out").glob(written))
 
 
+@pytest.mark.parametrize(
+    ("model", "column"),
+    [
+        ("delay", "predicted_log_delay"),
+        ("acceptance", "probability"),
+        ("routing", "place"),
+        ("segments", "segment"),
+    ],
+)
+def test_a_trained_model_scores_posts(spark, inputs, tmp_path, model, column):
+    main(f"train {model} {tmp_path}/model {inputs['posts']}".split())
+    main(f"score {model} {tmp_path}/model {tmp_path}/scores {inputs['posts']}".split())
+    scores = rows(spark.read.parquet(f"{tmp_path}/scores"), column)
+    assert len(set(scores)) > 1 and (None,) not in scores
+
+
 @pytest.mark.parametrize("command", ["report-sql {posts} {users}", "query top_k {site}"])
 def test_commands_that_print(inputs, capsys, command):
     main([*command.format(**inputs).split(), "--rows", "3"])
