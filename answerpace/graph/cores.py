@@ -1,13 +1,19 @@
 """How deep each user sits in the help network."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from answerpace.graph.components import component_labels
 from answerpace.graph.links import both_directions
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.workspace import materialize
 
+# Looking for chains costs about as much as two cycles, so it is kept for slow convergence.
+_CYCLES_PER_CHAIN_SEARCH = 6
+
 
 def help_core(links: DataFrame, sweeps_per_cycle: int = 6) -> DataFrame:
     """Each linked user's number of ``neighbours`` and exact ``core_number``.
@@ -22,8 +28,10 @@ def help_core(links: DataFrame, sweeps_per_cycle: int = 6) -> DataFrame:
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbours"))
     active = degrees.withColumn("estimate", F.col("neighbours"))
     settled, floor = [], 1
-    while True:
+    for cycle in count(1):
         estimates = active.select("node", "estimate")
+        if cycle % _CYCLES_PER_CHAIN_SEARCH == 0:
+            estimates = _topple_chains(edges, estimates, floor)
         for _ in range(sweeps_per_cycle):
             estimates = _h_index(edges, estimates, floor)
         state = active.withColumnRenamed("estimate", "previous").join(estimates, "node", "left")
@@ -57,6 +65,27 @@ def _h_index(edges: DataFrame, estimates: DataFrame, floor: int) -> DataFrame:
     )
 
 
+def _topple_chains(edges: DataFrame, estimates: DataFrame, floor: int) -> DataFrame:
+    """Lower whole chains of users at once, which sweeps would do one user at a time.
+
+    A user with no supporting neighbour to spare falls when one with the same estimate does. So a
+    connected group of such users falls together if any of them is already short of support.
+    """
+    own, theirs = F.col("estimate"), F.col("theirs")
+    ends = join_skewed(edges, estimates.where(own > floor), ["node"])
+    ends = join_skewed(ends, estimates.toDF("neighbour", "theirs"), ["neighbour"])
+    spare = (F.count_if(theirs >= own) - F.max(own)).alias("spare")
+    brittle = materialize(ends.groupBy("node").agg(spare).where(F.col("spare") <= 0), "brittle")
+
+    chains = _edges_among(ends.where(theirs == own), brittle.select("node"))
+    labels = component_labels(materialize(chains.select("node", "neighbour"), "chains"))
+    labels = materialize(labels, "chain-labels")
+    falling = labels.join(brittle.where(F.col("spare") < 0), "node").select("label").distinct()
+    toppled = join_skewed(labels, falling, ["label"], "left_semi")
+    lowered = own - F.isnotnull("label").cast("long")
+    return estimates.join(toppled, "node", "left").select("node", lowered.alias("estimate"))
+
+
 def _edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
         edges = join_skewed(edges, nodes.toDF(end), [end], "left_semi")

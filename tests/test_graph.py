@@ -117,6 +117,17 @@ def test_cores_when_outer_shells_leave_early(spark):
     assert len({core for _, _, core in result}) > 4
 
 
+def test_cores_of_long_chains(spark):
+    """A chain, a ring at its end and a ladder; plain sweeps would take hundreds."""
+    chain = [(n, n + 1, 1) for n in range(1_500)]
+    ring = [(2_000 + n, 2_000 + (n + 1) % 600, 1) for n in range(600)] + [(2_000, 0, 1)]
+    rails = [(n, n + 2, 1) for n in range(3_000, 3_800)]
+    rungs = [(n, n + 1, 1) for n in range(3_000, 3_802, 2)]
+    links = chain + ring + rails + rungs
+    result = rows(help_core(spark.createDataFrame(links, LINKS), sweeps_per_cycle=1))
+    assert_same_rows(result, expected_cores(links))
+
+
 def test_similar_responders(spark, data_dir):
     tags = dict(sql_rows(data_dir, "SELECT owneruserid, list(tag) FROM kept_by_tag GROUP BY 1"))
     assert_all_partners_found(rows(queries.similar_responders(spark, data_dir)), tags, 5)
