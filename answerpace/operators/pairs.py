@@ -74,15 +74,19 @@ def select_answers(posts: DataFrame, *extra: Column) -> DataFrame:
 def join_accepted_answers(
     questions: DataFrame, answers: DataFrame, precision: str = "second", how: str = "inner"
 ) -> DataFrame:
-    """Join questions to their accepted answers and measure the delays. Works on streams too.
+    """Join questions to their accepted answers and measure the delays.
 
-    Adds ``delay_ms``, ``delay_seconds`` and ``time_delta``, the delay at ``precision`` in minutes.
     Null and dangling ids give no pair, unless ``how`` is ``left``.
     """
+    pairs = questions.join(answers, F.col("acceptedanswerid") == F.col("answer_id"), how)
+    return with_delays(pairs, precision)
+
+
+def with_delays(pairs: DataFrame, precision: str = "second") -> DataFrame:
+    """Add ``delay_ms``, ``delay_seconds`` and ``time_delta``, the minutes at ``precision``."""
     unit = PRECISIONS[precision]
     return (
-        questions.join(answers, F.col("acceptedanswerid") == F.col("answer_id"), how)
-        .withColumn("delay_ms", delay_millis("question_ts", "answer_ts"))
+        pairs.withColumn("delay_ms", delay_millis("question_ts", "answer_ts"))
         .withColumn("delay_seconds", delay_seconds("question_ts", "answer_ts"))
         .withColumn("time_delta", F.col(unit.column) / unit.per_minute)
     )

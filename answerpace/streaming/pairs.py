@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from answerpace.maintenance.live_report import LiveReport
 from answerpace.operators.pairs import (
     filter_min_delay,
-    join_accepted_answers,
     select_answers,
     select_questions,
+    with_delays,
 )
-from answerpace.streaming.copies import count_copies_per_task, list_copies
+from answerpace.streaming.copies import list_copies, pack_by_key
 from answerpace.streaming.job import StreamJob, UpsertJob
 
 _PAIRS = (
@@ -23,15 +23,20 @@ _PAIRS = (
 def completed_pairs(posts: DataFrame) -> DataFrame:
     """Weighted kept pairs, as soon as both of their posts have arrived, whichever came first.
 
-    Rows that can never be kept, such as those with a bad date, take up no state.
+    Rows that can never be kept, such as those with a bad date, take up no state. Posts that share
+    an answer id pass through the join in packs, which are spread over tasks before being unpacked.
     """
     questions = select_questions(posts).dropna(subset=["acceptedanswerid", "question_ts"])
     answers = select_answers(posts).dropna()
-    pairs = join_accepted_answers(
-        count_copies_per_task(questions, "questions"), count_copies_per_task(answers, "answers")
+    pairs = (
+        pack_by_key(questions.toDF("question_id", "answer_id", "question_ts"), "answer_id", "asked")
+        .join(pack_by_key(answers, "answer_id", "answered"), "answer_id")
+        .repartition("answer_id", F.col("asked")[0], F.col("answered")[0])
+        .select("answer_id", "answered", F.inline("asked"))
+        .select("*", F.inline("answered"))
     )
-    weight = (F.col("questions") * F.col("answers")).alias("weight")
-    return filter_min_delay(pairs).select(
+    weight = (F.col("asked_copies") * F.col("answered_copies")).alias("weight")
+    return filter_min_delay(with_delays(pairs)).select(
         "question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds", weight
     )
 

@@ -77,6 +77,15 @@ def test_copies_are_stored_once_and_still_give_every_pair(spark, tmp_path):
     assert rows(job.read().groupBy("question_id").count()) == [(None, 500 * 501)]
 
 
+def test_an_answer_accepted_by_very_many_questions_takes_few_state_rows(spark, tmp_path):
+    job, landing = PairFeed(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
+    query = job.start(landing.add([question(n, -n, accepted=0) for n in range(1, 25_001)]), 2)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 3
+    pairs = rows(job.catch_up(landing.add([answer(0, 0, 7)])), "question_id", "delay_seconds")
+    assert sorted(pairs) == [(n, n) for n in range(19, 25_001)]
+
+
 def test_alerts_follow_the_posts_clock_and_are_withdrawn(spark, tmp_path):
     job, landing = UnansweredAlerts(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
 
