@@ -10,16 +10,14 @@ from answerpace.functions.times import utc_month
 from answerpace.operators.pairs import kept_pairs
 from answerpace.operators.responders import MIN_ANSWERS, delay_stats, having_min_answers
 from answerpace.operators.threads import is_question
-from answerpace.sources.files import sink_overwrite
+from answerpace.sources.files import sink_overwrite, sink_partitioned
 
 _SCHEMA = f"owneruserid bigint, delay_total {TOTAL_TYPE}, pair_count bigint, answer_month date"
 
 
 def write_monthly_totals(posts: DataFrame, path: str) -> None:
     """Rebuild the table, partitioned by the month of the answer."""
-    totals = _monthly_totals(posts).hint("rebalance", "answer_month")
-    writer = totals.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("answer_month").parquet(path)
+    sink_partitioned(_monthly_totals(posts).hint("rebalance", "answer_month"), path, "answer_month")
 
 
 def refresh_month(posts: DataFrame, path: str, month: datetime.date) -> None:

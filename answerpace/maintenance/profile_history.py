@@ -39,6 +39,7 @@ def profile_versions(changes: DataFrame) -> DataFrame:
     differs = F.col("profile") != F.lag("profile").over(day)
     marked = (
         changes.withColumn("day", period_number("changed_at", SECONDS_PER_DAY))
+        .where(F.isnotnull("user_id") & F.isnotnull("day"))
         .withColumn("profile", F.struct(*PROFILE_FIELDS))
         .withColumn("alters", differs)
     )
@@ -52,7 +53,7 @@ def profile_versions(changes: DataFrame) -> DataFrame:
         )
     )
     # ``alters`` is null on a day's first change, which only the days before it can decide.
-    starts = join_skewed(marked, carried, keys).where(F.coalesce("alters", "first_alters"))
+    starts = marked.join(carried, keys).where(F.coalesce("alters", "first_alters"))
     return starts.select(
         "user_id",
         (F.col("versions_before") + F.row_number().over(day)).alias("version_no"),

@@ -54,14 +54,15 @@ def join_as_of(
     inherited = (
         timeline.groupBy(key, "_day")
         .agg(F.max("_version").alias("_closing"), F.max("_is_event").alias("_has_events"))
-        .withColumn("_inherited", F.max("_closing").over(earlier_days))
+        .withColumn("_version", F.max("_closing").over(earlier_days))
         .where("_has_events")
-        .select(key, "_day", "_inherited")
+        .select(key, "_day", "_version")
     )
-    same_day = Window.partitionBy(key, "_day").orderBy(event_ts)
+    # An inherited version has no time on the timeline, so it comes first in its day.
+    same_day = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(event_ts))
     return (
-        join_skewed(timeline, inherited, [key, "_day"])
-        .withColumn("_version", F.coalesce(F.max("_version").over(same_day), "_inherited"))
+        stack(timeline, inherited)
+        .withColumn("_version", F.max("_version").over(same_day))
         .where("_is_event")
         .select(*events.columns, *[F.col("_version")[name].alias(name) for name in values])
     )

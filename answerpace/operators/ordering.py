@@ -7,10 +7,11 @@ band goes through a window over the group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from answerpace.functions.columns import ColumnOrName
+from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 
 
@@ -33,7 +34,7 @@ def with_running_total(
     """
     in_band = F.sum(weight).over(Window.partitionBy(*keys, "_band").orderBy(order))
     return (
-        _with_band_offsets(df, keys, band, F.col(weight))
+        _with_band_offsets(df, keys, order, band, F.col(weight))
         .withColumn("weight_before", F.col("_offset") + in_band - F.col(weight))
         .drop("_band", "_offset")
     )
@@ -42,7 +43,7 @@ def with_running_total(
 def with_continuous_rank(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the ``rank`` of ``value`` in its group. Cheaper than :func:`with_rank` if few tie."""
     in_band = F.rank().over(Window.partitionBy(*keys, "_band").orderBy(value))
-    banded = _with_band_offsets(df, keys, log_band(value, steps=16), F.lit(1))
+    banded = _with_band_offsets(df, keys, value, log_band(value, steps=16), F.lit(1))
     return banded.select(*df.columns, (F.col("_offset") + in_band).alias("rank"))
 
 
@@ -93,20 +94,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _with_band_offsets(
-    df: DataFrame, keys: Sequence[str], band: Column, weight: Column
+    df: DataFrame, keys: Sequence[str], order: str, band: Column, weight: Column
 ) -> DataFrame:
-    """Add each row's ``_band``, the weight of the bands before it, and that of its whole group."""
+    """Add each row's ``_band``, the weight of the bands before it, and that of its whole group.
+
+    A band's summary travels to it as one more row. Unlike a join, that needs only the shuffle and
+    the sort that ordering the band takes anyway.
+    """
     banded = df.withColumn("_band", band)
     group = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    summaries = (
         banded.groupBy(*keys, "_band")
         .agg(F.sum(weight).alias("_size"))
         .select(
             *keys,
             "_band",
-            (F.sum("_size").over(group) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(whole_group).alias("weight_total"),
+            (F.sum("_size").over(group) - F.col("_size")).alias("_before"),
+            F.sum("_size").over(_whole(group)).alias("_total"),
         )
     )
-    return join_skewed(banded, offsets, [*keys, "_band"])
+    whole_band = _whole(Window.partitionBy(*keys, "_band").orderBy(order))
+    return (
+        stack(banded, summaries)
+        .withColumn("_offset", F.max("_before").over(whole_band))
+        .withColumn("weight_total", F.max("_total").over(whole_band))
+        .where(F.isnull("_before"))
+        .drop("_before", "_total")
+    )
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -69,8 +69,8 @@ def publish_report(
 ) -> DataFrame:
     """Save the report as a new managed table, print its first rows and return it sorted.
 
-    An existing table fails the job before any work is done, and stays as it is. The preview is
-    read from the saved table, so the report is computed once.
+    An existing table fails the job before the report is computed, and stays as it is. The preview
+    is read from the saved table, so the work is done once.
     """
     posts, users = scan_as(spark, posts_table, POSTS), scan_as(spark, users_table, USERS)
     sink_table(fast_responders(posts, users, min_delay_minutes, min_answers), report_table)

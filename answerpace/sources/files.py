@@ -28,6 +28,12 @@ def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options: st
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
+def sink_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write Parquet partitioned by ``column`` in place of all earlier partitions at ``path``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).parquet(path)
+
+
 def stage_compressed(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` as Snappy-compressed Parquet for later jobs, and read it back."""
     sink_overwrite(df, path, "parquet", compression="snappy")
@@ -45,7 +51,7 @@ def sink_split(df: DataFrame, path: str, part: Column, names: Sequence[str]) ->
     A part without rows is still written, as an empty table.
     """
     spark = df.sparkSession
-    df.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+    sink_partitioned(df.withColumn("part", part), path, "part")
     folders = [split_path(path, name) for name in names]
     for folder in folders:
         if not path_exists(spark, folder):
