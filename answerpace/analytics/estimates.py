@@ -37,6 +37,7 @@ def monthly_responder_sketches(posts: DataFrame) -> DataFrame:
 
 def distinct_responders(sketches: DataFrame, trailing_months: int = 12) -> DataFrame:
     """Distinct responders per month, trailing span and to date, from the monthly sketches alone."""
+    # There is one small row per calendar month, so one window can hold them all.
     months = Window.orderBy(F.year("answer_month") * 12 + F.month("answer_month"))
     spans = {
         "month_responders": months.rangeBetween(0, 0),

@@ -68,7 +68,10 @@ def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
 
 
 def _tag_sets(memberships: DataFrame) -> DataFrame:
-    """Each owner's ``tags`` as a sorted array of numbers, rarest tag first."""
+    """Each owner's ``tags`` as a sorted array of numbers, rarest tag first.
+
+    However many answers an owner has, the array is no longer than the site's list of tags.
+    """
     memberships = materialize(memberships.distinct(), "memberships")
     by_rarity = memberships.groupBy("tag").count().orderBy("count", "tag")
     codes = by_rarity.select("tag", F.monotonically_increasing_id().alias("code"))

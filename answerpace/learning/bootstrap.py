@@ -49,7 +49,8 @@ def rank_confidence(
     means = materialize(_resampled_means(delays, listed, replicates, seed), "resampled-means")
     outside = math.floor((replicates - 1) * (1 - confidence) / 2)
     ranks = F.sort_array(F.collect_list("rank"))
-    # A responder's ranks are scattered over all tasks, so collecting before the shuffle is wasted.
+    # A responder has one rank per replicate, scattered over all tasks. Collecting some of them
+    # before the shuffle would save nothing.
     intervals = (
         with_continuous_rank(means, ["replicate"], "mean")
         .repartition("owneruserid")

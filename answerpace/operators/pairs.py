@@ -10,6 +10,7 @@ copies on each side cost one joined row instead of a trillion.
 """
 
 from collections import defaultdict
+from statistics import fmean, pvariance
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,6 @@ from answerpace.functions.times import (
     delay_seconds,
 )
 from answerpace.operators.threads import creation_time, is_answer, is_question
-from answerpace.schemas import ANSWER, QUESTION
 
 # The delay floor, 18 seconds. Anything faster must have been prepared in advance.
 MIN_DELAY_MINUTES = 0.3
@@ -32,8 +32,8 @@ MIN_DELAY_MINUTES = 0.3
 QUESTION_DETAILS = {"asker_id": "owneruserid", "tags": "tags"}
 ANSWER_DETAILS = {"answer_score": "score"}
 
-# Counting copies doubles a side's shuffles. Below this many rows per join key it is skipped, since
-# the join can then give no more than that multiple of its input.
+# Counting copies doubles the join's shuffles. It is skipped if both sides have fewer rows per key
+# than this, since the join can then give no more than that multiple of its input.
 _ROWS_PER_KEY_WORTH_COUNTING = 4
 _SKETCH_BUCKETS = 256
 
@@ -131,7 +131,7 @@ def weighted_pairs(
 ) -> DataFrame:
     """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns.
 
-    This scans the id columns of ``posts`` at once, to see on which sides copies must be counted.
+    This scans the id columns of ``posts`` at once, to see whether copies must be counted.
     """
     if unknown := set(details) - {"question_id", *QUESTION_DETAILS, *ANSWER_DETAILS}:
         raise ValueError(f"Unknown pair details: {sorted(unknown)}")
@@ -143,10 +143,13 @@ def weighted_pairs(
     if "question_id" not in details:
         questions = questions.drop("question_id")
     answers = select_answers(posts, *requested(ANSWER_DETAILS))
-    repetition = _rows_per_key(posts)
-    questions = _with_copies(questions, "_questions", repetition.get(QUESTION, 0))
-    answers = _with_copies(answers, "_answers", repetition.get(ANSWER, 0))
-    pairs = join_accepted_answers(questions, answers, precision, how)
+    if _rows_per_key(posts) < _ROWS_PER_KEY_WORTH_COUNTING:
+        pairs = join_accepted_answers(questions, answers, precision, how)
+        return pairs.withColumn("weight", F.lit(1).cast("long"))
+    # A hot key on one side multiplies even a few copies on the other, so both are counted.
+    pairs = join_accepted_answers(
+        _count_copies(questions, "_questions"), _count_copies(answers, "_answers"), precision, how
+    )
     weight = F.col("_questions") * F.coalesce("_answers", F.lit(1))
     return pairs.withColumn("weight", weight).drop("_questions", "_answers")
 
@@ -167,26 +170,21 @@ def kept_pairs_by_tag(posts: DataFrame) -> DataFrame:
     return kept_pairs(posts, "tags").withColumn("tag", F.explode(tag_list("tags"))).drop("tags")
 
 
-def _rows_per_key(posts: DataFrame) -> dict[int, float]:
-    """Per post type, an estimate of how many rows hold the average row's :func:`pairing_key`.
+def _rows_per_key(posts: DataFrame) -> float:
+    """Estimate how many rows hold the average row's :func:`pairing_key`, on the worse side.
 
     Rows with one key fall into one hash bucket together. The variance of the bucket sizes is
     therefore their mean times that number, and a single hot key makes it soar. Only the few hundred
     bucket sizes are collected.
     """
-    key, sizes = pairing_key(), defaultdict(list)
-    bucket = F.pmod(F.xxhash64(key), F.lit(_SKETCH_BUCKETS))
-    counts = posts.where(key.isNotNull()).groupBy(is_question(), bucket).count()
-    for asks, _, size in counts.collect():
-        sizes[QUESTION if asks else ANSWER].append(size)
-    return {
-        kind: sum(size * size for size in own) / sum(own) - sum(own) / _SKETCH_BUCKETS
-        for kind, own in sizes.items()
-    }
-
-
-def _with_copies(side: DataFrame, name: str, rows_per_key: float) -> DataFrame:
-    """Add column ``name``, the number of equal rows that each remaining row stands for."""
-    if rows_per_key < _ROWS_PER_KEY_WORTH_COUNTING:
-        return side.withColumn(name, F.lit(1).cast("long"))
-    return side.groupBy(*side.columns).agg(F.count("*").alias(name))
+    key, sides = pairing_key(), defaultdict(lambda: [0] * _SKETCH_BUCKETS)
+    hashed = F.pmod(F.xxhash64(key), F.lit(_SKETCH_BUCKETS))
+    counts = posts.where(key.isNotNull()).groupBy(is_question(), hashed).count()
+    for side, bucket, size in counts.collect():
+        sides[side][bucket] = size
+    return max((pvariance(sizes) / fmean(sizes) for sizes in sides.values()), default=0.0)
+
+
+def _count_copies(df: DataFrame, name: str) -> DataFrame:
+    """Reduce equal rows to one, with their number in column ``name``."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias(name))

@@ -25,6 +25,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = materialize(lines, "lines")
     splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    # With one row per split, even 100 TB of text puts under a million rows in this window.
     shift = F.sum("size").over(Window.orderBy("split")) - F.col("last")
     shifts = materialize(splits.select("split", shift.alias("shift")), "splits")
     line_id = (F.col("position") + F.col("shift")).alias("line_id")

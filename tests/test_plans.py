@@ -77,15 +77,12 @@ def test_branches_share_scans_or_stored_pairs(
     assert not re.search("Python|Broadcast|Cartesian", plan)
 
 
-@pytest.mark.parametrize(
-    ("copies", "counted_by"),
-    [((2, 2), set()), ((300, 1), {"acceptedanswerid"}), ((1, 300), {"answer_id"})],
-)
-def test_copies_are_counted_only_on_a_side_that_has_many(spark, final_plan, copies, counted_by):
+@pytest.mark.parametrize(("copies", "sides"), [((2, 2), 0), ((300, 9), 2), ((9, 300), 2)])
+def test_copies_are_counted_only_if_either_side_has_many(spark, final_plan, copies, sides):
     posts = [post for number in range(1, 2_000) for post in solved(number, 7)]
     posts += [post for post, count in zip(solved(0, 7), copies) for _ in range(count)]
     pairs = kept_pairs(frame(spark, "posts", posts))
-    assert set(re.findall(r"HashAggregate\(keys=\[(\w+)", final_plan(pairs))) == counted_by
+    assert len(set(re.findall(r"HashAggregate\(keys=\[(\w+)", final_plan(pairs)))) == sides
     assert pairs.agg(F.sum("weight")).first()[0] == 1_999 + copies[0] * copies[1]
 
 
