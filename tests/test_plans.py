@@ -1,5 +1,6 @@
 """The physical plans are the ones that hold up on large and skewed data."""
 
+import gzip
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import kept_pairs
 from answerpace.registry import all_queries
 from answerpace.session import session_settings
+from answerpace.sources.dumps import ingest_users_xml
 from answerpace.sources.files import read_tables
 from tests.sites import at, frame, solved
 
@@ -116,6 +118,15 @@ def test_an_answer_accepted_by_a_third_of_the_questions_is_split(spark, final_pl
     assert "skew=true" in final_plan(kept_pairs(posts).agg(F.sum("weight")))
 
 
+def test_a_gzip_dump_is_parsed_after_its_lines_are_dealt_out(spark, tmp_path, final_plan):
+    lines = "".join(f'<row Id="{number}" />\n' for number in range(100))
+    (tmp_path / "users.xml.gz").write_bytes(gzip.compress(lines.encode()))
+    users = ingest_users_xml(spark, str(tmp_path))
+    before_shuffle = final_plan(users).split("Exchange RoundRobinPartitioning")[1]
+    assert "regexp_extract_all" not in before_shuffle
+    assert users.count() == 100
+
+
 @pytest.mark.parametrize("name", ["ingest_posts_xml", "ingest_users_xml"])
 def test_a_dump_line_is_scanned_once_by_compiled_code(spark, small_site, capsys, name):
     table = QUERIES[name](spark, small_site).where("id > 0 AND creationdate <> ''")
