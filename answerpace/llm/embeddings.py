@@ -103,15 +103,17 @@ def _blocks(nodes: DataFrame, index: MultiIndex, tile_cells: int, block_size: in
     tiles = F.transform("cells", lambda cell: F.floor(cell / tile_cells))
     # The first entry makes a vector a resident. It visits its own tile like any other.
     stays = F.concat(F.slice(tiles, 1, 1), F.array_distinct(tiles))
+    is_home = F.col("stay") == 0
+    in_tile = F.filter("cells", lambda cell: F.floor(cell / tile_cells) == F.col("tile"))
     entries = placed.select("*", F.posexplode(stays).alias("stay", "tile")).select(
         "node",
         "copies",
         "embedding",
         "tile",
         F.size("embedding").alias("width"),
-        (F.col("stay") == 0).alias("resides"),
+        is_home.alias("resides"),
         F.get("cells", 0).alias("home"),
-        F.filter("cells", lambda cell: F.floor(cell / tile_cells) == F.col("tile")).alias("cells"),
+        F.when(is_home, F.slice("cells", 1, 1)).otherwise(in_tile).alias("cells"),
     )
     resides = F.col("resides")
     sizes = entries.groupBy("width", "tile").agg(
