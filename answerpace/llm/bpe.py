@@ -19,12 +19,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 from answerpace.functions.columns import ColumnOrName
 from answerpace.llm.batches import flat_bytes, map_texts, split_bytes
 from answerpace.llm.bpe_merges import MergeTable
-from answerpace.llm.word_cache import ID_TYPE, SLICE_BYTES, WordCache
+from answerpace.llm.word_cache import GAPS, ID_TYPE, MARKS, SLICE_BYTES, WordCache
 
 # Vocabulary files write visible bytes as themselves, and the others as letters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE)), 0x100))
 
+_is_one_piece = re.compile(r" ?[A-Za-z]+").fullmatch
+
 
 class BytePairCodec:
     """Column functions for the vocabulary in a ``tokenizers`` JSON file.
@@ -89,16 +91,18 @@ class Vocabulary:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         split = [self._split(word) for word in words]
         pieces = list({piece for word in split for piece in word} - self._added.keys())
         ids = dict(zip(pieces, self.merges.encode([piece.encode() for piece in pieces])))
         ids |= {content: [number] for content, number in self._added.items()}
         packed = {piece: struct.pack(f"<{len(each)}I", *each) for piece, each in ids.items()}
-        return [b"".join(map(packed.get, word)) for word in split]
+        return pa.array([b"".join(map(packed.get, word)) for word in split], pa.binary())
 
     def _split(self, word: str) -> list[str]:
         """The added tokens in a word, and between them the pieces that merges stay within."""
+        if _is_one_piece(word) and not self._added_pattern.search(word):
+            return [word]
         pieces = []
         for part in self._added_pattern.split(word):
             if part in self._added:
@@ -116,7 +120,8 @@ def _require_supported(config: dict) -> None:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     has_options = splitter.get("add_prefix_space") or any(map(model.get, options))
     has_loose_tokens = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+        set(token["content"]) & set(GAPS + MARKS)
+        or any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in config["added_tokens"]
     )
     if not is_plain or not is_byte_level or has_options or has_loose_tokens:

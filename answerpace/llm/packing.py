@@ -5,7 +5,9 @@ and each piece finds its place in it by its number among the pieces of its lengt
 """
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from answerpace.llm.batches import map_texts
+from answerpace.llm.batches import map_texts, split_bytes
 from answerpace.llm.packing_plan import Pattern, plan_sequences
 from answerpace.llm.tables import unwrap_rows, with_row_number, wrap_rows
 from answerpace.llm.word_cache import ID_TYPE, SLICE_BYTES, WordCache
@@ -22,11 +24,14 @@ from answerpace.workspace import materialize
 CAPACITY = 4096
 
 _RUN_COLUMNS = ("of_length", "first_number", "end_number", "pieces", "first_sequence", "run_offset")
-_TEXTS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
+
+# Every kind of word edge, to see whether a tokenizer treats words in a text as it does alone.
+_PROBE = "One of the U.S. states,\nNew York , isn't  far.\n\nSee a.b,c 1.5 (so) . . .\n ok..."
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, by_word: bool = True
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY
 ) -> DataFrame:
     """Tokenise each document, append ``end_id``, and cut it every ``capacity`` tokens.
 
@@ -34,23 +39,13 @@ def token_pieces(
     and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one piece of just
     the end id. Every row gives its own pieces, whether or not its id is null or repeated.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file. Encoding ``by_word`` is many times
-    faster; turn it off for a tokenizer whose tokens can span several words.
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file, which is read once and broadcast.
     """
-    model = Tokenizer.from_file(tokenizer)
-    model.no_truncation()
-    model.no_padding()
-    encoder = partial(_library_ids, model)
-    shared = docs.sparkSession.sparkContext.broadcast((encoder, WordCache(encoder)))
+    shared = docs.sparkSession.sparkContext.broadcast(_text_encoder(Tokenizer.from_file(tokenizer)))
     end, step = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode, cache = shared.value
-        if by_word:
-            encoded = cache.encode(texts).to_pylist()
-        else:
-            encoded = encode([text.decode(errors="replace") for text in texts.to_pylist()])
-        ended = (ids + end for ids in encoded)
+        ended = (ids + end for ids in shared.value(texts).to_pylist())
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
         return pa.array(pieces, pa.list_(pa.binary()))
 
@@ -103,14 +98,29 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _library_ids(model: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        np.array(encoding.ids, ID_TYPE).tobytes()
-        for at in range(0, len(texts), _TEXTS_AT_ONCE)
-        for encoding in model.encode_batch_fast(
-            texts[at : at + _TEXTS_AT_ONCE], add_special_tokens=False
-        )
-    ]
+def _text_encoder(model: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Encoding by cached words, which is many times faster, if the tokenizer allows it."""
+    model.no_truncation()
+    model.no_padding()
+    by_text, by_word = partial(_text_ids, model), WordCache(partial(_word_ids, model)).encode
+    added = [f"a {token.content} b" for token in model.get_added_tokens_decoder().values()]
+    probes = pa.array([_PROBE, *added], pa.binary())
+    return by_word if by_word(probes) == by_text(probes) else by_text
+
+
+def _text_ids(model: Tokenizer, texts: pa.Array) -> pa.Array:
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    encodings = (model.encode(text, add_special_tokens=False) for text in decoded)
+    return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
+
+
+def _word_ids(model: Tokenizer, words: list[str]) -> pa.Array:
+    ids, counts = [], [0]
+    for batch in batched(words, _WORDS_AT_ONCE):
+        encoding = model.encode(batch, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(batch)).tolist()
+    return split_bytes(np.array(ids, ID_TYPE), np.cumsum(counts) * ID_TYPE.itemsize)
 
 
 def _run_table(spark: SparkSession, plan: list[Pattern]) -> DataFrame:

@@ -9,19 +9,25 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from answerpace.llm.batches import flat_bytes, split_bytes
+from answerpace.llm.batches import as_bytes, flat_bytes, split_bytes
 
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 1 << 22
 
+# A word begins at a gap that follows no white space, or at a mark that follows an ASCII letter.
+GAPS = " \n"
+MARKS = ",."
+
 # The characters beyond ASCII that Unicode classes as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _MAY_END_SPACE = np.zeros((256, 256), bool)
 _MAY_END_SPACE[:, : ord(" ") + 1] = True
 _MAY_END_SPACE[tuple(zip(*[chr(space).encode()[-2:] for space in _WIDE_SPACES]))] = True
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_MAX_WORDS = 400_000
+_MAX_WORDS = 800_000
 _MAX_WORD_BYTES = 48
 
 
@@ -33,40 +39,47 @@ def tokenizer_path(name: str) -> str:
 class WordCache:
     """Encodes texts with ``encode_words``, which it calls only for words that it does not know.
 
-    A word begins at a space that follows something other than white space, and includes that
-    space. This suits every tokenizer whose tokens cannot reach across such a place. The cache is
-    bounded, and forgetting a word only costs time.
+    A word includes the gap or mark that it begins at. This suits every tokenizer that splits its
+    input at such places anyway. The cache holds a bounded number of the words used last, in Arrow
+    arrays, and forgetting a word only costs time.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         data, offsets = flat_bytes(texts)
         edges = _word_edges(data, offsets)
         words = split_bytes(data, edges).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return split_bytes(ids, id_offsets[np.searchsorted(edges, offsets)]).cast(pa.binary())
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        fresh = self._encode_words([words[index].decode(errors="replace") for index in missing])
-        for index, ids in zip(missing, fresh):
-            found[index] = ids
-            if len(words[index]) <= _MAX_WORD_BYTES:
-                self._known[words[index]] = ids
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, words)
+        is_used, known = places.is_valid(), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        fresh = [word.decode(errors="replace") for word in words.take(missing).to_pylist()]
+        ids = pa.concat_arrays([self._ids.filter(is_used), as_bytes(self._encode_words(fresh))])
+        ids = ids.take(np.argsort(np.concatenate([known, missing])))
+
+        is_short = pc.less_equal(pc.binary_length(words), _MAX_WORD_BYTES)
+        self._words, self._ids = (
+            pa.concat_arrays([recent.filter(is_short), older.filter(places.is_null())])[:_MAX_WORDS]
+            for recent, older in [(words, self._words), (ids, self._ids)]
+        )
+        return ids
 
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces] = ~_MAY_END_SPACE[data[spaces - 2], data[spaces - 1]]
+    gaps, marks = (_positions(data[2:], characters) + 2 for characters in (GAPS, MARKS))
+    is_edge[gaps] = ~_MAY_END_SPACE[data[gaps - 2], data[gaps - 1]]
+    is_edge[marks] = _IS_LETTER[data[marks - 1]]
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
+
+
+def _positions(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data == ord(each) for each in characters]))
