@@ -5,12 +5,10 @@ so repeated rows give every combination. A pair is *kept* if its answer has an a
 *responder*, and came more than the delay floor after the question.
 
 Jobs that only aggregate pairs use *weighted* pairs, in which ``weight`` says how many pairs a row
-stands for. Where ids are heavily repeated, equal rows are counted before the join, so a million
-copies on each side cost one joined row instead of a trillion.
+stands for. Equal rows are counted before the join, so a million copies on each side cost one joined
+row instead of a trillion.
 """
 
-from collections import defaultdict
-from statistics import fmean, pvariance
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +30,6 @@ MIN_DELAY_MINUTES = 0.3
 QUESTION_DETAILS = {"asker_id": "owneruserid", "tags": "tags"}
 ANSWER_DETAILS = {"answer_score": "score"}
 
-# Counting copies doubles the join's shuffles. It is skipped if both sides have fewer rows per key
-# than this, since the join can then give no more than that multiple of its input.
-_ROWS_PER_KEY_WORTH_COUNTING = 4
-_SKETCH_BUCKETS = 256
-
 
 class DelayUnit(NamedTuple):
     """The pair column that holds the delay at some precision, and its units per minute."""
@@ -129,10 +122,7 @@ def accepted_pairs(posts: DataFrame, precision: str = "second") -> DataFrame:
 def weighted_pairs(
     posts: DataFrame, *details: str, precision: str = "second", how: str = "inner"
 ) -> DataFrame:
-    """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns.
-
-    This scans the id columns of ``posts`` at once, to see whether copies must be counted.
-    """
+    """All pairs, weighted. ``details`` may add ``question_id`` and the optional columns."""
     if unknown := set(details) - {"question_id", *QUESTION_DETAILS, *ANSWER_DETAILS}:
         raise ValueError(f"Unknown pair details: {sorted(unknown)}")
 
@@ -143,10 +133,6 @@ def weighted_pairs(
     if "question_id" not in details:
         questions = questions.drop("question_id")
     answers = select_answers(posts, *requested(ANSWER_DETAILS))
-    if _rows_per_key(posts) < _ROWS_PER_KEY_WORTH_COUNTING:
-        pairs = join_accepted_answers(questions, answers, precision, how)
-        return pairs.withColumn("weight", F.lit(1).cast("long"))
-    # A hot key on one side multiplies even a few copies on the other, so both are counted.
     pairs = join_accepted_answers(
         _count_copies(questions, "_questions"), _count_copies(answers, "_answers"), precision, how
     )
@@ -170,21 +156,6 @@ def kept_pairs_by_tag(posts: DataFrame) -> DataFrame:
     return kept_pairs(posts, "tags").withColumn("tag", F.explode(tag_list("tags"))).drop("tags")
 
 
-def _rows_per_key(posts: DataFrame) -> float:
-    """Estimate how many rows hold the average row's :func:`pairing_key`, on the worse side.
-
-    Rows with one key fall into one hash bucket together. The variance of the bucket sizes is
-    therefore their mean times that number, and a single hot key makes it soar. Only the few hundred
-    bucket sizes are collected.
-    """
-    key, sides = pairing_key(), defaultdict(lambda: [0] * _SKETCH_BUCKETS)
-    hashed = F.pmod(F.xxhash64(key), F.lit(_SKETCH_BUCKETS))
-    counts = posts.where(key.isNotNull()).groupBy(is_question(), hashed).count()
-    for side, bucket, size in counts.collect():
-        sides[side][bucket] = size
-    return max((pvariance(sizes) / fmean(sizes) for sizes in sides.values()), default=0.0)
-
-
 def _count_copies(df: DataFrame, name: str) -> DataFrame:
     """Reduce equal rows to one, with their number in column ``name``."""
     return df.groupBy(*df.columns).agg(F.count("*").alias(name))

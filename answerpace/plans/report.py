@@ -55,8 +55,7 @@ def fast_responders(
 
     There is one row per responder and users row with their id.
     """
-    stats = responder_stats(posts, min_delay_minutes, min_answers)
-    return sort_by_mean_delay(join_user_profile(stats, users).select(*REPORT_COLUMNS))
+    return sort_by_mean_delay(_report_rows(posts, users, min_delay_minutes, min_answers))
 
 
 def publish_report(
@@ -73,7 +72,7 @@ def publish_report(
     is read from the saved table, so the work is done once.
     """
     posts, users = scan_as(spark, posts_table, POSTS), scan_as(spark, users_table, USERS)
-    sink_table(fast_responders(posts, users, min_delay_minutes, min_answers), report_table)
+    sink_table(_report_rows(posts, users, min_delay_minutes, min_answers), report_table)
     saved = scan_table(spark, report_table)
     top_k(saved, PREVIEW_ROWS).show(PREVIEW_ROWS)
     return sort_by_mean_delay(saved)
@@ -102,3 +101,10 @@ def publish_report_tsv(
         "name_field", format_delimited(["displayname"])
     )
     sink_tsv(report, path, [speed_key(), "user_id", "name_field"], single_file, REPORT_LINE.names)
+
+
+def _report_rows(
+    posts: DataFrame, users: DataFrame, min_delay_minutes: float, min_answers: int
+) -> DataFrame:
+    stats = responder_stats(posts, min_delay_minutes, min_answers)
+    return join_user_profile(stats, users).select(*REPORT_COLUMNS)
