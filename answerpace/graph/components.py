@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from answerpace.graph.links import both_directions, linked_users
 from answerpace.operators.joins import join_skewed
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize, release
 
 
 def help_components(links: DataFrame) -> DataFrame:
@@ -31,8 +31,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("one", "other")
     levels = []
     while not levels or not edges.isEmpty():
-        levels.append(_choose_labels(edges))
-        edges = materialize(_contract(edges, levels[-1]), "contracted")
+        levels.append(materialize(_choose_labels(edges), "labels"))
+        spent, edges = edges, materialize(_contract(edges, levels[-1]), "contracted")
+        release(spent)
+    release(edges)
 
     labels = levels.pop()
     for level in reversed(levels):

@@ -1,5 +1,6 @@
 """How deep each user sits in the help network."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from answerpace.graph.components import component_labels
 from answerpace.graph.links import both_directions
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize, materialize_only, release
 
 # Looking for chains costs about as much as two cycles, so it is kept for slow convergence.
 _CYCLES_PER_CHAIN_SEARCH = 6
@@ -27,25 +28,29 @@ def help_core(links: DataFrame, sweeps_per_cycle: int = 6) -> DataFrame:
     edges = materialize(both_directions(links, "asker", "responder").distinct(), "neighbours")
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbours"))
     active = degrees.withColumn("estimate", F.col("neighbours"))
-    settled, floor = [], 1
+    settled, floor, state = [], 1, active
     for cycle in count(1):
-        estimates = active.select("node", "estimate")
+        start = active.select("node", "estimate")
         if cycle % _CYCLES_PER_CHAIN_SEARCH == 0:
-            estimates = _topple_chains(edges, estimates, floor)
+            start = materialize_only(partial(_topple_chains, edges, start, floor), "toppled")
+        estimates = start
         for _ in range(sweeps_per_cycle):
             estimates = _h_index(edges, estimates, floor)
-        state = active.withColumnRenamed("estimate", "previous").join(estimates, "node", "left")
-        state = materialize(state.fillna({"estimate": floor}), "estimates")
+        swept = active.withColumnRenamed("estimate", "previous").join(estimates, "node", "left")
+        spent, state = state, materialize(swept.fillna({"estimate": floor}), "estimates")
+        release(spent, start)
         fallen = state.where(F.col("estimate") < F.col("previous"))
         lowest = fallen.agg(F.min("estimate")).first()[0]
         active = state.drop("previous")
         if lowest is None:
+            release(edges)
             return stack(*settled, active).toDF("user_id", "neighbours", "core_number")
         if lowest > floor:
             floor = lowest
-            settled.append(active.where(F.col("estimate") <= floor))
+            settled.append(materialize(active.where(F.col("estimate") <= floor), "settled"))
             active = active.where(F.col("estimate") > floor)
-            edges = materialize(_edges_among(edges, active.select("node")), "neighbours")
+            spent, edges = edges, materialize(_edges_among(edges, active.select("node")), "edges")
+            release(spent)
 
 
 def _h_index(edges: DataFrame, estimates: DataFrame, floor: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import kept_pairs_by_tag
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize, release
 
 _SIDES = ("tag", "owneruserid")
 
@@ -58,7 +58,8 @@ def label_tags(ties: DataFrame, min_gain: float) -> DataFrame:
     Each tag starts alone. In a sweep every responder joins the community they serve most beyond
     chance, every tag does the same among its responders, and communities that are each other's
     best match merge (Liu and Murata, 2010). Sweeps end when one adds less than ``min_gain`` to
-    the modularity. Only existing ties are joined; tags are never paired up through a responder.
+    the modularity, and the best one is returned. Only existing ties are joined; tags are never
+    paired up through a responder.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
@@ -69,16 +70,28 @@ def label_tags(ties: DataFrame, min_gain: float) -> DataFrame:
     total = float(ties.agg(F.sum("tie")).first()[0] or 1)
 
     tags = strengths["tag"].toDF("tag", "strength").withColumn("label", F.col("tag"))
-    reached = 0.0
+    best, reached = None, 0.0
     while True:
         responders = _choose(_options(ties, tags, "owneruserid"), tags, "owneruserid", total)
         options = materialize(_options(ties, responders, "tag"), "options")
-        tags = _choose(options, responders, "tag", total)
-        modularity = (tags.agg(F.sum("excess")).first()[0] or 0) / total
-        if modularity - reached < min_gain:
-            return tags.select("tag", "label")
-        reached = modularity
-        tags = _merge_communities(options, tags, responders, total)
+        swept = _choose(options, responders, "tag", total)
+        release(tags)
+        gain = _modularity(swept, total) - reached
+        if best is None:
+            best = swept
+        else:
+            worse, best = (best, swept) if gain > 0 else (swept, best)
+            release(worse)
+        if gain < min_gain:
+            release(ties, responders, options)
+            return best.select("tag", "label")
+        reached += gain
+        tags = _merge_communities(options, swept, responders, total)
+        release(responders, options)
+
+
+def _modularity(tags: DataFrame, total: float) -> float:
+    return (tags.agg(F.sum("excess")).first()[0] or 0) / total
 
 
 def _options(ties: DataFrame, others: DataFrame, side: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize, release
 
 
 def solve_fixed_point(
@@ -43,10 +43,13 @@ def solve_fixed_point(
         products = materialize(active, "residuals")
         mix = np.pad(_least_residual_mix(products, powers[plain_steps:]), (plain_steps, 0))
         # Step i of plain iteration has gained ``r0 + ... + r(i-1)`` and has the residual ``ri``.
-        gains.append(products.select("node", _combine(1 - np.cumsum(mix), powers).alias("gain")))
-        residuals = products.select("node", _combine(mix, powers).alias("r0"))
-        active = residuals.where(F.abs("r0") > tolerance)
+        gain, residual = _combine(1 - np.cumsum(mix), powers), _combine(mix, powers)
+        outcome = products.select("node", gain.alias("gain"), residual.alias("r0"))
+        gains.append(materialize(outcome, "gains"))
+        release(products)
+        active = gains[-1].where(F.abs("r0") > tolerance).drop("gain")
         if active.isEmpty():
+            release(matrix)
             return stack(*gains).groupBy("node").agg(F.sum("gain").alias("value"))
     raise RuntimeError(f"No convergence within {max_cycles} cycles")
 
@@ -67,7 +70,7 @@ def conjugate_gradient(
     state = equations.withColumnRenamed("constant", "residual").withColumns(
         {"value": F.lit(0.0), "direction": F.lit(0.0)}
     )
-    previous_energy = math.inf
+    previous_energy, stored = math.inf, state
     for _ in range(max_steps):
         squares, energy = state.agg(F.sum(residual**2), F.sum(residual**2 / diagonal)).first()
         if not squares or math.sqrt(squares) <= tolerance:
@@ -76,6 +79,8 @@ def conjugate_gradient(
         state = state.withColumn("direction", residual / diagonal + momentum * direction)
         coupled = coupling(state.select("node", direction.alias("value"))).toDF("node", "coupled")
         state = materialize(state.drop("coupled").join(coupled, "node"), "descent")
+        release(stored)
+        stored = state
         image = diagonal * direction - F.col("coupled")
         step = energy / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(

@@ -2,20 +2,22 @@
 
 Intermediate tables go under ``spark.checkpoint.dir``, where every executor can read them, so
 losing an executor loses no work. Each scratch folder has a fresh name and is removed when the
-application that made it exits, or earlier at the end of a :func:`scratch_scope`.
+application that made it exits, or earlier by :func:`release` or a :func:`scratch_scope`.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path ending in ``name``, inside a new folder that lasts until the exit."""
     folder = f"{shared_folder(spark)}/answerpace-{uuid.uuid4().hex}"
-    filesystem, created = _locate(spark, folder)
+    filesystem, created = locate(spark, folder)
     filesystem.mkdirs(created)
     filesystem.deleteOnExit(created)
     if (made := _made_in_scope.get()) is not None:
@@ -65,9 +67,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage and gives the planner the table's true size to choose joins by.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, name))
+
+
+def materialize_only(compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """:func:`materialize` the result of ``compute``, and remove the scratch folders it made."""
+    path = scratch_path(SparkSession.active(), name)
+    with scratch_scope():
+        return _store(compute(), path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the scratch folders of tables that :func:`materialize` returned; ignore all others.
+
+    Loops call this on the intermediates that nothing will read again.
+    """
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            filesystem, created = locate(table.sparkSession, folder)
+            filesystem.delete(created, True)
+            filesystem.cancelDeleteOnExit(created)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -78,24 +97,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with its scheme, for comparing locations."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.makeQualified(located).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.exists(located)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the entries in a folder; none if the folder is missing."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     if not filesystem.exists(located):
         return []
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(located))
 
 
-def _locate(spark: SparkSession, path: str):
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it. An existing file is an error."""
+    filesystem, located = locate(spark, path)
+    filesystem.create(located, False).close()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and its own form of the path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folder_of[stored] = path.rpartition("/")[0]
+    return stored
