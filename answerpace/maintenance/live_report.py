@@ -7,8 +7,10 @@ from answerpace.functions.means import TOTAL_TYPE, mean_minutes
 from answerpace.maintenance.merged_posts import MergedPosts
 from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
+from answerpace.operators.lookups import in_ranges, near_values
 from answerpace.operators.pairs import kept_pairs, pairing_key
 from answerpace.operators.responders import MIN_ANSWERS, delay_stats
+from answerpace.operators.threads import is_answer, is_question
 from answerpace.operators.users import pick_display_name
 from answerpace.schemas import PAIRING_ATTRIBUTES, table_schema
 from answerpace.sources.keyed_table import KeyedTable
@@ -22,30 +24,34 @@ class LiveReport:
     """Exact totals of every responder, and the report rows of those who qualify."""
 
     def __init__(self, spark: SparkSession, path: str, min_answers: int = MIN_ANSWERS) -> None:
-        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, ["owneruserid"])
-        self.report = KeyedTable(spark, f"{path}/report", _REPORT, ["owneruserid"])
+        keys = ["owneruserid"]
+        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, keys, indexes=keys)
+        self.report = KeyedTable(spark, f"{path}/report", _REPORT, keys)
         self.min_answers = min_answers
 
     def add_pairs(self, version: int, pairs: DataFrame, users: DataFrame) -> None:
         """Count kept ``pairs`` in as ``version``; a negative weight takes a pair out again.
 
-        Only the responders of these pairs are written. A version that was already counted is not
-        counted again, and one that stopped halfway is finished.
+        Only the responders of these pairs are looked up and written. A version that was already
+        counted is not counted again, and one that stopped halfway is finished.
         """
-        columns = self.totals.schema.names
-        before = self.totals.read(version - 1).toDF("owneruserid", "old_total", "old_count")
+        gains = delay_stats(pairs, "owneruserid").where(
+            (F.col("answers_count") != 0) | (F.col("delay_total") != 0)
+        )
+        gains = materialize(gains, "gains")
+        ranges = near_values(gains.select("owneruserid"))
+        before = self.totals.find("owneruserid", in_ranges("owneruserid", ranges), version - 1)
         totals = (
-            delay_stats(pairs, "owneruserid")
-            .where((F.col("answers_count") != 0) | (F.col("delay_total") != 0))
-            .join(before, "owneruserid", "left")
+            gains.join(before.toDF("owneruserid", "old_total", "old_count"), "owneruserid", "left")
             .withColumn("delay_total", F.col("delay_total") + F.zeroifnull("old_total"))
             .withColumn("answers_count", F.col("answers_count") + F.zeroifnull("old_count"))
         )
-        self.totals.upsert(version, totals.select(columns))
+        self.totals.upsert(version, totals)
 
         changed = self.totals.changes(version)
         ids = changed.select(F.col("owneruserid").alias("id"))
-        names = pick_display_name(join_skewed(users, ids, ["id"], "left_semi"))
+        nearby = users.where(in_ranges("id", ranges))
+        names = pick_display_name(join_skewed(nearby, ids, ["id"], "left_semi"))
         qualifies = (F.col("answers_count") >= self.min_answers) & F.col("user_id").isNotNull()
         rows = (
             changed.join(names, F.col("owneruserid") == F.col("user_id"), "left")
@@ -67,11 +73,13 @@ class IncrementalReport:
     """A :class:`LiveReport` that follows a feed of post changes.
 
     A batch is first merged into a narrow copy of the posts. The report then catches up from what
-    that merge wrote, so a stop between the two steps loses nothing and repeats nothing.
+    that merge wrote, so a stop between the two steps loses nothing and repeats nothing. The copy
+    is indexed by both ends of a pair, so a batch reads only the stretches that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, users: DataFrame) -> None:
-        self.posts = MergedPosts(spark, f"{path}/posts", table_schema(PAIRING_ATTRIBUTES))
+        columns = table_schema(PAIRING_ATTRIBUTES)
+        self.posts = MergedPosts(spark, f"{path}/posts", columns, ["id", "acceptedanswerid"])
         self.live = LiveReport(spark, path)
         self.users = users
 
@@ -108,11 +116,17 @@ class IncrementalReport:
         def linked(posts: DataFrame) -> DataFrame:
             return posts.withColumn("link", pairing_key()).where(F.col("link").isNotNull())
 
-        stored = linked(self.posts.read(version - 1))
         written = linked(self.posts.written_rows(version))
         changed = self.posts.changed_ids(version)
+        stored = linked(self.posts.find("id", near_values(changed), version - 1))
         replaced = join_skewed(stored, changed, ["id"], "left_semi")
         links = materialize(stack(replaced, written).select("link").distinct(), "links")
-        before = materialize(join_skewed(stored, links, ["link"], "left_semi"), "linked-posts")
+
+        ranges = near_values(links)
+        nearby = stack(
+            self.posts.find("id", ranges, version - 1).where(is_answer()),
+            self.posts.find("acceptedanswerid", ranges, version - 1).where(is_question()),
+        )
+        before = materialize(join_skewed(linked(nearby), links, ["link"], "left_semi"), "partners")
         after = stack(join_skewed(before, changed, ["id"], "left_anti"), written)
         return stack(kept_pairs(after), kept_pairs(before).withColumn("weight", -F.col("weight")))

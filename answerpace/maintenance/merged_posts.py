@@ -1,10 +1,13 @@
 """The posts table under inserts, updates and deletes that come late, repeated and out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerpace.maintenance.batches import CHANGE_ORDER
+from answerpace.operators.lookups import in_ranges, near_values
 from answerpace.operators.ordering import latest_per_key
 from answerpace.schemas import POST_CHANGES, POSTS
 from answerpace.sources.keyed_table import KeyedTable
@@ -15,13 +18,21 @@ class MergedPosts:
 
     A deleted post stays as a stamped, hidden row. An older change in a later batch therefore
     neither overwrites nor restores a post, and applying a batch again changes nothing.
-    ``columns`` can narrow the table to the post columns that a consumer needs.
+    ``columns`` can narrow the table to the post columns that a consumer needs, and ``indexes``
+    names those that it will :meth:`find` posts by.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType = POSTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType = POSTS,
+        indexes: Sequence[str] = (),
+    ) -> None:
         self.columns = columns.names
         bookkeeping = [POST_CHANGES[name] for name in (*CHANGE_ORDER, "is_deleted")]
-        self.table = KeyedTable(spark, path, StructType([*columns, *bookkeeping]), ["id"])
+        schema = StructType([*columns, *bookkeeping])
+        self.table = KeyedTable(spark, path, schema, ["id"], indexes=indexes)
 
     def create(self, posts: DataFrame) -> None:
         """Store ``posts`` as version 0, unless the table already exists."""
@@ -32,8 +43,10 @@ class MergedPosts:
         """Apply a batch as the next version. Only the posts that it really changes are written."""
         version, stamp = self.table.version(), F.struct(*CHANGE_ORDER)
         winners = latest_per_key(changes.select(self.table.schema.names), ["id"], CHANGE_ORDER)
+        # The loaded posts have no stamps, so the first batch has none to look up.
+        ranges = near_values(changes.select("id")) if version > 0 else []
         applied = (
-            self.table.read(version)
+            self.table.find("id", in_ranges("id", ranges), version)
             .where(F.col("change_id").isNotNull())
             .select(F.col("id").alias("applied_id"), stamp.alias("applied_stamp"))
         )
@@ -44,6 +57,10 @@ class MergedPosts:
         """The live posts as of ``version``, the newest by default."""
         return self._live(self.table.read(version))
 
+    def find(self, column: str, ranges: list[tuple[int, int]], version: int) -> DataFrame:
+        """The live posts of ``version`` whose ``column`` lies in one of some inclusive ranges."""
+        return self._live(self.table.find(column, in_ranges(column, ranges), version))
+
     def changed_ids(self, version: int) -> DataFrame:
         """The ids whose rows ``version`` replaced, inserted or deleted."""
         return self.table.changes(version).select("id")

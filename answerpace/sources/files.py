@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from answerpace.schemas import TABLES
 from answerpace.workspace import path_exists, qualified_path
 
+# Write options under which a finished folder can be told by :func:`is_complete`.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: the Parquet file or folder ``<name>.parquet``."""
@@ -28,6 +31,11 @@ def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options: st
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote a folder with ``MARK_SUCCESS`` finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def sink_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write Parquet partitioned by ``column`` in place of all earlier partitions at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -3,27 +3,33 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerpace.operators.cleaning import stack
-from answerpace.operators.joins import join_skewed
+from answerpace.operators.lookups import SKIPPABLE_PAGES, without_keys
 from answerpace.operators.ordering import latest_per_key
-from answerpace.workspace import child_names, path_exists
+from answerpace.sources.files import MARK_SUCCESS, is_complete, sink_overwrite
+from answerpace.workspace import child_names, touch
 
-_FOLDER = re.compile(r"(snapshot|delta)-(\d+)")
+_FOLDER = re.compile(r"(?:snapshot|delta|by-\w+)-(\d+)")
+_LOG_ENTRY = re.compile(r"(\d+)-after-(-?\d+)")
 
 
 class KeyedTable:
     """A snapshot plus numbered deltas, each of which replaces or removes the rows of some keys.
 
     An upsert writes only its own rows; reading lays the deltas over the snapshot. A version exists
-    once its folder has a success marker and is never written again. So a stopped job leaves the
-    last version readable, and a replayed version changes nothing. There is one writer at a time.
+    once the table's log names it with the version before it, and is never written again. So a
+    stopped job leaves the last version readable, a replayed version changes nothing, and a version
+    that has lost any of its folders is an error to read. There is one writer at a time.
 
     After ``compact_after`` deltas a new snapshot is written. Older folders are left in place for
-    readers of earlier versions, and can be expired by the storage's retention policy.
+    readers of earlier versions; :meth:`expirable` tells which of them may go.
+
+    For each of the ``indexes`` columns, a snapshot has a copy sorted by that column, in which
+    :meth:`find` skips to the rows that it needs.
     """
 
     def __init__(
@@ -33,22 +39,24 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 24,
+        indexes: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.indexes = list(indexes)
 
     def version(self) -> int:
         """The newest complete version, or -1 if there is none."""
-        snapshot, deltas = self._parts(None)
-        return max([*snapshot, *deltas], default=-1)
+        return max(self._log(), default=-1)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0 unless the table exists. Keys may repeat or be null."""
         if self.version() < 0:
-            self._write(rows.to(self.schema), "snapshot", 0)
+            self._write_snapshot(rows.to(self.schema), 0)
+            self._commit(0, -1)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Replace the rows of each key in ``rows``, unless the table has reached ``version``.
@@ -56,12 +64,15 @@ class KeyedTable:
         ``rows`` has one row per key. A true value in its optional column ``is_removed`` removes
         the key instead.
         """
-        snapshot, deltas = self._parts(None)
-        if version <= max([*snapshot, *deltas], default=-1):
+        previous = self.version()
+        if version <= previous:
             return
+        _, deltas = self._parts(previous)
         removed = F.col("is_removed") if "is_removed" in rows.columns else F.lit(False)
         marks = {"is_removed": removed.eqNullSafe(True), "_version": F.lit(version)}
-        self._write(rows.withColumns(marks).to(self._delta_schema()), "delta", version)
+        changes = rows.withColumns(marks).to(self._delta_schema())
+        self._write(changes.sortWithinPartitions(self.keys), "delta", version)
+        self._commit(version, previous)
         if len(deltas) + 1 >= self.compact_after:
             self.compact()
 
@@ -77,17 +88,12 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, the newest by default; empty before the first one."""
-        snapshot, deltas = self._parts(version)
-        base = self._read("snapshot", snapshot, self.schema)
-        if not deltas:
-            return base
-        changes = self._read("delta", deltas, self._delta_schema())
-        latest = latest_per_key(changes, self.keys, ["_version"]) if len(deltas) > 1 else changes
-        replacements = latest.where(~F.col("is_removed")).select(self.schema.names)
-        if not snapshot:
-            return replacements
-        untouched = join_skewed(base, changes.select(self.keys), self.keys, "left_anti")
-        return stack(untouched, replacements)
+        return self._merged("snapshot", F.lit(True), version)
+
+    def find(self, column: str, condition: Column, version: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose ``column`` is not null and meets a ``condition`` on it."""
+        source = f"by-{column}" if column in self.indexes else "snapshot"
+        return self._merged(source, F.isnotnull(column) & condition, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that the upsert of ``version`` wrote, with ``is_removed``."""
@@ -97,35 +103,79 @@ class KeyedTable:
         """Write the newest version as a snapshot, so that reading it needs no merge."""
         _, deltas = self._parts(None)
         if deltas:
-            self._write(self.read(max(deltas)), "snapshot", max(deltas))
+            self._write_snapshot(self.read(max(deltas)), max(deltas))
+
+    def expirable(self, keep: Sequence[int] = ()) -> list[str]:
+        """The folders that neither the newest version nor any version in ``keep`` needs."""
+        newest = self.version()
+        needed = {self._folder("delta", newest)}
+        for snapshot, deltas in map(self._parts, [newest, *keep]):
+            needed.update(self._folder(kind, n) for n in snapshot for kind in self._copies())
+            needed.update(self._folder("delta", number) for number in deltas)
+        matches = map(_FOLDER.fullmatch, child_names(self.spark, self.path))
+        folders = [f"{self.path}/{each[0]}" for each in matches if each and int(each[1]) <= newest]
+        return [folder for folder in folders if folder not in needed]
+
+    def _merged(self, source: str, condition: Column, version: int | None) -> DataFrame:
+        snapshot, deltas = self._parts(version)
+        base = self._read(source, snapshot, self.schema).where(condition)
+        if not deltas:
+            return base
+        changes = self._read("delta", deltas, self._delta_schema())
+        latest = latest_per_key(changes, self.keys, ["_version"]) if len(deltas) > 1 else changes
+        replacements = latest.where(~F.col("is_removed") & condition).select(self.schema.names)
+        if not snapshot:
+            return replacements
+        return stack(without_keys(base, changes.select(self.keys)), replacements)
 
     def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the later deltas that make up ``version``."""
-        matches = (_FOLDER.fullmatch(name) for name in child_names(self.spark, self.path))
-        folders = [(int(match[2]), match[1]) for match in matches if match]
-        deltas = []
-        for number, kind in sorted(folders, reverse=True):
-            if version is not None and number > version:
-                continue
-            if not path_exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS"):
-                continue
-            if kind == "snapshot":
+        log, deltas = self._log(), []
+        number = max(log, default=-1)
+        while number >= 0:
+            is_wanted = version is None or number <= version
+            if is_wanted and all(self._has(kind, number) for kind in self._copies()):
                 return [number], deltas
-            deltas.append(number)
+            if number not in log or (is_wanted and not self._has("delta", number)):
+                raise FileNotFoundError(f"Version {number} of {self.path} is needed, but is gone")
+            if is_wanted:
+                deltas.append(number)
+            number = log[number]
         return [], deltas
 
+    def _log(self) -> dict[int, int]:
+        """Each version, with the one before it or -1."""
+        entries = map(_LOG_ENTRY.fullmatch, child_names(self.spark, f"{self.path}/_log"))
+        return {int(entry[1]): int(entry[2]) for entry in entries if entry}
+
+    def _commit(self, version: int, previous: int) -> None:
+        touch(self.spark, f"{self.path}/_log/{version}-after-{previous}")
+
+    def _copies(self) -> list[str]:
+        return ["snapshot", *[f"by-{column}" for column in self.indexes]]
+
     def _delta_schema(self) -> StructType:
         return StructType(list(self.schema)).add("is_removed", "boolean").add("_version", "long")
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:06d}"
 
+    def _has(self, kind: str, number: int) -> bool:
+        return is_complete(self.spark, self._folder(kind, number))
+
     def _read(self, kind: str, numbers: Sequence[int], schema: StructType) -> DataFrame:
         folders = [self._folder(kind, number) for number in numbers]
         rows = self.spark.read.schema(schema).parquet(*folders)
         # The optimizer removes joins with a table that it can see is empty.
         return rows if folders else rows.limit(0)
 
+    def _write_snapshot(self, rows: DataFrame, number: int) -> None:
+        self._write(rows.sortWithinPartitions(self.keys), "snapshot", number)
+        stored = self._read("snapshot", [number], self.schema)
+        for column in self.indexes:
+            # The hash lets the rows of a very common value be sorted by several tasks.
+            ordered = stored.where(F.isnotnull(column)).orderBy(column, F.xxhash64(*stored.columns))
+            self._write(ordered, f"by-{column}", number)
+
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, number))
+        sink_overwrite(rows, self._folder(kind, number), **MARK_SUCCESS, **SKIPPABLE_PAGES)
