@@ -1,74 +1,44 @@
 """Combining copies and hot keys before they reach a stream's state.
 
-A stream cannot be grouped ahead of a join or a removal of repeats without a watermark, and its
-partitions are never split. So every row of a hot key would be shuffled to one task and stored on
-its own. Grouping inside each reading task needs no state.
+A stream cannot be grouped ahead of a removal of repeats without a watermark, and its partitions are
+never split. So every row of a hot key would be shuffled to one task. Grouping inside each reading
+task needs no state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+from answerpace.session import shuffle_partitions
 
 # At most this many Arrow batches, a million rows by default, are held and combined at once.
 _BATCHES_AT_ONCE = 100
-_ROWS_PER_PACK = 10_000
 _COPIES_PER_BLOCK = 100_000
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row for each key (all columns by default), however far apart its repeats arrive."""
 
-    def distinct(rows: pa.Table) -> pa.Table:
-        return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            rows = pa.Table.from_batches(chunk)
+            groups = rows.group_by(rows.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    combined = _map_tables(stream, distinct, stream.schema)
+    combined = stream.mapInArrow(distinct, stream.schema)
     return combined.dropDuplicates(list(keys or stream.columns))
 
 
-def pack_by_key(stream: DataFrame, key: str, name: str) -> DataFrame:
-    """Gather the rows that share an integer ``key`` into arrays of bounded size, named ``name``.
-
-    Equal rows become one element, with their number in the field ``<name>_copies``. Most of what
-    state costs is per row, so a packed hot key no longer holds up its partition.
-    """
-    element = StructType([field for field in stream.schema if field.name != key])
-    element.add(f"{name}_copies", "long")
-
-    def pack(rows: pa.Table) -> pa.Table:
-        groups = rows.group_by(rows.column_names, use_threads=False)
-        rows = groups.aggregate([([], "count_all")]).sort_by(key)
-        keys = rows[key].to_numpy()
-        new_keys = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts = np.union1d(new_keys, np.arange(0, len(keys), _ROWS_PER_PACK))
-        elements = rows.drop_columns(key).rename_columns(element.names).to_struct_array()
-        packs = pa.ListArray.from_arrays(np.append(starts, len(keys)), elements.combine_chunks())
-        return pa.table({key: keys[starts], name: packs})
-
-    return _map_tables(stream, pack, StructType([stream.schema[key]]).add(name, ArrayType(element)))
-
-
-def list_copies(stream: DataFrame, name: str) -> DataFrame:
+def list_copies(rows: DataFrame, name: str) -> DataFrame:
     """Repeat each row as often as column ``name`` says, spreading large counts over tasks."""
     counts, block = F.col(name), F.lit(_COPIES_PER_BLOCK)
     in_block = F.least(counts - F.col("_listed"), block)
     return (
-        stream.withColumn("_listed", F.explode(F.sequence(F.lit(0), counts - 1, block)))
-        .repartition(*stream.columns, "_listed")
+        rows.withColumn("_listed", F.explode(F.sequence(F.lit(0), counts - 1, block)))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_listed")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
         .drop(name, "_listed", "_copy")
     )
-
-
-def _map_tables(
-    stream: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    def run(batches):
-        for chunk in batched(batches, _BATCHES_AT_ONCE):
-            yield from combine(pa.Table.from_batches(chunk)).to_batches()
-
-    return stream.mapInArrow(run, schema)

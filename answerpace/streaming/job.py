@@ -62,6 +62,21 @@ class StreamJob(ABC):
         """The job's table as of the last complete batch."""
 
 
+class BatchJob(StreamJob):
+    """A job that leaves no state with Spark, and keeps what it needs in tables of its own."""
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return source.writeStream.foreachBatch(self._on_batch)
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Apply a batch of the source. After a stop, the last batch may come a second time."""
+
+    def _on_batch(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope():
+            self.apply(batch, version)
+
+
 class UpsertJob(StreamJob):
     """A job that upserts each batch into ``table``, with the batch number as its version."""
 

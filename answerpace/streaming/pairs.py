@@ -1,69 +1,100 @@
-"""Accepted pairs, and the fastest-responder report, from a stream of posts."""
+"""Accepted pairs, and the fastest-responder report, from a stream of posts.
+
+Spark's join of two streams keeps all rows of a key in one state partition for good. Here each
+batch is instead stored narrow, with its copies counted, and joined to the earlier ones as an
+ordinary table. Adaptive execution can split that join, so no answer id is too common.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from answerpace.maintenance.live_report import LiveReport
-from answerpace.operators.pairs import (
-    filter_min_delay,
-    select_answers,
-    select_questions,
-    with_delays,
-)
-from answerpace.streaming.copies import list_copies, pack_by_key
-from answerpace.streaming.job import StreamJob, UpsertJob
-
+from answerpace.operators.joins import join_skewed
+from answerpace.operators.lookups import in_ranges, near_values
+from answerpace.operators.pairs import filter_min_delay, pairing_key, with_delays
+from answerpace.operators.threads import creation_time, is_question
+from answerpace.sources.batch_log import BatchLog
+from answerpace.streaming.copies import list_copies
+from answerpace.streaming.job import BatchJob
+
+# ``party`` is a question's own id, or an answer's author.
+_SEEN = "answer_id bigint, asks boolean, party bigint, created_ts timestamp, copies bigint"
 _PAIRS = (
     "question_id bigint, answer_id bigint, owneruserid bigint, answer_ts timestamp, "
     "delay_seconds bigint"
 )
 
 
-def completed_pairs(posts: DataFrame) -> DataFrame:
-    """Weighted kept pairs, as soon as both of their posts have arrived, whichever came first.
-
-    Rows that can never be kept, such as those with a bad date, take up no state. Posts that share
-    an answer id pass through the join in packs, which are spread over tasks before being unpacked.
-    """
-    questions = select_questions(posts).dropna(subset=["acceptedanswerid", "question_ts"])
-    answers = select_answers(posts).dropna()
-    pairs = (
-        pack_by_key(questions.toDF("question_id", "answer_id", "question_ts"), "answer_id", "asked")
-        .join(pack_by_key(answers, "answer_id", "answered"), "answer_id")
-        .repartition("answer_id", F.col("asked")[0], F.col("answered")[0])
-        .select("answer_id", "answered", F.inline("asked"))
-        .select("*", F.inline("answered"))
-    )
-    weight = (F.col("asked_copies") * F.col("answered_copies")).alias("weight")
-    return filter_min_delay(with_delays(pairs)).select(
-        "question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds", weight
-    )
+class PairMatcher:
+    """Remembers the posts that can be part of a kept pair, and pairs each batch up with them."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.seen = BatchLog(spark, path, _SEEN, sorted_by=("answer_id", "party", "created_ts"))
 
-class PairFeed(StreamJob):
+    def completed_by(self, posts: DataFrame, version: int) -> DataFrame:
+        """The weighted kept pairs whose later post, question or answer, is in batch ``version``."""
+        self.seen.append(version, _pairable(posts))
+        new = self.seen.batch(version)
+        ranges = near_values(new.select("answer_id")) if version else []
+        earlier = self.seen.read(version - 1).where(in_ranges("answer_id", ranges))
+        return _kept_pairs(new, earlier.union(new)).union(_kept_pairs(earlier, new))
+
+
+class PairFeed(BatchJob):
     """Appends one row per completed pair to a table."""
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        stream = list_copies(completed_pairs(source), "weight").writeStream
-        return stream.format("parquet").option("path", f"{self.path}/pairs")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.matcher = PairMatcher(spark, f"{path}/seen")
+        self.pairs = BatchLog(spark, f"{path}/pairs", _PAIRS)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.pairs.append(version, list_copies(self.matcher.completed_by(batch, version), "weight"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_PAIRS).parquet(f"{self.path}/pairs")
+        return self.pairs.read()
 
 
-class LiveResponders(UpsertJob):
+class LiveResponders(BatchJob):
     """Counts completed pairs into a ``LiveReport``, writing only the responders they change."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str, users: DataFrame) -> None:
+        super().__init__(spark, path)
+        self.matcher = PairMatcher(spark, f"{path}/seen")
         self.live = LiveReport(spark, path)
         self.users = users
-        super().__init__(spark, path, self.live.report)
-
-    def changes(self, source: DataFrame) -> DataFrame:
-        return completed_pairs(source).select("owneruserid", "delay_seconds", "weight")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.live.add_pairs(version, self.detach(batch), self.users)
+        self.live.add_pairs(version, self.matcher.completed_by(batch, version), self.users)
+
+    def read(self) -> DataFrame:
+        return self.live.read()
+
+
+def _pairable(posts: DataFrame) -> DataFrame:
+    narrow = posts.select(
+        pairing_key().alias("answer_id"),
+        is_question().alias("asks"),
+        F.when(is_question(), F.col("id")).otherwise(F.col("owneruserid")).alias("party"),
+        creation_time().alias("created_ts"),
+    )
+    return (
+        narrow.dropna(subset=["answer_id", "created_ts"])
+        .where(F.col("asks") | F.isnotnull("party"))
+        .groupBy(narrow.columns)
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def _kept_pairs(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    questions = asking.where("asks").drop("asks")
+    answers = answering.where(~F.col("asks")).drop("asks")
+    pairs = join_skewed(
+        questions.toDF("answer_id", "question_id", "question_ts", "questions"),
+        answers.toDF("answer_id", "owneruserid", "answer_ts", "answers"),
+        ["answer_id"],
+    )
+    weight = (F.col("questions") * F.col("answers")).alias("weight")
+    return filter_min_delay(with_delays(pairs)).select(
+        "question_id", "answer_id", "owneruserid", "answer_ts", "delay_seconds", weight
+    )
