@@ -7,6 +7,7 @@ from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import first_per_group
 from answerpace.operators.pairs import kept_pairs_by_tag
+from answerpace.session import shuffle_partitions
 from answerpace.workspace import materialize
 
 # Similar sets have a Jaccard index of at least 1/2. Sets of sizes a and b then share at least
@@ -22,9 +23,16 @@ _SIGNATURE = ("first", "second")
 # The index is divided into shelves. Whether a shelf can hold partners is decided once for it all.
 _SHELF = (*_SIGNATURE, "other_size", "other_reach")
 
+# A set whose shelves hold more sets than this is cheaper to look up by MinHash.
+_EXACT_SEARCH_COST = 1_024
+
+# Two sets with a Jaccard index of 1/2 share one of these bands 99.4 percent of the time.
+_BANDS = 160
+_HASHES_PER_BAND = 5
+
 
 def similar_responders(posts: DataFrame, partners: int = 5) -> DataFrame:
-    """For each responder, ``partners`` others with similar tags, or all if they have fewer."""
+    """For each responder, up to ``partners`` others with similar tags."""
     return similar_sets(kept_pairs_by_tag(posts).select("owneruserid", "tag"), partners)
 
 
@@ -33,14 +41,16 @@ def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
 
     Equal sets are searched once. A quick pass compares each set with just a few from each shelf
     that could hold partners, which satisfies the crowds with popular tags in linear time. Sets that
-    still lack partners then search those shelves in full, so nobody misses a possible partner.
+    still lack partners search those shelves in full. Where that would mean very many comparisons,
+    they are instead compared with all sets that share one of their MinHash bands, which misses a
+    partner less than once in a hundred times. Every match is verified.
     """
     owners = _tag_sets(memberships)
     members = first_per_group(owners, ["tags"], ["owneruserid"], partners + 1)
     sets = members.groupBy("tags").agg(
         F.min("owneruserid").alias("set_id"), F.collect_list("owneruserid").alias("members")
     )
-    sets = materialize(sets, "tag-sets")
+    sets = materialize(sets.withColumns({"size": F.size("tags"), "mask": _mask()}), "tag-sets")
     signatures = materialize(_signatures(sets), "signatures")
     has_two_tags = F.col("first") != F.col("second")
     probes = signatures.where(has_two_tags == (F.col("size") <= _TWO_TAG_SIZE))
@@ -50,14 +60,14 @@ def similar_sets(memberships: DataFrame, partners: int) -> DataFrame:
 
     shelf_fronts = first_per_group(index, _SHELF, ["other_set_id"], partners + 1)
     shelf_fronts = materialize(shelf_fronts, "shelf-fronts")
-    shelves = shelf_fronts.where(F.col("place") == 1).select(*_SHELF)
+    shelves = index.groupBy(*_SHELF).agg(F.count("*").alias("shelved"))
     probes = join_skewed(probes, shelves, _SIGNATURE).where(
         3 * F.least("reach", "other_reach") >= F.col("size") + F.col("other_size")
     )
-    quick = materialize(_closest(probes, shelf_fronts, sets, partners), "quick-matches")
-    satisfied = quick.where(F.size("closest") > partners)
+    quick = _closest(join_skewed(probes, shelf_fronts, _SHELF), sets, partners)
+    satisfied = materialize(quick.where(F.size("closest") > partners), "quick-matches")
     remaining = probes.join(satisfied, "set_id", "left_anti")
-    closest = stack(satisfied, _closest(remaining, index, sets, partners))
+    closest = stack(satisfied, _closest(_thorough_pairs(remaining, index, sets), sets, partners))
 
     others = F.filter("closest", lambda match: match["similar_user_id"] != F.col("owneruserid"))
     return (
@@ -89,13 +99,11 @@ def _signatures(sets: DataFrame) -> DataFrame:
 
     A set shares at least half its tags with a partner, so the two rarest shared tags lie near its
     start. A signature is two such tags, ``first`` and ``second``, or one tag given twice. ``reach``
-    is the largest overlap possible if it holds the rarest shared tags. ``mask`` hashes the whole
-    set into 64 bits.
+    is the largest overlap possible if it holds the rarest shared tags.
     """
     size, position = F.col("size"), F.col("position")
     spare = F.floor(size / 2).cast("int")
-    mask = F.aggregate("tags", F.lit(0).cast("long"), lambda bits, tag: bits.bitwiseXOR(_bit(tag)))
-    prefixes = sets.withColumns({"size": F.size("tags"), "mask": mask}).select(
+    prefixes = sets.select(
         "*", F.posexplode(F.slice("tags", 1, spare + 2)).alias("position", "second")
     )
     two_tags = (
@@ -111,25 +119,54 @@ def _signatures(sets: DataFrame) -> DataFrame:
     return stack(two_tags, one_tag).select("first", "second", "set_id", "size", "reach", "mask")
 
 
-def _bit(tag: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(tag, F.lit(64)).cast("int"))
+def _mask() -> Column:
+    """A whole set hashed into 64 bits."""
+
+    def flip(bits: Column, tag: Column) -> Column:
+        place = F.pmod(tag, F.lit(64)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate("tags", F.lit(0).cast("long"), flip)
+
+
+def _thorough_pairs(probes: DataFrame, index: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets to compare for ``probes``: by whole shelves, or else by MinHash bands."""
+    costs = probes.groupBy("set_id").agg(F.sum("shelved").alias("cost"))
+    costly = materialize(costs.where(F.col("cost") > _EXACT_SEARCH_COST), "costly-sets")
+    pairs = join_skewed(probes.join(costly, "set_id", "left_anti"), index, _SHELF)
+    if costly.isEmpty():
+        return pairs
+    bands = materialize(_minhash_bands(sets), "bands")
+    others = bands.toDF("other_set_id", "other_size", "other_mask", "band")
+    return stack(pairs, join_skewed(bands.join(costly, "set_id", "left_semi"), others, ["band"]))
+
+
+def _minhash_bands(sets: DataFrame) -> DataFrame:
+    least = [F.min(F.xxhash64("tag", "number", F.lit(row))) for row in range(_HASHES_PER_BAND)]
+    return (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("set_id", "size", "mask", "number")
+        .agg(F.xxhash64(*least).alias("band"))
+        .drop("number")
+    )
 
 
-def _closest(probes: DataFrame, index: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
-    """Per probing ``set_id``, the ``closest`` owners of similar sets in ``index``.
+def _closest(pairs: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
+    """Per ``set_id``, the ``closest`` owners of the similar sets that ``pairs`` put beside it.
 
     One more than ``partners`` is listed, since the list may name the owner who asks. Masks differ
     in no more bits than their sets do in tags, which rules out most dissimilar sets in the join.
     """
     differing_bits = F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))
     candidates = (
-        join_skewed(probes, index, _SHELF)
-        .where(3 * differing_bits <= F.col("size") + F.col("other_size"))
+        pairs.where(3 * differing_bits <= F.col("size") + F.col("other_size"))
         .select("set_id", "other_set_id")
         .distinct()
     )
     others = sets.select("set_id", "tags", "members").toDF("other_set_id", "other_tags", "members")
-    compared = join_skewed(candidates, sets.drop("members"), ["set_id"])
+    compared = join_skewed(candidates, sets.select("set_id", "tags"), ["set_id"])
     compared = join_skewed(compared, others, ["other_set_id"])
     shared = F.size(F.array_intersect("tags", "other_tags"))
     matches = (
