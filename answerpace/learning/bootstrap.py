@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.functions.columns import uniform_hash
+from answerpace.functions.means import weighted_total
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import with_continuous_rank, with_rank
 from answerpace.operators.pairs import kept_pairs
@@ -14,11 +15,12 @@ from answerpace.operators.users import keep_known_users
 from answerpace.session import shuffle_partitions
 from answerpace.workspace import materialize
 
-# Random weights are whole multiples of 1 / _WEIGHT_SCALE, so that sums and ties stay exact.
-_WEIGHT_SCALE = 4_096
+# Logarithms are whole multiples of 1 / _LOG_SCALE, so sums are exact and residuals take few values.
+_LOG_SCALE = 256
+_POOL_SIZE = 1_024
 
-# A responder with more pairs than this is resampled in several tasks.
-_PAIRS_PER_TASK = 10_000
+# A mean of more residuals than this is drawn as a mean of this many, scaled to the right spread.
+_MAX_DRAWS = 8
 
 
 def rank_confidence(
@@ -30,23 +32,26 @@ def rank_confidence(
 ) -> DataFrame:
     """Each listed responder's ``speed_rank``, with the interval ``rank_low`` to ``rank_high``.
 
-    Every replicate reweights each responder's own delays at random and ranks everyone again. This
-    is the Bayesian bootstrap (Rubin, 1981): unlike drawing with replacement, it treats each row on
-    its own. As in any bootstrap, a mean stays between the delays that were seen, so the interval
-    of a responder with two similar delays is on the narrow side. It always holds the actual rank.
+    Two delays say little about how much a responder's delays vary, so that is learnt from everyone:
+    the deviations of log delays from their responder's mean are pooled. A replicate moves each
+    responder's mean log delay by the mean of as many pooled deviations as they have delays, and
+    ranks everyone again. A mean of few delays is first drawn towards the site's, since it is more
+    often extreme by luck than by skill (empirical Bayes). Copies of a pair are one delay. The
+    interval always holds the actual rank.
     """
     if not 0 < confidence < 1 or replicates < 2:
         raise ValueError("The confidence must lie between 0 and 1, over at least 2 replicates")
-    delays = (
-        kept_pairs(posts)
-        .groupBy("owneruserid", "delay_seconds")
-        .agg(F.sum("weight").alias("weight"))
+    log_delay = F.rint(F.log("delay_seconds") * _LOG_SCALE).cast("long").alias("log_delay")
+    pairs = kept_pairs(posts).select("owneruserid", "delay_seconds", "weight", log_delay)
+    pairs = materialize(pairs, "delays")
+    levels = pairs.groupBy("owneruserid").agg(
+        F.count("*").alias("delays"),
+        (weighted_total("log_delay", F.lit(1)).cast("double") / F.count("*")).alias("level"),
     )
-    delays = materialize(delays, "delays")
-    listed = keep_known_users(having_min_answers(delay_stats(delays, "owneruserid")), users)
-    listed = materialize(listed, "responders")
+    listed = keep_known_users(having_min_answers(delay_stats(pairs, "owneruserid")), users)
+    listed = materialize(listed.join(levels, "owneruserid"), "responders")
 
-    means = materialize(_resampled_means(delays, listed, replicates, seed), "resampled-means")
+    means = _resampled_means(listed, _pooled_residuals(pairs, listed), replicates, seed)
     outside = math.floor((replicates - 1) * (1 - confidence) / 2)
     ranks = F.sort_array(F.collect_list("rank"))
     # A responder has one rank per replicate, scattered over all tasks. Collecting some of them
@@ -67,30 +72,40 @@ def rank_confidence(
     )
 
 
-def _resampled_means(delays: DataFrame, listed: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """The reweighted ``mean`` delay of each listed responder in each ``replicate``."""
-    share = F.pmod(F.xxhash64("delay_seconds"), F.ceil(F.col("answers_count") / _PAIRS_PER_TASK))
-    draw = F.greatest(F.rint(_gamma_draw(seed) * _WEIGHT_SCALE), F.lit(1.0))
-    return (
-        join_skewed(delays, listed.select("owneruserid", "answers_count"), ["owneruserid"])
-        .repartition(shuffle_partitions(delays.sparkSession), "owneruserid", share)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", draw)
-        .groupBy("owneruserid", "replicate")
-        .agg((F.sum(F.col("draw") * F.col("delay_seconds")) / F.sum("draw")).alias("mean"))
-    )
+def _pooled_residuals(pairs: DataFrame, listed: DataFrame) -> list[int]:
+    """Evenly spaced quantiles of all deviations, from a histogram of a few thousand values.
+
+    A deviation from a mean that it is part of is too small, and is widened accordingly.
+    """
+    delays = F.col("delays")
+    residual = (F.col("log_delay") - F.col("level")) * F.sqrt(delays / (delays - 1))
+    varied = listed.where(delays > 1).select("owneruserid", "delays", "level")
+    counted = join_skewed(pairs, varied, ["owneruserid"]).groupBy(F.rint(residual)).count()
+    values, counts = zip(*sorted(counted.collect()) or [(0, 1)])
+    wanted = (np.arange(_POOL_SIZE) + 0.5) / _POOL_SIZE * sum(counts)
+    return [int(values[index]) for index in np.searchsorted(np.cumsum(counts), wanted)]
 
 
-def _gamma_draw(seed: int) -> Column:
-    """The sum of ``weight`` exponential draws, by the Wilson-Hilferty formula if there are several.
+def _resampled_means(listed: DataFrame, pool: list[int], replicates: int, seed: int) -> DataFrame:
+    """A geometric ``mean`` delay for each listed responder in each ``replicate``.
 
     Draws are hashes of the row, so a retried task or another partitioning makes the same ones.
     """
-    first, second = (
-        uniform_hash(seed, F.lit(draw), "owneruserid", "delay_seconds", "replicate")
-        for draw in (1, 2)
+    residuals = F.split(F.lit(" ".join(map(str, pool))), " ").cast("array<int>")
+    draws = F.least("delays", F.lit(_MAX_DRAWS))
+    total = F.lit(0)
+    for draw in range(_MAX_DRAWS):
+        hashed = F.xxhash64(F.lit(seed), F.lit(draw), "owneruserid", "replicate")
+        drawn = F.get(residuals, F.pmod(hashed, F.lit(len(pool))).cast("int"))
+        total += F.when(draws > draw, drawn).otherwise(0)
+    error = total / F.sqrt(draws * F.col("delays"))
+
+    luck = float(np.var(pool)) / F.col("delays")
+    centre, skill = listed.agg(F.avg("level"), F.var_pop("level") - F.avg(luck)).fillna(0).first()
+    trust = max(skill, 1.0) / (max(skill, 1.0) + luck)
+    level = centre + trust * (F.col("level") - centre) - F.sqrt(trust) * error
+    return (
+        listed.repartition(shuffle_partitions(listed.sparkSession), "owneruserid")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .select("owneruserid", "replicate", F.exp(level / _LOG_SCALE).alias("mean"))
     )
-    copies = F.col("weight")
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    several = copies * F.pow(1 - 1 / (9 * copies) + normal / (3 * F.sqrt(copies)), 3)
-    return F.when(copies == 1, -F.log(first)).otherwise(several)
