@@ -15,6 +15,8 @@ DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # 2**14 HyperLogLog registers take 16 KB and give a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
+_MERGING_TASKS = 1_024
+
 
 def tag_delay_quantiles(posts: DataFrame) -> DataFrame:
     """Each tag's median and tail delays, each within half a percent of the true rank."""
@@ -56,14 +58,20 @@ def frequent_responders(posts: DataFrame, min_share: float = 0.001) -> DataFrame
 
     The frequent-items sketch is sized to err by under a quarter of ``min_share`` for any input
     order. Cutting at three quarters of it then lists everyone at or above the share and no one
-    below half of it.
+    below half of it. The sketches of the scan tasks merge in two levels, so no task gets them all.
     """
     candidates = math.ceil(2 / min_share)
     tracked = math.ceil(12 / min_share)
-    top = F.call_function("approx_top_k", F.col("owneruserid"), F.lit(candidates), F.lit(tracked))
+    size = F.lit(tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("owneruserid"), size)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
         drop_ownerless(posts.where(is_answer()))
-        .agg(top.alias("top"), F.count("*").alias("total_answers"))
+        .select("owneruserid", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("answers"))
+        .agg(top.alias("top"), F.sum("answers").alias("total_answers"))
         .select(F.inline("top").alias("owneruserid", "estimated_answers"), "total_answers")
         .where(F.col("estimated_answers") >= 0.75 * min_share * F.col("total_answers"))
     )

@@ -10,6 +10,7 @@ from answerpace.functions.times import parse_timestamp
 from answerpace.functions.xml_rows import is_row_line
 from answerpace.operators.cleaning import tagged_union
 from answerpace.operators.joins import join_skewed
+from answerpace.operators.lookups import with_keys
 from answerpace.operators.ordering import with_rank
 from answerpace.operators.responders import speed_key
 from answerpace.plans.report import responder_stats
@@ -19,6 +20,7 @@ from answerpace.sources.files import sink_overwrite
 from answerpace.workspace import materialize
 
 _SHA256_HEX_LENGTH = 64
+_LINE_KEY = ("dump_name", "line_id")
 
 
 def audit_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
@@ -26,8 +28,8 @@ def audit_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
 
     ``lines`` has ``dump_name, line_id, line``. The verdicts, in order, are ``blank``, ``not_row``,
     ``cut_short``, ``no_id``, ``bad_id``, ``bad_date``, ``repeated_id`` (an earlier row line of the
-    dump has the same id) and ``ok``. Verdicts are settled on narrow rows; only the faulty lines'
-    texts are fetched afterwards.
+    dump has the same id) and ``ok``. A line that is faulty by itself keeps its text from the first
+    pass, and only the texts of repeated ids are fetched again.
     """
     checked = materialize(_check_each_line(lines), "line-checks")
     first_lines = (
@@ -37,15 +39,15 @@ def audit_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     repeats = (F.col("verdict") == "ok") & (F.col("line_id") > F.col("first_line_id"))
-    verdicts = join_skewed(checked, first_lines, ["dump_name", "id"], "left").select(
-        "dump_name",
-        "line_id",
-        F.when(repeats, "repeated_id").otherwise(F.col("verdict")).alias("verdict"),
-    )
-    verdicts = materialize(verdicts, "verdicts")
-
-    faulty = materialize(verdicts.where(~F.col("verdict").isin("ok", "blank", "not_row")), "faulty")
-    sink_overwrite(lines.join(faulty, ["dump_name", "line_id"]), rejects_path)
+    verdict = F.when(repeats, "repeated_id").otherwise(F.col("verdict"))
+    verdicts = join_skewed(checked, first_lines, ["dump_name", "id"], "left")
+    verdicts = materialize(verdicts.select(*_LINE_KEY, verdict.alias("verdict")), "verdicts")
+
+    repeated = verdicts.where(F.col("verdict") == "repeated_id").select(*_LINE_KEY)
+    repeated = with_keys(lines.select(*_LINE_KEY, "line"), materialize(repeated, "repeated"))
+    self_evident = checked.where(F.isnotnull("line")).select(*_LINE_KEY, "line", "verdict")
+    rejects = self_evident.union(repeated.withColumn("verdict", F.lit("repeated_id")))
+    sink_overwrite(rejects, rejects_path)
     return verdicts.groupBy("dump_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )
@@ -132,7 +134,7 @@ def rank_movement(dump_lines: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _check_each_line(lines: DataFrame) -> DataFrame:
-    """The verdicts that a line earns by itself, and its integer id."""
+    """The verdicts that a line earns by itself, its integer id, and its text if it is faulty."""
     line, id_text = F.col("line"), F.col("id")
     unpadded = F.btrim(line, F.lit(" \t"))
     verdict = (
@@ -144,6 +146,9 @@ def _check_each_line(lines: DataFrame) -> DataFrame:
         .when(parse_timestamp("creationdate").isNull(), "bad_date")
         .otherwise("ok")
     )
-    return with_attributes(lines, {"Id": StringType(), "CreationDate": StringType()}).select(
-        "dump_name", "line_id", parse_long(id_text).alias("id"), verdict.alias("verdict")
+    is_faulty = ~F.col("verdict").isin("ok", "blank", "not_row")
+    return (
+        with_attributes(lines, {"Id": StringType(), "CreationDate": StringType()})
+        .select(*_LINE_KEY, "line", parse_long(id_text).alias("id"), verdict.alias("verdict"))
+        .withColumn("line", F.when(is_faulty, line))
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.text import row_digest
 from answerpace.operators.cleaning import stack
+from answerpace.operators.lookups import with_keys
 from answerpace.operators.threads import is_answer, is_question
+from answerpace.workspace import materialize
 
 
 def audit_keys(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -16,14 +18,17 @@ def audit_keys(posts: DataFrame, users: DataFrame) -> DataFrame:
     * ``missing_answer``, ``missing_question``, ``missing_owner``: a link that leads nowhere;
     * ``shared_answer``: an answer accepted by different questions.
 
-    Every mention of an id is stacked and aggregated once, in place of a join for each check.
+    Every mention of an id is stacked and aggregated once, on the id columns alone, in place of a
+    join for each check. Whole rows are compared only for the ids that turn out to be repeated.
     """
-    return stack(_post_problems(posts), _user_problems(posts, users))
+    found = materialize(stack(_post_problems(posts), _user_problems(posts, users)), "problems")
+    links = found.where(~F.col("problem").isin("repeated_post", "repeated_user"))
+    return stack(links, _repeats(posts, found, "post"), _repeats(users, found, "user"))
 
 
 def _post_problems(posts: DataFrame) -> DataFrame:
     mentions = stack(
-        _identities(posts, "posttypeid"),
+        posts.select(F.col("id").alias("key_value"), F.lit(True).alias("holds"), "posttypeid"),
         posts.where(is_question()).select(
             F.col("acceptedanswerid").alias("key_value"),
             F.lit(True).alias("accepts"),
@@ -37,7 +42,7 @@ def _post_problems(posts: DataFrame) -> DataFrame:
     return _list_problems(
         mentions,
         {
-            **_repeat_checks("post"),
+            "repeated_post": F.when(F.count("holds") > 1, F.count("holds")),
             "missing_answer": F.when(F.count_if(is_answer()) == 0, accepting_rows),
             "shared_answer": F.when(F.min("question_id") < F.max("question_id"), accepting_rows),
             "missing_question": F.when(F.count_if(is_question()) == 0, replying_rows),
@@ -47,26 +52,18 @@ def _post_problems(posts: DataFrame) -> DataFrame:
 
 def _user_problems(posts: DataFrame, users: DataFrame) -> DataFrame:
     mentions = stack(
-        _identities(users),
+        users.select(F.col("id").alias("key_value"), F.lit(True).alias("holds")),
         posts.where(is_answer()).select(
             F.col("owneruserid").alias("key_value"), F.lit(True).alias("owns")
         ),
     )
-    missing_owner = F.when(F.count("digest") == 0, F.count("owns"))
-    return _list_problems(mentions, {**_repeat_checks("user"), "missing_owner": missing_owner})
-
-
-def _identities(table: DataFrame, *extra: str) -> DataFrame:
-    digest = row_digest(table.columns).alias("digest")
-    return table.select(F.col("id").alias("key_value"), digest, *extra)
-
-
-def _repeat_checks(kind: str) -> dict[str, Column]:
-    rows, all_equal = F.count("digest"), F.min("digest") == F.max("digest")
-    return {
-        f"repeated_{kind}": F.when((rows > 1) & all_equal, rows),
-        f"conflicting_{kind}": F.when(~all_equal, rows),
-    }
+    return _list_problems(
+        mentions,
+        {
+            "repeated_user": F.when(F.count("holds") > 1, F.count("holds")),
+            "missing_owner": F.when(F.count("holds") == 0, F.count("owns")),
+        },
+    )
 
 
 def _list_problems(mentions: DataFrame, checks: dict[str, Column]) -> DataFrame:
@@ -79,3 +76,13 @@ def _list_problems(mentions: DataFrame, checks: dict[str, Column]) -> DataFrame:
         .where(F.col("row_count") > 0)
         .select("problem", "key_value", "row_count")
     )
+
+
+def _repeats(table: DataFrame, found: DataFrame, kind: str) -> DataFrame:
+    """The repeated ids of a table, told apart by whether their rows are all equal."""
+    ids = found.where(F.col("problem") == f"repeated_{kind}").select(F.col("key_value").alias("id"))
+    versions = with_keys(table, ids).groupBy("id", row_digest(table.columns)).count()
+    problem = F.when(F.count("*") == 1, f"repeated_{kind}").otherwise(f"conflicting_{kind}")
+    return versions.groupBy(F.col("id").alias("key_value")).agg(
+        problem.alias("problem"), F.sum("count").alias("row_count")
+    )

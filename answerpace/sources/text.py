@@ -1,24 +1,28 @@
 """Text files as tables of lines."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.session import shuffle_partitions
 from answerpace.workspace import materialize
 
-_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)$"
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or folder, in parallel splits, as a column ``line``.
 
-    Some compressed files can only be unpacked by one task each. Their lines are dealt out afresh,
-    so that the far slower parsing is still shared.
+    Some compressed files can only be unpacked by one task each. Their lines, and no others, are
+    dealt out afresh, so that the far slower parsing is still shared.
     """
-    lines = spark.read.text(path).toDF("line")
-    if any(name.endswith(_UNSPLITTABLE) for name in lines.inputFiles()):
-        return lines.repartition(shuffle_partitions(spark))
-    return lines
+    lines = spark.read.text(path)
+    if any(re.search(_UNSPLITTABLE, name) for name in lines.inputFiles()):
+        is_packed = F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+        dealt_out = lines.where(is_packed).select("value").repartition(shuffle_partitions(spark))
+        lines = lines.where(~is_packed).select("value").union(dealt_out)
+    return lines.toDF("line")
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
