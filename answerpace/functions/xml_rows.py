@@ -6,7 +6,7 @@ lines that are not well-formed.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,23 @@ _TOKEN = rf'\G(?<==")[^"]*(?=")|{_NAME}="'
 
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _SPACE = r"[ \t\r\n]"
-_START_TAG = rf"""(?s)\A\s*<row ((?:[^"'>/]+|{_QUOTED})*+)"""
+_START_TAG = rf"""(?s)\A\s*<row(?=[\s/>])((?:[^"'>/]+|{_QUOTED})*+)"""
 _NOTHING_AFTER_ROW = (
     rf"{_START_TAG}(?:/>|>.*</row{_SPACE}*>)(?:{_SPACE}|<!--.*?-->|<\?.*?\?>)*+\z"
 )
 
+# What an attribute value writes in place of these characters. The ampersand must come first.
+_ESCAPES = {
+    "&": "&amp;",
+    "<": "&lt;",
+    ">": "&gt;",
+    '"': "&quot;",
+    "\t": "&#x9;",
+    "\n": "&#xA;",
+    "\r": "&#xD;",
+}
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
 # Spark's XML parser refuses attribute values longer than this.
 _LONGEST_ATTRIBUTE = 2**19
 _XML_OPTIONS = {
@@ -40,6 +52,21 @@ def is_row_line(line: ColumnOrName) -> Column:
     return F.ltrim(line, F.lit(" \t")).startswith("<row ")
 
 
+def opens_row_element(line: ColumnOrName) -> Column:
+    """Like :func:`is_row_line`, but with anything after the name that XML allows there."""
+    return as_column(line).rlike(rf"\A{_SPACE}*<row(?:{_SPACE}|[/>])")
+
+
+def format_row(values: Mapping[str, Column]) -> Column:
+    """A row line with an attribute for each of the named texts that is not null.
+
+    Reading the line as XML gives the texts back, except that characters which XML forbids become
+    U+FFFD.
+    """
+    items = [F.concat(F.lit(f'{name}="'), _escaped(values[name]), F.lit('"')) for name in values]
+    return F.concat_ws(" ", F.lit("<row"), *items, F.lit("/>"))
+
+
 def attribute_names(line: ColumnOrName) -> Column:
     """Names of the complete items on a line, left to right, repeats included."""
     return F.regexp_extract_all(line, F.lit(_ITEM), 1)
@@ -147,5 +174,11 @@ def _with_values_as_text(element: Column) -> Column:
     )
 
 
+def _escaped(text: Column) -> Column:
+    for character, entity in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return F.regexp_replace(text, _FORBIDDEN, "\ufffd")
+
+
 def _text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from answerpace.functions.xml_rows import opens_row_element
 from answerpace.operators.pairs import (
     MIN_DELAY_MINUTES,
     accepted_pairs,
     drop_ownerless,
     filter_min_delay,
+    is_over_floor,
     weighted_pairs,
 )
 from answerpace.operators.responders import (
@@ -24,7 +26,7 @@ from answerpace.schemas import ANSWER, PAIRING_ATTRIBUTES, POSTS, QUESTION, USER
 from answerpace.sources import dumps
 from answerpace.sources.catalog import register_table, scan_table
 from answerpace.sources.files import require_apart, split_path, stage_compressed
-from answerpace.sources.sequence_files import read_sequence_files, write_sequence_files
+from answerpace.sources.sequence_files import read_records, write_records
 from answerpace.sources.text import scan_text_lines
 from answerpace.sources.tsv import sink_tsv
 from answerpace.workspace import materialize, scratch_path
@@ -70,10 +72,12 @@ def fast_responders_from_xml(
 
     users = dumps.ingest_users_xml(spark, users_path)
     pairs = weighted_pairs(pairing_fields(spark, posts_path), precision="millisecond")
-    pairs = materialize(pairs.drop("acceptedanswerid", "delay_seconds"), "pairs")
+    is_kept = is_over_floor(min_delay_minutes) & F.isnotnull("owneruserid")
+    pairs = pairs.where(is_kept | F.isnull("delay_ms"))
+    pairs = materialize(pairs.drop("acceptedanswerid", "delay_seconds", "time_delta"), "pairs")
     _report_bad_dates(pairs, rejects)
 
-    kept = drop_ownerless(filter_min_delay(pairs, min_delay_minutes))
+    kept = pairs.where(F.isnotnull("delay_ms"))
     delays = stage_compressed(kept.select("owneruserid", "delay_ms", "weight"), stage_1)
     per_user = having_min_answers(join_then_aggregate(delays, users, "millisecond"), min_answers)
     report = stage_compressed(per_user, stage_2)
@@ -84,12 +88,15 @@ def fast_responders_from_xml(
 def stage_answer_delays(
     spark: SparkSession, posts_path: str, out: str, min_delay_minutes: float = MIN_DELAY_MINUTES
 ) -> DataFrame:
-    """Stage each kept pair's ``delay_ms`` in SequenceFiles keyed by author, and read them back."""
+    """Stage each kept pair's author and ``delay_ms`` in SequenceFiles, and read them back.
+
+    Keys and values are 64-bit integers. A rerun replaces the records of the run before it.
+    """
+    require_apart(spark, [posts_path], [out])
     pairs = accepted_pairs(pairing_fields(spark, posts_path), "millisecond")
     kept = drop_ownerless(filter_min_delay(pairs, min_delay_minutes))
-    delays = kept.select("owneruserid", "delay_ms")
-    write_sequence_files(delays, out, "owneruserid", "delay_ms")
-    return read_sequence_files(spark, out, delays.schema)
+    write_records(kept.select("owneruserid", "delay_ms"), out, replace=True)
+    return read_records(spark, out).toDF("owneruserid", "delay_ms")
 
 
 def load_dumps(
@@ -97,8 +104,9 @@ def load_dumps(
 ) -> None:
     """Load both dumps, decoded, as the catalog tables ``posts`` and ``users`` of ``database``.
 
-    The files and the quarantined lines are kept under ``location``. Each load replaces the one
-    before it, so a rerun after a stop loads no line twice.
+    Every line that opens a ``row`` element is loaded if it is well-formed and quarantined if not.
+    Both are kept under ``location``. Each load replaces the one before it, so a rerun after a stop
+    loads no line twice.
     """
     loads = [
         ("posts", dumps.load_posts_dump, posts_path, POSTS),
@@ -107,7 +115,7 @@ def load_dumps(
     require_apart(spark, [posts_path, users_path], [f"{location}/posts", f"{location}/users"])
     for name, load, dump_path, schema in loads:
         folder = f"{location}/{name}"
-        load(spark, dump_path, folder)
+        load(spark, dump_path, folder, opens_row_element)
         register_table(spark, f"{database}.{name}", split_path(folder, dumps.LOADED), schema)
 
 
@@ -121,7 +129,7 @@ def dump_to_catalog_report(
 
 
 def _report_bad_dates(pairs: DataFrame, path: str) -> None:
-    undated = pairs.where(F.col("delay_ms").isNull()).drop("delay_ms", "time_delta")
+    undated = pairs.where(F.col("delay_ms").isNull()).drop("delay_ms")
     skipped = stage_compressed(undated, path).agg(F.sum("weight")).first()[0]
     if skipped:
         log.warning("Skipped %d pairs with unusable dates; they are listed in %s", skipped, path)

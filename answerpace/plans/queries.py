@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerpace.plans import dump_report, report, report_sql
+from answerpace.plans import dump_report, exchange, report, report_sql
 from answerpace.sources.catalog import mount_tables, scratch_database, temporary_view
 from answerpace.sources.dumps import export_dump
 from answerpace.sources.files import read_tables
@@ -66,6 +66,18 @@ def stage_answer_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_report.stage_answer_delays(spark, posts_path, scratch_path(spark, "delays"))
 
 
+def sequencefile_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The millisecond report, computed in two steps that hand over SequenceFile folders.
+
+    A Hadoop job can supply the delays or take the results, without either side changing.
+    """
+    posts, users = read_tables(spark, data_dir, "posts", "users")
+    delays, summaries = scratch_path(spark, "delays"), scratch_path(spark, "summaries")
+    exchange.send_delays(posts, delays)
+    exchange.summarize_delays(users, delays, summaries)
+    return exchange.read_summaries(spark, summaries)
+
+
 def dump_to_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over catalog tables that are first loaded from the dumps.
 

@@ -4,7 +4,7 @@ Dumps are read as plain text and parsed line by line. Spark's XML source would g
 a single task, while text files split at line ends however large they are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +16,16 @@ from answerpace.functions.columns import evaluated_once
 from answerpace.functions.text import parse_as
 from answerpace.operators.cleaning import tagged_union
 from answerpace.schemas import POST_ATTRIBUTES, USER_ATTRIBUTES
-from answerpace.sources.files import read_table, require_apart, sink_split
+from answerpace.sources.files import read_table, require_apart, sink_overwrite, sink_split
 from answerpace.sources.text import scan_text_lines
 from answerpace.workspace import scratch_path
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
+# Tells from the name of a column of lines which of them hold records.
+RowTest = Callable[[str], Column]
+
 
 class LoadedDump(NamedTuple):
     """The typed rows of a dump, and its corrupt row lines unchanged in a column ``line``."""
@@ -79,13 +82,15 @@ def parse_rows(lines: DataFrame, attributes: Mapping[str, DataType]) -> DataFram
     return with_attributes(lines, attributes).where(xml_rows.is_row_line("line")).drop("line")
 
 
-def decode_rows(lines: DataFrame, attributes: Mapping[str, DataType]) -> DataFrame:
+def decode_rows(
+    lines: DataFrame, attributes: Mapping[str, DataType], is_row: RowTest = xml_rows.is_row_line
+) -> DataFrame:
     """One typed, decoded row per row line. ``corrupt_line`` holds it if it is not well-formed."""
     parsed = evaluated_once(xml_rows.parse_row_element("line", list(attributes)))
     texts = [xml_rows.decoded_lookup("_parsed", name).alias(name.lower()) for name in attributes]
     corrupt_line = F.when(~xml_rows.is_well_formed("_parsed"), F.col("line"))
     return (
-        lines.where(xml_rows.is_row_line("line"))
+        lines.where(is_row("line"))
         .withColumn("_parsed", parsed)
         .select(*texts, corrupt_line.alias("corrupt_line"))
         .withColumns(_typed(attributes))
@@ -103,19 +108,29 @@ def ingest_users_xml(spark: SparkSession, path: str, decode_entities: bool = Fal
     return users.where(F.col("id").isNotNull())
 
 
-def load_posts_dump(spark: SparkSession, path: str, output: str) -> LoadedDump:
+def load_posts_dump(
+    spark: SparkSession, path: str, output: str, is_row: RowTest = xml_rows.is_row_line
+) -> LoadedDump:
     """Decode a posts dump into a table and a quarantine under ``output``, parsing it once."""
     require_apart(spark, [path], [output])
-    return _store(decode_rows(scan_text_lines(spark, path), POST_ATTRIBUTES), output)
+    return _store(decode_rows(scan_text_lines(spark, path), POST_ATTRIBUTES, is_row), output)
 
 
-def load_users_dump(spark: SparkSession, path: str, output: str) -> LoadedDump:
+def load_users_dump(
+    spark: SparkSession, path: str, output: str, is_row: RowTest = xml_rows.is_row_line
+) -> LoadedDump:
     """Like :func:`load_posts_dump` for a users dump, dropping sound rows without an id."""
     require_apart(spark, [path], [output])
-    users = decode_rows(scan_text_lines(spark, path), USER_ATTRIBUTES)
+    users = decode_rows(scan_text_lines(spark, path), USER_ATTRIBUTES, is_row)
     return _store(users.where(F.col("id").isNotNull() | F.col("corrupt_line").isNotNull()), output)
 
 
+def write_posts_dump(posts: DataFrame, path: str) -> None:
+    """Write one row line per posts row as UTF-8 text files, in place of any earlier output."""
+    texts = {name: F.col(name.lower()).cast("string") for name in POST_ATTRIBUTES}
+    sink_overwrite(posts.select(xml_rows.format_row(texts).alias("line")), path, "text")
+
+
 def _typed(attributes: Mapping[str, DataType]) -> dict[str, Column]:
     return {name.lower(): parse_as(name.lower(), kind) for name, kind in attributes.items()}
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.functions.text import parse_long
 from answerpace.operators.pairs import accepted_pairs, kept_pairs
 from answerpace.operators.responders import count_by_owner, mean_delay_by_owner
 from answerpace.operators.users import pick_display_name, project_users
@@ -79,6 +80,17 @@ def ingest_users_xml_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.load_users_dump(spark, path, scratch_path(spark, "users")).rows
 
 
+def export_posts_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post as a dump line, written to text files and read back with its id.
+
+    Jobs that read only dumps can then run on the catalog's current posts.
+    """
+    path = scratch_path(spark, "posts-dump")
+    dumps.write_posts_dump(read_table(spark, data_dir, "posts"), path)
+    post_id = parse_long(F.regexp_extract("line", r'\A<row Id="([^"]*)"', 1))
+    return text.scan_text_lines(spark, path).select(post_id.alias("id"), "line")
+
+
 def stage_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with their times and delays, unfiltered, by way of a Parquet folder.
 

@@ -1,49 +1,89 @@
 """Hadoop SequenceFiles with Snappy block compression, for jobs outside Spark SQL.
 
-A record's key is the key column as text and its value is a JSON object of the value columns, so
-64-bit numbers, nulls and empty text all survive. Spark has no DataFrame source for this format,
-which makes this module the only place where an RDD appears.
-
-Every write goes to a new ``generation-N`` folder and readers take the newest complete one. A
-rerun thus replaces the contents in one step, and a failed rerun leaves the old ones readable.
+Part files lie directly in their folder, where any Hadoop reader finds them, and folders written by
+other jobs can be read. Spark has no DataFrame source for this format, and PySpark's RDD methods
+would pass every record through Python. So this module calls the Scala methods instead, and the
+records never leave the JVM.
 """
 
 import re
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerpace.workspace import child_names, path_exists
+from answerpace.workspace import child_names, locate, path_exists
+
+
+class _Form(NamedTuple):
+    """A type's Hadoop class, the prefix of Spark's converters for it, and its encoder."""
+
+    writable: str
+    converter: str
+    encoder: str
+
 
-_TEXT = "org.apache.hadoop.io.Text"
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-_OUTPUT_SETTINGS = {
-    "mapreduce.output.fileoutputformat.compress": "true",
-    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.SnappyCodec",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+_FORMS = {
+    "boolean": _Form("BooleanWritable", "boolean", "BOOLEAN"),
+    "int": _Form("IntWritable", "int", "INT"),
+    "bigint": _Form("LongWritable", "long", "LONG"),
+    "float": _Form("FloatWritable", "float", "FLOAT"),
+    "double": _Form("DoubleWritable", "double", "DOUBLE"),
+    "string": _Form("Text", "string", "STRING"),
+    "binary": _Form("BytesWritable", "bytes", "BINARY"),
 }
-_GENERATION = re.compile(r"generation-(\d+)")
+_SNAPPY = "org.apache.hadoop.io.compress.SnappyCodec"
+_PART = re.compile(r"part-(\d{5,})")
+_UNFINISHED = "_UNFINISHED"
+
+
+def write_records(records: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the two columns of ``records`` as keys and values of the matching Hadoop types.
+
+    Those types have no null, so a null is an error. So is a folder that already holds files,
+    unless they are an earlier run's parts and ``replace`` is set. Each of them is then overwritten
+    by its namesake, once all new parts are complete. Nothing else in the folder is touched.
+    """
+    spark = records.sparkSession
+    earlier = [_PART.fullmatch(name) for name in _data_files(spark, path)]
+    if earlier and not (replace and all(earlier)):
+        raise FileExistsError(f"{path} holds files that this run would not replace")
+    filesystem, staging = locate(spark, f"{path}/_staging-{uuid.uuid4().hex}")
+    try:
+        _save(records, staging.toString(), max((int(part[1]) for part in earlier), default=0) + 1)
+        _publish(spark, staging.toString(), path)
+    finally:
+        filesystem.delete(staging, True)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``key`` and ``value`` of every record in a folder, typed as its files declare."""
+    files = _data_files(spark, path)
+    if not files or path_exists(spark, f"{path}/{_UNFINISHED}"):
+        raise FileNotFoundError(f"No complete SequenceFiles are staged at {path}")
+    kinds, jvm = _declared_types(spark, f"{path}/{files[0]}"), spark._jvm
+    converters = _converters(jvm.org.apache.spark.WritableConverter, "WritableConverterFn", kinds)
+    pairs = spark._jsc.sc().sequenceFile(path, 1, *_class_tags(jvm), *converters)
+    table = spark._jsparkSession.createDataset(pairs, _encoder(jvm, kinds)).toDF()
+    return DataFrame(table, spark).toDF("key", "value")
 
 
 def write_sequence_files(df: DataFrame, path: str, key: str, *values: str) -> None:
-    """Replace the records staged at ``path``. A null key is written as empty text."""
-    records = df.select(
-        F.coalesce(F.col(key).cast("string"), F.lit("")), F.to_json(F.struct(*values))
-    )
-    generation = max(_generations(df.sparkSession, path), default=0) + 1
-    records.rdd.map(tuple).saveAsNewAPIHadoopFile(
-        _folder(path, generation), _OUTPUT_FORMAT, _TEXT, _TEXT, conf=_OUTPUT_SETTINGS
-    )
+    """Stage any rows, nulls included, in place of an earlier run's.
+
+    The key is written as text, empty if null, and the values as one JSON object.
+    """
+    text_key = F.coalesce(F.col(key).cast("string"), F.lit(""))
+    write_records(df.select(text_key, F.to_json(F.struct(*values))), path, replace=True)
 
 
 def read_sequence_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the records staged at ``path``. The first field of ``schema`` is the key."""
+    """Read what :func:`write_sequence_files` wrote. The first field of ``schema`` is the key."""
     key, *values = schema.fields
-    records = spark.sparkContext.sequenceFile(current_generation(spark, path), _TEXT, _TEXT)
     return (
-        spark.createDataFrame(records, "key string, value string", verifySchema=False)
+        read_records(spark, path)
         .select(
             F.col("key").try_cast(key.dataType).alias(key.name),
             F.from_json("value", StructType(values)).alias("_values"),
@@ -52,18 +92,65 @@ def read_sequence_files(spark: SparkSession, path: str, schema: StructType) -> D
     )
 
 
-def current_generation(spark: SparkSession, path: str) -> str:
-    """The folder that holds the newest complete SequenceFiles staged at ``path``."""
-    for generation in sorted(_generations(spark, path), reverse=True):
-        if path_exists(spark, f"{_folder(path, generation)}/_SUCCESS"):
-            return _folder(path, generation)
-    raise FileNotFoundError(f"No complete SequenceFiles are staged at {path}")
+def _save(records: DataFrame, folder: str, min_parts: int) -> None:
+    spark, jvm = records.sparkSession, records.sparkSession._jvm
+    kinds = [kind for _, kind in records.dtypes]
+    if len(kinds) != 2 or not _FORMS.keys() >= set(kinds):
+        raise TypeError(f"Records are two columns of the types {', '.join(_FORMS)}")
+    no_null = F.raise_error("A SequenceFile cannot hold a null")
+    checked = records.toDF("key", "value").select(
+        [F.coalesce(name, no_null).alias(name) for name in ("key", "value")]
+    )
+    pairs = getattr(checked._jdf, "as")(_encoder(jvm, kinds)).javaRDD()
+    if (missing := min_parts - pairs.getNumPartitions()) > 0:
+        pairs = pairs.union(spark._jsc.parallelize([], missing))
+    factories = _converters(jvm.org.apache.spark.WritableFactory, "WritableFactory", kinds)
+    writer = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        pairs.rdd(), *_class_tags(jvm), *factories
+    )
+    writer.saveAsSequenceFile(folder, jvm.scala.Some(jvm.java.lang.Class.forName(_SNAPPY)))
+
+
+def _publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Move finished files up into ``path``, under a marker that a stop would leave behind."""
+    filesystem, marker = locate(spark, f"{path}/{_UNFINISHED}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    filesystem.create(marker, True).close()
+    for name in child_names(spark, staging):
+        files.rename(hadoop.Path(f"{staging}/{name}"), hadoop.Path(f"{path}/{name}"), overwrite)
+    filesystem.delete(marker, False)
+
+
+def _declared_types(spark: SparkSession, file: str) -> list[str]:
+    filesystem, located = locate(spark, file)
+    formats = spark._jvm.org.apache.hadoop.io.SequenceFile
+    reader = formats.Reader(filesystem, located, filesystem.getConf())
+    try:
+        classes = [reader.getKeyClassName(), reader.getValueClassName()]
+    finally:
+        reader.close()
+    kinds = {f"org.apache.hadoop.io.{form.writable}": kind for kind, form in _FORMS.items()}
+    if not kinds.keys() >= set(classes):
+        raise TypeError(f"{file} holds records of {' and '.join(classes)}")
+    return [kinds[name] for name in classes]
+
+
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder that Hadoop's readers do not skip as hidden."""
+    return [name for name in child_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def _converters(owner, suffix: str, kinds: list[str]) -> list:
+    return [getattr(owner, _FORMS[kind].converter + suffix)() for kind in kinds]
 
 
-def _generations(spark: SparkSession, path: str) -> list[int]:
-    matches = (_GENERATION.fullmatch(name) for name in child_names(spark, path))
-    return [int(match[1]) for match in matches if match]
+def _encoder(jvm, kinds: list[str]):
+    encoders = jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(*[getattr(encoders, _FORMS[kind].encoder)() for kind in kinds])
 
 
-def _folder(path: str, generation: int) -> str:
-    return f"{path}/generation-{generation:06d}"
+def _class_tags(jvm) -> list:
+    return [jvm.scala.reflect.ClassTag.AnyRef()] * 2
