@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from answerpace.analytics import (
+    acceptances,
     delay_patterns,
     estimates,
     leaderboards,
@@ -168,6 +169,23 @@ def time_to_answer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.time_to_answer_survival(read_table(spark, data_dir, "posts"))
 
 
+def acceptance_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every acceptance in the change log with its time, by way of a Parquet folder.
+
+    It tells a fast answer from an asker who was merely quick to accept.
+    """
+    accepted = acceptances.acceptance_times(*read_tables(spark, data_dir, "posts", "post_changes"))
+    return stage_compressed(accepted, scratch_path(spark, "acceptances"))
+
+
+def acceptance_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often acceptances are given, withdrawn, or moved to a slower or faster answer.
+
+    Many moves to slower answers would mean that speed wins acceptances it cannot hold.
+    """
+    return acceptances.acceptance_churn(*read_tables(spark, data_dir, "posts", "post_changes"))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched 50th, 90th and 99th percentiles of each tag's delays.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from answerpace.analytics.acceptances import acceptance_times
 from answerpace.learning import acceptance, answer_delay, routing, segments
 from answerpace.maintenance import monthly_totals
 from answerpace.maintenance.live_report import IncrementalReport
@@ -16,13 +17,14 @@ from answerpace.operators.cleaning import tagged_union
 from answerpace.operators.pairs import MIN_DELAY_MINUTES, accepted_pairs
 from answerpace.operators.responders import MIN_ANSWERS
 from answerpace.operators.threads import sample_threads
-from answerpace.plans import dump_report, report, report_sql
+from answerpace.plans import dump_report, exchange, report, report_sql
 from answerpace.quality.dump_audits import audit_lines
 from answerpace.quality.repairs import store_by_date_status
 from answerpace.registry import AREAS, all_queries, area_queries
 from answerpace.schemas import POST_CHANGES, POSTS, USER_CHANGES, USERS
 from answerpace.session import build_session
 from answerpace.sources.catalog import scan_as
+from answerpace.sources.dumps import write_posts_dump
 from answerpace.sources.files import require_apart, stage_compressed
 from answerpace.sources.text import scan_numbered_lines
 from answerpace.streaming.alerts import UnansweredAlerts
@@ -72,6 +74,8 @@ _ARGUMENTS = {
     "users_dump": {"help": "text file or folder"},
     "database": {"help": "existing catalog database"},
     "output": {"help": "folder to write; earlier output is replaced"},
+    "delays": {"help": "folder of SequenceFiles with one record per accepted answer"},
+    "summaries": {"help": "new folder for SequenceFiles with one record per user"},
     "changes": {"help": "Parquet file or folder with one batch of changes"},
     "home": {"help": "folder in which the job keeps its tables"},
     "job": {"choices": list(_STREAMS)},
@@ -112,11 +116,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("report-tsv", _report_tsv, "output", *tables, "--many-files")
     add("dump-report", _dump_report, *dumps, "output", *thresholds, "--many-files")
     add("stage-delays", _stage_delays, "posts_dump", "output", "--min-delay-minutes")
+    add("send-delays", _send_delays, "delays", "--posts")
+    add("summarize-delays", _summarize_delays, "delays", "summaries", "--users", "--min-answers")
+    add("export-posts", _export_posts, "output", "--posts")
     add("load-dumps", _load_dumps, *dumps, "database", "output")
     add("audit-dumps", _audit_dumps, *dumps, "output")
     add("split-dates", _split_dates, "output", "--posts")
     add("stage-pairs", _stage_pairs, "output", "--posts")
     add("sample", _sample, "output", "--posts", "--fraction", "--seed")
+    add("acceptances", _acceptances, "changes", "output", "--posts")
     add("merge-posts", _merge_posts, "changes", "home", "--posts")
     add("update-report", _update_report, "changes", "home", *tables)
     add("merge-profiles", _merge_profiles, "changes", "home")
@@ -167,6 +175,22 @@ def _stage_delays(spark: SparkSession, args: Arguments) -> None:
     dump_report.stage_answer_delays(spark, args.posts_dump, args.output, args.min_delay_minutes)
 
 
+def _send_delays(spark: SparkSession, args: Arguments) -> None:
+    """Write each accepted answer's author and delay to a new folder of SequenceFiles."""
+    exchange.send_delays(scan_as(spark, args.posts, POSTS), args.delays)
+
+
+def _summarize_delays(spark: SparkSession, args: Arguments) -> None:
+    """Turn any job's SequenceFiles of delays into SequenceFiles of per-user results."""
+    users = scan_as(spark, args.users, USERS)
+    exchange.summarize_delays(users, args.delays, args.summaries, args.min_answers)
+
+
+def _export_posts(spark: SparkSession, args: Arguments) -> None:
+    """Write the catalog's posts as an XML dump."""
+    write_posts_dump(scan_as(spark, args.posts, POSTS), args.output)
+
+
 def _load_dumps(spark: SparkSession, args: Arguments) -> None:
     """Load XML dumps, decoded, as the posts and users tables of a database."""
     dump_report.load_dumps(spark, args.posts_dump, args.users_dump, args.database, args.output)
@@ -197,6 +221,13 @@ def _sample(spark: SparkSession, args: Arguments) -> None:
     stage_compressed(sample_threads(posts, args.fraction, args.seed), args.output)
 
 
+def _acceptances(spark: SparkSession, args: Arguments) -> None:
+    """Write when each answer was accepted, from the whole log of post changes."""
+    require_apart(spark, [args.changes], [args.output])
+    changes = spark.read.schema(POST_CHANGES).parquet(args.changes)
+    stage_compressed(acceptance_times(scan_as(spark, args.posts, POSTS), changes), args.output)
+
+
 def _merge_posts(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of post changes into a stored copy of the posts."""
     merged = MergedPosts(spark, args.home)

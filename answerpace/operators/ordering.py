@@ -67,6 +67,25 @@ def with_rank(df: DataFrame, mean: Column, keys: Sequence[str] = ()) -> DataFram
     return join_skewed(keyed, ranks, [*keys, "_mean"]).drop("_mean")
 
 
+def with_previous(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column, values: Sequence[str]
+) -> DataFrame:
+    """Add ``previous``, a struct with the ``values`` of the row before; null on a group's first.
+
+    ``order`` is unique within a group, and ``band`` never decreases as ``order`` grows.
+    """
+    banded = df.withColumns({"_band": band, "_row": F.struct(*order, *values)})
+    inherited = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.max("_row").alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_band")))
+    )
+    in_band = F.lag("_row").over(Window.partitionBy(*keys, "_band").orderBy(*order))
+    return join_skewed(banded, inherited, [*keys, "_band"]).select(
+        *df.columns, F.coalesce(in_band, "_last").alias("previous")
+    )
+
+
 def first_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -73,6 +73,27 @@ merged_posts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1
         AND NOT is_deleted
 ),
+post_versions AS (
+    SELECT id, posttypeid, acceptedanswerid, creationdate FROM posts
+    UNION ALL
+    SELECT id, posttypeid, acceptedanswerid, creationdate FROM post_changes WHERE NOT is_deleted
+),
+first_times AS (
+    SELECT id, posttypeid, min(try_strptime(creationdate, '%Y-%m-%dT%H:%M:%S.%g')) AS created_ts
+    FROM post_versions
+    WHERE regexp_full_match(creationdate, '\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d\.\d{3}')
+      AND creationdate NOT LIKE '0000%'
+    GROUP BY id, posttypeid
+),
+acceptance_events AS (
+    SELECT id AS question_id, change_id, changed_at, acceptedanswerid AS answer_id,
+           lag(acceptedanswerid, 1, loaded_id)
+               OVER (PARTITION BY id ORDER BY changed_at, change_id) AS earlier_id
+    FROM (SELECT DISTINCT * FROM post_changes WHERE posttypeid = 1 AND NOT is_deleted)
+    LEFT JOIN (SELECT id, max(acceptedanswerid) AS loaded_id
+               FROM posts WHERE posttypeid = 1 GROUP BY id) USING (id)
+    QUALIFY answer_id IS DISTINCT FROM earlier_id
+),
 dump_lines AS (
     SELECT *, regexp_matches(line, '^[ \t]*<row ') AS is_row
     FROM (SELECT 'posts' AS dump_name, line_id, line FROM posts_dump
