@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from answerpace.cli import main
+from answerpace.plans.exchange import send_delays
 from answerpace.registry import all_queries
 from answerpace.sources.catalog import mount_tables, scratch_database
 from answerpace.sources.dumps import export_dump
@@ -19,7 +20,10 @@ def inputs(spark, messy_site, tmp_path_factory):
     database = mount_tables(spark, messy_site, ["posts", "users"])
     landing = tmp_path_factory.mktemp("landing")
     shutil.copy(table_path(messy_site, "posts"), landing)
+    delays = tmp_path_factory.mktemp("delays")
+    send_delays(spark.table(f"{database}.posts"), str(delays))
     return {
+        "delays": delays,
         "site": messy_site,
         "posts": f"--posts {database}.posts",
         "users": f"--users {database}.users",
@@ -35,7 +39,11 @@ def inputs(spark, messy_site, tmp_path_factory):
     [
         ("report-tsv {out} {posts} {users} --many-files", "part-*.txt"),
         ("dump-report {posts_dump} {users_dump} {out} --min-answers 3", "part-*.txt"),
-        ("stage-delays {posts_dump} {out}", "generation-000001/part-*"),
+        ("stage-delays {posts_dump} {out}", "part-*"),
+        ("send-delays {out} {posts}", "part-*"),
+        ("summarize-delays {delays} {out} {users}", "part-*"),
+        ("export-posts {out} {posts}", "part-*.txt"),
+        ("acceptances {site}/post_changes.parquet {out} {posts}", "part-*.parquet"),
         ("load-dumps {posts_dump} {users_dump} {database} {out}", "posts/part=quarantined/part-*"),
         ("audit-dumps {posts_dump} {users_dump} {out}", "part-*.parquet"),
         ("split-dates {out} {posts}", "part=rejected/part-*"),

@@ -156,3 +156,13 @@ def test_decoded_tables_and_their_report(spark, request, tmp_path, site):
     )
     expected = tuples(run_sql(loaded, sql_definitions()["fast_responders_sql"]))
     assert_same_rows(rows(dump_to_catalog_report(spark, data_dir)), expected)
+
+
+def test_an_exported_dump_decodes_to_the_same_posts(spark, tmp_path):
+    texts = [None, "", " a'b ", '<"&amp;">', "\t\n\r\n", "\x85\u2028😀", "\x00\x1f\uffff"]
+    posts = [{}] + [{"id": -n, "score": 2**40, "body": text} for n, text in enumerate(texts)]
+    for _ in range(2):
+        dumps.write_posts_dump(frame(spark, "posts", posts), str(tmp_path))
+    posts[-1]["body"] = "\ufffd" * 3
+    decoded = dumps.ingest_posts_xml(spark, str(tmp_path), decode_entities=True)
+    assert_same_rows(rows(decoded), rows(frame(spark, "posts", posts)))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from answerpace.analytics import estimates, queries
-from tests.comparing import rows, sql_rows
+from answerpace.sources.files import read_table
+from tests.comparing import assert_same_rows, rows, sql_rows
+from tests.sites import frame, question
 
 
 @pytest.fixture(params=["messy_site", "large_site"])
@@ -27,6 +29,13 @@ def test_delay_quantiles(spark, data_dir):
             assert delays[tag][first - 1] <= estimate <= delays[tag][last - 1]
 
 
+def test_posts_that_form_no_pair_do_not_move_the_quantiles(spark, large_site):
+    posts = read_table(spark, large_site, "posts")
+    dangling = frame(spark, "posts", [question(None, 0, accepted=-1)] * 2_000)
+    with_dangling = rows(estimates.tag_delay_quantiles(posts.union(dangling)))
+    assert_same_rows(with_dangling, rows(estimates.tag_delay_quantiles(posts)))
+
+
 def test_distinct_responders(spark, data_dir):
     pairs = sql_rows(data_dir, "SELECT answer_month, owneruserid FROM kept")
     result = rows(queries.approx_distinct_responders(spark, data_dir))

@@ -3,17 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from statistics import geometric_mean
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from answerpace.graph import queries
+from answerpace.graph import queries, stand_ins, tag_areas
 from answerpace.graph.components import help_components
 from answerpace.graph.cores import help_core
 from answerpace.graph.stand_ins import similar_sets
 from answerpace.graph.tag_areas import tag_communities
 from tests.comparing import assert_same_rows, rows, sql_rows
+from tests.measuring import scratch_left_by
 from tests.sites import frame, solved
 
 LINKS = "asker long, responder long, links long"
@@ -157,6 +160,44 @@ def test_crowds_with_popular_tags_are_not_compared_pair_by_pair(spark):
     assert rows(found) == [(5 * crowd, crowd - 1, 5 / 7)]
 
 
+def test_sets_from_few_tags_are_matched_by_bands_instead_of_whole_shelves(spark):
+    rng = np.random.default_rng(0)
+    present = rng.permuted(np.tile(np.arange(60) < 12, (4_000, 1)), axis=1)
+    users, tags = present.nonzero()
+    memberships = spark.createDataFrame(pa.table({"owneruserid": users, "tag": tags.astype(str)}))
+    with mock.patch.object(stand_ins, "_thorough_pairs", wraps=stand_ins._thorough_pairs) as search:
+        result = rows(similar_sets(memberships, 5))
+
+    shared = present.astype(float) @ present.T
+    np.fill_diagonal(shared, 0)
+    assert all(jaccard == shared[a, b] / (24 - shared[a, b]) >= 0.5 for a, b, jaccard in result)
+    assert len(set(result)) >= 0.97 * np.minimum((shared >= 8).sum(axis=1), 5).sum() > 500
+    in_whole_shelves = search.call_args.args[0].agg(F.sum("shelved")).first()[0]
+    assert stand_ins._thorough_pairs(*search.call_args.args).count() < in_whole_shelves / 2
+
+
+def test_loops_leave_only_what_their_results_read(spark):
+    chain = spark.createDataFrame([(n, n + 1, 1) for n in range(40)], LINKS)
+    left = scratch_left_by(spark, lambda: help_core(chain, sweeps_per_cycle=1))
+    assert [name for name in left if name != "settled"] == ["estimates"]
+    assert "contracted" not in scratch_left_by(spark, lambda: help_components(chain))
+
+
+def test_a_last_sweep_that_lowers_the_modularity_is_discarded(spark):
+    ties = [(f"tag {n % 7}", n % 11, 1 + n % 3) for n in range(40)]
+    ties, sweeps = spark.createDataFrame(ties, ["tag", "owneruserid", "tie"]), []
+
+    def falling(tags, total):
+        sweeps.append(tags.inputFiles())
+        return 0.5 / len(sweeps)
+
+    def job():
+        assert tag_areas.label_tags(ties, 0.01).inputFiles() == sweeps[0] != sweeps[1]
+
+    with mock.patch.object(tag_areas, "_modularity", falling):
+        assert scratch_left_by(spark, job) == ["labels"]
+
+
 def test_planted_subject_areas_are_recovered(spark):
     rng = random.Random(0)
     posts = []

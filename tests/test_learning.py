@@ -70,21 +70,30 @@ def test_adjusted_speed_when_one_thread_outweighs_all_others(spark):
     assert dict(rows(result, "owneruserid", "speed_factor")) == pytest.approx(expected, rel=1e-7)
 
 
-def test_rank_intervals_match_a_single_machine_bootstrap(spark, small_site):
-    listed = sql_rows(
-        small_site,
-        """SELECT owneruserid, list(delay_seconds), rank() OVER (ORDER BY mean_time_delta)
-           FROM listed JOIN kept USING (owneruserid)
-           GROUP BY owneruserid, mean_time_delta ORDER BY owneruserid""",
-    )
-    rng = np.random.default_rng(0)
-    means = np.array([rng.dirichlet([1] * len(own), 4_000) @ sorted(own) for _, own, _ in listed])
-    expected = np.quantile(means.argsort(axis=0).argsort(axis=0) + 1, [0.025, 0.975], axis=1).T
-
+def test_rank_intervals_hold_the_rank_in_the_report(spark, small_site):
+    ranks = "SELECT owneruserid, rank() OVER (ORDER BY mean_time_delta) FROM listed"
     result = queries.rank_confidence(spark, small_site)
-    found = np.array(sorted(rows(result, "owneruserid", "speed_rank", "rank_low", "rank_high")))
-    assert found[:, :2].tolist() == [[user, rank] for user, _, rank in listed]
-    assert np.abs(found[:, 2:] - expected).mean() < 0.015 * len(listed)
+    found = rows(result, "owneruserid", "speed_rank", "rank_low", "rank_high")
+    assert_same_rows([row[:2] for row in found], sql_rows(small_site, ranks))
+    assert all(low <= rank <= high for _, rank, low, high in found)
+
+
+@pytest.mark.parametrize("spread", [0.7, 1.5])
+def test_rank_intervals_cover_planted_speeds_and_narrow_with_answers(spark, spread):
+    rng, answers = np.random.default_rng(0), np.array([2, 3, 10] * 200)
+    speeds = rng.normal(11, 1, len(answers))
+    owners = np.repeat(np.arange(len(answers)), answers).tolist()
+    delays = np.exp(rng.normal(speeds[owners], spread)).round().tolist()
+    posts = [post for n, pair in enumerate(zip(owners, delays)) for post in solved(n, *pair)]
+    users = [{"id": user} for user in range(len(answers))]
+    result = rank_confidence(frame(spark, "posts", posts), frame(spark, "users", users))
+
+    _, low, high = np.array(sorted(rows(result, "owneruserid", "rank_low", "rank_high"))).T
+    true_ranks = speeds.argsort().argsort() + 1
+    is_covered = (low <= true_ranks) & (true_ranks <= high)
+    assert all(is_covered[answers == count].mean() >= 0.9 for count in (2, 3, 10))
+    widths = [(high - low)[answers == count].mean() for count in (2, 3, 10)]
+    assert 0.8 * len(answers) > widths[0] > widths[1] > widths[2]
 
 
 def test_rank_intervals_do_not_depend_on_partitioning(spark, messy_site):

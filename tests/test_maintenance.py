@@ -1,9 +1,11 @@
 """Stored tables under late, repeated and interrupted batches."""
 
 import datetime
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from answerpace.definitions import sql_definitions
 from answerpace.maintenance import monthly_totals
@@ -14,7 +16,8 @@ from answerpace.maintenance.profile_history import ProfileHistory
 from answerpace.sources.files import read_table, read_tables, table_path
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
 from tests.failures import stopped_at
-from tests.sites import DAY, answer, change, frame, instant, solved
+from tests.measuring import rows_scanned
+from tests.sites import DAY, answer, at, change, frame, instant, solved
 
 
 def test_arrival_batches_cover_every_change_once_and_in_order(spark, messy_site):
@@ -55,6 +58,30 @@ def test_only_affected_responders_are_rewritten(spark, tmp_path):
     assert current == [(1, 1.0, 2, 2), (2, 1.0, 2, 2), (3, 2.0, 2, 1)]
 
 
+def test_a_batch_of_one_change_reads_a_small_part_of_the_stored_posts(spark, tmp_path):
+    number = F.xxhash64("id") % 2**40
+    threads = spark.range(300_000).select((2 * number).alias("first"), F.col("id").alias("user"))
+    posts = threads.selectExpr(
+        f"stack(2, first, 1, first + 1, '{at(0)}', first + 1, 2, NULL, '{at(60)}')", "user div 2"
+    ).toDF("id", "posttypeid", "acceptedanswerid", "creationdate", "owneruserid")
+    report = IncrementalReport(spark, str(tmp_path), frame(spark, "users", [{"id": 0}]))
+    report.create(posts)
+    slower = change(1, 0, answer(threads.first()["first"] + 1, 180, owner=0))
+    assert rows_scanned(spark, lambda: report.apply(frame(spark, "post_changes", [slower]))) < 30_000
+    assert rows(report.read().drop("displayname")) == [(0, 2.0, 2, 2)]
+
+
+def test_previous_counts_are_not_guessed_once_their_version_is_gone(spark, tmp_path):
+    report = IncrementalReport(spark, str(tmp_path), frame(spark, "users", [{"id": 7}]))
+    report.create(frame(spark, "posts", solved(1, 7) + solved(2, 7)))
+    report.apply(frame(spark, "post_changes", [change(1, 0, answer(3, 180, owner=7))]))
+    report.live.totals.compact()
+    shutil.rmtree(tmp_path / "totals" / "delta-000000")
+    assert rows(report.read(since=1), "previous_count") == [(2,)]
+    with pytest.raises(FileNotFoundError, match="Version 0"):
+        report.read()
+
+
 def test_incremental_report_resumes_after_a_stop_at_any_write(spark, messy_site, tmp_path):
     posts, changes, users = read_tables(spark, messy_site, "posts", "post_changes", "users")
 

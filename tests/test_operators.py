@@ -5,18 +5,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from answerpace.functions.means import exact_mean
-from answerpace.operators import cleaning, ordering, quantiles, queries
+from answerpace.operators import cleaning, lookups, ordering, quantiles, queries
 from answerpace.operators.joins import join_as_of
-from answerpace.operators.linear_systems import solve_fixed_point
+from answerpace.operators.linear_systems import conjugate_gradient, solve_fixed_point
 from answerpace.operators.threads import sample_threads
+from answerpace.session import session_settings
 from answerpace.sources.files import read_table
 from tests.comparing import assert_same_rows, rows, sql_rows
+from tests.measuring import AS_IF_LARGE, scratch_left_by
 from tests.sites import DAY, at, instant
 
 MATRIX = "node long, target long, coefficient double"
@@ -133,6 +136,35 @@ def test_fixed_point_does_not_stall_where_everything_flows_to_a_hub(spark):
     assert rows(solution.where("node = 1")) == [(1, pytest.approx(root, rel=1e-9))]
 
 
+def test_solvers_leave_only_what_their_results_read(spark):
+    nodes = spark.range(5).select(F.col("id").alias("node"), (F.col("id") + 1.0).alias("constant"))
+    ring = nodes.selectExpr("node", "(node + 1) % 5 AS target", "0.5D AS coefficient")
+    assert set(scratch_left_by(spark, lambda: solve_fixed_point(ring, nodes))) == {"gains"}
+
+    def mirrored(vector):
+        return vector.withColumn("node", 4 - F.col("node"))
+
+    equations = nodes.withColumn("diagonal", F.lit(3.0))
+    assert scratch_left_by(spark, lambda: conjugate_gradient(equations, mirrored)) == ["descent"]
+
+
+@pytest.mark.parametrize("count", [0, 3, 500, 30_000])
+def test_a_few_ranges_cover_any_values(spark, count):
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (None,)][-count or 2 :], "id long")
+    values = spark.range(count).select(F.xxhash64("id").alias("id")).union(extremes)
+    ranges = lookups.near_values(values)
+    assert len(ranges) <= 64
+    assert values.where(lookups.in_ranges("id", ranges)).count() == values.dropna().count()
+
+
+def test_keys_are_matched_exactly_behind_an_overfull_filter(spark):
+    table = spark.range(3_000).select(F.nullif("id", F.lit(7)).alias("id"))
+    keys = table.where("id % 5 = 0 OR id IS NULL")
+    with session_settings(spark, AS_IF_LARGE), mock.patch.object(lookups, "_SIEVE_WORDS", 16):
+        assert_same_rows(rows(lookups.with_keys(table, keys)), rows(keys))
+        assert_same_rows(rows(lookups.without_keys(table, keys)), rows(table.where("id % 5 > 0")))
+
+
 def test_a_system_without_a_solution_is_an_error(spark):
     matrix = spark.createDataFrame([(0, 0, 1.0)], MATRIX)
     constants = spark.createDataFrame([(0, 1.0)], CONSTANTS)

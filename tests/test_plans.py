@@ -2,30 +2,26 @@
 
 import gzip
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from answerpace import fast_responders
+from answerpace.definitions import sql_definitions
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.pairs import kept_pairs
+from answerpace.quality import dump_audits
 from answerpace.registry import all_queries
 from answerpace.session import session_settings
 from answerpace.sources.dumps import ingest_users_xml
 from answerpace.sources.files import read_tables
+from tests.comparing import assert_same_rows, rows, run_sql, tuples
+from tests.measuring import AS_IF_LARGE, rows_scanned
 from tests.sites import at, frame, solved
 
 QUERIES = all_queries()
 
-# Spark's thresholds, scaled down so that test data counts as large.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-}
-
 # HotSpot does not compile longer methods, which makes them about six times slower.
 LONGEST_COMPILED_METHOD = 8_000
 
@@ -79,15 +75,46 @@ def test_branches_share_scans_or_stored_pairs(
     assert not re.search("Python|Broadcast|Cartesian", plan)
 
 
-@pytest.mark.parametrize(("copies", "sides"), [((2, 2), 0), ((300, 9), 2), ((9, 300), 2)])
-def test_copies_are_counted_only_if_either_side_has_many(spark, final_plan, copies, sides):
+@pytest.mark.parametrize("copies", [(1, 1), (300, 9), (9, 300)])
+def test_copies_are_counted_on_both_sides_however_many_there_are(spark, final_plan, copies):
     posts = [post for number in range(1, 2_000) for post in solved(number, 7)]
     posts += [post for post, count in zip(solved(0, 7), copies) for _ in range(count)]
     pairs = kept_pairs(frame(spark, "posts", posts))
-    assert len(set(re.findall(r"HashAggregate\(keys=\[(\w+)", final_plan(pairs)))) == sides
+    assert len(set(re.findall(r"HashAggregate\(keys=\[(\w+)", final_plan(pairs)))) == 2
     assert pairs.agg(F.sum("weight")).first()[0] == 1_999 + copies[0] * copies[1]
 
 
+def test_building_the_report_reads_nothing(spark, small_site):
+    tables = read_tables(spark, small_site, "posts", "users")
+    assert rows_scanned(spark, lambda: fast_responders(*tables)) == 0
+
+
+def test_untouched_posts_are_merged_without_a_shuffle(spark, small_site, final_plan):
+    merged = QUERIES["merge_post_changes"](spark, small_site)
+    untouched = final_plan(merged).split("FileScan")[0]
+    assert "BroadcastHashJoin" in untouched and "Exchange" not in untouched
+    expected = run_sql(small_site, sql_definitions()["merge_post_changes"])
+    assert_same_rows(rows(merged), tuples(expected))
+
+
+def test_the_key_audit_digests_only_repeated_ids(spark, small_site, final_plan):
+    plan = final_plan(QUERIES["key_integrity_audit"](spark, small_site))
+    assert "SortAggregate" not in plan
+    assert plan.index("sha2") < plan.index("LeftSemi")
+
+
+def test_the_line_audit_fetches_only_the_lines_of_repeated_ids(spark, small_site):
+    with mock.patch.object(dump_audits, "with_keys", wraps=dump_audits.with_keys) as fetch:
+        counts = rows(QUERIES["dump_line_audit"](spark, small_site), "verdict", "line_count")
+    repeated = sum(count for verdict, count in counts if verdict == "repeated_id")
+    assert fetch.call_args.args[1].count() == repeated > 0
+
+
+def test_frequent_item_sketches_merge_in_two_levels(spark, small_site, final_plan):
+    plan = final_plan(QUERIES["approx_frequent_responders"](spark, small_site))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, small_site, final_plan):
     plan = final_plan(QUERIES["fastest_by_tag"](spark, small_site))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
@@ -118,13 +145,16 @@ def test_an_answer_accepted_by_a_third_of_the_questions_is_split(spark, final_pl
     assert "skew=true" in final_plan(kept_pairs(posts).agg(F.sum("weight")))
 
 
-def test_a_gzip_dump_is_parsed_after_its_lines_are_dealt_out(spark, tmp_path, final_plan):
-    lines = "".join(f'<row Id="{number}" />\n' for number in range(100))
-    (tmp_path / "users.xml.gz").write_bytes(gzip.compress(lines.encode()))
+def test_only_the_gzip_files_of_a_dump_are_dealt_out_before_parsing(spark, tmp_path, final_plan):
+    lines = [f'<row Id="{number}" />\n' for number in range(200)]
+    (tmp_path / "users.xml.gz").write_bytes(gzip.compress("".join(lines[:100]).encode()))
+    (tmp_path / "users.xml").write_text("".join(lines[100:]))
     users = ingest_users_xml(spark, str(tmp_path))
     before_shuffle = final_plan(users).split("Exchange RoundRobinPartitioning")[1]
     assert "regexp_extract_all" not in before_shuffle
-    assert users.count() == 100
+    ids, tasks = zip(*sorted(rows(users, "id", F.spark_partition_id())))
+    assert ids == tuple(range(200))
+    assert (len(set(tasks[:100])), len(set(tasks[100:]))) == (32, 1)
 
 
 @pytest.mark.parametrize("name", ["ingest_posts_xml", "ingest_users_xml"])

@@ -18,7 +18,7 @@ from answerpace.plans.dump_report import dump_to_catalog_report, stage_answer_de
 from answerpace.plans.report import publish_report_tsv
 from answerpace.sources.catalog import scratch_database
 from answerpace.sources.dumps import ingest_posts_xml, ingest_users_xml
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
 from tests.sites import DAY, frame, solved
 
 # Both dumps are made up for the test.
@@ -189,7 +189,31 @@ def test_both_precisions_agree_on_whole_seconds_in_any_line_order(spark, dumps):
 def test_restaged_delays_replace_the_earlier_ones(spark, dumps, tmp_path):
     assert stage_answer_delays(spark, dumps[0], str(tmp_path / "delays")).count() == 10
     again = stage_answer_delays(spark, dumps[0], str(tmp_path / "delays"), min_delay_minutes=2)
-    assert sorted(rows(again)) == [(101, 180_000), (103, 300_000)]
+    plainly_read = spark.sparkContext.sequenceFile(str(tmp_path / "delays")).collect()
+    assert sorted(rows(again)) == sorted(plainly_read) == [(101, 180_000), (103, 300_000)]
+
+
+def test_unrelated_hot_keys_do_not_change_the_staged_delays(spark, dumps, tmp_path):
+    dangling = '<row PostTypeId="1" AcceptedAnswerId="-1" CreationDate="2020-01-01T00:00:00.000" />'
+
+    def staged(extra_lines):
+        Path(dumps[0]).write_text(POSTS_DUMP * 2 + f"{dangling}\n" * extra_lines)
+        fast_responders_from_xml(spark, *dumps, f"{tmp_path}/out")
+        return rows(spark.read.parquet(f"{tmp_path}/out-stage-1"))
+
+    assert_same_rows(staged(0), staged(2_000))
+
+
+def test_every_well_formed_row_element_is_loaded_into_the_catalog(spark, dumps, tmp_path):
+    others = POSTS_DUMP.replace('<row Id="1" ', '<row\tId="1" ').replace('"101"/>', '"101"></row>')
+    Path(dumps[0]).write_text(f'{others}<row/>\n<row></row>\n<row\tId="cut\n<rows Id="1"/>\n')
+    database, location = scratch_database(spark), f"{tmp_path}/tables"
+    report = rows(dump_to_catalog_report(spark, *dumps, database, location))
+    assert report[1:] == WHOLE_SECOND_REPORT[1:]
+    assert spark.table(f"{database}.posts").count() == 32
+    quarantine = spark.read.parquet(f"{location}/posts/part=quarantined")
+    assert rows(quarantine, "corrupt_line") == [('<row\tId="cut',)]
+    assert ingest_posts_xml(spark, dumps[0], decode_entities=True).count() == 29
 
 
 def test_reloading_dumps_loads_no_line_twice(spark, dumps, tmp_path):

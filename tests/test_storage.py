@@ -1,5 +1,6 @@
 """Writers, keyed tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from answerpace import workspace
 from answerpace.session import session_settings
-from answerpace.sources import sequence_files
+from answerpace.sources.batch_log import BatchLog
 from answerpace.sources.files import sink_split
 from answerpace.sources.keyed_table import KeyedTable
 from answerpace.sources.tsv import read_tsv, sink_tsv
@@ -28,25 +29,6 @@ def local(path):
     return Path(urlparse(path).path)
 
 
-def test_sequence_files_are_block_compressed_and_keep_all_values(spark, tmp_path):
-    records = [(1, None), (2**40, ""), (-(2**63), 'a\t"😀"\n'), (None, "no key"), (1, None)]
-    table, path = spark.createDataFrame(records, SCHEMA), str(tmp_path)
-    sequence_files.write_sequence_files(table, path, "key", "value")
-    assert_same_rows(rows(sequence_files.read_sequence_files(spark, path, table.schema)), records)
-    header = next(Path(sequence_files.current_generation(spark, path)).glob("part-*")).read_bytes()
-    compressed_in_blocks = b"org.apache.hadoop.io.Text\x01\x01"
-    assert header.startswith(b"SEQ") and compressed_in_blocks in header and b"SnappyCodec" in header
-
-
-def test_unfinished_sequence_files_are_not_read(spark, tmp_path):
-    table, path = spark.createDataFrame([(1, "a")], SCHEMA), str(tmp_path)
-    with pytest.raises(FileNotFoundError):
-        sequence_files.read_sequence_files(spark, path, table.schema)
-    sequence_files.write_sequence_files(table, path, "key", "value")
-    (tmp_path / "generation-000002").mkdir()
-    assert rows(sequence_files.read_sequence_files(spark, path, table.schema)) == [(1, "a")]
-
-
 @pytest.mark.parametrize(("single_file", "files"), [(True, 1), (False, 13)])
 def test_text_lines_keep_their_order_across_partitions(spark, tmp_path, single_file, files):
     numbers, path = spark.range(5_000, 0, -1, numPartitions=7), tmp_path / "out"
@@ -96,6 +78,57 @@ def test_failed_upsert_leaves_the_last_version_readable(spark, tmp_path):
     assert rows(table.read(), "value") == [("new",)] * 4
 
 
+def table_of_four_versions(spark, path, **options):
+    table = KeyedTable(spark, str(path), SCHEMA, ["key"], **options)
+    table.create(spark.range(10).selectExpr("id AS key", "'loaded' AS value"))
+    for version in (1, 2, 5):
+        table.upsert(version, spark.range(1).selectExpr(f"{version} AS key", "'changed' AS value"))
+    return table
+
+
+@pytest.mark.parametrize("lost", ["snapshot-000000", "delta-000002", "delta-000005"])
+def test_a_table_that_lost_a_folder_is_an_error(spark, tmp_path, lost):
+    table = table_of_four_versions(spark, tmp_path)
+    shutil.rmtree(tmp_path / lost)
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        table.read()
+
+
+def test_expiring_keeps_the_newest_version_whole_and_older_ones_fail(spark, tmp_path):
+    table = table_of_four_versions(spark, tmp_path, compact_after=2, indexes=["value"])
+    newest = rows(table.read())
+    assert [local(each).name for each in table.expirable([0])] == ["delta-000001", "delta-000002"]
+    for folder in table.expirable():
+        shutil.rmtree(folder)
+    assert_same_rows(rows(table.read()), newest)
+    changed = table.find("value", F.col("value") == "changed")
+    assert sorted(rows(changed, "key")) == [(1,), (2,), (5,)]
+    for version in (0, 1):
+        with pytest.raises(FileNotFoundError, match="is gone"):
+            table.read(version)
+
+
+def test_a_batch_log_takes_each_batch_once_and_reads_few_folders(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id long", sorted_by=("id",), fan_in=2)
+    assert (log.version(), rows(log.read())) == (-1, [])
+    for version in (0, 1, 1, 2, 3, 3, 4):
+        log.append(version, spark.range(3 * version, 3 * version + 3, numPartitions=1))
+    assert sorted(rows(log.read())) == [(n,) for n in range(15)]
+    assert sorted(rows(log.read(2))) == [(n,) for n in range(9)]
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 15
+    shutil.rmtree(tmp_path / "batch=2")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        log.read(2)
+
+
+def test_release_removes_only_materialized_tables(spark):
+    kept, spent = (workspace.materialize(spark.range(3), name) for name in ("kept", "spent"))
+    files = [local(table.inputFiles()[0]) for table in (kept, spent)]
+    workspace.release(spent, spent, kept.select("id"), spark.read.parquet(str(files[0].parent)))
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     kept = local(workspace.scratch_path(spark, "kept")).parent
     with workspace.scratch_scope():

@@ -1,21 +1,25 @@
 """Streaming jobs across restarts, replayed batches and late rows."""
 
 import os
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from answerpace.definitions import sql_definitions
+from answerpace.session import session_settings
 from answerpace.sources.files import read_table, table_path
 from answerpace.streaming.alerts import UnansweredAlerts
 from answerpace.streaming.change_feeds import ChangeWindows, LatestProfiles
 from answerpace.streaming.ingest import DumpIngest
 from answerpace.streaming.landing import watch_dump, watch_table
-from answerpace.streaming.pairs import LiveResponders, PairFeed
+from answerpace.streaming.pairs import LiveResponders, PairFeed, PairMatcher
 from answerpace.streaming.sessions import AnswerSessions
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
 from tests.failures import stopped_at
-from tests.sites import DAY, HOUR, MINUTE, answer, arrow_table, at, instant, question
+from tests.measuring import AS_IF_LARGE
+from tests.sites import DAY, HOUR, MINUTE, answer, arrow_table, at, frame, instant, question
 
 
 class Landing:
@@ -69,21 +73,39 @@ def test_pairs_complete_in_either_order_across_restarts(spark, tmp_path):
     assert after(question(1, 0, accepted=2)) == [(1, 19), (1, 19), (3, 900 * DAY)]
 
 
-def test_copies_are_stored_once_and_still_give_every_pair(spark, tmp_path):
+def test_a_stop_between_storing_and_pairing_a_batch_doubles_no_pair(spark, tmp_path):
     job, landing = PairFeed(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
-    query = job.start(landing.add([question(None, 0, 2)] * 500 + [answer(2, 60, 7)] * 501), 2)
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 2
-    assert rows(job.read().groupBy("question_id").count()) == [(None, 500 * 501)]
+    job.catch_up(landing.add([question(1, 0, accepted=2)]))
+    stream, append = landing.add([answer(2, 60, 7)]), job.pairs.append
+
+    def stop_once_written(version, pairs):
+        append(version, pairs)
+        raise RuntimeError("stopped on purpose")
 
+    for stop in (RuntimeError("stopped on purpose"), stop_once_written):
+        with mock.patch.object(job.pairs, "append", side_effect=stop):
+            with pytest.raises(Exception, match="stopped on purpose"):
+                job.catch_up(stream)
+    assert rows(job.catch_up(stream), "question_id", "delay_seconds") == [(1, 60)]
 
-def test_an_answer_accepted_by_very_many_questions_takes_few_state_rows(spark, tmp_path):
+
+def test_copies_are_stored_once_and_still_give_every_pair(spark, tmp_path):
     job, landing = PairFeed(spark, str(tmp_path / "job")), Landing(spark, tmp_path, "posts")
-    query = job.start(landing.add([question(n, -n, accepted=0) for n in range(1, 25_001)]), 2)
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 3
-    pairs = rows(job.catch_up(landing.add([answer(0, 0, 7)])), "question_id", "delay_seconds")
-    assert sorted(pairs) == [(n, n) for n in range(19, 25_001)]
+    pairs = job.catch_up(landing.add([question(None, 0, 2)] * 500 + [answer(2, 60, 7)] * 501))
+    assert job.matcher.seen.read().count() == 2
+    assert rows(pairs.groupBy("question_id").count()) == [(None, 500 * 501)]
+
+
+def test_the_questions_of_a_very_common_answer_are_spread_over_tasks(spark, tmp_path):
+    asked = [question(n, -n, accepted=0 if n % 3 == 0 else -n) for n in range(1, 60_000)]
+    matcher = PairMatcher(spark, str(tmp_path))
+    with session_settings(spark, AS_IF_LARGE):
+        matcher.completed_by(frame(spark, "posts", asked), 0)
+        pairs = matcher.completed_by(frame(spark, "posts", [answer(0, 0, 7)]), 1)
+        delays, tasks = zip(*sorted(rows(pairs, "delay_seconds", F.spark_partition_id())))
+    files = rows(matcher.seen.batch(0).where("answer_id = 0"), F.input_file_name())
+    assert delays == tuple(range(21, 60_000, 3))
+    assert len(set(files)) > 8 and len(set(tasks)) > 2
 
 
 def test_alerts_follow_the_posts_clock_and_are_withdrawn(spark, tmp_path):
