@@ -38,10 +38,13 @@ _SYMBOLS = len(ALPHABET) + 1
 _SYMBOL_OF = np.zeros(256, np.int64)
 _SYMBOL_OF[list(ALPHABET.encode())] = np.arange(1, _SYMBOLS)
 
-# How many observations the next shorter context is worth when a context is smoothed.
+# In smoothing, the next shorter context counts as this many observations, plus a share of the
+# context's own. The share keeps often repeated words from ruling out all others.
 _PRIOR_WEIGHT = 100
+_PRIOR_SHARE = 0.2
 _WORDS_PER_SAMPLE = 4
-_SAMPLES_PER_TEXT = 8
+_SAMPLES_PER_TEXT = 4
+_CODE_SAMPLES = 12_000
 _RANDOM_LENGTH = 32
 
 
@@ -95,22 +98,25 @@ def labelled_samples(docs: DataFrame, max_documents: int = 3_000) -> DataFrame:
     """Training samples for a corpus in which nobody has labelled any.
 
     Ordinary samples are words from at most ``max_documents`` texts and from ``CODE_WORDS``, joined
-    in the usual styles of identifiers. Random samples are digests, written in the usual alphabets
-    of keys. Texts without words contribute code words only.
+    in the usual styles of identifiers, with some numbers, dates and table rules. Random samples
+    are digests, written in the usual alphabets of keys. Texts without words give no samples, and
+    an empty corpus still gives those of code.
     """
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\b([A-Za-z]{2,30})\b"))
-    seeded = (
+    words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,30})\b"))
+    from_texts = (
         bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
         .select("draw", words.alias("words"))
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_SAMPLES_PER_TEXT))))
+        .where(F.size("words") >= F.col("turn"))
     )
-    from_text = (F.col("turn") % 2 == 0) & (F.size("words") > 0)
-    pool = F.when(from_text, F.col("words")).otherwise(F.split(F.lit(" ".join(CODE_WORDS)), " "))
-    phrase = F.concat_ws(" ", *[_pick(pool, f"word {each}") for each in range(_WORDS_PER_SAMPLE)])
-    parts = seeded.select(
+    from_code = docs.sparkSession.range(_CODE_SAMPLES, numPartitions=1).select(
+        "id", F.split(F.lit(" ".join(CODE_WORDS)), " "), F.lit(0)
+    )
+    picked = [_pick(F.col("words"), f"word {each}") for each in range(_WORDS_PER_SAMPLE)]
+    parts = from_texts.union(from_code).select(
         "draw",
         "turn",
-        F.lower(phrase).alias("phrase"),
+        F.lower(F.concat_ws(" ", *picked)).alias("phrase"),
         F.sha2(F.concat_ws(" ", "draw", "turn"), 384).alias("digest"),
     )
     both = F.create_map(F.lit(False), _identifier(), F.lit(True), _random_string())
@@ -131,11 +137,21 @@ def _identifier() -> Column:
         (F.upper(phrase), "_"),
     ]
     names = [F.replace(words, F.lit(" "), F.lit(joint)) for words, joint in styles]
-    number = F.pmod(F.xxhash64("digest"), F.lit(20_000)).cast("int")
-    date = F.date_from_unix_date(number).cast("string")
-    endings = [number.cast("string"), F.format_string("_%d", number), F.concat(F.lit("-"), date)]
-    ending = _pick(F.array(*endings, *[F.lit("")] * 7), "ending")
-    return F.concat(_pick(F.array(*names), "style"), ending)
+    name, digits = _pick(F.array(*names), "style"), F.pmod(F.xxhash64("digest"), F.lit(10**18))
+    day = (digits % 20_000).cast("int")
+    date = F.replace(F.date_from_unix_date(day), F.lit("-"), _pick(F.lit([*"-/_", ""]), "date"))
+    rule = F.repeat(_pick(F.lit([*"--_/+"]), "rule"), day % 12 + 1)
+    forms = [
+        F.concat(name, day),
+        F.concat_ws(" ", name, date),
+        F.concat_ws(" ", date, name, day % 100),
+        F.format_string("  %s  ", name),
+        F.format_string("+%s+%s+", rule, rule),
+        digits.cast("string"),
+    ]
+    # Most picks fall beyond the forms and leave the name as it is.
+    form = _pick(F.array(*forms, *[F.lit(None)] * 2 * len(forms)), "form")
+    return F.coalesce(F.replace(form, F.lit(" "), _pick(F.lit([*"-/_"]), "joint")), name)
 
 
 def _random_string() -> Column:
@@ -162,7 +178,9 @@ def _pick(choices: Column, purpose: str) -> Column:
 def _transition_probabilities(counts: np.ndarray) -> np.ndarray:
     """The distribution of the last symbol given the others, smoothed by shorter contexts."""
     shorter = _transition_probabilities(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _SYMBOLS
-    return (counts + _PRIOR_WEIGHT * shorter) / (counts.sum(-1, keepdims=True) + _PRIOR_WEIGHT)
+    totals = counts.sum(axis=-1, keepdims=True)
+    prior = _PRIOR_WEIGHT + _PRIOR_SHARE * totals
+    return (counts + prior * shorter) / (totals + prior)
 
 
 def _symbols(text: str) -> np.ndarray:

@@ -86,6 +86,11 @@ def test_unseen_identifiers_are_left_alone(model):
     assert len(names) > 100 and model.is_random(names).mean() <= 0.01
 
 
+def test_rules_paths_and_dates_are_left_alone(model):
+    others = ["-" * 70, "+-----+---------+", "org/2021/05/how-to-bake-bread", "2023-01-05/2023-02-11"]
+    assert not model.is_random(others).any()
+
+
 def test_the_model_flags_no_word_of_ordinary_prose(spark, large_site, model):
     spans = queries.read_documents(spark, large_site).select(F.inline(secret_spans("text", model)))
     assert spans.where("kind = 'random'").count() == 0
@@ -94,9 +99,12 @@ def test_the_model_flags_no_word_of_ordinary_prose(spark, large_site, model):
 def test_the_ratio_is_that_of_the_smoothed_counts(spark):
     samples = [("aa", True), ("b", False), (None, True), ("zzz", None)]
     trained = train_randomness_model(spark.createDataFrame(samples, ["sample", "is_random"]))
-    as_random, as_ordinary = (2 + 100 / 67) / 102, 100 / 67 / 101
-    for _ in range(2):
-        as_random, as_ordinary = (1 + 100 * as_random) / 101, 100 * as_ordinary / 101
+
+    def smoothed(count, total, shorter):
+        return (count + (100 + total / 5) * shorter) / (total + 100 + total / 5)
+
+    as_random = smoothed(1, 1, smoothed(1, 1, smoothed(2, 2, 1 / 67)))
+    as_ordinary = smoothed(0, 1, smoothed(0, 1, smoothed(0, 1, 1 / 67)))
     ratios = trained.log_likelihood_ratios(["ab", "a", ""])
     assert ratios[1:] == pytest.approx([math.log(as_random / as_ordinary), 0])
 
@@ -117,3 +125,8 @@ def test_the_model_adds_only_what_no_pattern_covers(spark, model):
     docs = documents(spark, [(1, f"😀 {BARE_KEY} secret: {BARE_KEY}")])
     spans = rows(docs.select(F.inline(secret_spans("text", model))))
     assert spans == [("random", 2, 30), ("assign", 31, 67)]
+
+
+def test_an_empty_corpus_still_trains_a_usable_model(spark):
+    model = train_randomness_model(labelled_samples(documents(spark, [])))
+    assert model.is_random([BARE_KEY, "createOrReplaceTempView"]).tolist() == [True, False]
