@@ -54,6 +54,8 @@ class WordCache:
         edges = _word_edges(data, offsets)
         words = split_bytes(data, edges).dictionary_encode()
         ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        # Arrow would hold on to the hash tables and the former cache, a third of a worker's memory.
+        pa.default_memory_pool().release_unused()
         return split_bytes(ids, id_offsets[np.searchsorted(edges, offsets)]).cast(pa.binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
