@@ -3,8 +3,8 @@
 Similar texts get fingerprints that differ in few bits. Equal fingerprints are merged first. The
 distinct ones are put into buckets by blocks of their bits, such that any two within the radius
 share a bucket (Manku, Jain and Das Sarma, 2007). A bucket is cut into shards of bounded size, and
-each shard becomes a BK-tree. A tree is searched for its own members where it was built, and is
-broadcast to the other shards of its bucket. No link is missed.
+each shard becomes a BK-tree. A bucket's trees are broadcast to all of its shards; the tree of a
+bucket with one shard is searched where it was built. The components are exact.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from answerpace.functions.columns import ColumnOrName
+from answerpace.graph.components import component_labels
 from answerpace.llm.batches import expose_package, map_texts, slices
 from answerpace.llm.bk_trees import BITS, plant_trees, search_trees
 from answerpace.llm.clusters import DisjointSets, with_component_id
@@ -25,7 +26,7 @@ from answerpace.llm.tables import unwrap_rows, wrap_rows
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import first_per_group
 from answerpace.session import shuffle_partitions
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize, release
 
 HASH_SEED = 42
 SHARD_SIZE = 512
@@ -33,6 +34,7 @@ SHARD_SIZE = 512
 MAX_BROADCAST_NODES = 2_000_000
 
 _MAX_KEY_BLOCKS = 4
+_WAVE_GROWTH = 4
 _NODES_AT_ONCE = 1 << 18
 
 
@@ -117,43 +119,89 @@ def _linked_nodes(rows: DataFrame, id_column: str, radius: int, shard_size: int)
     expose_package(rows.sparkSession)
     nodes = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(id_column).alias("least_id"))
     nodes = materialize(nodes, "nodes")
-    searches = _searches(nodes, bucket_masks(nodes.count(), radius, shard_size), shard_size)
-    edges = searches.mapInArrow(partial(_spanning_edges, radius=radius), "one long, other long")
-    return with_component_id(nodes, materialize(edges.distinct(), "edges"))
+    edges = _edges(nodes, bucket_masks(nodes.count(), radius, shard_size), radius, shard_size)
+    return with_component_id(nodes, edges)
 
 
-def _searches(nodes: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    """Rows of a tree and the ``probes`` to look up in it, covering all pairs within buckets."""
+def _edges(nodes: DataFrame, masks: list[int], radius: int, shard_size: int) -> DataFrame:
+    """Few edges that connect the same nodes as all pairs within the radius would."""
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > shard_size)
-    crowded = materialize(sizes.withColumn("shards", F.ceil(F.col("count") / shard_size)), "sizes")
-    crowded_nodes = crowded.agg(F.sum("count")).first()[0] or 0
+    shards = F.ceil(F.count("*") / shard_size).cast("int").alias("shards")
+    crowded = materialize(entries.groupBy("bucket").agg(shards).where("shards > 1"), "crowded")
 
     roomy = join_skewed(entries, crowded, ["bucket"], "left_anti").withColumn("shard", F.lit(0))
-    alone = _trees(roomy, min_nodes=2).select("nodes", "codes", F.col("nodes").alias("probes"))
-    if not crowded_nodes:
-        return alone
-
-    shard = F.pmod(F.xxhash64("node"), F.col("shards")).cast("int")
-    split = join_skewed(entries, crowded, ["bucket"]).withColumn("shard", shard)
-    trees = materialize(_trees(split, min_nodes=1), "trees")
-    visits = trees.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
-        F.col("nodes").alias("probes"),
-    ).repartition(shuffle_partitions(nodes.sparkSession), "bucket", "shard", F.get("probes", 0))
-    sent = F.broadcast(trees) if crowded_nodes <= MAX_BROADCAST_NODES else trees
-    return alone.union(join_skewed(visits, sent, ["bucket", "shard"]).select(alone.columns))
-
-
-def _trees(entries: DataFrame, min_nodes: int) -> DataFrame:
-    return (
-        entries.groupBy("bucket", "shard")
-        .agg(F.collect_set("node").alias("nodes"))
-        .where(F.size("nodes") >= min_nodes)
-        .mapInArrow(_plant, "bucket long, shard int, nodes array<long>, codes array<int>")
+    trees = _trees(_shards(roomy).where(F.size("nodes") > 1))
+    edges = materialize(_search(trees.withColumn("probes", F.col("nodes")), radius), "edges")
+    if crowded.isEmpty():
+        return edges
+    shard = F.pmod(F.hash("node"), F.col("shards"))
+    members = join_skewed(entries, crowded, ["bucket"]).withColumn("shard", shard)
+    return _with_crowd_edges(edges, materialize(members, "members"), radius)
+
+
+def _with_crowd_edges(edges: DataFrame, members: DataFrame, radius: int) -> DataFrame:
+    """Add the edges of the buckets with several shards, sending their trees out in growing waves.
+
+    A crowd is mostly one group of near copies, whose members soon find a link to it. Links among
+    them would add nothing, so only the members that are still outside search the next wave.
+    """
+    trees = materialize(_trees(_shards(members)), "trees")
+    most_shards = members.agg(F.max("shards")).first()[0]
+    probes, anchors, wave = members, None, range(_WAVE_GROWTH)
+    while True:
+        found = _search(_wave_searches(probes, trees, wave), radius)
+        spent, edges = edges, materialize(edges.union(found), "edges")
+        release(spent)
+        if wave.stop >= most_shards:
+            return edges
+        wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+
+        waiting = members.where(F.col("shards") > wave.start)
+        labelled = waiting.join(component_labels(edges), "node", "left")
+        labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")), "groups")
+        # The group is known by one fixed member, so it is the same group in every wave.
+        if anchors is None:
+            anchors = _one_of_largest_group(labelled)
+        inside = labelled.join(anchors, ["bucket", "node"]).select("bucket", "label")
+        probes = join_skewed(labelled, inside, ["bucket", "label"], "left_anti")
+
+
+def _one_of_largest_group(labelled: DataFrame) -> DataFrame:
+    groups = labelled.groupBy("bucket", "label").agg(
+        F.struct(F.count("*"), F.min("node").alias("node")).alias("group")
     )
+    return groups.groupBy("bucket").agg(F.max("group")["node"].alias("node"))
+
+
+def _wave_searches(probes: DataFrame, trees: DataFrame, wave: range) -> DataFrame:
+    """Each shard's ``probes`` beside each tree of its bucket whose number is in the wave."""
+    trees = trees.where(F.col("shard").between(wave.start, wave.stop - 1))
+    if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= MAX_BROADCAST_NODES:
+        trees = F.broadcast(trees)
+    numbers = F.sequence(F.lit(wave.start), F.least("shards", F.lit(wave.stop)) - 1)
+    visits = (
+        _shards(probes, "shards")
+        .select("bucket", F.explode(numbers).alias("shard"), F.col("nodes").alias("probes"))
+        .repartition(shuffle_partitions(trees.sparkSession), "shard", F.array_min("probes"))
+    )
+    return join_skewed(visits, trees, ["bucket", "shard"])
+
+
+def _shards(entries: DataFrame, *carried: str) -> DataFrame:
+    return entries.groupBy("bucket", "shard", *carried).agg(F.collect_list("node").alias("nodes"))
+
+
+def _trees(shards: DataFrame) -> DataFrame:
+    return shards.mapInArrow(_plant, "bucket long, shard int, nodes array<long>, codes array<int>")
+
+
+def _search(searches: DataFrame, radius: int) -> DataFrame:
+    """The edges that the searches find. Which they are depends on the order of a task's rows.
+
+    They must therefore be stored before any shuffle, where a retried task could mix two attempts.
+    """
+    return searches.mapInArrow(partial(_spanning_edges, radius=radius), "one long, other long")
 
 
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,17 @@ def test_crowded_buckets_are_sharded_without_losing_links(spark, written_plans,
     assert ("BroadcastExchange" in "".join(written_plans)) == is_broadcast
 
 
+def test_members_that_have_joined_a_crowd_search_no_further_trees(spark):
+    rng = random.Random(4)
+    values = list({flipped(rng, 0, rng.randrange(7), among=24) for _ in range(4_000)})
+    table = spark.createDataFrame(pa.table({"id": range(len(values)), "fingerprint": values}))
+    with mock.patch.object(simhash, "_wave_searches", wraps=simhash._wave_searches) as waves:
+        result = rows(simhash.fingerprint_components(table, "id", 4, 64), "id", "component_id")
+    assert sorted(result) == list(enumerate(least_reachable(range(len(values)), within(values, 4))))
+    first, *later = [call.args[0].count() for call in waves.call_args_list]
+    assert later and sum(later) < first / 20
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     long, other, nameless = (prose(rng, 3_000) for _ in range(3))
