@@ -65,8 +65,8 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from the model."""
-    docs = read_documents(spark, data_dir)
-    scored = quality.classify_quality(docs, quality_model(docs, data_dir))
+    model = quality_model(spark, data_dir)
+    scored = quality.classify_quality(read_documents(spark, data_dir), model)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -148,10 +148,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """A model fitted to a folder's labels, but for the quarter that is held out to judge it."""
-    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
-    return quality.fit_quality_model(docs, labels.where(~_is_held_out()))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_is_held_out())
+    return quality.fit_quality_model(read_documents(spark, data_dir), labels)
 
 
 def sequence_manifest(docs: DataFrame) -> DataFrame:
