@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns of ``documents``. Between stages the documents are written to the
-cluster's shared folder, so a lost executor never costs more than the stage at hand.
+cluster's shared folder, so a lost executor never costs more than the stage at hand. Null and
+repeated ids, repeated rows and extra columns are treated as each stage's operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,12 @@ from answerpace.llm.queries import quality_model, read_documents, sequence_manif
 from answerpace.llm.randomness import labelled_samples, train_randomness_model
 from answerpace.llm.secret_scan import redact_secrets
 from answerpace.llm.simhash import drop_near_duplicates
-from answerpace.workspace import materialize
+from answerpace.workspace import materialize_only, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the folder's labels rejects."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir))
+    """Drop what a classifier fitted to the folder's labels rejects. Null is judged as empty."""
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. No documents give no rows."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        spent, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir), name)
+        release(spent)
     return docs
 
 
