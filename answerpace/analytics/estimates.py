@@ -71,6 +71,8 @@ def frequent_responders(posts: DataFrame, min_share: float = 0.001) -> DataFrame
         .select("owneruserid", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("answers"))
+        # With a key, no answers give no group. Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("answers").alias("total_answers"))
         .select(F.inline("top").alias("owneruserid", "estimated_answers"), "total_answers")
         .where(F.col("estimated_answers") >= 0.75 * min_share * F.col("total_answers"))

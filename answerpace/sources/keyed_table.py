@@ -56,7 +56,7 @@ class KeyedTable:
         """Store ``rows`` as version 0 unless the table exists. Keys may repeat or be null."""
         if self.version() < 0:
             self._write_snapshot(rows.to(self.schema), 0)
-            self._commit(0, -1)
+            touch(self.spark, self._log_entry(0, -1))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Replace the rows of each key in ``rows``, unless the table has reached ``version``.
@@ -72,7 +72,7 @@ class KeyedTable:
         marks = {"is_removed": removed.eqNullSafe(True), "_version": F.lit(version)}
         changes = rows.withColumns(marks).to(self._delta_schema())
         self._write(changes.sortWithinPartitions(self.keys), "delta", version)
-        self._commit(version, previous)
+        touch(self.spark, self._log_entry(version, previous))
         if len(deltas) + 1 >= self.compact_after:
             self.compact()
 
@@ -106,15 +106,16 @@ class KeyedTable:
             self._write_snapshot(self.read(max(deltas)), max(deltas))
 
     def expirable(self, keep: Sequence[int] = ()) -> list[str]:
-        """The folders that neither the newest version nor any version in ``keep`` needs."""
-        newest = self.version()
-        needed = {self._folder("delta", newest)}
+        """The folders and log entries that neither the newest version nor any in ``keep`` needs."""
+        log = self._log()
+        newest = max(log, default=-1)
+        needed = {self._folder("delta", newest): newest}
         for snapshot, deltas in map(self._parts, [newest, *keep]):
-            needed.update(self._folder(kind, n) for n in snapshot for kind in self._copies())
-            needed.update(self._folder("delta", number) for number in deltas)
-        matches = map(_FOLDER.fullmatch, child_names(self.spark, self.path))
-        folders = [f"{self.path}/{each[0]}" for each in matches if each and int(each[1]) <= newest]
-        return [folder for folder in folders if folder not in needed]
+            needed |= {self._folder(kind, n): n for n in snapshot for kind in self._copies()}
+            needed |= {self._folder("delta", n): n for n in deltas}
+        folders = [path for path, n in self._stored().items() if n <= newest and path not in needed]
+        oldest = min(needed.values())
+        return folders + [self._log_entry(n, log[n]) for n in sorted(log) if n < oldest]
 
     def _merged(self, source: str, condition: Column, version: int | None) -> DataFrame:
         snapshot, deltas = self._parts(version)
@@ -146,10 +147,19 @@ class KeyedTable:
     def _log(self) -> dict[int, int]:
         """Each version, with the one before it or -1."""
         entries = map(_LOG_ENTRY.fullmatch, child_names(self.spark, f"{self.path}/_log"))
-        return {int(entry[1]): int(entry[2]) for entry in entries if entry}
+        log = {int(entry[1]): int(entry[2]) for entry in entries if entry}
+        # A stop can leave one version unlogged, but not several.
+        if not log and len(set(self._stored().values())) > 1:
+            raise FileNotFoundError(f"The log of {self.path} is needed, but is gone")
+        return log
+
+    def _log_entry(self, version: int, previous: int) -> str:
+        return f"{self.path}/_log/{version}-after-{previous}"
 
-    def _commit(self, version: int, previous: int) -> None:
-        touch(self.spark, f"{self.path}/_log/{version}-after-{previous}")
+    def _stored(self) -> dict[str, int]:
+        """Each folder of the table, complete or not, with its version."""
+        matches = map(_FOLDER.fullmatch, child_names(self.spark, self.path))
+        return {f"{self.path}/{match[0]}": int(match[1]) for match in matches if match}
 
     def _copies(self) -> list[str]:
         return ["snapshot", *[f"by-{column}" for column in self.indexes]]

@@ -92,7 +92,8 @@ def test_delays_from_any_writer_are_summarized(spark, tmp_path):
     delays = [(7, "P\x0060000\0"), (7, "P\x00180000\0"), (8, "P\x0030000\0"), (9, "P\x0030000\0")]
     spark.sparkContext.parallelize(delays, 2).saveAsSequenceFile(f"{tmp_path}/delays")
     people = [{"id": 7}, {"id": 8, "displayname": "a\0b"}, {"id": 8}, {"id": 9}]
-    exchange.summarize_delays(frame(spark, "users", people), f"{tmp_path}/delays", f"{tmp_path}/out")
+    users = frame(spark, "users", people)
+    exchange.summarize_delays(users, f"{tmp_path}/delays", f"{tmp_path}/out")
     expected = [(0.5, "8\0ab\x002\0"), (2.0, "7\0\x002\0")]
     assert plainly_read(spark, tmp_path / "out") == expected
 

@@ -67,7 +67,8 @@ def test_a_batch_of_one_change_reads_a_small_part_of_the_stored_posts(spark, tmp
     report = IncrementalReport(spark, str(tmp_path), frame(spark, "users", [{"id": 0}]))
     report.create(posts)
     slower = change(1, 0, answer(threads.first()["first"] + 1, 180, owner=0))
-    assert rows_scanned(spark, lambda: report.apply(frame(spark, "post_changes", [slower]))) < 30_000
+    batch = frame(spark, "post_changes", [slower])
+    assert 0 < rows_scanned(spark, lambda: report.apply(batch)) < 30_000
     assert rows(report.read().drop("displayname")) == [(0, 2.0, 2, 2)]
 
 

@@ -112,7 +112,7 @@ def test_the_line_audit_fetches_only_the_lines_of_repeated_ids(spark, small_site
 
 def test_frequent_item_sketches_merge_in_two_levels(spark, small_site, final_plan):
     plan = final_plan(QUERIES["approx_frequent_responders"](spark, small_site))
-    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["0", "merger"]
 
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, small_site, final_plan):

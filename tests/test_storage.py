@@ -86,7 +86,7 @@ def table_of_four_versions(spark, path, **options):
     return table
 
 
-@pytest.mark.parametrize("lost", ["snapshot-000000", "delta-000002", "delta-000005"])
+@pytest.mark.parametrize("lost", ["snapshot-000000", "delta-000002", "delta-000005", "_log"])
 def test_a_table_that_lost_a_folder_is_an_error(spark, tmp_path, lost):
     table = table_of_four_versions(spark, tmp_path)
     shutil.rmtree(tmp_path / lost)
@@ -98,8 +98,8 @@ def test_expiring_keeps_the_newest_version_whole_and_older_ones_fail(spark, tmp_
     table = table_of_four_versions(spark, tmp_path, compact_after=2, indexes=["value"])
     newest = rows(table.read())
     assert [local(each).name for each in table.expirable([0])] == ["delta-000001", "delta-000002"]
-    for folder in table.expirable():
-        shutil.rmtree(folder)
+    for path in map(Path, table.expirable()):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
     assert_same_rows(rows(table.read()), newest)
     changed = table.find("value", F.col("value") == "changed")
     assert sorted(rows(changed, "key")) == [(1,), (2,), (5,)]
