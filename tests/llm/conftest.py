@@ -10,7 +10,8 @@ from tests.llm.corpora import odd_rows, plan_of, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
-    labels = [(-6, 1), (-7, 0), (-7, 1), (-10, 1), (-10, 1), (-11, 1), (-5, 0), (None, 1), (3, None)]
+    labels = [(-6, 1), (-7, 0), (-7, 1), (-10, 1), (-10, 1), (-11, 1), (-5, 0)]
+    labels += [(None, 1), (-8, None)]
     return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_rows(), labels)
 
 

@@ -17,6 +17,7 @@ from answerpace.llm.winnowing import GUARANTEE, FoldedTexts
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, prose, stored
 
+WORDS = st.text("abc", max_size=14)
 NOTICES = {
     "licensed under the GNU General Public License, version 3": "GPL-3.0",
     "Licensed under the Apache License, Version 2.0": "Apache-2.0",
@@ -107,7 +108,7 @@ def test_a_shared_run_always_gives_a_shared_fingerprint():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc", max_size=9), st.text("abc", max_size=14), st.integers(-9, 9), st.integers(1, 24))
+@given(WORDS, WORDS, st.integers(-9, 9), st.integers(1, 24))
 def test_banded_alignment_matches_the_full_table(template, text, lowest, width):
     band, table = range(lowest, lowest + width), Counter()
     for i, wanted in enumerate(template):

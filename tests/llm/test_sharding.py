@@ -13,7 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from answerpace.llm import queries
-from answerpace.llm.sharding import assign_shards, minimax_cuts, text_digest, text_size, write_shards
+from answerpace.llm.sharding import (
+    assign_shards,
+    minimax_cuts,
+    text_digest,
+    text_size,
+    write_shards,
+)
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, stored
 
@@ -52,7 +58,7 @@ def test_query_gives_the_optimal_cut_of_whole_groups(spark, corpus):
 
 
 @pytest.mark.parametrize(
-    ("count", "shards", "tail"), [(600, 7, 3.0), (600, 16, 0.9), (40, 5, 0.4), (3, 8, 1.0), (9, 1, 1)]
+    ("count", "shards", "tail"), [(600, 7, 3), (600, 16, 0.9), (40, 5, 0.4), (3, 8, 1), (9, 1, 1)]
 )
 def test_cuts_are_optimal_though_few_groups_are_fetched(spark, count, shards, tail):
     rng = random.Random(count + shards)
