@@ -28,7 +28,7 @@ PATTERNS = {
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
-    "random": (r"([A-Za-z0-9+/_-]{16,})={0,2}", 16),
+    "random": (r"([A-Za-z0-9+/_-]{16,}={0,2})", 16),
 }
 MODEL_KIND = "random"
 PATTERN_KINDS = [kind for kind in PATTERNS if kind != MODEL_KIND]
@@ -46,8 +46,8 @@ def secret_spans(text: ColumnOrName, model: RandomnessModel) -> Column:
     """The secrets of a whole text, as an array of ``kind``, ``start`` and ``end``.
 
     Positions are code points from 0, and the end is exclusive. Spans are ordered by start and then
-    by kind. An assignment's span includes its name. Different patterns may overlap, while the
-    model only adds what no pattern covers. A null or empty text has no secrets.
+    by kind. An assignment's span is its value. Different patterns may overlap, while the model
+    only adds what no pattern covers. A null or empty text has no secrets.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
@@ -77,10 +77,10 @@ def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[_Span]]:
     for kind in PATTERNS:
         matches = list(_matches(texts, kind))
         if kind == MODEL_KIND:
-            verdicts = model.is_random([match[1] for _, match in matches])
+            verdicts = model.is_random([match[1].rstrip("=") for _, match in matches])
             matches = [each for each, is_random in zip(matches, verdicts) if is_random]
         for row, match in matches:
-            found[row].append(_Span(kind, *match.span()))
+            found[row].append(_Span(kind, *match.span(1)))
     return [list(_in_order(spans)) for spans in found]
 
 

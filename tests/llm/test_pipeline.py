@@ -26,7 +26,7 @@ def test_each_stage_does_its_part_and_no_more(spark, tmp_path):
     data_dir = write_corpus(tmp_path, records, labels)
 
     stripped = clean | {50: texts[50]}
-    redacted = clean | {50: f"{clean[50]} [REDACTED]"}
+    redacted = clean | {50: f"{clean[50]} password=[REDACTED]"}
     docs = read_documents(spark, data_dir)
     for (name, stage), expected in zip(
         corpus_pipeline.STAGES, [texts | copies, stripped | copies, stripped, redacted]

@@ -35,7 +35,8 @@ def plain_findings(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
-    spans = sorted([(kind, *m.span()) for kind in kinds for m in kinds[kind]], key=lambda s: s[1])
+    spans = [(kind, *m.span(2 if kind == "assign" else 0)) for kind in kinds for m in kinds[kind]]
+    spans.sort(key=lambda span: span[1])
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     return *map(len, kinds.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
 
@@ -112,7 +113,7 @@ def test_the_ratio_is_that_of_the_smoothed_counts(spark):
 
 def test_redaction_removes_secrets_and_nothing_else(spark, model):
     cases = [
-        (f'é😀 token = "{"0f" * 20}" ok', 'é😀 [REDACTED]" ok'),
+        (f'é😀 token = "{"0f" * 20}" ok', 'é😀 token = "[REDACTED]" ok'),
         (f"key {BARE_KEY}, AKIA{'Q7' * 8}.", "key [REDACTED], [REDACTED]."),
         ("filler " * 200_000 + BARE_KEY, "filler " * 200_000 + "[REDACTED]"),
         *[(same, same) for same in ("password: short", "createOrReplaceTempView", "", None)],
@@ -125,7 +126,7 @@ def test_redaction_removes_secrets_and_nothing_else(spark, model):
 def test_the_model_adds_only_what_no_pattern_covers(spark, model):
     docs = documents(spark, [(1, f"😀 {BARE_KEY} secret: {BARE_KEY}")])
     spans = rows(docs.select(F.inline(secret_spans("text", model))))
-    assert spans == [("random", 2, 30), ("assign", 31, 67)]
+    assert spans == [("random", 2, 30), ("assign", 39, 67)]
 
 
 def test_an_empty_corpus_still_trains_a_usable_model(spark):
