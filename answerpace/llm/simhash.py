@@ -70,14 +70,18 @@ def drop_near_duplicates(
 
     It is the one with the smallest id. Rows without an id come last, and hashes settle ties.
     """
-    rank = F.struct(
-        F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    keys = {
+        "anonymous": F.isnull("doc_id"),
+        "doc_id": F.coalesce("doc_id", F.lit(0)),
+        "text_hash": F.xxhash64("text"),
+    }
+    rank = F.struct(*[column.alias(name) for name, column in keys.items()])
     rows = docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint"))
     nodes = _linked_nodes(rows, "rank", max_distance, SHARD_SIZE)
-    keepers = nodes.where(F.col("least_id") == F.col("component_id"))
-    unique = first_per_group(wrap_rows(docs, rank=rank), ["rank"], ["rank"], 1)
-    return unwrap_rows(unique.join(keepers, F.col("rank") == F.col("least_id"), "left_semi"))
+    keepers = nodes.where(F.col("least_id") == F.col("component_id")).select("least_id.*")
+    # Dropping repeated rows and joining use the same keys, so the texts are shuffled once.
+    unique = first_per_group(wrap_rows(docs, **keys), list(keys), ["doc_id"], 1)
+    return unwrap_rows(unique.join(keepers, list(keys), "left_semi"))
 
 
 def fingerprint_components(

@@ -16,7 +16,7 @@ from answerpace.llm import bk_trees, queries, simhash
 from answerpace.llm.clusters import DisjointSets
 from answerpace.session import session_settings
 from tests.comparing import assert_same_rows, rows
-from tests.llm.corpora import CLASHING, documents, least_reachable, prose, stored
+from tests.llm.corpora import CLASHING, documents, least_reachable, plan_of, prose, stored
 
 
 def plain_fingerprint(text):
@@ -90,7 +90,7 @@ def test_neighbours_share_a_bucket_at_every_corpus_size(count, masks):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
-def test_crowded_buckets_are_sharded_without_losing_links(spark, written_plans, limit, is_broadcast):
+def test_sharding_a_crowded_bucket_loses_no_link(spark, written_plans, limit, is_broadcast):
     values = clustered_fingerprints(random.Random(2))
     signed = np.array(values, np.uint64).view(np.int64)
     table = spark.createDataFrame(pa.table({"id": range(len(values)), "fingerprint": signed}))
@@ -118,10 +118,12 @@ def test_members_that_have_joined_a_crowd_search_no_further_trees(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     long, other, nameless = (prose(rng, 3_000) for _ in range(3))
-    kept = [(2, long + " appended"), (4, other), (4, "same id, other text"), (None, nameless), (7, "")]
+    kept = [(2, long + " appended"), (4, other), (4, "the same id"), (None, nameless), (7, "")]
     dropped = [(3, long), (None, long), (4, other), (5, other), (8, None), (None, nameless)]
     docs = documents(spark, dropped + kept)
-    result = simhash.drop_near_duplicates(docs)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = simhash.drop_near_duplicates(docs)
+        assert plan_of(result).split("RoundRobin")[0].count("Exchange hashpartitioning") == 1
     assert result.columns == docs.columns
     assert_same_rows(rows(result), [(*row, None, None, None, *CLASHING) for row in kept])
 
