@@ -41,7 +41,8 @@ def remove_boilerplate(
         .agg(F.collect_set("position").alias("cut"))
     )
     rows = wrap_rows(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    marked = join_skewed(rows, materialize(cuts, "cuts"), ["doc_id", "text_hash"], "left")
+    # A hash join builds on the narrow side, and the texts pass through it without being sorted.
+    marked = join_skewed(rows, cuts.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
 
     text, has_cuts = F.col("row.text"), F.isnotnull("cut")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")

@@ -35,6 +35,7 @@ def test_only_lines_of_enough_sites_go(spark, written_plans):
     assert_same_rows(rows(cleaned), expected)
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(cleaned)]))
     assert "partial_hll_sketch_agg" in "".join(written_plans)
+    assert re.search(r"\w+Join", plan_of(cleaned))[0] == "ShuffledHashJoin"
 
 
 def test_a_site_with_an_empty_name_counts(spark):
