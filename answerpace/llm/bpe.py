@@ -51,6 +51,16 @@ class BytePairCodec:
         shared = self._shared
         return map_texts(ids, lambda values: shared.value.decode(values), "string")
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A text's ``ids`` and the text ``decoded`` from them, with one Python worker per task."""
+        shared = self._shared
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+        return map_texts(text, both, "struct<ids: binary, decoded: string>", SLICE_BYTES)
+
 
 class Vocabulary:
     """Encodes and decodes the batches of one task."""

@@ -133,13 +133,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
-    ids = evaluated_once(codec.encode("text"))
-    encoded = read_documents(spark, data_dir).select("doc_id", ids.alias("ids"))
-    return encoded.select(
+    trips = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

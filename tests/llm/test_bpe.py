@@ -21,7 +21,8 @@ from answerpace.llm.word_cache import tokenizer_path
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plan_of, stored
 
-AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'àéß5²!😀.,z", "'s", "'ll", "  ", "<|endoftext|>"]
+AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'àéß5²!😀.,z"]
+AWKWARD += ["'s", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=30).map("".join)
 
 
@@ -59,7 +60,7 @@ def test_query_matches_the_library(spark, corpus, library):
         expected.append((key, len(ids), *[hashlib.sha256(each).hexdigest() for each in contents]))
     result = queries.byte_pair_digests(spark, corpus)
     assert_same_rows(rows(result), expected)
-    assert plan_of(result).count("over_texts(") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("over_texts(") == 1 and "Exchange" not in plan_of(result)
 
 
 def test_columns_make_the_round_trip(spark, path):
