@@ -22,16 +22,18 @@ def map_texts(
 ) -> Column:
     """Apply ``function`` to a string or binary column, seen as bytes with null as empty.
 
-    It gets whole values, about ``slice_bytes`` at a time, so the memory that it needs depends on
-    the longest value and not on the size of Spark's batches.
+    It gets whole values, about ``slice_bytes`` at a time, and each result is sent on at once. The
+    memory that it needs thus depends on the longest value and not on the size of Spark's batches.
     """
     expose_package(SparkSession.active())
 
     @F.arrow_udf(return_type)
-    def over_texts(batch: pa.Array) -> pa.Array:
-        values = as_bytes(batch)
-        parts = slices(np.diff(flat_bytes(values)[1]), slice_bytes)
-        return pa.concat_arrays([function(values[part]) for part in parts])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in map(as_bytes, batches):
+            for part in slices(np.diff(flat_bytes(values)[1]), slice_bytes):
+                # Arrow would hold on to all that it has freed, even in earlier tasks of the worker.
+                pa.default_memory_pool().release_unused()
+                yield function(values[part])
 
     return over_texts(texts)
 

@@ -4,6 +4,7 @@ Spark counts the pieces of each length. One plan is made for the whole corpus fr
 and each piece finds its place in it by its number among the pieces of its length.
 """
 
+from array import array
 from collections import Counter
 from collections.abc import Callable
 from functools import partial
@@ -115,10 +116,10 @@ def _text_ids(model: Tokenizer, texts: pa.Array) -> pa.Array:
 
 
 def _word_ids(model: Tokenizer, words: list[str]) -> pa.Array:
-    ids, counts = [], [0]
+    ids, counts = array("I"), [0]
     for batch in batched(words, _WORDS_AT_ONCE):
         encoding = model.encode(batch, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
+        ids.extend(encoding.ids)
         counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(batch)).tolist()
     return split_bytes(np.array(ids, ID_TYPE), np.cumsum(counts) * ID_TYPE.itemsize)
 

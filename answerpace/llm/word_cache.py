@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from answerpace.llm.batches import as_bytes, flat_bytes, split_bytes
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 # A word begins at a gap that follows no white space, or at a mark that follows an ASCII letter.
 GAPS = " \n"
@@ -27,7 +27,7 @@ _MAY_END_SPACE[:, : ord(" ") + 1] = True
 _MAY_END_SPACE[tuple(zip(*[chr(space).encode()[-2:] for space in _WIDE_SPACES]))] = True
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_MAX_WORDS = 800_000
+_MAX_WORDS = 600_000
 _MAX_WORD_BYTES = 48
 
 
@@ -54,8 +54,6 @@ class WordCache:
         edges = _word_edges(data, offsets)
         words = split_bytes(data, edges).dictionary_encode()
         ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        # Arrow would hold on to the hash tables and the former cache, a third of a worker's memory.
-        pa.default_memory_pool().release_unused()
         return split_bytes(ids, id_offsets[np.searchsorted(edges, offsets)]).cast(pa.binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
