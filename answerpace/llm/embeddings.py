@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.llm.batches import expose_package
+from answerpace.llm.batches import expose_package, slices
 from answerpace.llm.clusters import DisjointSets, with_component_id
 from answerpace.llm.multi_index import MultiIndex, fit_multi_index
 from answerpace.llm.tables import bounded_sample
@@ -23,6 +23,7 @@ from answerpace.workspace import materialize
 
 _VISITORS_PER_RESIDENT = 8
 _COSINES_AT_ONCE = 1 << 20
+_ROUNDING = 1e-9
 
 
 def similar_vectors(
@@ -50,10 +51,11 @@ def similar_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     expose_package(vectors.sparkSession)
-    rows = vectors.select("vec_id", "embedding")
+    # Sorting by a hash first spares the joins from comparing whole vectors.
+    rows = vectors.select("vec_id", F.xxhash64("embedding").alias("hash"), "embedding")
     nodes = materialize(
         rows.where(_is_usable(F.col("embedding")))
-        .groupBy("embedding")
+        .groupBy("hash", "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
@@ -71,7 +73,7 @@ def similar_vectors(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     results = with_component_id(nodes, edges).join(links, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
-    return join_skewed(rows, results, ["embedding"], "left").select(
+    return join_skewed(rows, results, ["hash", "embedding"], "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
@@ -156,34 +158,74 @@ def _visited_cells(nodes: DataFrame, index: MultiIndex) -> Column:
 
 def _verify(block: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of a block that have links there: how many, and their group's root."""
-    ((_, matrix),) = _matrices(block["embedding"])
-    norms = np.linalg.norm(matrix, axis=1)
-    nodes, homes, copies = (block[name].to_numpy() for name in ("node", "home", "copies"))
-    links, sets = np.zeros(len(block), np.int64), DisjointSets(len(block))
-    for visitors, residents in _meetings(block):
-        cosines = matrix[visitors] @ matrix[residents].T
-        cosines /= np.outer(norms[visitors], norms[residents])
-        rows, columns = np.nonzero(cosines >= threshold)
-        ones, others = visitors[rows], residents[columns]
-        is_new = (homes[ones] != homes[others]) | (nodes[ones] < nodes[others])
-        ones, others = ones[is_new], others[is_new]
-        np.add.at(links, ones, copies[others])
-        np.add.at(links, others, copies[ones])
-        sets.union(ones, others)
-    return pa.table({"node": nodes, "root": nodes[sets.roots], "links": links}).filter(links > 0)
-
-
-def _meetings(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell by cell, the rows that visit it, a bounded number at a time, and those that reside."""
-    cells = block["cells"].combine_chunks()
+    linker, cells = _Linker(block, threshold), block["cells"].combine_chunks()
     rows, visited = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
     order, resides = np.argsort(visited), block["resides"].to_numpy()
     for present in np.split(rows[order], np.flatnonzero(np.diff(visited[order])) + 1):
-        residents, visitors = present[resides[present]], present[~resides[present]]
-        if len(residents):
-            step = max(1, _COSINES_AT_ONCE // len(residents))
-            for start in range(0, len(visitors), step):
-                yield visitors[start : start + step], residents
+        if resides[present].any():
+            linker.meet(present[~resides[present]], present[resides[present]])
+    return linker.result()
+
+
+class _Linker:
+    """Counts the links among the rows of a block and joins the linked rows into groups.
+
+    Two vectors of one cell visit each other, so their link is counted from the lower node only.
+    """
+
+    def __init__(self, block: pa.Table, threshold: float):
+        ((_, self._matrix),) = _matrices(block["embedding"])
+        self._norms, self._threshold = np.linalg.norm(self._matrix, axis=1), threshold
+        self._nodes, self._homes = block["node"].to_numpy(), block["home"].to_numpy()
+        self._copies = block["copies"].to_numpy()
+        self._links, self._sets = np.zeros(len(block), np.int64), DisjointSets(len(block))
+
+    def meet(self, visitors: np.ndarray, residents: np.ndarray) -> None:
+        """Link the visitors of one cell with its residents.
+
+        Vectors within half the threshold's angle of the residents' centre are within the whole
+        angle of each other. A crowd of near copies is thus linked without comparing its pairs.
+        """
+        centre = (self._matrix[residents] / self._norms[residents, None]).sum(axis=0)
+        bound = (math.sqrt((1 + self._threshold) / 2) + _ROUNDING) * np.linalg.norm(centre)
+        is_near, is_central = (
+            self._matrix[at] @ centre > bound * self._norms[at] for at in (visitors, residents)
+        )
+        self._compare(visitors[~is_near], residents)
+        self._compare(visitors[is_near], residents[~is_central])
+        self._link_all(visitors[is_near], residents[is_central])
+
+    def result(self) -> pa.Table:
+        """``node, root, links`` for the rows that have links."""
+        columns = {"node": self._nodes, "root": self._nodes[self._sets.roots], "links": self._links}
+        return pa.table(columns).filter(self._links > 0)
+
+    def _compare(self, visitors: np.ndarray, residents: np.ndarray) -> None:
+        for part in slices(np.full(len(visitors), len(residents)), _COSINES_AT_ONCE):
+            cosines = self._matrix[visitors[part]] @ self._matrix[residents].T
+            cosines /= np.outer(self._norms[visitors[part]], self._norms[residents])
+            rows, columns = np.nonzero(cosines >= self._threshold)
+            ones, others = visitors[part][rows], residents[columns]
+            is_counted = self._turns(ones, others) < self._nodes[others]
+            ones, others = ones[is_counted], others[is_counted]
+            np.add.at(self._links, ones, self._copies[others])
+            np.add.at(self._links, others, self._copies[ones])
+            self._sets.union(ones, others)
+
+    def _link_all(self, visitors: np.ndarray, residents: np.ndarray) -> None:
+        if not len(visitors) or not len(residents):
+            return
+        turns = np.concatenate([self._nodes[residents], self._turns(visitors, residents[0])])
+        order = np.argsort(turns, kind="stable")
+        rows, resides = np.concatenate([residents, visitors])[order], order < len(residents)
+        visitors_before = np.cumsum(self._copies[rows] * ~resides)
+        residents_after = np.cumsum((self._copies[rows] * resides)[::-1])[::-1]
+        self._links[rows] += np.where(resides, visitors_before, residents_after)
+        self._sets.union(rows, np.full(len(rows), rows[0]))
+
+    def _turns(self, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
+        """The node above which each visitor's links count; from another cell they all do."""
+        return np.where(self._homes[visitors] == self._homes[residents], self._nodes[visitors], -1)
 
 
 def _matrices(embeddings: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,6 +1,7 @@
 """Links between vectors against brute force."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     base = unit(rng.normal(size=(3_000, 64)))
     cosines = np.concatenate([rng.uniform(0.9001, 0.91, 2_000), np.full(1_000, 0.8999)])
     vectors = np.concatenate([base, 7 * at_cosine(rng, base, cosines)])
-    result = similar_vectors(vector_table(spark, enumerate(vectors)), cell_size=8, sample_size=2_000)
+    table = vector_table(spark, enumerate(vectors))
+    result = similar_vectors(table, cell_size=8, sample_size=2_000)
     found = np.array([row[1] for row in sorted(rows(result))])
     exact = np.array([row[1] for row in brute_force(vectors)])
     assert (found <= exact).all() and found.sum() >= 0.93 * exact.sum()
@@ -94,7 +96,7 @@ def test_no_usable_vectors(spark, records):
 def test_cells_are_visited_in_order_of_distance():
     vectors = unit(np.random.default_rng(2).normal(size=(400, 10)))
     index = fit_multi_index(vectors, 49, 0.9, 0.95)
-    centres = np.array([[*one, *other] for one in index.codebooks[0] for other in index.codebooks[1]])
+    centres = np.array([np.concatenate(halves) for halves in product(*index.codebooks)])
     distances = np.linalg.norm(vectors[:, None] - centres, axis=2)
     assert (np.column_stack(list(index.traverse(vectors))) == distances.argsort(axis=1)).all()
 
@@ -104,3 +106,12 @@ def test_a_higher_target_visits_more_cells_but_few_of_all():
     low, high = (fit_multi_index(vectors, 1_024, 0.9, target) for target in (0.6, 0.97))
     assert low.probes < high.probes < 1_024 / 10
     assert low.recall >= 0.6 and high.recall >= 0.97
+
+
+def test_a_loose_crowd_in_one_cell_has_exactly_its_true_links(spark):
+    rng = np.random.default_rng(4)
+    centre = unit(rng.normal(size=(1, 6))).repeat(500, axis=0)
+    vectors = np.tile(at_cosine(rng, centre, rng.uniform(0.9, 1, 500)), (2, 1))[:700]
+    table = vector_table(spark, enumerate(vectors))
+    result = similar_vectors(table, cell_size=10**6, block_size=32)
+    assert sorted(rows(result)) == brute_force(vectors)
