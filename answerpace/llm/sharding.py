@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from answerpace.llm.tables import unwrap_rows, with_row_number, wrap_rows
 from answerpace.operators.joins import join_skewed
 from answerpace.operators.ordering import with_running_total
+from answerpace.session import shuffle_partitions
 from answerpace.workspace import materialize
 
+_BANDS_PER_PARTITION = 4
 _GROUPS_PER_PAGE = 128
 
 
@@ -49,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int, digest: Column, size: Column) ->
     if shards < 1:
         raise ValueError("At least one shard is needed")
     rows = wrap_rows(docs, digest=digest, size=size)
-    band = F.substring("digest", 1, 2)
+    band = _digest_band(_BANDS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
     totals = rows.groupBy("digest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     start = F.col("weight_before")
     groups = materialize(
@@ -86,7 +88,7 @@ def minimax_cuts(
     ).first()
     if not count:
         return []
-    ruler = _Ruler(groups, total, page=total // count * groups_per_page)
+    ruler = _Ruler(groups, total, page=((total - largest) // count + 1) * groups_per_page)
     capacities = range(largest, total // shards + largest + 1)
     while True:
         least = bisect_left(capacities, True, key=lambda each: _suffices(ruler, shards, each))
@@ -97,6 +99,12 @@ def minimax_cuts(
         ruler.fetch_guessed()
 
 
+def _digest_band(bands: int) -> Column:
+    """Which of some equally wide, consecutive ranges holds a ``digest``."""
+    leading = F.conv(F.rpad(F.hex("digest"), 8, "0"), 16, 10).cast("long")
+    return F.shiftright(leading * bands, 32)
+
+
 class _Ruler:
     """The group boundaries that are known so far. Elsewhere any position passes for one."""
 
