@@ -51,11 +51,10 @@ def similar_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     expose_package(vectors.sparkSession)
-    # Sorting by a hash first spares the joins from comparing whole vectors.
-    rows = vectors.select("vec_id", F.xxhash64("embedding").alias("hash"), "embedding")
+    is_usable, digest = _is_usable(F.col("embedding")), _digest(F.col("embedding"))
     nodes = materialize(
-        rows.where(_is_usable(F.col("embedding")))
-        .groupBy("hash", "embedding")
+        vectors.where(is_usable)
+        .groupBy(digest.alias("digest"), "embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
@@ -73,7 +72,8 @@ def similar_vectors(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     results = with_component_id(nodes, edges).join(links, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
-    return join_skewed(rows, results, ["hash", "embedding"], "left").select(
+    rows = vectors.select("vec_id", F.when(is_usable, digest).alias("digest"))
+    return join_skewed(rows, results, ["digest"], "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
@@ -86,6 +86,11 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda part: part != 0)
 
 
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector, so that results return to its rows without moving it."""
+    return F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")])
+
+
 def _sample(nodes: DataFrame, size: int) -> np.ndarray:
     """Unit vectors of the commonest length; a stand-in if there are no vectors at all."""
     drawn = bounded_sample(nodes.select("embedding"), "embedding", size).toArrow()
@@ -100,42 +105,52 @@ def _tile_cells(index: MultiIndex, count: int, block_size: int) -> int:
 
 
 def _blocks(nodes: DataFrame, index: MultiIndex, tile_cells: int, block_size: int) -> DataFrame:
-    """Each vector once for every pair of a resident block and a visitor block that it is in."""
-    placed = materialize(nodes.withColumn("cells", _visited_cells(nodes, index)), "cells")
-    tiles = F.transform("cells", lambda cell: F.floor(cell / tile_cells))
-    # The first entry makes a vector a resident. It visits its own tile like any other.
-    stays = F.concat(F.slice(tiles, 1, 1), F.array_distinct(tiles))
-    is_home = F.col("stay") == 0
+    """Each vector once for every pair of a resident block and a visitor block that it is in.
+
+    One row serves both roles: it ``resides`` there or not, and visits its ``cells``, if any.
+    """
+    entries = _tile_entries(nodes, index, tile_cells)
+    sizes = entries.groupBy("width", "tile").agg(
+        F.ceil(F.count_if("at_home") / block_size).alias("resident_blocks"),
+        F.ceil(F.count("*") / block_size / _VISITORS_PER_RESIDENT).alias("visitor_blocks"),
+    )
+    crowded = materialize(sizes.where(F.greatest("resident_blocks", "visitor_blocks") > 1), "sizes")
+
+    resident_blocks, as_resident = _block_numbers("resident_blocks")
+    visitor_blocks, as_visitor = _block_numbers("visitor_blocks")
+    met = F.when(F.col("resides"), visitor_blocks).otherwise(F.array(as_visitor))
+    return (
+        join_skewed(entries, crowded, ["width", "tile"], "left")
+        .withColumn("resident_block", F.explode(resident_blocks))
+        .withColumn("resides", F.col("at_home") & (F.col("resident_block") == as_resident))
+        .withColumn("visitor_block", F.explode(met))
+        .withColumn("cells", F.when(F.col("visitor_block") == as_visitor, F.col("cells")))
+        .drop("resident_blocks", "visitor_blocks", "at_home")
+    )
+
+
+def _tile_entries(nodes: DataFrame, index: MultiIndex, tile_cells: int) -> DataFrame:
+    """Each vector once per tile that it visits, with its ``cells`` there. The first is its own."""
+    visits = _visited_cells(nodes, index).alias("cells")
+    placed = materialize(nodes.select("node", "copies", "embedding", visits), "cells")
+    tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / tile_cells)))
     in_tile = F.filter("cells", lambda cell: F.floor(cell / tile_cells) == F.col("tile"))
-    entries = placed.select("*", F.posexplode(stays).alias("stay", "tile")).select(
+    return placed.select("*", F.posexplode(tiles).alias("stay", "tile")).select(
         "node",
         "copies",
         "embedding",
         "tile",
         F.size("embedding").alias("width"),
-        is_home.alias("resides"),
+        (F.col("stay") == 0).alias("at_home"),
         F.get("cells", 0).alias("home"),
-        F.when(is_home, F.slice("cells", 1, 1)).otherwise(in_tile).alias("cells"),
-    )
-    resides = F.col("resides")
-    sizes = entries.groupBy("width", "tile").agg(
-        F.ceil(F.count_if(resides) / block_size).alias("resident_blocks"),
-        F.ceil(F.count_if(~resides) / block_size / _VISITORS_PER_RESIDENT).alias("visitor_blocks"),
-    )
-    crowded = materialize(sizes.where(F.greatest("resident_blocks", "visitor_blocks") > 1), "sizes")
-    return (
-        join_skewed(entries, crowded, ["width", "tile"], "left")
-        .withColumn("resident_block", _block_numbers("resident_blocks", resides))
-        .withColumn("visitor_block", _block_numbers("visitor_blocks", ~resides))
-        .drop("resident_blocks", "visitor_blocks")
+        in_tile.alias("cells"),
     )
 
 
-def _block_numbers(blocks: str, is_member: Column) -> Column:
-    """One block for a member of this side, and all of them for a row of the other side."""
+def _block_numbers(blocks: str) -> tuple[Column, Column]:
+    """The numbers of all blocks on one side of a tile, and of the one that a vector belongs to."""
     count = F.greatest(blocks, F.lit(1))
-    own = F.array(F.pmod(F.xxhash64("node"), count))
-    return F.explode(F.when(is_member, own).otherwise(F.sequence(F.lit(0), count - 1)))
+    return F.sequence(F.lit(0), count - 1), F.pmod(F.xxhash64("node"), count)
 
 
 def _visited_cells(nodes: DataFrame, index: MultiIndex) -> Column:
@@ -159,14 +174,20 @@ def _visited_cells(nodes: DataFrame, index: MultiIndex) -> Column:
 def _verify(block: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of a block that have links there: how many, and their group's root."""
     linker, cells = _Linker(block, threshold), block["cells"].combine_chunks()
-    rows, visited = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
-    order, resides = np.argsort(visited), block["resides"].to_numpy()
-    for present in np.split(rows[order], np.flatnonzero(np.diff(visited[order])) + 1):
-        if resides[present].any():
-            linker.meet(present[~resides[present]], present[resides[present]])
+    visitors = _rows_by_cell(cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy())
+    residing = np.flatnonzero(block["resides"].to_numpy())
+    for cell, residents in _rows_by_cell(residing, block["home"].to_numpy()[residing]).items():
+        if cell in visitors:
+            linker.meet(visitors[cell], residents)
     return linker.result()
 
 
+def _rows_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells)
+    distinct, firsts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], firsts[1:])))
+
+
 class _Linker:
     """Counts the links among the rows of a block and joins the linked rows into groups.
 
@@ -220,7 +241,7 @@ class _Linker:
         rows, resides = np.concatenate([residents, visitors])[order], order < len(residents)
         visitors_before = np.cumsum(self._copies[rows] * ~resides)
         residents_after = np.cumsum((self._copies[rows] * resides)[::-1])[::-1]
-        self._links[rows] += np.where(resides, visitors_before, residents_after)
+        np.add.at(self._links, rows, np.where(resides, visitors_before, residents_after))
         self._sets.union(rows, np.full(len(rows), rows[0]))
 
     def _turns(self, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Links between vectors against brute force."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from answerpace.llm import queries
 from answerpace.llm.embeddings import similar_vectors
 from answerpace.llm.multi_index import fit_multi_index
 from tests.comparing import assert_same_rows, rows
-from tests.llm.corpora import CLASHING, least_reachable, stored
+from tests.llm.corpora import CLASHING, least_reachable, plan_of, stored
 
 
 def unit(matrix):
@@ -115,3 +116,10 @@ def test_a_loose_crowd_in_one_cell_has_exactly_its_true_links(spark):
     table = vector_table(spark, enumerate(vectors))
     result = similar_vectors(table, cell_size=10**6, block_size=32)
     assert sorted(rows(result)) == brute_force(vectors)
+
+
+def test_results_return_to_the_rows_without_moving_their_vectors(spark):
+    result = similar_vectors(vector_table(spark, [(1, [1.0, 2.0]), (2, [2.0, 1.0])] * 2))
+    assert sorted(rows(result)) == [(1, 1, 1, True)] * 2 + [(2, 1, 2, True)] * 2
+    joins = re.findall(r"\w+Join .*", plan_of(result))
+    assert joins and not any("embedding" in join for join in joins)
