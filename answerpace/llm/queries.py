@@ -153,10 +153,15 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(read_documents(spark, data_dir), labels)
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs``, in pieces that each fit a sequence."""
+    return packing.token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+
+
 def sequence_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = packing.token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = document_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces.drop("ids"))
 
 
 def _is_held_out() -> Column:
