@@ -4,20 +4,26 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the last return the columns of ``documents``. Between stages the documents are written to the
 cluster's shared folder, so a lost executor never costs more than the stage at hand. Null and
 repeated ids, repeated rows and extra columns are treated as each stage's operator describes.
+
+``python corpus_pipeline.py DATA_DIR OUTPUT`` saves the finished sequences with their token ids.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.llm.boilerplate import remove_boilerplate
+from answerpace.llm.packing import assemble_sequences, pack_pieces
 from answerpace.llm.quality import drop_low_quality
-from answerpace.llm.queries import quality_model, read_documents, sequence_manifest
+from answerpace.llm.queries import document_pieces, quality_model, read_documents, sequence_manifest
 from answerpace.llm.randomness import labelled_samples, train_randomness_model
 from answerpace.llm.secret_scan import redact_secrets
 from answerpace.llm.simhash import drop_near_duplicates
-from answerpace.workspace import materialize_only, release
+from answerpace.session import build_session
+from answerpace.workspace import materialize_only, path_exists, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +62,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. No documents give no rows."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`run` lays out, each with its token ids and document boundaries."""
+    cleaned = _apply(STAGES[:-1], spark, sf_dir)
+    return assemble_sequences(pack_pieces(document_pieces(cleaned)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and save it as packed training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("answerpace corpus pipeline")
+    if path_exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    training_sequences(spark, args.data_dir).write.parquet(args.output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         spent, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir), name)
         release(spent)
     return docs
@@ -65,3 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
