@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from answerpace.llm.queries import read_documents
+from answerpace.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_documents
+from answerpace.llm.word_cache import ID_TYPE, tokenizer_path
 from answerpace.workspace import materialize
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, prose, write_corpus
@@ -37,6 +40,28 @@ def test_each_stage_does_its_part_and_no_more(spark, tmp_path):
     assert sorted(rows(corpus_pipeline.run(spark, data_dir), "doc_id")) == [(n,) for n in clean]
 
 
+def test_the_command_saves_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    rng = random.Random(1)
+    clean = {n: prose(rng, 100 + 5 * n) for n in range(40)}
+    records = [(n, f"{text}\n{BANNER}", f"site {n}") for n, text in clean.items()]
+    data_dir = write_corpus(tmp_path, [*records, (99, clean[0])], [(n, 1) for n in clean])
+    corpus_pipeline.main([data_dir, f"{tmp_path}/sequences"])
+
+    saved = []
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    for ids, doc_ids, offsets in rows(sequences, "ids", "doc_ids", "offsets"):
+        pieces = np.split(np.frombuffer(ids, ID_TYPE), offsets[1:])
+        saved += zip(doc_ids, [piece.tolist() for piece in pieces])
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    encoded = tokenizer.encode_batch(list(clean.values()), add_special_tokens=False)
+    assert sorted(saved) == [(n, [*each.ids, END_OF_DOCUMENT_ID]) for n, each in enumerate(encoded)]
+
+
+def test_the_command_refuses_an_existing_output_before_it_reads_anything(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([f"{tmp_path}/missing", str(tmp_path)])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, odd_corpus, name, stage):
     docs = documents(spark, odd_rows())
