@@ -99,12 +99,13 @@ def labelled_samples(docs: DataFrame, max_documents: int = 3_000) -> DataFrame:
 
     Ordinary samples are words from at most ``max_documents`` texts and from ``CODE_WORDS``, joined
     in the usual styles of identifiers, with some numbers, dates and table rules. Random samples
-    are digests, written in the usual alphabets of keys. Texts without words give no samples, and
-    an empty corpus still gives those of code.
+    are digests, written in the usual alphabets of keys. Texts are drawn by their content, so null
+    or shared ids do not matter and copies count once. Texts without words give no samples, and an
+    empty corpus still gives those of code.
     """
     words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,30})\b"))
     from_texts = (
-        bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
+        bounded_sample(docs.select("text"), "text", max_documents, distinct=True)
         .select("draw", words.alias("words"))
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_SAMPLES_PER_TEXT))))
         .where(F.size("words") >= F.col("turn"))

@@ -18,7 +18,7 @@ from answerpace.llm import queries
 from answerpace.llm.randomness import labelled_samples, train_randomness_model
 from answerpace.llm.secret_scan import redact_secrets, secret_spans
 from tests.comparing import assert_same_rows, rows
-from tests.llm.corpora import CLASHING, documents, plan_of, stored, write_corpus
+from tests.llm.corpora import CLASHING, documents, plan_of, prose, stored, write_corpus
 
 BARE_KEY = "Zk8qX2vLp0Rw7TnB4yHs9JdQ3mVc"
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
@@ -132,3 +132,17 @@ def test_the_model_adds_only_what_no_pattern_covers(spark, model):
 def test_an_empty_corpus_still_trains_a_usable_model(spark):
     model = train_randomness_model(labelled_samples(documents(spark, [])))
     assert model.is_random([BARE_KEY, "createOrReplaceTempView"]).tolist() == [True, False]
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_or_a_text_do_not_take_over_the_samples(spark, shared_id):
+    rng = random.Random(0)
+    texts = [prose(rng, 20) for _ in range(40)]
+    crowded = [(shared_id, text) for text in texts + texts[:3] * 20]
+    samples, expected = (
+        rows(labelled_samples(documents(spark, records), max_documents=30))
+        for records in (crowded, enumerate(texts))
+    )
+    keys = [sample for is_random, sample in samples if is_random]
+    assert len(set(keys)) == len(keys)
+    assert_same_rows(samples, expected)
