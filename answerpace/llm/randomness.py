@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.llm.tables import bounded_sample
+from answerpace.functions.columns import evaluated_once
+from answerpace.llm.tables import thin_out
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 ORDER = 2
@@ -104,26 +105,30 @@ def labelled_samples(docs: DataFrame, max_documents: int = 3_000) -> DataFrame:
     empty corpus still gives those of code.
     """
     words = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z]{2,30})\b"))
-    from_texts = (
-        bounded_sample(docs.select("text"), "text", max_documents, distinct=True)
-        .select("draw", words.alias("words"))
+    drawn = (
+        thin_out(docs.select("text"), "text", max_documents)
+        .select("draw", evaluated_once(words).alias("words"))
+        .where(F.size("words") > 0)
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_SAMPLES_PER_TEXT))))
-        .where(F.size("words") >= F.col("turn"))
     )
-    from_code = docs.sparkSession.range(_CODE_SAMPLES, numPartitions=1).select(
+    # Words are picked where the texts are read, so only short phrases are shuffled.
+    most_phrases = max_documents * _SAMPLES_PER_TEXT
+    from_texts = _phrases(drawn).distinct().orderBy("draw", "turn").limit(most_phrases)
+    code = docs.sparkSession.range(_CODE_SAMPLES, numPartitions=1).select(
         "id", F.split(F.lit(" ".join(CODE_WORDS)), " "), F.lit(0)
     )
-    picked = [_pick(F.col("words"), f"word {each}") for each in range(_WORDS_PER_SAMPLE)]
-    parts = from_texts.union(from_code).select(
-        "draw",
-        "turn",
-        F.lower(F.concat_ws(" ", *picked)).alias("phrase"),
-        F.sha2(F.concat_ws(" ", "draw", "turn"), 384).alias("digest"),
+    parts = from_texts.union(_phrases(code.toDF("draw", "words", "turn"))).withColumn(
+        "digest", F.sha2(F.concat_ws(" ", "draw", "turn"), 384)
     )
     both = F.create_map(F.lit(False), _identifier(), F.lit(True), _random_string())
     return parts.select(F.explode(both).alias("is_random", "sample"))
 
 
+def _phrases(turns: DataFrame) -> DataFrame:
+    picked = [_pick(F.col("words"), f"word {each}") for each in range(_WORDS_PER_SAMPLE)]
+    return turns.select("draw", "turn", F.lower(F.concat_ws(" ", *picked)).alias("phrase"))
+
+
 def _identifier() -> Column:
     phrase, title = F.col("phrase"), F.initcap("phrase")
     styles = [

@@ -26,21 +26,20 @@ def unwrap_rows(df: DataFrame, **results: Column) -> DataFrame:
     return df.select(*columns, *[column.alias(name) for name, column in results.items()])
 
 
-def bounded_sample(
-    df: DataFrame, key: ColumnOrName, size: int, distinct: bool = False
-) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``key`` that is added as ``draw``.
+def bounded_sample(df: DataFrame, key: ColumnOrName, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their unique ``key`` that is added as ``draw``.
 
     The choice does not depend on the order or partitioning of the rows. A filter thins them out
     first, so that the rows which meet in one task do not grow with the number of tasks.
-
-    Rows with one key share their draw and could fill the sample, so the key must tell different
-    rows apart. If whole rows may be repeated, ``distinct`` takes each of them once.
     """
+    return thin_out(df, key, size).orderBy("draw").limit(size)
+
+
+def thin_out(df: DataFrame, key: ColumnOrName, size: int) -> DataFrame:
+    """About twice ``size`` rows with a low ``draw``. Rows with one key stay or go together."""
     share = min(1.0, (2 * size + 100) / max(df.count(), 1))
     drawn = df.withColumn("draw", F.pmod(F.xxhash64(key), F.lit(_DRAWS)))
-    thinned = drawn.where(F.col("draw") < int(share * _DRAWS))
-    return (thinned.distinct() if distinct else thinned).orderBy("draw").limit(size)
+    return drawn.where(F.col("draw") < int(share * _DRAWS))
 
 
 def with_row_number(df: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
