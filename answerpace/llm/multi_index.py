@@ -17,6 +17,7 @@ _SAMPLES_PER_CODEWORD = 16
 _KMEANS_PASSES = 8
 _KMEANS_ROWS_PER_CODEWORD = 256
 _TUNING_QUERIES = 1024
+_HOLD_OUT_ONE_IN = 4
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -73,17 +74,25 @@ def fit_multi_index(
     The traversal goes on until it has reached ``target_recall`` of two kinds of pairs: those that
     brute force finds in the sample, and pairs made to lie exactly at the cosine ``threshold``. The
     latter are the hardest, and are there even if the sample holds no duplicates.
+
+    The pairs start from vectors that are held out of the fit. Those in it have pulled their
+    codewords towards them, so they need far fewer probes than the rest of a table does.
     """
     generator = np.random.default_rng(0)
-    side = min(math.ceil(math.sqrt(cells)), len(sample) // _SAMPLES_PER_CODEWORD, _MAX_CODEWORDS)
-    halves = _halves(sample, math.ceil(sample.shape[1] / 2))
+    sample = generator.permutation(sample)
+    held_out, fitted = np.split(sample, [min(_TUNING_QUERIES, len(sample) // _HOLD_OUT_ONE_IN)])
+    side = min(math.ceil(math.sqrt(cells)), len(fitted) // _SAMPLES_PER_CODEWORD, _MAX_CODEWORDS)
+    halves = _halves(fitted, math.ceil(sample.shape[1] / 2))
     index = MultiIndex(tuple(_kmeans(half, max(side, 1), generator) for half in halves))
+    if index.side == 1:
+        return replace(index, recall=1.0)
 
-    queries = sample[:_TUNING_QUERIES]
+    # In a small sample each held-out vector is turned in several directions.
+    queries = np.resize(held_out, (_TUNING_QUERIES, sample.shape[1]))
     borderline = queries, _turned(queries, sample, threshold, generator)
     tuned = [
         _probes_needed(index, *pairs, target_recall)
-        for pairs in (borderline, _farthest_links(queries, sample, threshold))
+        for pairs in (borderline, _farthest_links(held_out, sample, threshold))
         if len(pairs[0])
     ]
     probes, recall = max(tuned)
@@ -91,12 +100,14 @@ def fit_multi_index(
 
 
 def _probes_needed(
-    index: MultiIndex, queries: np.ndarray, partners: np.ndarray, target_recall: float
+    index: MultiIndex, ones: np.ndarray, others: np.ndarray, target_recall: float
 ) -> tuple[int, float]:
-    homes = next(index.traverse(partners))
-    is_found = np.zeros(len(queries), bool)
-    for probes, cells in enumerate(index.traverse(queries), 1):
-        is_found |= cells == homes
+    """Probes and their recall when, as in a search, only the vector in the lower cell looks."""
+    homes = np.array([next(index.traverse(vectors)) for vectors in (ones, others)])
+    visitors = np.where((homes[0] <= homes[1])[:, None], ones, others)
+    sought, is_found = homes.max(axis=0), np.zeros(len(ones), bool)
+    for probes, cells in enumerate(index.traverse(visitors), 1):
+        is_found |= cells == sought
         if is_found.mean() >= target_recall:
             break
     return probes, float(is_found.mean())

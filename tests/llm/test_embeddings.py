@@ -109,6 +109,27 @@ def test_a_higher_target_visits_more_cells_but_few_of_all():
     assert low.recall >= 0.6 and high.recall >= 0.97
 
 
+@pytest.mark.parametrize("width", [64, 384])
+def test_recall_holds_for_vectors_that_the_codebooks_never_saw(width):
+    rng = np.random.default_rng(5)
+    sample, ones = unit(rng.normal(size=(2_048, width))), unit(rng.normal(size=(3_000, width)))
+    others = at_cosine(rng, ones, rng.uniform(0.9, 0.92, len(ones)))
+    index = fit_multi_index(sample, 128**2, 0.9, 0.97)
+    first, second = index.nearest_cells(ones), index.nearest_cells(others)
+    visited = np.where(first[:, :1] <= second[:, :1], first, second)
+    recall = (visited == np.maximum(first[:, :1], second[:, :1])).any(axis=1).mean()
+    assert recall >= 0.95 and recall >= index.recall - 0.02
+
+
+def test_recall_of_wide_vectors_in_a_table_much_larger_than_the_sample(spark):
+    rng = np.random.default_rng(6)
+    base = unit(rng.normal(size=(2_000, 256)))
+    vectors = np.concatenate([base, at_cosine(rng, base, rng.uniform(0.9001, 0.92, len(base)))])
+    result = similar_vectors(vector_table(spark, enumerate(vectors)), cell_size=1, sample_size=768)
+    links = np.array(rows(result, "n_links"))
+    assert links.max() == 1 and links.mean() >= 0.95
+
+
 def test_a_loose_crowd_in_one_cell_has_exactly_its_true_links(spark):
     rng = np.random.default_rng(4)
     centre = unit(rng.normal(size=(1, 6))).repeat(500, axis=0)
