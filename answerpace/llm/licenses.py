@@ -2,8 +2,9 @@
 
 An inverted index maps the winnowed fingerprints of the templates to where they occur. It is
 broadcast, and every document's own fingerprints are looked up in it. Where enough of a template's
-fingerprints line up, the two are aligned word by word in a band around that line. The scan is one
-pass over the texts, without a shuffle.
+fingerprints line up, the two are aligned word by word in a band around that line. The hits before
+and after that alignment are then aligned in turn, as they may belong to further copies. The scan is
+one pass over the texts, without a shuffle.
 """
 
 from collections import defaultdict
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from answerpace.llm.alignment import align_in_band
+from answerpace.llm.alignment import MATCH, Alignment, align_in_band
 from answerpace.llm.batches import expand_ranges, map_texts
 from answerpace.llm.license_templates import TEMPLATES, Template
 from answerpace.llm.winnowing import GUARANTEE, FoldedTexts
@@ -134,24 +135,65 @@ class TemplateIndex:
         words, edges = folded.words(text)
         for number, here, there in candidates:
             (wanted, wanted_edges), key_words = self._words[number], self._key_words[number]
-            seeds = edges.searchsorted(here, "right") - wanted_edges.searchsorted(there, "right")
-            band = _band(sorted(seeds.tolist()), len(wanted))
-            if not key_words.issubset(words[max(band.start, 0) : band.stop + len(wanted)]):
+            places = edges.searchsorted(here, "right") - 1
+            seeds = np.array([places, places - wanted_edges.searchsorted(there, "right") + 1])
+            for score, pairs in self._alignments(number, words, *seeds[:, places.argsort()]):
+                coverage = len(pairs) / len(wanted)
+                has_keys = key_words.issubset(wanted[index] for index, _ in pairs)
+                if has_keys and coverage >= self._min_coverage:
+                    span = folded.span(text, edges[pairs[0][1]], edges[pairs[-1][1] + 1])
+                    template = self._templates[number]
+                    yield Match(template.license, template.name, *span, len(pairs), coverage, score)
+
+    def _alignments(
+        self, number: int, words: list[str], places: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[Alignment]:
+        """Disjoint alignments of a template, whose hits lie in the words at the sorted ``places``.
+
+        Each takes its words out of the text. Each side is searched on if it has enough hits.
+        """
+        wanted = self._words[number][0]
+        margin = min(_BAND_MARGIN_WORDS, len(wanted) // 2)
+        stretches = [(0, len(words))]
+        while stretches:
+            start, stop = stretches.pop()
+            low, high = places.searchsorted([start, stop])
+            if high - low < max(self._needed[number], 1):
                 continue
-            score, pairs = align_in_band(wanted, words, band)
-            coverage = len(pairs) / len(wanted)
-            has_keys = key_words.issubset(wanted[index] for index, _ in pairs)
-            if pairs and has_keys and coverage >= self._min_coverage:
-                span = folded.span(text, edges[pairs[0][1]], edges[pairs[-1][1] + 1])
-                template = self._templates[number]
-                yield Match(template.license, template.name, *span, len(pairs), coverage, score)
-
-
-def _band(seeds: list[int], length: int) -> range:
-    """The diagonals of the sorted seeds and a margin, within a template's length of the middle."""
-    middle, margin = seeds[len(seeds) // 2], min(_BAND_MARGIN_WORDS, length // 2)
-    lowest, highest = max(seeds[0], middle - length), min(seeds[-1], middle + length)
-    return range(lowest - margin, highest + margin + 1)
+            seeds, middle = diagonals[low:high], (low + high) // 2
+            lowest, highest = int(seeds.min()) - margin, int(seeds.max()) + margin
+            offset = max(start, lowest)
+            part = words[offset : min(stop, highest + len(wanted))]
+            if not self._key_words[number].issubset(part):
+                continue
+            band = range(lowest - offset, highest - offset + 1)
+            score, pairs = _align_near(wanted, part, band, int(diagonals[middle]) - offset, margin)
+            pairs = [(index, place + offset) for index, place in pairs]
+            taken = [place for _, place in pairs] or [int(places[middle])]
+            stretches += [(start, taken[0]), (taken[-1] + 1, stop)]
+            if pairs:
+                yield Alignment(score, pairs)
+
+
+def _align_near(
+    wanted: list[str], words: list[str], band: range, seed: int, margin: int
+) -> Alignment:
+    """The best alignment in the part of ``band`` within a template's length of a seed's diagonal.
+
+    The edge of that part may cut through a copy, so the part follows the alignment that it gives
+    until that gets no better.
+    """
+    reach, best = len(wanted) + margin, Alignment(0, [])
+    around, searched = [seed], range(0)
+    while best.score < MATCH * len(wanted):
+        near = range(max(band.start, min(around) - reach), min(band.stop, max(around) + reach + 1))
+        if near[0] in searched and near[-1] in searched:
+            break
+        found = align_in_band(wanted, words, near)
+        if found.score <= best.score:
+            break
+        best, searched, around = found, near, [place - index for index, place in found.matches]
+    return best
 
 
 def _without_overlaps(matches: list[Match]) -> list[Match]:

@@ -83,6 +83,33 @@ def test_every_occurrence_is_reported_wherever_it_stands(spark):
     assert Counter(found) == {(1, "LicenseRef-All-Rights-Reserved"): 500, (None, "MIT"): 2}
 
 
+@pytest.mark.parametrize("numbers", [[0], [1], [2], [3], [4], [0, 0, 1, 2, 3, 2, 4, 5, 6, 7, 8]])
+def test_whole_texts_in_a_row_are_each_reported(index, numbers):
+    # The notices file and its copyright holders are made up for the test.
+    text, expected = "", []
+    for copy in range(20):
+        template = TEMPLATES[numbers[copy % len(numbers)]]
+        text += f"\n\nCopyright (c) {2000 + copy} Holder {copy}\n\n"
+        start, text = len(text), text + template.text.strip()
+        expected.append((template.license, start, len(text.rstrip("./")), 1.0))
+    (found,) = index.scan([text])
+    assert [(each.license, each.start, each.end, each.coverage) for each in found] == expected
+
+
+def test_edited_texts_and_fragments_in_a_row_do_not_hide_each_other(index):
+    # The damage to the licence texts is made up for the test.
+    rng = random.Random(3)
+    words, parts, expected = re.findall(r"\w+", TEMPLATES[0].text), [], []
+    for _ in range(40):
+        places = rng.sample(range(5, 155), rng.randrange(25))
+        edits = {at: rng.choice(["", "xq", "xq zj"]) for at in places}
+        parts += [edits.get(at, word) for at, word in enumerate(words)]
+        parts += words[: rng.choice([0, 0, 90])]
+        expected.append(("MIT", len(words) - len(edits)))
+    (found,) = index.scan([" ".join(parts)])
+    assert [(each.license, each.matched_words) for each in found] == expected
+
+
 def test_templates_may_be_in_any_script_but_not_too_short():
     index = TemplateIndex([Template("own", "notice", "Все права защищены законом")], 0.7)
     ((match,),) = index.scan(["© ВСЕ ПРАВА ЗАЩИЩЕНЫ."])
