@@ -5,9 +5,12 @@ broadcast, and every document's own fingerprints are looked up in it. Where enou
 fingerprints line up, the two are aligned word by word in a band around that line. The hits before
 and after that alignment are then aligned in turn, as they may belong to further copies. The scan is
 one pass over the texts, without a shuffle.
+
+A short template has too few winnowed fingerprints to survive edits. It is indexed by single words
+instead, one more of them than a match may lack, so every match holds at least one.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from answerpace.llm.alignment import MATCH, Alignment, align_in_band
+from answerpace.llm.alignment import MATCH, PENALTY, Alignment, align_in_band
 from answerpace.llm.batches import expand_ranges, map_texts
 from answerpace.llm.license_templates import TEMPLATES, Template
 from answerpace.llm.winnowing import GUARANTEE, FoldedTexts
@@ -26,7 +29,7 @@ MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 # Hits on one template belong together while their shifts are at most this many characters apart.
 _MAX_DRIFT = 200
-_BAND_MARGIN_WORDS = 8
+_SHORT_TEMPLATE_WORDS = 100
 _SIEVE_BITS = 20
 
 _MATCHES = pa.list_(
@@ -90,18 +93,27 @@ class TemplateIndex:
         self._drifts = np.minimum(np.diff(folded.offsets) // 2, _MAX_DRIFT)
 
         positions, hashes = folded.fingerprints()
+        counts = np.bincount(folded.text_at(positions), minlength=len(templates))
+        if not counts.all():
+            raise ValueError(f"A template needs at least {GUARANTEE} letters and digits")
+        lengths = np.array([len(words) for words, _ in self._words], np.int64)
+        is_short = lengths <= _SHORT_TEMPLATE_WORDS
+        # A winnowed hash rests on about four words. Half of those likely to survive must be found.
+        self._needed = np.where(is_short, 1, counts * min_coverage**4 / 2)
+
+        is_winnowed = ~is_short[folded.text_at(positions)]
+        starts, word_hashes = folded.word_fingerprints()
+        anchors = [start for number in np.flatnonzero(is_short) for start in self._anchors(number)]
+        is_anchor = np.isin(starts, anchors)
+        positions = np.concatenate([positions[is_winnowed], starts[is_anchor]])
+        hashes = np.concatenate([hashes[is_winnowed], word_hashes[is_anchor]])
+
         order = np.argsort(hashes, kind="stable")
         self._hashes, self._positions = hashes[order], positions[order]
         self._owners = folded.text_at(self._positions)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[hashes >> (32 - _SIEVE_BITS)] = True
 
-        counts = np.bincount(self._owners, minlength=len(templates))
-        if not counts.all():
-            raise ValueError(f"A template needs at least {GUARANTEE} letters and digits")
-        # A fingerprint rests on about four words. Half of those likely to survive must be found.
-        self._needed = counts * min_coverage**4 / 2
-
     def scan(self, texts: list[str]) -> list[list[Match]]:
         """The matches in each text, in order of position."""
         folded = FoldedTexts(texts)
@@ -110,9 +122,16 @@ class TemplateIndex:
             found[text] = _without_overlaps(list(self._verify(folded, text, candidates)))
         return found
 
+    def _anchors(self, number: int) -> np.ndarray:
+        """The positions of a template's longest words: one more of them than a match may lack."""
+        words, edges = self._words[number]
+        is_enough = np.arange(len(words) + 1) / len(words) >= self._min_coverage
+        return edges[np.argsort(-np.diff(edges), kind="stable")[: is_enough.sum()]]
+
     def _candidates(self, folded: FoldedTexts) -> dict[int, list[tuple]]:
         """Per text, each template that lines up with it, and where its hits lie in both."""
-        positions, hashes = folded.fingerprints()
+        both_kinds = zip(folded.fingerprints(), folded.word_fingerprints())
+        positions, hashes = map(np.concatenate, both_kinds)
         passed = self._sieve[hashes >> (32 - _SIEVE_BITS)]
         bounds = [np.searchsorted(self._hashes, hashes[passed], side) for side in ("left", "right")]
         hit, entry = expand_ranges(*bounds)
@@ -133,7 +152,10 @@ class TemplateIndex:
 
     def _verify(self, folded: FoldedTexts, text: int, candidates: list[tuple]) -> Iterator[Match]:
         words, edges = folded.words(text)
+        present = set(words)
         for number, here, there in candidates:
+            if not self._may_match(number, present):
+                continue
             (wanted, wanted_edges), key_words = self._words[number], self._key_words[number]
             places = edges.searchsorted(here, "right") - 1
             seeds = np.array([places, places - wanted_edges.searchsorted(there, "right") + 1])
@@ -153,7 +175,8 @@ class TemplateIndex:
         Each takes its words out of the text. Each side is searched on if it has enough hits.
         """
         wanted = self._words[number][0]
-        margin = min(_BAND_MARGIN_WORDS, len(wanted) // 2)
+        # The hits do not show how far a match drifts, so allow all the gaps that it can pay for.
+        margin = len(wanted) * MATCH // PENALTY
         stretches = [(0, len(words))]
         while stretches:
             start, stop = stretches.pop()
@@ -164,7 +187,7 @@ class TemplateIndex:
             lowest, highest = int(seeds.min()) - margin, int(seeds.max()) + margin
             offset = max(start, lowest)
             part = words[offset : min(stop, highest + len(wanted))]
-            if not self._key_words[number].issubset(part):
+            if not self._may_match(number, set(part)):
                 continue
             band = range(lowest - offset, highest - offset + 1)
             score, pairs = _align_near(wanted, part, band, int(diagonals[middle]) - offset, margin)
@@ -174,23 +197,31 @@ class TemplateIndex:
             if pairs:
                 yield Alignment(score, pairs)
 
+    def _may_match(self, number: int, present: set[str]) -> bool:
+        """Whether a template's key words and enough of all its words are ``present``."""
+        wanted = self._words[number][0]
+        return (
+            self._key_words[number] <= present
+            and sum(word in present for word in wanted) / len(wanted) >= self._min_coverage
+        )
+
 
 def _align_near(
     wanted: list[str], words: list[str], band: range, seed: int, margin: int
 ) -> Alignment:
-    """The best alignment in the part of ``band`` within a template's length of a seed's diagonal.
+    """The best alignment in the part of ``band`` around a seed's diagonal.
 
     The edge of that part may cut through a copy, so the part follows the alignment that it gives
-    until that gets no better.
+    until that gets no better. A verbatim copy needs no more than the diagonal itself.
     """
-    reach, best = len(wanted) + margin, Alignment(0, [])
+    reach, best = len(wanted) + margin, align_in_band(wanted, words, range(seed, seed + 1))
     around, searched = [seed], range(0)
     while best.score < MATCH * len(wanted):
         near = range(max(band.start, min(around) - reach), min(band.stop, max(around) + reach + 1))
         if near[0] in searched and near[-1] in searched:
             break
         found = align_in_band(wanted, words, near)
-        if found.score <= best.score:
+        if not found.matches or (searched and found.score <= best.score):
             break
         best, searched, around = found, near, [place - index for index, place in found.matches]
     return best

@@ -3,6 +3,9 @@
 Texts are reduced to their letters and digits in lower case, so that wrapping, comment marks and
 punctuation do not matter. Of every ``WINDOW`` consecutive hashes of ``GRAM`` characters, the least
 is kept. Texts that share ``GUARANTEE`` characters in a row therefore share a fingerprint.
+
+One edit can leave a short text without such a run. Word fingerprints are dense enough for that:
+their gram is one word and their window one hash, so any shared word gives a shared fingerprint.
 """
 
 from functools import cache
@@ -50,6 +53,13 @@ class FoldedTexts:
         positions = np.flatnonzero(is_kept)
         return positions, hashes[positions]
 
+    def word_fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """The position of every word, and a hash of its characters that ignores their order."""
+        starts = np.flatnonzero(np.diff(self._origins, prepend=-2) != 1)
+        mixed = self._characters * _BASE
+        mixed ^= mixed >> 15
+        return starts, np.add.reduceat(mixed, starts, dtype=np.uint32) * _BASE
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position lies in."""
         return np.searchsorted(self.offsets, positions, "right") - 1

@@ -32,6 +32,24 @@ def index():
     return TemplateIndex(TEMPLATES, 0.8)
 
 
+def brute_force(text):
+    """The best match of any template, each aligned on every diagonal."""
+    words, found = re.findall(r"\w+", text.lower()), []
+    for template in TEMPLATES:
+        wanted = re.findall(r"\w+", template.text.lower())
+        keys = set(re.findall(r"\w+", template.key_words.lower()))
+        if keys <= set(words) and len(words) / len(wanted) >= 0.8:
+            score, pairs = align_in_band(wanted, words, range(-len(wanted), len(words)))
+            if keys <= {wanted[at] for at, _ in pairs} and len(pairs) / len(wanted) >= 0.8:
+                found.append((score, len(pairs) / len(wanted), template.license))
+    return [max(found, key=lambda each: each[:2])] if found else []
+
+
+def assert_as_brute_force(index, texts):
+    for text, found in zip(texts, index.scan(texts)):
+        assert [(each.score, each.coverage, each.license) for each in found] == brute_force(text)
+
+
 def test_query_finds_what_a_plain_search_finds(spark, corpus):
     expected = [
         (key, name, *match.span(), 1.0)
@@ -110,6 +128,37 @@ def test_edited_texts_and_fragments_in_a_row_do_not_hide_each_other(index):
     assert [(each.license, each.matched_words) for each in found] == expected
 
 
+def test_a_short_notice_is_found_with_an_article_in_it(index):
+    ((match,),) = index.scan(["This work is released under the CC BY 4.0 license."])
+    assert match == ("CC-BY-4.0", "notice", 13, 41, 6, 1.0, 11)
+
+
+def test_notices_with_one_edit_match_brute_force(index):
+    # The damage to the notices is made up for the test.
+    notices = [re.findall(r"\w+", each.text) for each in TEMPLATES if each.name == "notice"]
+    texts = [
+        " ".join(["It is", *words[:at], edit, *words[at + 1 :], "today"])
+        for words in notices
+        for at, word in enumerate(words)
+        for edit in ("", "xq", f"a {word}")
+    ]
+    assert_as_brute_force(index, texts)
+
+
+def test_short_templates_are_found_when_no_two_of_their_words_are_neighbours(index):
+    # The damage to the notices and headers is made up for the test.
+    wordings = [re.findall(r"\w+", each.text) for each in TEMPLATES]
+    texts = [" xq ".join(words) for words in wordings if len(words) <= 100]
+    assert_as_brute_force(index, texts)
+
+
+def test_a_whole_text_is_found_across_an_inserted_paragraph(index):
+    # The inserted words are made up for the test.
+    words = re.findall(r"\w+", TEMPLATES[1].text)
+    ((match,),) = index.scan([" ".join([*words[:56], *["filler"] * 40, *words[56:]])])
+    assert (match.license, match.coverage) == ("ISC", 1.0)
+
+
 def test_templates_may_be_in_any_script_but_not_too_short():
     index = TemplateIndex([Template("own", "notice", "Все права защищены законом")], 0.7)
     ((match,),) = index.scan(["© ВСЕ ПРАВА ЗАЩИЩЕНЫ."])
