@@ -25,7 +25,7 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Fill as many sequences as possible exactly, and place the other pieces by best fit.
 
-    On rare inputs exact fills use up small pieces that would have fitted beside the residual
+    On some inputs exact fills use up small pieces that would have fitted beside the residual
     ones. The plan is therefore compared with best fit alone, and is never longer than that.
     """
     if not all(1 <= length <= capacity for length in counts):
