@@ -40,19 +40,22 @@ class _Span(NamedTuple):
     kind: str
     start: int
     end: int
+    secret_start: int
 
 
 def secret_spans(text: ColumnOrName, model: RandomnessModel) -> Column:
     """The secrets of a whole text, as an array of ``kind``, ``start`` and ``end``.
 
     Positions are code points from 0, and the end is exclusive. Spans are ordered by start and then
-    by kind. An assignment's span is its value. Different patterns may overlap, while the model
-    only adds what no pattern covers. A null or empty text has no secrets.
+    by kind. A span is the whole match, so an assignment's runs from its name to the end of its
+    value. Different patterns may overlap, while the model only adds what no pattern covers. A null
+    or empty text has no secrets.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array(_scan(texts, shared.value), _SPANS)
+        found = _scan(texts, shared.value)
+        return pa.array([[span._asdict() for span in row] for row in found], _SPANS)
 
     return map_texts(text, spans, "array<struct<kind: string, start: long, end: long>>")
 
@@ -60,7 +63,8 @@ def secret_spans(text: ColumnOrName, model: RandomnessModel) -> Column:
 def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = REDACTED) -> DataFrame:
     """Every row, with ``marker`` in place of each secret. Overlapping secrets share a marker.
 
-    All other text and all other columns are unchanged, and a null text stays null.
+    An assignment loses only its value. All other text and all other columns are unchanged, and a
+    null text stays null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -80,7 +84,7 @@ def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[_Span]]:
             verdicts = model.is_random([match[1].rstrip("=") for _, match in matches])
             matches = [each for each, is_random in zip(matches, verdicts) if is_random]
         for row, match in matches:
-            found[row].append(_Span(kind, *match.span(1)))
+            found[row].append(_Span(kind, *match.span(), match.start(1)))
     return [list(_in_order(spans)) for spans in found]
 
 
@@ -104,8 +108,8 @@ def _in_order(spans: list[_Span]) -> Iterator[_Span]:
 def _redact(text: str, spans: list[_Span], marker: str) -> str:
     parts, done = [], 0
     for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], marker]
+        if span.secret_start >= done:
+            parts += [text[done : span.secret_start], marker]
         done = max(done, span.end)
     return "".join(parts) + text[done:]
 

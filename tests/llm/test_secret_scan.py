@@ -35,7 +35,7 @@ def plain_findings(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
-    spans = [(kind, *m.span(2 if kind == "assign" else 0)) for kind in kinds for m in kinds[kind]]
+    spans = [(kind, *m.span()) for kind in kinds for m in kinds[kind]]
     spans.sort(key=lambda span: span[1])
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     return *map(len, kinds.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -66,6 +66,21 @@ def test_patterns_at_their_edges(spark, tmp_path):
     assert_patterns_agree(spark, write_corpus(tmp_path, enumerate(texts)))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    cases = [
+        (f'é😀 Token = "{"0f" * 8}"', (1, 0, 1), "assign:3:28,hex:12:28"),
+        (f'{{"my_api_key": "AKIA{"Q7" * 7}"}}', (1, 1, 0), "assign:5:34,access:16:34"),
+        ("password=elevenchars passwd=twelve.chars", (1, 0, 0), "assign:21:40"),
+        ("é " * 400_000 + "secret:twelve.chars", (1, 0, 0), "assign:800000:800019"),
+    ]
+    data_dir = write_corpus(tmp_path, enumerate(text for text, _, _ in cases))
+    expected = [
+        (key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for key, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(rows(queries.secret_findings(spark, data_dir)), expected)
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
@@ -126,7 +141,7 @@ def test_redaction_removes_secrets_and_nothing_else(spark, model):
 def test_the_model_adds_only_what_no_pattern_covers(spark, model):
     docs = documents(spark, [(1, f"😀 {BARE_KEY} secret: {BARE_KEY}")])
     spans = rows(docs.select(F.inline(secret_spans("text", model))))
-    assert spans == [("random", 2, 30), ("assign", 39, 67)]
+    assert spans == [("random", 2, 30), ("assign", 31, 67)]
 
 
 def test_an_empty_corpus_still_trains_a_usable_model(spark):
