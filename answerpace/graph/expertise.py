@@ -15,10 +15,12 @@ def expertise_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1
     Users who asked nothing spread their value evenly, exactly as the random jump does. Their share
     thus only scales the solution, so it is left out of the system and restored by normalising.
     With a constant of 1 per user, every value has a relative error of about ``tolerance`` or less.
+
+    No table with a row per user is broadcast, however small it looks when compressed.
     """
     users = materialize(linked_users(links), "linked-users")
     asked = links.groupBy("asker").agg(F.sum("links").alias("links_out"))
-    matrix = join_skewed(links, asked, ["asker"]).select(
+    matrix = join_skewed(links, asked.hint("shuffle_hash"), ["asker"]).select(
         F.col("asker").alias("node"),
         F.col("responder").alias("target"),
         (damping * F.col("links") / F.col("links_out")).alias("coefficient"),
@@ -26,6 +28,6 @@ def expertise_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1
     constants = users.select(F.col("user_id").alias("node"), F.lit(1.0).alias("constant"))
     scores = solve_fixed_point(matrix, constants, tolerance).withColumnRenamed("node", "user_id")
     total = scores.agg(F.sum("value")).scalar()
-    return scores.join(users, "user_id").select(
+    return scores.join(users.hint("shuffle_hash"), "user_id").select(
         "user_id", (F.col("value") / total).alias("expertise"), "links_in"
     )

@@ -12,6 +12,9 @@ from answerpace.operators.cleaning import stack
 from answerpace.operators.joins import join_skewed
 from answerpace.workspace import materialize, release
 
+# A task reports the metrics of all earlier steps of its plan, so plans are kept short.
+_STEPS_PER_PLAN = 4
+
 
 def solve_fixed_point(
     matrix: DataFrame,
@@ -38,9 +41,7 @@ def solve_fixed_point(
     plain_steps = steps_per_cycle // 4
     active, gains = constants.select("node", F.col("constant").alias("r0")), []
     for _ in range(max_cycles):
-        for vector, product in pairwise(powers):
-            active = _multiply(matrix, active, vector, product)
-        products = materialize(active, "residuals")
+        products = _repeated_products(matrix, active, powers)
         mix = np.pad(_least_residual_mix(products, powers[plain_steps:]), (plain_steps, 0))
         # Step i of plain iteration has gained ``r0 + ... + r(i-1)`` and has the residual ``ri``.
         gain, residual = _combine(1 - np.cumsum(mix), powers), _combine(mix, powers)
@@ -89,11 +90,26 @@ def conjugate_gradient(
     raise RuntimeError(f"No convergence within {max_steps} steps")
 
 
+def _repeated_products(matrix: DataFrame, start: DataFrame, powers: Sequence[str]) -> DataFrame:
+    """Store the columns ``powers``: the first from ``start``, each other ``M`` times the last."""
+    parts = [start]
+    for first in range(0, len(powers) - 1, _STEPS_PER_PLAN):
+        vectors = parts[-1].select("node", powers[first])
+        for vector, product in pairwise(powers[first : first + _STEPS_PER_PLAN + 1]):
+            vectors = _multiply(matrix, vectors, vector, product)
+        parts.append(materialize(vectors.drop(powers[first]), "products"))
+    columns = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in powers]
+    products = materialize(stack(*parts).groupBy("node").agg(*columns), "residuals")
+    release(*parts[1:])
+    return products
+
+
 def _multiply(matrix: DataFrame, vectors: DataFrame, vector: str, product: str) -> DataFrame:
     """Add the column ``product = M vector``. Rows without a coefficient carry the other columns.
 
     Carrying them through the same join keeps the plan a chain; joining ``vectors`` back in would
-    double it at every step.
+    double it at every step. Both sides grow with the nodes, so the join is always shuffled: a
+    broadcast would gather one of them on a single machine, again at every step.
     """
     carried = [
         F.expr(f"sum(if(coefficient IS NULL, {name}, 0D)) AS {name}")
@@ -102,7 +118,7 @@ def _multiply(matrix: DataFrame, vectors: DataFrame, vector: str, product: str)
     ]
     multiplied = F.expr(f"sum(coalesce(coefficient, 0D) * {vector}) AS {product}")
     return (
-        join_skewed(matrix, vectors, ["node"])
+        join_skewed(matrix, vectors.hint("shuffle_hash"), ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(*carried, multiplied)
     )

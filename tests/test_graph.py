@@ -10,9 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from answerpace import workspace
 from answerpace.graph import queries, stand_ins, tag_areas
 from answerpace.graph.components import help_components
 from answerpace.graph.cores import help_core
+from answerpace.graph.expertise import expertise_rank
 from answerpace.graph.stand_ins import similar_sets
 from answerpace.graph.tag_areas import tag_communities
 from tests.comparing import assert_same_rows, rows, sql_rows
@@ -96,6 +98,19 @@ def test_expertise_is_converged_pagerank(spark, data_dir):
     assert expertise == pytest.approx(ranks, rel=2e-9)
 
 
+def test_expertise_runs_in_short_plans_without_broadcasts(spark):
+    chain = spark.range(3).selectExpr("id AS asker", "id + 1 AS responder", "2L AS links")
+    with mock.patch.object(workspace, "_store", wraps=workspace._store) as store:
+        ranks = expertise_rank(workspace.materialize(chain, "help-links"))
+    values = np.cumsum(0.85 ** np.arange(4))
+    assert [row[1] for row in sorted(rows(ranks))] == pytest.approx(values / values.sum(), rel=2e-9)
+
+    tables = [call.args[0] for call in store.call_args_list] + [ranks]
+    plans = [table._jdf.queryExecution().executedPlan().toString() for table in tables]
+    assert not any("Broadcast" in plan for plan in plans)
+    assert 0 < max(plan.count("Join") for plan in plans) <= 4
+
+
 def test_components(spark, data_dir):
     result = rows(queries.help_components(spark, data_dir))
     assert_same_rows(result, expected_components(links_of(data_dir)))
