export_posts_xml: do not escape integer columns

Symptom: Writing posts as a dump took 42.5 CPU seconds for 625,446 rows, 36 of them in the stage that formats the lines.
Evidence: All 18 columns went through seven replacements and a regular expression, the 11 integer columns too, which also made the generated method too long for the JVM to compile.
Fix: Columns of an integer type are written as they are; every other column is escaped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 471 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2905 -> 1814 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 27.49 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 550 -> 444 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,7 @@ lines that are not well-formed.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,13 +57,14 @@ def opens_row_element(line: ColumnOrName) -> Column:
     return as_column(line).rlike(rf"\A{_SPACE}*<row(?:{_SPACE}|[/>])")
 
 
-def format_row(values: Mapping[str, Column]) -> Column:
+def format_row(values: Mapping[str, Column], integers: Collection[str] = ()) -> Column:
     """A row line with an attribute for each of the named texts that is not null.
 
     Reading the line as XML gives the texts back, except that characters which XML forbids become
-    U+FFFD.
+    U+FFFD. ``integers`` names the texts that were cast from integers, and so need no escaping.
     """
-    items = [F.concat(F.lit(f'{name}="'), _escaped(values[name]), F.lit('"')) for name in values]
+    texts = {name: text if name in integers else _escaped(text) for name, text in values.items()}
+    items = [F.concat(F.lit(f'{name}="'), text, F.lit('"')) for name, text in texts.items()]
     return F.concat_ws(" ", F.lit("<row"), *items, F.lit("/>"))
 
 

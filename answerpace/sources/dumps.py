@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 from answerpace.functions import xml_rows
 from answerpace.functions.columns import evaluated_once
@@ -127,8 +127,10 @@ def load_users_dump(
 
 def write_posts_dump(posts: DataFrame, path: str) -> None:
     """Write one row line per posts row as UTF-8 text files, in place of any earlier output."""
-    texts = {name: F.col(name.lower()).cast("string") for name in POST_ATTRIBUTES}
-    sink_overwrite(posts.select(xml_rows.format_row(texts).alias("line")), path, "text")
+    values = posts.select([F.col(name.lower()).alias(name) for name in POST_ATTRIBUTES])
+    integers = [field.name for field in values.schema if isinstance(field.dataType, IntegralType)]
+    texts = {name: F.col(name).cast("string") for name in POST_ATTRIBUTES}
+    sink_overwrite(values.select(xml_rows.format_row(texts, integers).alias("line")), path, "text")
 
 
 def _typed(attributes: Mapping[str, DataType]) -> dict[str, Column]:

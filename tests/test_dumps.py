@@ -5,6 +5,7 @@ import re
 from xml.parsers import expat
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from answerpace.definitions import sql_definitions
@@ -166,3 +167,18 @@ def test_an_exported_dump_decodes_to_the_same_posts(spark, tmp_path):
     posts[-1]["body"] = "\ufffd" * 3
     decoded = dumps.ingest_posts_xml(spark, str(tmp_path), decode_entities=True)
     assert_same_rows(rows(decoded), rows(frame(spark, "posts", posts)))
+
+
+def test_the_export_keeps_null_ids_repeats_and_extreme_integers(spark, tmp_path):
+    repeated = {"id": -(2**63), "posttypeid": 2**31 - 1, "title": ""}
+    site = write_site(tmp_path, posts=[{}, {"score": 0, "tags": "<a>"}, repeated, repeated])
+    expected = [(None, "<row />"), (None, '<row Score="0" Tags="&lt;a&gt;" />')]
+    expected += [(-(2**63), f'<row Id="{-(2**63)}" PostTypeId="2147483647" Title="" />')] * 2
+    assert_same_rows(rows(queries.export_posts_xml(spark, site)), expected)
+
+
+def test_the_export_escapes_a_number_column_that_holds_text(spark, tmp_path):
+    posts = frame(spark, "posts", [{"id": 1}]).withColumn("SCORE", F.lit('<1 & "2"'))
+    dumps.write_posts_dump(posts, str(tmp_path))
+    line = '<row Id="1" Score="&lt;1 &amp; &quot;2&quot;" />'
+    assert rows(spark.read.text(str(tmp_path))) == [(line,)]

@@ -14,6 +14,7 @@ from answerpace.operators.pairs import kept_pairs
 from answerpace.quality import dump_audits
 from answerpace.registry import all_queries
 from answerpace.session import session_settings
+from answerpace.sources import dumps
 from answerpace.sources.dumps import ingest_users_xml
 from answerpace.sources.files import read_tables
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
@@ -38,6 +39,16 @@ def final_plan(spark, capsys):
         yield run
 
 
+@pytest.fixture
+def longest_method(capsys):
+    def measure(df):
+        capsys.readouterr()
+        df.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    return measure
+
+
 @pytest.mark.parametrize("form", ["dataframe", "sql"])
 def test_the_report_prunes_pushes_down_and_stays_in_the_jvm(spark, small_site, final_plan, form):
     if form == "sql":
@@ -165,3 +176,14 @@ def test_a_dump_line_is_scanned_once_by_compiled_code(spark, small_site, capsys,
     assert generated.split("Generated code")[0].count("regexp_extract_all") == 1
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", generated)]
     assert max(sizes) < LONGEST_COMPILED_METHOD
+
+
+def test_the_export_escapes_only_texts_in_compiled_code(
+    spark, messy_site, final_plan, longest_method
+):
+    with mock.patch.object(dumps, "sink_overwrite", wraps=dumps.sink_overwrite) as write:
+        QUERIES["export_posts_xml"](spark, messy_site)
+    lines = write.call_args.args[0]
+    plan = final_plan(lines)
+    assert "replace(body" in plan and "replace(cast(" not in plan
+    assert longest_method(lines) < LONGEST_COMPILED_METHOD
