@@ -1,6 +1,7 @@
 """The fastest-responder report straight from XML dumps."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +109,11 @@ def load_dumps(
     Both are kept under ``location``. Each load replaces the one before it, so a rerun after a stop
     loads no line twice.
     """
+    # Pairing scans posts for questions that accepted an answer, and again for answers. In this
+    # order, each scan skips the pages that hold none of its rows.
+    load_posts = partial(dumps.load_posts_dump, sort_by=["posttypeid", "acceptedanswerid"])
     loads = [
-        ("posts", dumps.load_posts_dump, posts_path, POSTS),
+        ("posts", load_posts, posts_path, POSTS),
         ("users", dumps.load_users_dump, users_path, USERS),
     ]
     require_apart(spark, [posts_path, users_path], [f"{location}/posts", f"{location}/users"])

@@ -4,7 +4,7 @@ Dumps are read as plain text and parsed line by line. Spark's XML source would g
 a single task, while text files split at line ends however large they are.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,11 +109,19 @@ def ingest_users_xml(spark: SparkSession, path: str, decode_entities: bool = Fal
 
 
 def load_posts_dump(
-    spark: SparkSession, path: str, output: str, is_row: RowTest = xml_rows.is_row_line
+    spark: SparkSession,
+    path: str,
+    output: str,
+    is_row: RowTest = xml_rows.is_row_line,
+    sort_by: Sequence[str] = (),
 ) -> LoadedDump:
-    """Decode a posts dump into a table and a quarantine under ``output``, parsing it once."""
+    """Decode a posts dump into a table and a quarantine under ``output``, parsing it once.
+
+    ``sort_by`` orders each file by the columns that the table's readers will filter on.
+    """
     require_apart(spark, [path], [output])
-    return _store(decode_rows(scan_text_lines(spark, path), POST_ATTRIBUTES, is_row), output)
+    posts = decode_rows(scan_text_lines(spark, path), POST_ATTRIBUTES, is_row)
+    return _store(posts, output, sort_by)
 
 
 def load_users_dump(
@@ -143,7 +151,7 @@ def _ingest(lines: DataFrame, attributes: Mapping[str, DataType], decode: bool)
     return decode_rows(lines, attributes).where(F.col("corrupt_line").isNull()).drop("corrupt_line")
 
 
-def _store(decoded: DataFrame, output: str) -> LoadedDump:
+def _store(decoded: DataFrame, output: str, sort_by: Sequence[str] = ()) -> LoadedDump:
     part = F.when(F.col("corrupt_line").isNull(), LOADED).otherwise(QUARANTINED)
-    rows, corrupt = sink_split(decoded, output, part, [LOADED, QUARANTINED])
+    rows, corrupt = sink_split(decoded, output, part, [LOADED, QUARANTINED], sort_by)
     return LoadedDump(rows.drop("corrupt_line"), corrupt.select("corrupt_line").toDF("line"))

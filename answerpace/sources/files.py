@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from answerpace.operators.lookups import SKIPPABLE_PAGES
 from answerpace.schemas import TABLES
 from answerpace.workspace import path_exists, qualified_path
 
@@ -36,10 +37,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def sink_partitioned(df: DataFrame, path: str, column: str) -> None:
+def sink_partitioned(df: DataFrame, path: str, column: str, **options: str) -> None:
     """Write Parquet partitioned by ``column`` in place of all earlier partitions at ``path``."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).parquet(path)
+    writer.options(**options).partitionBy(column).parquet(path)
 
 
 def stage_compressed(df: DataFrame, path: str) -> DataFrame:
@@ -53,13 +54,20 @@ def split_path(path: str, part: str) -> str:
     return f"{path}/part={part}"
 
 
-def sink_split(df: DataFrame, path: str, part: Column, names: Sequence[str]) -> list[DataFrame]:
+def sink_split(
+    df: DataFrame, path: str, part: Column, names: Sequence[str], sort_by: Sequence[str] = ()
+) -> list[DataFrame]:
     """Write each row to the table that ``part`` names, in one pass, and read those tables back.
 
-    A part without rows is still written, as an empty table.
+    A part without rows is still written, as an empty table. With ``sort_by``, each file is ordered
+    by those columns, so that a later filter on them skips most of the rows it would drop.
     """
-    spark = df.sparkSession
-    sink_partitioned(df.withColumn("part", part), path, "part")
+    spark, labelled = df.sparkSession, df.withColumn("part", part)
+    if sort_by:
+        ordered = labelled.sortWithinPartitions("part", *sort_by)
+        sink_partitioned(ordered, path, "part", **SKIPPABLE_PAGES)
+    else:
+        sink_partitioned(labelled, path, "part")
     folders = [split_path(path, name) for name in names]
     for folder in folders:
         if not path_exists(spark, folder):

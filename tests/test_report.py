@@ -17,9 +17,10 @@ from answerpace import (
 from answerpace.plans.dump_report import dump_to_catalog_report, stage_answer_delays
 from answerpace.plans.report import publish_report_tsv
 from answerpace.sources.catalog import scratch_database
-from answerpace.sources.dumps import ingest_posts_xml, ingest_users_xml
+from answerpace.sources.dumps import ingest_posts_xml, ingest_users_xml, write_posts_dump
 from tests.comparing import assert_same_rows, rows
-from tests.sites import DAY, frame, solved
+from tests.measuring import rows_scanned
+from tests.sites import DAY, frame, question, solved
 
 # Both dumps are made up for the test.
 POSTS_DUMP = """<?xml version="1.0" encoding="utf-8"?>
@@ -224,6 +225,25 @@ def test_reloading_dumps_loads_no_line_twice(spark, dumps, tmp_path):
     assert spark.table(f"{target[0]}.posts").count() == 30
 
 
+def test_the_report_reads_less_than_one_pass_over_the_loaded_posts(spark, dumps, tmp_path):
+    posts = [post for n in range(1, 20_001) for post in [*solved(n, 7), question(-n, 0)]]
+    write_posts_dump(frame(spark, "posts", posts).coalesce(1), f"{tmp_path}/dump")
+    target = scratch_database(spark), f"{tmp_path}/tables"
+    report = dump_to_catalog_report(spark, f"{tmp_path}/dump", dumps[1], *target)
+    assert 40_000 < rows_scanned(spark, report.collect) < len(posts)
+    assert set(rows(report, "owneruserid", "mean_time_delta", "answers_count")) == {(7, 1, 20_000)}
+
+
+def test_posts_with_null_odd_or_repeated_keys_all_reach_the_catalog(spark, dumps, tmp_path):
+    odd = [{}, {"id": 5}, {"posttypeid": -9}, {"acceptedanswerid": 3}, question(None, 0, 3)]
+    posts = frame(spark, "posts", (odd + solved(1, 7)) * 2)
+    write_posts_dump(posts, f"{tmp_path}/dump")
+    target = scratch_database(spark), f"{tmp_path}/tables"
+    report = dump_to_catalog_report(spark, f"{tmp_path}/dump", dumps[1], *target)
+    assert_same_rows(rows(spark.table(f"{target[0]}.posts")), rows(posts))
+    assert set(rows(report, "owneruserid", "answers_count")) == {(7, 8)}
+
+
 def test_loading_dumps_leaves_foreign_tables_alone(spark, dumps, database, tmp_path):
     with pytest.raises(ValueError, match="already exists"):
         dump_to_catalog_report(spark, *dumps, database, str(tmp_path / "tables"))
