@@ -117,13 +117,12 @@ def token_lookup(reversed_tokens: ColumnOrName, name: str) -> Column:
     return F.get(reversed_tokens, name_position - 2)
 
 
-def parse_row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
-    """Parse a row line strictly, for :func:`is_well_formed` and :func:`decoded_lookup`.
+def row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
+    """A row line made ready for :func:`parse_row_element`; null if it is plainly not well-formed.
 
-    ``from_xml`` stops at the end of the first element and ignores the case of names. So the line
-    is parsed inside a wrapper, which exposes a second element, and names that differ from a wanted
-    one only in case are doubled (``id`` to ``idid``), which makes them unknown attributes. Lines
-    of the ordinary shape skip that rewriting.
+    ``from_xml`` ignores the case of names. So names that differ from a wanted one only in case are
+    doubled (``id`` to ``idid``), which makes them unknown attributes. Lines of the ordinary shape
+    skip that rewriting.
     """
     line = as_column(line)
     wanted = "|".join(re.escape(name) for name in names)
@@ -135,7 +134,18 @@ def parse_row_element(line: ColumnOrName, names: Sequence[str]) -> Column:
     is_long = F.octet_length(line) > _LONGEST_ATTRIBUTE
     element = F.when(is_long, _with_values_as_text(element)).otherwise(element)
     # XML forbids these two characters, but the parser only notices them when they are escaped.
-    element = F.when(~line.contains("\ufffe") & ~line.contains("\uffff"), element)
+    return F.when(~line.contains("\ufffe") & ~line.contains("\uffff"), element)
+
+
+def parse_row_element(element: ColumnOrName, names: Sequence[str]) -> Column:
+    """Parse a :func:`row_element` strictly, for :func:`is_well_formed` and :func:`decoded_lookup`.
+
+    ``from_xml`` stops at the end of the first element. So the text is parsed inside a wrapper,
+    which exposes a second one.
+
+    Give ``element`` a column of its own. Preparing, parsing and typing a row in one step generates
+    a method too long for the JVM to compile.
+    """
     schema = (
         StructType()
         .add("row", ArrayType(_text_fields([f"@{name}" for name in names])))

@@ -86,11 +86,12 @@ def decode_rows(
     lines: DataFrame, attributes: Mapping[str, DataType], is_row: RowTest = xml_rows.is_row_line
 ) -> DataFrame:
     """One typed, decoded row per row line. ``corrupt_line`` holds it if it is not well-formed."""
-    parsed = evaluated_once(xml_rows.parse_row_element("line", list(attributes)))
+    parsed = evaluated_once(xml_rows.parse_row_element("_element", list(attributes)))
     texts = [xml_rows.decoded_lookup("_parsed", name).alias(name.lower()) for name in attributes]
     corrupt_line = F.when(~xml_rows.is_well_formed("_parsed"), F.col("line"))
     return (
         lines.where(is_row("line"))
+        .withColumn("_element", xml_rows.row_element("line", list(attributes)))
         .withColumn("_parsed", parsed)
         .select(*texts, corrupt_line.alias("corrupt_line"))
         .withColumns(_typed(attributes))

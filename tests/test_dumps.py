@@ -14,6 +14,7 @@ from answerpace.plans.queries import dump_to_catalog_report
 from answerpace.schemas import POST_ATTRIBUTES, POSTS, USER_ATTRIBUTES, USERS
 from answerpace.sources import dumps, queries
 from tests.comparing import assert_same_rows, rows, run_sql, sql_rows, tuples
+from tests.measuring import rows_scanned
 from tests.sites import frame, write_site
 
 TEXTS = {"Id": StringType(), "Body": StringType()}
@@ -142,6 +143,17 @@ def test_every_row_line_is_loaded_or_quarantined(spark, tmp_path):
     assert_same_rows(rows(unstored), rows(loaded.rows))
 
 
+def test_one_pass_keeps_null_ids_and_repeated_lines(spark, tmp_path):
+    # Made up for the test; the last line is damaged on purpose.
+    lines = ["", "<row />", '<row Id="x" Body="" />', '<row Id="1" />', '<row Id="1']
+    path, output = tmp_path / "posts.xml", str(tmp_path / "posts")
+    path.write_text("\n".join(lines * 2))
+    assert rows_scanned(spark, lambda: dumps.load_posts_dump(spark, str(path), output)) == 10
+    loaded = dumps.load_posts_dump(spark, str(path), output)
+    assert_same_rows(rows(loaded.rows, "id", "body"), [(None, None), (None, ""), (1, None)] * 2)
+    assert rows(loaded.quarantine) == [(lines[-1],)] * 2
+
+
 @pytest.mark.parametrize("site", ["messy_site", "small_site"])
 def test_decoded_tables_and_their_report(spark, request, tmp_path, site):
     data_dir = request.getfixturevalue(site)

@@ -14,7 +14,7 @@ from answerpace.operators.pairs import kept_pairs
 from answerpace.quality import dump_audits
 from answerpace.registry import all_queries
 from answerpace.session import session_settings
-from answerpace.sources import dumps
+from answerpace.sources import dumps, files
 from answerpace.sources.dumps import ingest_users_xml
 from answerpace.sources.files import read_tables
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
@@ -187,3 +187,15 @@ def test_the_export_escapes_only_texts_in_compiled_code(
     plan = final_plan(lines)
     assert "replace(body" in plan and "replace(cast(" not in plan
     assert longest_method(lines) < LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("name", ["ingest_posts_xml_decoded", "dump_to_catalog_report"])
+def test_a_dump_line_is_decoded_once_by_compiled_code(
+    spark, messy_site, final_plan, longest_method, name
+):
+    with mock.patch.object(files, "sink_partitioned", wraps=files.sink_partitioned) as write:
+        QUERIES[name](spark, messy_site)
+    assert write.called
+    for call in write.call_args_list:
+        assert final_plan(call.args[0]).count("from_xml") == 1
+        assert longest_method(call.args[0]) < LONGEST_COMPILED_METHOD
